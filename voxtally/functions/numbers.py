@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from voxtally.functions.basics import ColumnOrName, as_column, quoted
-from voxtally.functions.text import WHITE_SPACE_CLASS
+from voxtally.functions.text import WHITE_SPACE_CLASS, trimmed
 
 # The types that cells can be read as, each able to hold the ones before it.
 CELL_TYPES = ("empty", "bigint", "double", "string")
@@ -19,18 +19,17 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _LONG_DIGITS = 19
 
 
-def _literal(cell: Column, pattern: str) -> Column:
-    """The trimmed cell if that matches the pattern, else null."""
-    padded = rf"\A{WHITE_SPACE_CLASS}*+{pattern}{WHITE_SPACE_CLASS}*+\z"
-    return F.when(cell.rlike(padded), F.regexp_extract(cell, pattern, 0))
+def _is_written_as(cell: Column, pattern: str) -> Column:
+    return cell.rlike(rf"\A{WHITE_SPACE_CLASS}*+{pattern}{WHITE_SPACE_CLASS}*+\z")
 
 
 def to_number(cell: ColumnOrName) -> Column:
     """The finite decimal in a text cell, such as ``05``, ``+4``, ``.5`` or ``1e0``; otherwise null."""
     cell = as_column(cell)
-    value = _literal(cell, _DECIMAL).cast("double")
+    value = F.regexp_extract(cell, _DECIMAL, 0).cast("double")
+    finite = F.when(F.abs(value) < float("inf"), value)
     # Nearly every answer is a single digit, which needs no pattern matching.
-    return F.when(F.octet_length(cell) == 1, cell.try_cast("int")).when(F.abs(value) < float("inf"), value)
+    return F.when(F.octet_length(cell) == 1, cell.try_cast("int")).when(_is_written_as(cell, _DECIMAL), finite)
 
 
 def to_whole_number(cell: ColumnOrName) -> Column:
@@ -39,14 +38,14 @@ def to_whole_number(cell: ColumnOrName) -> Column:
     The conversion is exact: it goes through a decimal, since a double would alter long IDs.
     """
     cell = as_column(cell).cast("string")
-    literal = _literal(cell, _DECIMAL)
-    significant_digits = F.length(F.btrim(F.regexp_replace(literal, "[eE].*|[^0-9]", ""), F.lit("0")))
-    fits_decimal = (significant_digits <= _LONG_DIGITS) & F.abs(literal.cast("double")).between(1, 1e19)
-    exact = literal.try_cast("decimal(38,19)")
+    significant_digits = F.length(F.btrim(F.regexp_replace(cell, "[eE].*|[^0-9]", ""), F.lit("0")))
+    fits_decimal = (significant_digits <= _LONG_DIGITS) & F.abs(trimmed(cell).cast("double")).between(1, 1e19)
+    exact = trimmed(cell).try_cast("decimal(38,19)")
     return (
         F.when(cell.rlike(r"\A[0-9]{1,18}\z"), cell.cast("bigint"))
-        .when(significant_digits == 0, 0)
-        .when(fits_decimal, F.when(exact % 1 == 0, exact.try_cast("bigint")))
+        .when(~_is_written_as(cell, _DECIMAL), None)
+        .when(~cell.rlike(r"\A[^eE]*[1-9]"), 0)
+        .when(fits_decimal & (exact == exact.try_cast("bigint")), exact.try_cast("bigint"))
     )
 
 
@@ -67,9 +66,10 @@ def to_numbers(columns: Iterable[str]) -> Column:
 def cell_type_rank(cell: ColumnOrName) -> Column:
     """The position in ``CELL_TYPES`` of the narrowest type that holds a cell."""
     cell = as_column(cell)
+    is_integer = _is_written_as(cell, _INTEGER) & trimmed(cell).try_cast("bigint").isNotNull()
     return (
         F.when(cell.isNull(), CELL_TYPES.index("empty"))
-        .when(_literal(cell, _INTEGER).try_cast("bigint").isNotNull(), CELL_TYPES.index("bigint"))
+        .when(is_integer, CELL_TYPES.index("bigint"))
         .when(to_number(cell).isNotNull(), CELL_TYPES.index("double"))
         .otherwise(CELL_TYPES.index("string"))
     )

@@ -29,12 +29,15 @@ def trimmed(text: ColumnOrName) -> Column:
 
 def collapsed(text: ColumnOrName) -> Column:
     """The trimmed text with each run of white space turned into one space."""
-    return F.trim(F.regexp_replace(text, WHITE_SPACE_CLASS + "+", " "))
+    text = as_column(text)
+    # Recognising plain, single-spaced text takes a third of the time of rewriting it.
+    is_tidy = text.rlike(r"\A[ -~]*+\z") & ~text.contains("  ")
+    return F.trim(F.when(is_tidy, text).otherwise(F.regexp_replace(text, WHITE_SPACE_CLASS + "+", " ")))
 
 
 def has_text(text: ColumnOrName) -> Column:
     """True unless the text is blank; null for null, so that a filter drops both."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
+    return ~as_column(text).rlike(rf"\A{WHITE_SPACE_CLASS}*+\z")
 
 
 def normalized_name(name: ColumnOrName) -> Column:
@@ -47,13 +50,6 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
-def with_word_pairs(word_list: Column) -> Column:
-    """The words, followed by each two consecutive ones joined by a space."""
-    following = F.slice(word_list, 2, F.size(word_list))
-    pairs = F.transform(following, lambda word, index: F.concat_ws(" ", F.get(word_list, index), word))
-    return F.concat(word_list, pairs)
-
-
 def text_key(text: ColumnOrName) -> Column:
     """A key of at most 64 bytes that identifies a text: a short text itself, else its SHA-256 digest.
 

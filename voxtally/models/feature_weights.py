@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxtally.functions.categories import SENTIMENTS
-from voxtally.functions.text import with_word_pairs, words
+from voxtally.functions.text import words
 from voxtally.operators.joins import lookup_join
+from voxtally.operators.partitions import spread
 from voxtally.sources.files import require_path
 from voxtally.sources.scratch import materialize
 from voxtally.sources.tables import require_columns
@@ -19,6 +20,14 @@ SMOOTHING = 0.1
 WEIGHT_UNIT = 1000
 
 
+def _features(rows: DataFrame, word_list: Column, *keep: str) -> DataFrame:
+    """One row per occurrence of a ``feature``: a word, or two consecutive words joined by a space."""
+    split = rows.select(*keep, word_list.alias("words"))
+    neighbours = split.selectExpr(*keep, "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)")
+    features = neighbours.selectExpr(*keep, "explode(array(word, word || ' ' || next)) AS feature")
+    return features.where("feature IS NOT NULL")
+
+
 @dataclass(frozen=True, eq=False)
 class FeatureWeightModel:
     """Labels a text by the class whose weights add up highest over its features; a tie is neutral.
@@ -41,8 +50,7 @@ class FeatureWeightModel:
     def predict(self, texts: DataFrame) -> DataFrame:
         """See ``voxtally.operators.sentiment.SentimentModel``."""
         read = F.slice(words("text"), 1, self.context_words) if self.context_words else words("text")
-        split = texts.select("text_key", read.alias("words"))
-        features = split.select("text_key", F.explode(with_word_pairs(F.col("words"))).alias("feature"))
+        features = _features(texts, read, "text_key")
         evidence = lookup_join(features, self.weights.select("feature", *WEIGHT_COLUMNS), "feature", "inner")
         negative, neutral, positive = (F.sum(name) for name in WEIGHT_COLUMNS)
         label = (
@@ -53,15 +61,14 @@ class FeatureWeightModel:
         return evidence.groupBy("text_key").agg(label.alias("label"))
 
 
-def train_feature_weights(examples: DataFrame, text: str, sentiment: str) -> DataFrame:
+def train_feature_weights(examples: DataFrame, key: str, text: str, sentiment: str) -> DataFrame:
     """Fit naive Bayes to texts labelled with one of ``SENTIMENTS``, and return it as a weight table.
 
-    Training is one count of the texts per feature and class, so neither the examples nor the vocabulary
-    need to fit on one machine.
+    Training is one count of the examples per feature and class, so neither the examples nor the vocabulary
+    need to fit on one machine. A feature counts once per unique ``key``, which keeps long texts from dominating.
     """
-    require_columns(examples, [text, sentiment])
-    split = examples.select(sentiment, words(text).alias("words"))
-    features = split.select(sentiment, F.explode(F.array_distinct(with_word_pairs(F.col("words")))).alias("feature"))
+    require_columns(examples, [key, text, sentiment])
+    features = _features(spread(examples, key), words(text), key, sentiment).distinct()
     smoothed = [(F.count_if(F.col(sentiment) == label) + SMOOTHING).alias(label) for label in SENTIMENTS]
     counts = materialize(features.groupBy("feature").agg(*smoothed))
     totals = counts.agg(*map(F.sum, SENTIMENTS)).first()

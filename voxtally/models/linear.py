@@ -93,5 +93,5 @@ class LinearDiscriminant:
             F.expr(" + ".join([f"{bias!r}D", *(f"{w!r}D * {vector}[{i}]" for i, w in enumerate(weights))]))
             for bias, *weights in self.coefficients
         ]
-        ranked = (F.struct(score.alias("score"), F.lit(name).alias("name")) for score, name in zip(scores, self.classes))
-        return F.array_max(F.array(*ranked))["name"]
+        ranked = F.arrays_zip(F.array(*scores).alias("score"), F.lit(self.classes).alias("name"))
+        return F.array_max(ranked)["name"]

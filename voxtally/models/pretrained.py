@@ -11,7 +11,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from voxtally.errors import MissingInputError
-from voxtally.operators.joins import spread
 from voxtally.session import ship_module
 
 Classifier = Callable[[list[str]], Sequence[str]]
@@ -47,7 +46,7 @@ class BatchedModel:
                     batch = ordered.iloc[start : start + batch_size]
                     yield batch[["text_key"]].assign(label=list(map(str, classify(batch["text"].tolist()))))
 
-        return spread(texts, "text_key").mapInPandas(label_partition, "text_key string, label string")
+        return texts.mapInPandas(label_partition, "text_key string, label string")
 
 
 def onnx_model(folder: str, window_tokens: int = WINDOW_TOKENS, batch_size: int = BATCH_SIZE) -> BatchedModel:

@@ -6,9 +6,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxtally.functions.basics import ColumnOrName, constant
+from voxtally.functions.basics import ColumnOrName
 from voxtally.functions.text import text_key, words
-from voxtally.operators.joins import lookup_join, spread
+from voxtally.operators.joins import lookup_join
+from voxtally.operators.partitions import spread
 from voxtally.session import literal_table
 from voxtally.sources.scratch import materialize
 
@@ -25,9 +26,8 @@ MIN_TEXTS_PER_STEP = 2000
 def content_terms(text: ColumnOrName) -> Column:
     """A text's distinct words without stop words, sorted and joined by spaces."""
     stop_words = [word for word in StopWordsRemover.loadDefaultStopWords("english") if word.isalpha()]
-    long_enough = F.filter(words(text), lambda word: F.length(word) >= MIN_TERM_LENGTH)
-    is_content = F.filter(long_enough, lambda word: ~F.array_contains(constant(stop_words, "array<string>"), word))
-    return F.array_join(F.sort_array(F.array_distinct(is_content)), " ")
+    content = F.filter(words(text), lambda word: (F.length(word) >= MIN_TERM_LENGTH) & ~word.isin(stop_words))
+    return F.array_join(F.sort_array(F.array_distinct(content)), " ")
 
 
 def assign_topics(rows: DataFrame, terms: str, topics: int, seed: int = 0) -> DataFrame:
@@ -64,5 +64,5 @@ def assign_topics(rows: DataFrame, terms: str, topics: int, seed: int = 0) -> Da
     mixtures = model.transform(corpus).select("_key", vector_to_array("topicDistribution").alias("mixture"))
     largest = F.array_max("mixture")
     main_topic = F.when(largest > 0, F.array_position("mixture", largest) - 1).cast("int")
-    placed = lookup_join(keyed, mixtures.select("_key", main_topic.alias("topic")), "_key")
+    placed = lookup_join(keyed, materialize(mixtures.select("_key", main_topic.alias("topic"))), "_key")
     return lookup_join(placed, names, "topic", "inner").drop("_key")

@@ -22,7 +22,8 @@ def bucket_totals(rows: DataFrame, keys: Sequence[str], unit: str, columns: Sequ
     """
     totals = [F.sum(name).alias(name) for name in columns]
     parts = rows.groupBy(*keys, F.pmod(F.xxhash64(unit), BUCKETS).alias("bucket")).agg(*totals)
-    return parts.groupBy(*keys).agg(*totals, F.sort_array(F.collect_list(F.struct("bucket", *columns))).alias("buckets"))
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", *columns)))
+    return parts.groupBy(*keys).agg(*totals, buckets.alias("buckets"))
 
 
 def _interval(numerators: np.ndarray, denominators: np.ndarray, seed: int, level: float) -> np.ndarray | None:

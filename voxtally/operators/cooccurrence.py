@@ -9,7 +9,8 @@ and its occurrences in long lists are looked up.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxtally.operators.joins import lookup_join, spread
+from voxtally.operators.joins import lookup_join
+from voxtally.operators.partitions import spread
 from voxtally.sources.scratch import materialize
 
 SHORT_LIST = 32

@@ -12,7 +12,8 @@ from voxtally.functions.numbers import CELL_TYPES, cell_type_rank
 from voxtally.functions.text import null_if_missing
 from voxtally.operators.answers import coerce_whole, compute_once, typed_answers
 from voxtally.operators.headers import short_names_of
-from voxtally.operators.joins import lookup_join, spread
+from voxtally.operators.joins import lookup_join
+from voxtally.operators.partitions import spread
 from voxtally.operators.ranking import top_per_group
 from voxtally.questionnaire import HEADERS, REQUIRED_COLUMNS, RESPONSE_ID
 from voxtally.sources.scratch import materialize

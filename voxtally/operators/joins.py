@@ -5,31 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxtally.functions.basics import ColumnOrName, quoted
+from voxtally.functions.basics import quoted
+from voxtally.operators.partitions import planned_bytes, shuffle_tasks
 from voxtally.sources.scratch import materialize
 
 
-def planned_bytes(rows: DataFrame) -> int:
-    """The planner's size for the rows. For a stored table it comes from the size of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
     return planned_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, *by: ColumnOrName) -> DataFrame:
-    """Repartition ahead of work that costs far more than the rows' size suggests.
-
-    Adaptive execution sizes partitions by bytes, and would leave such work to a few tasks.
-    """
-    bytes_per_task = 32 * 2**20
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, planned_bytes(rows) // bytes_per_task)
-    return rows.repartition(min(tasks, _shuffle_tasks(rows)), *by)
-
-
 def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Append the columns of ``table`` to the rows that share its key; ``how`` is ``left`` or ``inner``.
 
@@ -52,16 +38,11 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     return joined.selectExpr(*map(quoted, rows.columns + added))
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*keys)
     counts = materialize(rows.groupBy(key_hash.alias("_key")).agg(F.count("*").alias("_rows")))
     share = F.try_divide("_rows", counts.agg(F.sum("_rows")).scalar())
-    salts = counts.select("_key", F.ceil(share * _shuffle_tasks(rows)).cast("int").alias("_salts"))
+    salts = counts.select("_key", F.ceil(share * shuffle_tasks(rows.sparkSession)).cast("int").alias("_salts"))
     # Fewer keys than tasks can each hold more than one task's share, which bounds this broadcast.
     hot_keys = F.broadcast(salts.where("_salts > 1"))
 

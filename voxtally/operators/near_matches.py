@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.functions.basics import constant
-from voxtally.operators.joins import lookup_join, spread
+from voxtally.operators.joins import lookup_join
+from voxtally.operators.partitions import spread
 from voxtally.sources.scratch import materialize
 
 MAX_DISTANCE = 2

@@ -9,6 +9,7 @@ from voxtally.errors import MissingInputError
 from voxtally.functions.categories import NEUTRAL, sentiment_of_label
 from voxtally.functions.text import has_text, text_key, trimmed
 from voxtally.operators.joins import lookup_join
+from voxtally.operators.partitions import spread
 from voxtally.questionnaire import COMMENT, SENTIMENT
 from voxtally.sources.scratch import materialize
 from voxtally.sources.stores import SnapshotTable
@@ -36,7 +37,7 @@ def label_texts(texts: DataFrame, model: SentimentModel) -> DataFrame:
     """The ``text_key`` and ``_sentiment`` of those distinct texts that the model does not find neutral."""
     if model is None:
         raise MissingInputError("A sentiment model is required.")
-    predictions = model.predict(texts.select(text_key("text").alias("text_key"), "text"))
+    predictions = model.predict(spread(texts.select(text_key("text").alias("text_key"), "text"), "text_key"))
     sentiments = predictions.select("text_key", sentiment_of_label("label").alias("_sentiment"))
     return sentiments.where(F.col("_sentiment") != NEUTRAL)
 

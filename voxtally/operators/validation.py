@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voxtally.functions.categories import age_category, sector_name
 from voxtally.functions.numbers import text_array, to_number, to_whole_number
 from voxtally.functions.text import has_text, trimmed
-from voxtally.operators.answers import coerce_whole, compute_once, drop_null_keys
+from voxtally.operators.answers import coerce_whole, drop_null_keys
 from voxtally.operators.joins import lookup_join
 from voxtally.operators.quality import ERROR, WARN, Check, failed_checks
 from voxtally.questionnaire import (
@@ -51,7 +51,7 @@ def add_broken_rules(responses: DataFrame) -> DataFrame:
         Check("bad_importance", _unanswered_or_on_scale(IMPORTANCES, IMPORTANCE_TOP)),
         Check("unmapped_age", F.isnull(AGE) | age_category(AGE).isNotNull()),
     ]
-    return compute_once(rows, "broken_rules", failed_checks(rules)).drop("_first_row")
+    return rows.withColumn("broken_rules", failed_checks(rules)).drop("_first_row")
 
 
 def tidy_signups(signups: DataFrame) -> DataFrame:

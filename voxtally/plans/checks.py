@@ -15,11 +15,11 @@ from voxtally.operators.joins import lookup_join, with_match_problem
 from voxtally.operators.quality import Check, evaluate_checks, report_failures
 from voxtally.operators.scores import NPS_TOTALS
 from voxtally.operators.validation import add_broken_rules, signup_checks, tidy_signups
-from voxtally.plans.inputs import raw_responses
+from voxtally.plans.inputs import spread_responses
 from voxtally.plans.runs import TABLES, RunInputs, run_stages
 from voxtally.questionnaire import CHANNELS, COMPANY, RESPONSE_ID, ROW_NO, SECTOR_CODE, SENTIMENT
 from voxtally.session import background_actions
-from voxtally.sources.stores import StageStore, output_folder, publish
+from voxtally.sources.stores import StageStore, output_folder, publish, publish_split
 from voxtally.sources.tables import SIGNUPS, read_table
 
 logger = logging.getLogger(__name__)
@@ -116,14 +116,13 @@ def signup_quality_run(
 def response_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the responses into passing and quarantined ones, and return every rule that a row breaks.
 
-    The tables are ``passing_responses``, ``quarantined_responses`` (unchanged, plus their ``broken_rules``)
-    and ``failures_per_rule``.
+    The two tables are ``responses/verdict=passing`` and ``responses/verdict=quarantined``. They hold the rows
+    unchanged, with their ``broken_rules``. ``failures_per_rule`` sums these up.
     """
     folder = output_folder(spark, output_dir)
-    judged = add_broken_rules(raw_responses(spark, data_dir))
-    with background_actions(spark) as submit:
-        submit(publish, judged.where("size(broken_rules) = 0").drop("broken_rules"), folder, "passing_responses")
-        quarantined = publish(judged.where("size(broken_rules) > 0"), folder, "quarantined_responses")
-        failures = quarantined.select(ROW_NO, F.explode("broken_rules").alias("rule_name"), RESPONSE_ID)
-        publish(failures.groupBy("rule_name").agg(F.count("*").alias("failed_rows")), folder, "failures_per_rule")
+    verdict = F.when(F.size("broken_rules") == 0, "passing").otherwise("quarantined")
+    judged = add_broken_rules(spread_responses(spark, data_dir)).withColumn("verdict", verdict)
+    _, quarantined = publish_split(judged, f"{folder}/responses", "verdict", ["passing", "quarantined"])
+    failures = quarantined.select(ROW_NO, F.explode("broken_rules").alias("rule_name"), RESPONSE_ID)
+    publish(failures.groupBy("rule_name").agg(F.count("*").alias("failed_rows")), folder, "failures_per_rule")
     return failures

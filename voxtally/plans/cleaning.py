@@ -15,6 +15,7 @@ from voxtally.operators.companies import (
     apply_aliases,
     attach_company_ids,
     build_company_dimension,
+    clean_company_names,
     normalize_names,
 )
 from voxtally.operators.enrichment import enrich_responses
@@ -105,10 +106,11 @@ def survey_enriched_responses(
 ) -> DataFrame:
     """Stages 2 to 8 at once: typed responses with company ID, sentiment and the three answer categories."""
     folder = output_folder(spark, output_dir)
-    responses = cleaned_responses(spark, data_dir, [ROW_NO, *REQUIRED_COLUMNS]).drop(*TIMESTAMPS)
-    enriched = enrich_responses(
-        responses,
-        model or supplied_model(spark, data_dir),
-        companies=lambda: publish(build_company_dimension(responses), folder, "companies"),
-    )
+    responses = raw_responses(spark, data_dir, [ROW_NO, *REQUIRED_COLUMNS]).drop(*TIMESTAMPS)
+    aliases = read_table(spark, data_dir, ALIASES)
+
+    def publish_companies() -> DataFrame:
+        return publish(build_company_dimension(clean_company_names(responses, aliases)), folder, "companies")
+
+    enriched = enrich_responses(responses, aliases, model or supplied_model(spark, data_dir), publish_companies)
     return publish(enriched, folder, "enriched_responses")

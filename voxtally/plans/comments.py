@@ -11,7 +11,7 @@ from voxtally.models.feature_weights import FeatureWeightModel, train_feature_we
 from voxtally.models.pretrained import onnx_model
 from voxtally.models.topics import assign_topics, content_terms
 from voxtally.operators.answers import add_nps_category, drop_null_keys
-from voxtally.operators.joins import lookup_join, with_group_totals
+from voxtally.operators.joins import with_group_totals
 from voxtally.operators.ranking import top_per_group
 from voxtally.operators.sentiment import (
     SentimentModel,
@@ -96,7 +96,7 @@ def sentiment_classifier_training(spark: SparkSession, data_dir: str, output_dir
     folder = output_folder(spark, output_dir)
     usable = _hand_labelled(spark, data_dir).where(has_text("comment_text"))
     comments = usable.withColumn("held_out", is_held_out("comment_id"))
-    weights = train_feature_weights(comments.where("NOT held_out"), "comment_text", "true_label")
+    weights = train_feature_weights(comments.where("NOT held_out"), "comment_id", "comment_text", "true_label")
     model = FeatureWeightModel(publish(weights, folder, "sentiment_model"))
     predicted = add_sentiment(comments, model, "comment_text", "predicted_label")
     accuracy = predicted.where("held_out").selectExpr(

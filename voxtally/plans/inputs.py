@@ -10,7 +10,8 @@ from voxtally.models.feature_weights import FeatureWeightModel
 from voxtally.models.lexicon import Lexicon
 from voxtally.operators.answers import coerce_whole, drop_null_keys
 from voxtally.operators.companies import clean_company_names
-from voxtally.questionnaire import COMPANY, IMPORTANCES, RATINGS, RECOMMENDATION, SECTOR_CODE
+from voxtally.operators.partitions import use_all_cores
+from voxtally.questionnaire import COMPANY, IMPORTANCES, RATINGS, RECOMMENDATION, ROW_NO, SECTOR_CODE
 from voxtally.sources.tables import ALIASES, LEXICON, RESPONSES, SENTIMENT_WEIGHTS, read_table
 
 COMPANY_KEYS = ("company_name", "sector")
@@ -28,6 +29,11 @@ def raw_responses(spark: SparkSession, data_dir: str, required: Iterable[str] =
     return read_table(spark, data_dir, RESPONSES, required)
 
 
+def spread_responses(spark: SparkSession, data_dir: str, required: Iterable[str] = ()) -> DataFrame:
+    """The responses for a job that does much work per row, so that a small dump is not left to one core."""
+    return use_all_cores(raw_responses(spark, data_dir, [ROW_NO, *required]), ROW_NO)
+
+
 def named_responses(spark: SparkSession, data_dir: str, required: Iterable[str] = ()) -> DataFrame:
     """The responses that name a company, unchanged."""
     return raw_responses(spark, data_dir, [COMPANY, *required]).where(has_text(COMPANY))

@@ -8,7 +8,7 @@ from voxtally.operators.components import connected_components
 from voxtally.operators.cooccurrence import frequent_pairs
 from voxtally.operators.joins import lookup_join, with_group_totals
 from voxtally.operators.near_matches import near_matches
-from voxtally.plans.inputs import cleaned_responses, raw_responses
+from voxtally.plans.inputs import cleaned_responses, spread_responses
 from voxtally.questionnaire import COMPANY
 from voxtally.sources.scratch import materialize
 from voxtally.sources.tables import ALIASES, read_table
@@ -18,7 +18,7 @@ MIN_COMPARED_LENGTH = 10
 
 
 def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return companies_named(raw_responses(spark, data_dir), read_table(spark, data_dir, ALIASES))
+    return companies_named(spread_responses(spark, data_dir), read_table(spark, data_dir, ALIASES))
 
 
 def company_reach_and_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # A record of the wrong width, or a file whose header differs from the others', stops the read.
 _READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 # While the null marker is the empty string, the reader takes "" for null too. No answer holds this one.
-_NULL_MARKER = "￿\x00null"
+_NULL_MARKER = "\uffff\x00null"
 _URI_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33

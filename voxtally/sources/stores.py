@@ -41,6 +41,17 @@ def publish(rows: DataFrame, output_dir: str | None, name: str, as_csv: bool = F
     return write_table(rows, f"{output_folder(rows.sparkSession, output_dir)}/{name}", as_csv)
 
 
+def publish_split(rows: DataFrame, path: str, column: str, values: Iterable[str]) -> list[DataFrame]:
+    """In one pass, replace a table ``<column>=<value>`` under ``path`` for each value; return their scans."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+    no_rows = rows.drop(column).limit(0)
+    folders = [f"{path}/{column}={value}" for value in values]
+    for folder in folders:
+        if not files.exists(rows.sparkSession, folder):
+            write_table(no_rows, folder)
+    return [_scan(rows.sparkSession, folder, no_rows.schema) for folder in folders]
+
+
 def _scan(spark: SparkSession, path: str, schema: StructType, as_csv: bool = False) -> DataFrame:
     return reload_csv(spark, path, schema) if as_csv else spark.read.schema(schema).parquet(path)
 
