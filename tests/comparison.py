@@ -5,8 +5,12 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from voxtally.expected import with_shared_views
 from voxtally.sources.tables import COLUMN_TYPES, table_path
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -21,6 +25,18 @@ def run_sql(statement: str, data_dir) -> duckdb.DuckDBPyRelation:
     return connection.sql(statement)
 
 
+def shared_sql(query: str, data_dir) -> list[tuple]:
+    """The rows of a query over the views that the result statements share."""
+    return run_sql(with_shared_views(query), data_dir).fetchall()
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of the given tuples."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A DataFrame's rows as plain tuples."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))

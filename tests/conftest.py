@@ -28,27 +28,14 @@ def spark() -> Iterator[SparkSession]:
         yield session
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_if_large(configure) -> None:
-    """Take the paths that large data takes: nothing is broadcast, and partitions are not merged."""
-    configure(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    )
+@pytest.fixture(scope="session")
+def large_spark(spark) -> SparkSession:
+    """A session that takes the paths of large data: nothing is broadcast, and partitions are not merged."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +51,8 @@ def hostile_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["typical_data", "hostile_data", "empty_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -4,6 +4,7 @@ The statements share no code with the Spark jobs. They document what a job retur
 the two. No job runs them.
 """
 
+from functools import cache
 from importlib.resources import files
 from string import Template
 
@@ -22,6 +23,7 @@ _LITERALS = {
 }
 
 
+@cache
 def _statement_files() -> dict:
     folders = (files(package) / "sql" for package in ("voxtally.plans", "voxtally.streaming"))
     return {file.name.removesuffix(".sql"): file for folder in folders for file in folder.iterdir()}
@@ -32,10 +34,16 @@ def stated_results() -> list[str]:
     return sorted(name for name in _statement_files() if not name.startswith("_"))
 
 
+def _read(name: str) -> str:
+    return _statement_files()[name].read_text(encoding="utf-8").strip()
+
+
+def with_shared_views(query: str) -> str:
+    """Make a self-contained statement of a query that uses the shared views and literals."""
+    views = ",\n".join(map(_read, ("_responses", "_exports", "_analyses")))
+    return Template(f"WITH RECURSIVE\n{views}\nSELECT * FROM (\n{query}\n)").safe_substitute(_LITERALS)
+
+
 def expected_sql(name: str) -> str:
     """One self-contained statement for the named result."""
-    sources = _statement_files()
-    parts = ("_responses", "_exports", "_analyses", name)
-    *shared, query = (sources[part].read_text(encoding="utf-8").strip() for part in parts)
-    statement = "WITH RECURSIVE\n" + ",\n".join(shared) + f"\nSELECT * FROM (\n{query}\n)"
-    return Template(statement).safe_substitute(_LITERALS)
+    return with_shared_views(_read(name))

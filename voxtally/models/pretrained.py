@@ -4,14 +4,16 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from pathlib import Path
+from pathlib import Path, PurePosixPath
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 
 from voxtally.errors import MissingInputError
 from voxtally.session import ship_module
+from voxtally.sources.files import exists
 
 Classifier = Callable[[list[str]], Sequence[str]]
 
@@ -49,22 +51,25 @@ class BatchedModel:
         return texts.mapInPandas(label_partition, "text_key string, label string")
 
 
-def onnx_model(folder: str, window_tokens: int = WINDOW_TOKENS, batch_size: int = BATCH_SIZE) -> BatchedModel:
-    """A sequence classifier exported to ONNX, stored under the same local path on every machine.
+def onnx_model(
+    spark: SparkSession, folder: str, window_tokens: int = WINDOW_TOKENS, batch_size: int = BATCH_SIZE
+) -> BatchedModel:
+    """A sequence classifier exported to ONNX. Spark copies its folder to every executor, also to later ones.
 
     The folder holds ``model.onnx``, its ``tokenizer.json``, and a ``config.json`` with ``id2label``. A text
     longer than the network's window is read window by window, and the scores are weighted by length.
     """
-    if missing := [name for name in ONNX_FILES if not (Path(folder) / name).is_file()]:
+    if missing := [name for name in ONNX_FILES if not exists(spark, f"{folder}/{name}")]:
         raise MissingInputError(f"The sentiment model at {folder} lacks {', '.join(missing)}")
-    return BatchedModel(partial(_load_onnx, str(folder), window_tokens, batch_size), batch_size)
+    spark.sparkContext.addFile(folder, recursive=True)
+    return BatchedModel(partial(_load_onnx, PurePosixPath(folder).name, window_tokens, batch_size), batch_size)
 
 
-def _load_onnx(folder: str, window_tokens: int, batch_size: int) -> Classifier:
+def _load_onnx(folder_name: str, window_tokens: int, batch_size: int) -> Classifier:
     import onnxruntime
     from tokenizers import Tokenizer
 
-    network_file, tokenizer_file, config_file = (Path(folder) / name for name in ONNX_FILES)
+    network_file, tokenizer_file, config_file = (Path(SparkFiles.get(folder_name)) / name for name in ONNX_FILES)
     config = json.loads(config_file.read_text(encoding="utf-8"))
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     tokenizer.no_padding()

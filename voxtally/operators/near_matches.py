@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.functions.basics import constant
+from voxtally.operators.answers import compute_once
 from voxtally.operators.joins import lookup_join
 from voxtally.operators.partitions import spread
 from voxtally.sources.scratch import materialize
@@ -80,15 +81,14 @@ def _crowded_blocks(members: DataFrame, max_block_size: int) -> DataFrame:
 
 
 def _matches_within_blocks(members: DataFrame) -> DataFrame:
-    anchors = members.where("anchor").selectExpr("block", "name AS shorter")
-    candidates = spread(anchors, "block").join(spread(members.drop("rest", "surplus"), "block"), "block")
-    distance = F.levenshtein("shorter", "name", MAX_DISTANCE)
-    return (
-        candidates.where("IF(anchor, shorter < name, shorter <> name)")
-        .select(F.least("shorter", "name"), F.greatest("shorter", "name"), distance)
-        .toDF("name_a", "name_b", "distance")
-        .where("distance > 0")
+    """Members of a block differ only in their ``rest``, so whole names are compared just once per pair."""
+    anchors = members.where("anchor").selectExpr("block", "name AS shorter", "rest AS shorter_rest")
+    candidates = spread(anchors, "block").join(spread(members, "block"), "block")
+    close = candidates.where(
+        f"IF(anchor, shorter < name, shorter <> name) AND levenshtein(shorter_rest, rest, {MAX_DISTANCE}) >= 0"
     )
+    pairs = close.selectExpr("least(shorter, name) AS name_a", "greatest(shorter, name) AS name_b").distinct()
+    return compute_once(pairs, "distance", F.levenshtein("name_a", "name_b", MAX_DISTANCE)).where("distance > 0")
 
 
 def near_matches(names: DataFrame, column: str, max_block_size: int = MAX_BLOCK_SIZE) -> DataFrame:
@@ -106,5 +106,5 @@ def near_matches(names: DataFrame, column: str, max_block_size: int = MAX_BLOCK_
         marked = lookup_join(members, crowded, "block")
         settled.append(marked.where("size IS NULL OR NOT divisible").select(*members.columns))
         if crowded.where("divisible").isEmpty():
-            return _matches_within_blocks(reduce(DataFrame.union, settled)).distinct()
+            return _matches_within_blocks(reduce(DataFrame.union, settled))
         pending = materialize(marked.where("divisible").select(*members.columns))

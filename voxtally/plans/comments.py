@@ -46,7 +46,7 @@ def comment_sentiment_model(spark: SparkSession, data_dir: str, model: Sentiment
 
 def comment_sentiment_pretrained(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Each distinct comment, how often it occurs, and its sentiment by a pretrained network in ONNX format."""
-    model = onnx_model(model_dir)
+    model = onnx_model(spark, model_dir)
     texts = materialize(distinct_texts(raw_responses(spark, data_dir)))
     labelled = attach_labels(texts, label_texts(texts, model), "text", "sentiment")
     return labelled.selectExpr("text AS comment_text", "sentiment", "response_count")

@@ -44,7 +44,9 @@ class StreamJob:
 
         def handle_in_scope(batch: DataFrame, batch_no: int) -> None:
             with scratch_scope(self.spark):
-                handle(batch, batch_no)
+                # Evaluating an aggregation commits its state, so that must happen exactly once per batch,
+                # whether the handler reads the result twice or, on a replay, not at all.
+                handle(batch if output_mode == "append" else materialize(batch), batch_no)
 
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope).trigger(**trigger)
@@ -54,7 +56,7 @@ class StreamJob:
 def upsert(table: SnapshotTable, changed: DataFrame, keys: Sequence[str]) -> None:
     """Put the changed rows in place of the stored rows with the same keys; null equals null."""
     if table.facts():
-        stored, changed = table.read(), materialize(changed)
+        stored = table.read()
         untouched = stored.join(changed, [stored[key].eqNullSafe(changed[key]) for key in keys], "left_anti")
         changed = untouched.unionByName(changed)
     table.publish(changed)

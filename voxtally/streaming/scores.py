@@ -18,7 +18,6 @@ from voxtally.operators.scores import (
 from voxtally.operators.versions import VERSION_ORDER, CurrentResponses
 from voxtally.plans.inputs import COMPANY_KEYS, loaded_late, with_company_keys
 from voxtally.questionnaire import COMPANY, RECOMMENDATION, RESPONSE_ID, SECTOR_CODE
-from voxtally.sources.scratch import materialize
 from voxtally.sources.tables import ALIASES, RESPONSES, read_table
 from voxtally.streaming.runtime import Pace, StreamJob, add_to_totals, upsert
 
@@ -40,7 +39,7 @@ def stream_company_scores(
     table = job.snapshot_table("scores")
 
     def publish_scores(totals: DataFrame, _: int) -> None:
-        numbered = drop_null_keys(number_companies(materialize(totals), "company_name"), "sector")
+        numbered = drop_null_keys(number_companies(totals, "company_name"), "sector")
         columns = [*COMPANY_KEYS, "company_id", *NPS_TOTALS, "nps_score", "overall_cx_score"]
         table.publish(with_scores(numbered).select(*columns))
 
