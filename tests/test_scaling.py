@@ -10,7 +10,7 @@ from voxtally.jobs import JOBS
 from voxtally.operators.answers import add_nps_category
 from voxtally.operators.joins import lookup_join
 from voxtally.operators.partitions import use_all_cores
-from voxtally.operators.scores import add_score_terms, net_promoter_scores, score_totals
+from voxtally.operators.scores import net_promoter_scores, score_totals
 from voxtally.plans.inputs import COMPANY_KEYS, company_responses
 from voxtally.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def test_nps_reads_three_columns_and_shuffles_once(spark, typical_data, capsys):
 def test_generated_scoring_code_is_small_enough_to_compile(spark, typical_data, capsys, columns):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    totals = score_totals(add_score_terms(company_responses(session, typical_data)), *COMPANY_KEYS)
+    totals = score_totals(company_responses(session, typical_data), *COMPANY_KEYS)
     code = plan_of(totals.where("sector IS NOT NULL").select(*columns), capsys, "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
 

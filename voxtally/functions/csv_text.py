@@ -2,7 +2,7 @@
 
 ``from_csv`` cannot do this: it takes one record and one schema. A cell that starts with a double quote
 runs to its closing quote and may hold commas, line breaks and doubled quotes. Other quotes, backslashes
-and a lone CR are ordinary characters. Every quantifier is possessive, so matching takes linear time and
+and a lone CR are ordinary characters. Every repeated group is possessive, so matching takes linear time and
 constant stack however long a cell is.
 """
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from voxtally.functions.basics import ColumnOrName
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_CELL = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
 
 

@@ -1,6 +1,8 @@
 """Strict conversion of typed answers to numbers.
 
 A cast alone is too lenient: it accepts ``5d``, ``NaN`` and ``Infinity``, and one NaN spoils a whole sum.
+The expressions are written as SQL text, because a job applies them to many columns at once and building
+each from ``Column`` calls would take longer than running a small job.
 """
 
 from collections.abc import Iterable
@@ -8,68 +10,87 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voxtally.functions.basics import ColumnOrName, as_column, quoted
-from voxtally.functions.text import WHITE_SPACE_CLASS, trimmed
+from voxtally.functions.basics import quoted
+from voxtally.functions.text import WHITE_SPACE, WHITE_SPACE_CLASS
 
 # The types that cells can be read as, each able to hold the ones before it.
 CELL_TYPES = ("empty", "bigint", "double", "string")
 
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_LONG_DIGITS = 19
+_INTEGER = r"[+-]?[0-9]+"
+_DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
-def _is_written_as(cell: Column, pattern: str) -> Column:
-    return cell.rlike(rf"\A{WHITE_SPACE_CLASS}*+{pattern}{WHITE_SPACE_CLASS}*+\z")
+def _text(column: str) -> str:
+    return f"string({quoted(column)})"
 
 
-def to_number(cell: ColumnOrName) -> Column:
-    """The finite decimal in a text cell, such as ``05``, ``+4``, ``.5`` or ``1e0``; otherwise null."""
-    cell = as_column(cell)
-    value = F.regexp_extract(cell, _DECIMAL, 0).cast("double")
-    finite = F.when(F.abs(value) < float("inf"), value)
+def _trimmed(cell: str) -> str:
+    return f"btrim({cell}, '{WHITE_SPACE}')"
+
+
+def _is_written_as(cell: str, pattern: str) -> str:
+    return rf"{cell} RLIKE r'\A(?>{WHITE_SPACE_CLASS}*{pattern}{WHITE_SPACE_CLASS}*)\z'"
+
+
+def number_sql(cell: str) -> str:
+    """``to_number`` as SQL, for an SQL expression of type string."""
+    value = f"double({_trimmed(cell)})"
     # Nearly every answer is a single digit, which needs no pattern matching.
-    return F.when(F.octet_length(cell) == 1, cell.try_cast("int")).when(_is_written_as(cell, _DECIMAL), finite)
+    return f"""CASE
+        WHEN octet_length({cell}) = 1 THEN try_cast({cell} AS int)
+        WHEN {_is_written_as(cell, _DECIMAL)} AND abs({value}) < double('inf') THEN {value}
+    END"""
 
 
-def to_whole_number(cell: ColumnOrName) -> Column:
+def to_number(column: str) -> Column:
+    """The finite decimal in a cell, such as ``05``, ``+4``, ``.5`` or ``1e0``; otherwise null."""
+    return F.expr(number_sql(_text(column)))
+
+
+def to_whole_number(column: str) -> Column:
     """The cell as a ``bigint`` if it is a number without a fraction (``1.0``, ``1e3``); otherwise null.
 
-    The conversion is exact: it goes through a decimal, since a double would alter long IDs.
+    A double would alter long IDs. Instead, a value other than zero must have at most 19 significant digits
+    and lie between 1 and 1e19, and so goes through a decimal without any rounding.
     """
-    cell = as_column(cell).cast("string")
-    significant_digits = F.length(F.btrim(F.regexp_replace(cell, "[eE].*|[^0-9]", ""), F.lit("0")))
-    fits_decimal = (significant_digits <= _LONG_DIGITS) & F.abs(trimmed(cell).cast("double")).between(1, 1e19)
-    exact = trimmed(cell).try_cast("decimal(38,19)")
-    return (
-        F.when(cell.rlike(r"\A[0-9]{1,18}\z"), cell.cast("bigint"))
-        .when(~_is_written_as(cell, _DECIMAL), None)
-        .when(~cell.rlike(r"\A[^eE]*[1-9]"), 0)
-        .when(fits_decimal & (exact == exact.try_cast("bigint")), exact.try_cast("bigint"))
-    )
+    cell = _text(column)
+    exact = f"try_cast({_trimmed(cell)} AS decimal(38, 19))"
+    return F.expr(rf"""CASE
+        WHEN octet_length({cell}) = 1 OR {cell} RLIKE r'\A[0-9]+\z' THEN try_cast({cell} AS bigint)
+        WHEN NOT {_is_written_as(cell, _DECIMAL)} THEN NULL
+        WHEN NOT {cell} RLIKE r'\A[^eE]*[1-9]' THEN 0
+        WHEN length(btrim(regexp_replace({cell}, '[eE].*|[^0-9]', ''), '0')) <= 19
+            AND abs(double({_trimmed(cell)})) BETWEEN 1 AND 1e19
+            AND {exact} = try_cast({exact} AS bigint)
+        THEN try_cast({exact} AS bigint)
+    END""")
+
+
+def _text_array_sql(columns: Iterable[str]) -> str:
+    return f"array({', '.join(map(_text, columns))})"
 
 
 def text_array(columns: Iterable[str]) -> Column:
     """The named columns as one array of text."""
-    return F.expr("array({})".format(", ".join(f"string({quoted(name)})" for name in columns)))
+    return F.expr(_text_array_sql(columns))
 
 
 def to_numbers(columns: Iterable[str]) -> Column:
     """``to_number`` of several columns, as one array.
 
-    Repeating the expression per column would generate a method too large for the JVM to compile, which
-    runs at about half the speed of this loop.
+    Repeating the expression per column in a projection would generate a method too large for the JVM to
+    compile. Inside aggregates that does not happen, and ``number_sql`` is the faster choice there.
     """
-    return F.transform(text_array(columns), to_number)
+    return F.expr(f"transform({_text_array_sql(columns)}, cell -> {number_sql('cell')})")
 
 
-def cell_type_rank(cell: ColumnOrName) -> Column:
+def cell_type_rank(column: str) -> Column:
     """The position in ``CELL_TYPES`` of the narrowest type that holds a cell."""
-    cell = as_column(cell)
-    is_integer = _is_written_as(cell, _INTEGER) & trimmed(cell).try_cast("bigint").isNotNull()
-    return (
-        F.when(cell.isNull(), CELL_TYPES.index("empty"))
-        .when(is_integer, CELL_TYPES.index("bigint"))
-        .when(to_number(cell).isNotNull(), CELL_TYPES.index("double"))
-        .otherwise(CELL_TYPES.index("string"))
-    )
+    cell = _text(column)
+    return F.expr(f"""CASE
+        WHEN {cell} IS NULL THEN 0
+        WHEN {number_sql(cell)} IS NULL THEN 3
+        WHEN octet_length({cell}) = 1 THEN 1
+        WHEN {_is_written_as(cell, _INTEGER)} AND try_cast({_trimmed(cell)} AS bigint) IS NOT NULL THEN 1
+        ELSE 2
+    END""")

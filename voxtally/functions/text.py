@@ -31,13 +31,13 @@ def collapsed(text: ColumnOrName) -> Column:
     """The trimmed text with each run of white space turned into one space."""
     text = as_column(text)
     # Recognising plain, single-spaced text takes a third of the time of rewriting it.
-    is_tidy = text.rlike(r"\A[ -~]*+\z") & ~text.contains("  ")
+    is_tidy = text.rlike(r"\A[ -~]*\z") & ~text.contains("  ")
     return F.trim(F.when(is_tidy, text).otherwise(F.regexp_replace(text, WHITE_SPACE_CLASS + "+", " ")))
 
 
 def has_text(text: ColumnOrName) -> Column:
     """True unless the text is blank; null for null, so that a filter drops both."""
-    return ~as_column(text).rlike(rf"\A{WHITE_SPACE_CLASS}*+\z")
+    return ~as_column(text).rlike(rf"\A{WHITE_SPACE_CLASS}*\z")
 
 
 def normalized_name(name: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
 """Typing, rescaling, categorising and splitting answers. Nothing here shuffles."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from voxtally.functions.basics import as_column, quoted
 from voxtally.functions.categories import age_category, income_category, nps_category
-from voxtally.functions.numbers import to_numbers, to_whole_number
+from voxtally.functions.numbers import number_sql, to_numbers, to_whole_number
 from voxtally.functions.text import trimmed
 from voxtally.questionnaire import AGE, CHANNELS, INCOME, RECOMMENDATION, RESPONSE_ID, SCALE_TOPS, SECTOR_CODE
 from voxtally.sources.tables import require_columns
@@ -35,13 +35,26 @@ def _replace_columns(rows: DataFrame, columns: Sequence[str], replacements: Mapp
     return rows.selectExpr(*(f"{replacements.get(name, quoted(name))} AS {quoted(name)}" for name in columns))
 
 
-def coerce_numeric(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Turn columns into doubles in place. Anything that is not a finite number becomes null."""
-    columns = list(columns)
+def _is_numeric(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, NumericType)
+
+
+def numeric_values(rows: DataFrame, columns: Collection[str]) -> dict[str, str]:
+    """SQL for each column as a double, null where it is not a finite number. Meant for use inside aggregates."""
     require_columns(rows, columns)
-    text = [name for name in columns if not isinstance(rows.schema[name].dataType, NumericType)]
-    finite = "CASE WHEN abs(double({0})) < double('inf') THEN double({0}) END"
-    values = {name: finite.format(quoted(name)) for name in columns}
+
+    def value(name: str) -> str:
+        if _is_numeric(rows, name):
+            return f"CASE WHEN abs(double({quoted(name)})) < double('inf') THEN double({quoted(name)}) END"
+        return number_sql(f"string({quoted(name)})")
+
+    return {name: value(name) for name in columns}
+
+
+def coerce_numeric(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Turn columns into doubles in place. Anything that is not a finite number becomes null."""
+    values = numeric_values(rows, columns)
+    text = [name for name in columns if not _is_numeric(rows, name)]
     values |= {name: f"_numbers[{index}]" for index, name in enumerate(text)}
     parsed = rows.withColumn("_numbers", to_numbers(text)) if text else rows
     return _replace_columns(parsed, rows.columns, values)

@@ -90,7 +90,7 @@ def build_company_dimension(responses: DataFrame, order_by: str = ROW_NO, strict
     code there is an error.
     """
     require_columns(responses, [COMPANY, SECTOR_CODE, order_by])
-    fractional = to_number(F.col(SECTOR_CODE).cast("string")) % 1 != 0
+    fractional = to_number(SECTOR_CODE) % 1 != 0
     rows = responses.select(COMPANY, SECTOR_CODE, order_by, fractional.alias("_fractional"))
     firsts = first_per_key(coerce_whole(rows, SECTOR_CODE), COMPANY, order_by)
     if strict:

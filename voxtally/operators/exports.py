@@ -23,10 +23,11 @@ EMPTY, REJECTED, ACCEPTED = "empty", "rejected", "accepted"
 RECORDS_PER_SLICE = 128
 
 
-def _header_cells(record: Column) -> Column:
-    """The names in a header record; null if there is no record or it is not well-formed."""
-    cells = raw_cells(record)
-    return F.when((record != "") & ~ends_inside_quotes(cells), F.transform(cells, unquoted))
+def _with_header(rows: DataFrame, record: Column) -> DataFrame:
+    """Append ``header``, the names in a header record; null if there is no record or it is not well-formed."""
+    split = rows.withColumn("_record", record).withColumn("_cells", raw_cells("_record"))
+    well_formed = (F.col("_record") != "") & ~ends_inside_quotes(F.col("_cells"))
+    return compute_once(split, "header", F.when(well_formed, F.transform("_cells", unquoted))).drop("_record", "_cells")
 
 
 def _record_fault(cells: Column, column_count: Column) -> Column:
@@ -49,7 +50,7 @@ def inspect_headers(files: DataFrame) -> DataFrame:
     absent = F.map_keys(F.map_filter(required, lambda _, title: ~F.array_contains("header", title)))
     status = F.when(F.isnull("header"), EMPTY).when(F.isnull("missing_columns"), ACCEPTED).otherwise(REJECTED)
     return (
-        compute_once(files, "header", _header_cells(header_record("csv_text")))
+        _with_header(files, header_record("csv_text"))
         .withColumn("column_count", F.coalesce(F.array_size("header"), F.lit(0)))
         .withColumn("missing_columns", F.nullif(F.array_join(absent, ","), F.lit("")))
         .withColumn("status", status)
@@ -150,7 +151,7 @@ def header_drift(files: DataFrame) -> DataFrame:
     require_columns(files, ["file_id", "csv_text"], "the exports")
     headed = materialize(files.select("file_id", header_record("csv_text").alias("record")))
     layout = F.sha2("record", 256).alias("layout")
-    layouts = headed.groupBy("record").count().select(layout, "count", _header_cells(F.col("record")).alias("header"))
+    layouts = _with_header(headed.groupBy("record").count(), F.col("record")).select(layout, "count", "header")
     entries = materialize(_dictionary_entries(layouts, "layout", "count"))
 
     meanings = entries.groupBy("short_name", F.col("original_name").alias("usual_name"))

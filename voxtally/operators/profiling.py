@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType, StringType
 from voxtally.functions.basics import constant, quoted
 from voxtally.functions.numbers import text_array, to_number, to_numbers
 from voxtally.functions.text import MISSING_TOKENS
+from voxtally.operators.answers import numeric_values
 from voxtally.operators.joins import lookup_join
 from voxtally.operators.ranking import with_running_count
 from voxtally.session import literal_table
@@ -23,8 +24,13 @@ DISTINCT_SKETCH_BITS = 14
 
 
 def preview_rows(rows: DataFrame, order_by: str, count: int = 10) -> DataFrame:
-    """The first rows by a unique column. Each task keeps only its own first rows; nothing is sorted."""
-    return rows.orderBy(order_by).limit(count)
+    """The first rows by a unique column.
+
+    Only that column is searched. The rows are then fetched with a filter on it, which lets the scan skip
+    nearly all of a table that is stored roughly in order.
+    """
+    firsts = rows.select(order_by).orderBy(order_by).take(count)
+    return rows.where(F.col(order_by) <= firsts[-1][0]).orderBy(order_by).limit(count) if firsts else rows.limit(0)
 
 
 def row_count(rows: DataFrame) -> DataFrame:
@@ -69,11 +75,10 @@ def missing_values(rows: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 def conversion_losses(rows: DataFrame, scale_tops: Mapping[str, float]) -> DataFrame:
     """Per rating column, how its cells fare as numbers on a scale from 1 to its top."""
-    columns = list(scale_tops)
-    require_columns(rows, columns)
+    numbers = numeric_values(rows, scale_tops)
 
     def statistics(name: str) -> dict[str, str]:
-        number = f"_numbers[{columns.index(name)}]"
+        number = numbers[name]
         return {
             "null_count": f"count(*) - count({quoted(name)})",
             "number_count": f"count({number})",
@@ -82,7 +87,7 @@ def conversion_losses(rows: DataFrame, scale_tops: Mapping[str, float]) -> DataF
             "mean_value": f"avg({number})",
         }
 
-    return _per_column(rows.withColumn("_numbers", to_numbers(columns)), columns, statistics)
+    return _per_column(rows, list(scale_tops), statistics)
 
 
 def quartile_sketch(value: str) -> str:

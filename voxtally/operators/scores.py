@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voxtally.functions.basics import ColumnOrName, as_column, quoted
 from voxtally.functions.categories import DETRACTOR, PASSIVE, PROMOTER
-from voxtally.operators.answers import add_nps_category, coerce_numeric, drop_null_keys
+from voxtally.operators.answers import add_nps_category, coerce_numeric, drop_null_keys, numeric_values
 from voxtally.questionnaire import ATTRIBUTE_PAIRS, COMPANY, IMPORTANCES, RATING_TOP
 from voxtally.sources.tables import require_columns
 
@@ -40,16 +40,28 @@ def nps_score() -> Column:
     return 100.0 * net_promoters() / F.col("count_of_responses")
 
 
-def add_cx_terms(rows: DataFrame, pairs: Mapping[str, str] = ATTRIBUTE_PAIRS) -> DataFrame:
-    """Make the attribute columns numbers, and append each response's share of the ``CX_TOTALS``.
+def _cx_terms(values: Mapping[str, str], pairs: Mapping[str, str]) -> dict[str, str]:
+    return {
+        "cx_points": " + ".join(f"coalesce({values[a]} * {values[b]}, 0D)" for a, b in pairs.items()),
+        "cx_weight": " + ".join(f"coalesce({values[importance]}, 0D)" for importance in pairs.values()),
+    }
+
+
+def cx_totals(rows: DataFrame, pairs: Mapping[str, str] = ATTRIBUTE_PAIRS) -> list[Column]:
+    """Aggregates over the rows' pairs of rating and importance columns, named as in ``CX_TOTALS``.
 
     ``cx_points`` adds up rating times importance, and ``cx_weight`` the importances. A missing rating
     earns no points while its importance still counts, so it lowers the score.
     """
-    points = " + ".join(f"coalesce({quoted(a)} * {quoted(b)}, 0D)" for a, b in pairs.items())
-    weight = " + ".join(f"coalesce({quoted(importance)}, 0D)" for importance in pairs.values())
-    numbers = coerce_numeric(rows, [*pairs, *pairs.values()])
-    return numbers.withColumns({"cx_points": F.expr(points), "cx_weight": F.expr(weight)})
+    terms = _cx_terms(numeric_values(rows, [*pairs, *pairs.values()]), pairs)
+    return [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
+
+
+def add_cx_terms(rows: DataFrame, pairs: Mapping[str, str] = ATTRIBUTE_PAIRS) -> DataFrame:
+    """Make the attribute columns numbers, and append each response's own share of the ``CX_TOTALS``."""
+    columns = {name: quoted(name) for name in (*pairs, *pairs.values())}
+    terms = {name: F.expr(term) for name, term in _cx_terms(columns, pairs).items()}
+    return coerce_numeric(rows, columns).withColumns(terms)
 
 
 def cx_score(
@@ -60,14 +72,9 @@ def cx_score(
     return F.when(weight > 0, points / weight / rating_top * 100)
 
 
-def add_score_terms(responses: DataFrame) -> DataFrame:
-    """Append everything that ``score_totals`` adds up."""
-    return add_cx_terms(add_nps_category(responses))
-
-
-def score_totals(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """``NPS_TOTALS`` and ``CX_TOTALS`` per group, null keys included."""
-    return rows.groupBy(*keys).agg(*nps_totals(), *sums(*CX_TOTALS))
+def score_totals(responses: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """``NPS_TOTALS`` and ``CX_TOTALS`` per group of responses, null keys included."""
+    return add_nps_category(responses).groupBy(*keys).agg(*nps_totals(), *cx_totals(responses))
 
 
 def with_scores(totals: DataFrame) -> DataFrame:
@@ -89,7 +96,7 @@ def experience_scores(
 ) -> DataFrame:
     """``overall_cx_score`` per non-null key. Pass ``rating_top=100`` for ratings that are percentages."""
     require_columns(rows, [*keys, *pairs, *pairs.values()])
-    totals = add_cx_terms(drop_null_keys(rows, *keys), pairs).groupBy(*keys).agg(*sums(*CX_TOTALS))
+    totals = drop_null_keys(rows, *keys).groupBy(*keys).agg(*cx_totals(rows, pairs))
     return totals.select(*keys, cx_score(rating_top=rating_top).alias("overall_cx_score"))
 
 
@@ -103,8 +110,8 @@ def sector_scores(company_scores: DataFrame) -> DataFrame:
 def mean_importances(rows: DataFrame, key: str = COMPANY, columns: Sequence[str] = IMPORTANCES) -> DataFrame:
     """The ``Average_score`` of each ``Attribute`` column per key; null where it holds no number."""
     require_columns(rows, [key, *columns])
-    numbers = coerce_numeric(drop_null_keys(rows, key), columns)
-    means = numbers.groupBy(key).agg(*(F.avg(name).alias(name) for name in columns))
+    averages = (F.expr(f"avg({value})").alias(name) for name, value in numeric_values(rows, columns).items())
+    means = drop_null_keys(rows, key).groupBy(key).agg(*averages)
     return means.unpivot(key, list(columns), "Attribute", "Average_score")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.functions.categories import age_category, sector_name
-from voxtally.functions.numbers import text_array, to_number, to_whole_number
+from voxtally.functions.numbers import number_sql, to_whole_number
 from voxtally.functions.text import has_text, trimmed
 from voxtally.operators.answers import coerce_whole, drop_null_keys
 from voxtally.operators.joins import lookup_join
@@ -31,8 +31,8 @@ SIGNUP_COLUMNS = ("user_id", "email", "age", "signed_up_at")
 
 
 def _unanswered_or_on_scale(columns: Sequence[str], top: int) -> Column:
-    answered = F.transform(F.array_compact(text_array(columns)), to_number)
-    return F.forall(answered, lambda value: value.between(1, top))
+    on_scale = f"cell IS NULL OR {number_sql('cell')} BETWEEN 1 AND {top}"
+    return F.expr(f"forall(array({', '.join(columns)}), cell -> {on_scale})")
 
 
 def add_broken_rules(responses: DataFrame) -> DataFrame:

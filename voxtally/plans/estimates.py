@@ -12,7 +12,6 @@ from voxtally.operators.raking import fit_cell_weights
 from voxtally.operators.scores import (
     CX_TOTALS,
     add_cx_terms,
-    add_score_terms,
     cx_score,
     net_promoter_scores,
     net_promoters,
@@ -94,7 +93,7 @@ def raked_sector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's two scores restated for the population, and the sample size that the weighting leaves."""
     responses = named_responses(spark, data_dir, [AGE, REGION, SECTOR_CODE, *SCORING_COLUMNS])
     placed = coerce_whole(_with_weighting_cell(responses), SECTOR_CODE, "sector")
-    cells = materialize(score_totals(add_score_terms(placed), "sector", *WEIGHTING_MARGINS))
+    cells = materialize(score_totals(placed, "sector", *WEIGHTING_MARGINS))
     margins = read_table(spark, data_dir, MARGINS)
     weights = fit_cell_weights(cells, margins, WEIGHTING_MARGINS, size="count_of_responses")
     weighted = lookup_join(drop_null_keys(cells, "sector"), weights, list(WEIGHTING_MARGINS), "inner")

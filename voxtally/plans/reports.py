@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from voxtally.functions.categories import NEGATIVE, POSITIVE
 from voxtally.functions.text import has_text, normalized_name, trimmed
-from voxtally.operators.answers import add_categories, add_nps_category, coerce_numeric, drop_null_keys
+from voxtally.operators.answers import add_categories, add_nps_category, drop_null_keys, numeric_values
 from voxtally.operators.companies import normalize_names, number_companies
 from voxtally.operators.joins import lookup_join, with_group_totals
 from voxtally.operators.ranking import top_per_group
 from voxtally.operators.scores import (
     CX_TOTALS,
     NPS_TOTALS,
-    add_score_terms,
+    add_cx_terms,
     cx_score,
     experience_scores,
     net_promoters,
@@ -80,7 +80,7 @@ def cx_index_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per company and sector: both scores, the sector's benchmark, and the mood of the comments."""
-    responses = add_score_terms(company_responses(spark, data_dir, [COMMENT, *SCORING_COLUMNS]))
+    responses = add_cx_terms(add_nps_category(company_responses(spark, data_dir, [COMMENT, *SCORING_COLUMNS])))
     labels = label_texts(distinct_texts(named_responses(spark, data_dir)), supplied_model(spark, data_dir))
     labelled = attach_labels(responses.withColumn("commented", has_text(COMMENT)), labels)
     totals = labelled.groupBy(*COMPANY_KEYS).agg(
@@ -101,7 +101,7 @@ def company_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_league_table(spark: SparkSession, data_dir: str, top: int = 10, min_responses: int = 10) -> DataFrame:
     """The best companies of each sector by experience score, among those with enough responses."""
-    responses = add_score_terms(drop_null_keys(company_responses(spark, data_dir, SCORING_COLUMNS), "sector"))
+    responses = drop_null_keys(company_responses(spark, data_dir, SCORING_COLUMNS), "sector")
     scores = with_scores(score_totals(responses, *COMPANY_KEYS))
     qualifying = scores.where((F.col("count_of_responses") >= min_responses) & F.isnotnull("overall_cx_score"))
     # Rounding keeps floating-point noise from deciding between equal scores.
@@ -114,14 +114,14 @@ def sector_league_table(spark: SparkSession, data_dir: str, top: int = 10, min_r
 def attribute_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each company should improve first: the score points that every attribute costs it, ranked."""
     responses = drop_null_keys(company_responses(spark, data_dir, CX_COLUMNS), "sector")
+    value = {name: f"coalesce({number}, 0)" for name, number in numeric_values(responses, CX_COLUMNS).items()}
     # The shortfall is negated so that one ascending sort puts the largest first and breaks ties by name.
     attributes = ", ".join(
-        f"(sum((coalesce({rating}, 0) - {RATING_TOP}) * coalesce({importance}, 0)) AS balance,"
-        f" '{rating}' AS attribute, sum(coalesce({importance}, 0)) AS weight)"
+        f"(sum(({value[rating]} - {RATING_TOP}) * {value[importance]}) AS balance,"
+        f" '{rating}' AS attribute, sum({value[importance]}) AS weight)"
         for rating, importance in ATTRIBUTE_PAIRS.items()
     )
-    by_company = coerce_numeric(responses, CX_COLUMNS).groupBy(*COMPANY_KEYS)
-    ranked = by_company.agg(F.expr(f"sort_array(array({attributes})) AS attributes"))
+    ranked = responses.groupBy(*COMPANY_KEYS).agg(F.expr(f"sort_array(array({attributes})) AS attributes"))
     weighed = ranked.withColumn("total", F.aggregate("attributes.weight", F.lit(0.0), lambda a, b: a + b))
     listed = weighed.where("total > 0").select("*", F.posexplode("attributes").alias("position", "entry"))
     return listed.selectExpr(
@@ -146,7 +146,7 @@ def nps_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector and service channel: the share of respondents who use it, and their two scores."""
-    responses = add_score_terms(sector_responses(spark, data_dir, [CHANNELS, *SCORING_COLUMNS]))
+    responses = sector_responses(spark, data_dir, [CHANNELS, *SCORING_COLUMNS])
     # Answers repeat heavily, so they are totalled first and split afterwards.
     answers = score_totals(responses, "sector", CHANNELS)
     items = F.filter(F.split(F.coalesce(CHANNELS, F.lit("")), ","), has_text)
@@ -169,7 +169,7 @@ def region_sector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector index of each region, with case and spacing variants of a region's name merged."""
     responses = drop_null_keys(company_responses(spark, data_dir, [REGION, *SCORING_COLUMNS]), "sector")
     located = normalize_names(responses, REGION).withColumnRenamed(REGION, "region_name")
-    companies = score_totals(add_score_terms(located), "region_name", *COMPANY_KEYS)
+    companies = score_totals(located, "region_name", *COMPANY_KEYS)
     totals = companies.groupBy("region_name", "sector").agg(
         *sums(*NPS_TOTALS), F.count("*").alias("company_count"), F.avg(cx_score()).alias("cx_score")
     )
@@ -213,7 +213,7 @@ def company_rolling_nps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_changes_between_runs(spark: SparkSession, data_dir: str, earlier_run: str = EARLIER_RUN) -> DataFrame:
     """Today's company scores beside an earlier run's: added, updated, only renumbered, or unchanged."""
-    responses = add_score_terms(company_responses(spark, data_dir, ["loaded_at", *SCORING_COLUMNS]))
+    responses = company_responses(spark, data_dir, ["loaded_at", *SCORING_COLUMNS])
     totals = materialize(score_totals(responses, *COMPANY_KEYS, loaded_before(earlier_run).alias("seen_earlier")))
 
     def scores_of(seen: DataFrame, run: str) -> DataFrame:

@@ -5,14 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from voxtally.operators.answers import add_nps_category, drop_null_keys
 from voxtally.operators.companies import number_companies
 from voxtally.operators.scores import (
-    CX_TOTALS,
-    add_cx_terms,
     cx_score,
+    cx_totals,
     experience_scores,
     mean_importances,
     net_promoter_scores,
     sector_scores,
-    sums,
     value_counts,
 )
 from voxtally.operators.subsectors import report_unassigned, subsector_scores, unassigned_companies
@@ -47,8 +45,8 @@ def _numbered_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     The totals are numbered rather than the responses, which saves joining those to the company table. Groups
     without a sector go only afterwards, since their companies take up a number too.
     """
-    responses = add_cx_terms(company_responses(spark, data_dir, CX_COLUMNS))
-    numbered = number_companies(responses.groupBy(*COMPANY_KEYS).agg(*sums(*CX_TOTALS)), "company_name")
+    responses = company_responses(spark, data_dir, CX_COLUMNS)
+    numbered = number_companies(responses.groupBy(*COMPANY_KEYS).agg(*cx_totals(responses)), "company_name")
     return drop_null_keys(numbered, "sector").withColumn("overall_cx_score", cx_score())
 
 

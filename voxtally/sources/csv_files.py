@@ -64,8 +64,8 @@ def read_csv(
 
 def infer_types(text: DataFrame) -> dict[str, str]:
     """The narrowest of ``bigint``, ``double`` and ``string`` that holds each text column's values."""
-    ranks = text.select(F.posexplode(F.transform(text_array(text.columns), cell_type_rank)))
-    widest = dict(ranks.where("col > 0").groupBy("pos").max("col").collect())
+    cells = text.select(F.posexplode(text_array(text.columns)).alias("position", "cell")).where("cell IS NOT NULL")
+    widest = dict(cells.groupBy("position").agg(F.max(cell_type_rank("cell"))).collect())
     return {name: CELL_TYPES[widest.get(index, -1)] for index, name in enumerate(text.columns)}
 
 

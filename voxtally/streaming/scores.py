@@ -9,7 +9,6 @@ from voxtally.operators.answers import add_nps_category, coerce_whole, drop_null
 from voxtally.operators.companies import clean_company_names, number_companies
 from voxtally.operators.scores import (
     NPS_TOTALS,
-    add_score_terms,
     nps_score,
     nps_totals,
     score_totals,
@@ -25,7 +24,7 @@ from voxtally.streaming.runtime import Pace, StreamJob, add_to_totals, upsert
 def _company_totals(job: StreamJob, data_dir: str) -> DataFrame:
     """Running totals per company and sector. They are keyed by name, because IDs shift."""
     cleaned = clean_company_names(job.read(data_dir, RESPONSES), read_table(job.spark, data_dir, ALIASES))
-    return score_totals(add_score_terms(with_company_keys(cleaned)), *COMPANY_KEYS)
+    return score_totals(with_company_keys(cleaned), *COMPANY_KEYS)
 
 
 def stream_company_scores(
