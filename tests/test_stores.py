@@ -13,7 +13,7 @@ from voxtally.plans.merges import merge_load
 from voxtally.session import background_actions
 from voxtally.sources import files
 from voxtally.sources.scratch import materialize, scratch_scope, shared_folder
-from voxtally.sources.stores import BatchTable, SnapshotTable, publish_split
+from voxtally.sources.stores import BatchTable, SnapshotTable, publish_split, write_table
 
 
 def failing(spark):
@@ -65,6 +65,14 @@ def test_split_replaces_every_part_even_if_it_is_now_empty(spark, tmp_path):
     assert (rows_of(good), rows_of(bad)) == ([], [(1,)])
 
 
+def test_only_a_table_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path, as_csv in [(tmp_path, False), (tmp_path / "notes.txt", True)]:
+        with pytest.raises(VoxtallyError, match="will not be replaced"):
+            write_table(spark.range(1), str(path), as_csv)
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_scope_removes_only_its_own_tables(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark), background_actions(spark) as submit:

@@ -17,7 +17,6 @@ from voxtally.plans.runs import run_from_csv
 from voxtally.session import build_session
 from voxtally.sources.csv_files import reload_csv
 from voxtally.sources.scratch import scratch_scope
-from voxtally.sources.stores import write_table
 from voxtally.streaming.runtime import Pace
 
 
@@ -49,7 +48,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(option, required=required)
         else:
             parser.add_argument(option, type=type(default), default=default, help="default: %(default)s")
-    parser.add_argument("--result", help="store the returned rows here, as Parquet")
+    parser.add_argument("--result", help="store the returned rows in this new folder, as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print; default: %(default)s")
 
 
@@ -89,7 +88,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             rows = _run(spark, options)
-            (write_table(rows, options.result) if options.result else rows).show(options.show, truncate=40)
+            if options.result:
+                rows.write.parquet(options.result)
+                rows = spark.read.parquet(options.result)
+            rows.show(options.show, truncate=40)
     except VoxtallyError as error:
         print(f"voxtally: {error}", file=sys.stderr)
         return 1

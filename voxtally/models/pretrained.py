@@ -3,7 +3,6 @@
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path, PurePosixPath
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxtally.errors import MissingInputError
 from voxtally.session import ship_module
-from voxtally.sources.files import exists
+from voxtally.sources.files import exists, local_path
 
 Classifier = Callable[[list[str]], Sequence[str]]
 
@@ -54,22 +53,28 @@ class BatchedModel:
 def onnx_model(
     spark: SparkSession, folder: str, window_tokens: int = WINDOW_TOKENS, batch_size: int = BATCH_SIZE
 ) -> BatchedModel:
-    """A sequence classifier exported to ONNX. Spark copies its folder to every executor, also to later ones.
+    """A sequence classifier exported to ONNX, in a folder that every executor can reach.
 
     The folder holds ``model.onnx``, its ``tokenizer.json``, and a ``config.json`` with ``id2label``. A text
     longer than the network's window is read window by window, and the scores are weighted by length.
     """
     if missing := [name for name in ONNX_FILES if not exists(spark, f"{folder}/{name}")]:
         raise MissingInputError(f"The sentiment model at {folder} lacks {', '.join(missing)}")
-    spark.sparkContext.addFile(folder, recursive=True)
-    return BatchedModel(partial(_load_onnx, PurePosixPath(folder).name, window_tokens, batch_size), batch_size)
+    mounted = local_path(spark, folder)
+    if not mounted:
+        spark.sparkContext.addFile(folder, recursive=True)
 
+    def load() -> Classifier:
+        return _load_onnx(Path(mounted or SparkFiles.get(PurePosixPath(folder).name)), window_tokens, batch_size)
 
-def _load_onnx(folder_name: str, window_tokens: int, batch_size: int) -> Classifier:
+    return BatchedModel(load, batch_size)
+
+
+def _load_onnx(folder: Path, window_tokens: int, batch_size: int) -> Classifier:
     import onnxruntime
     from tokenizers import Tokenizer
 
-    network_file, tokenizer_file, config_file = (Path(SparkFiles.get(folder_name)) / name for name in ONNX_FILES)
+    network_file, tokenizer_file, config_file = (folder / name for name in ONNX_FILES)
     config = json.loads(config_file.read_text(encoding="utf-8"))
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     tokenizer.no_padding()

@@ -1,68 +1,94 @@
-"""Themes in free text, found without labels by latent Dirichlet allocation."""
+"""Themes in short texts, found without labels by latent Dirichlet allocation.
 
+A comment of a few words says too little about which words belong together, so the model learns from pools
+of related comments, such as all those about one company (Mehrotra et al., SIGIR 2013). Single comments are
+then assigned to the theme under which their words are likeliest.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxtally.functions.basics import ColumnOrName
-from voxtally.functions.text import text_key, words
+from voxtally.functions.basics import constant
+from voxtally.functions.text import words
 from voxtally.operators.joins import lookup_join
 from voxtally.operators.partitions import spread
 from voxtally.session import literal_table
 from voxtally.sources.scratch import materialize
 
 MIN_TERM_LENGTH = 3
-# Every task holds the topics-by-terms matrix, so the model knows only the most widely used terms.
-VOCABULARY_SIZE = 20_000
-MIN_TEXTS_PER_TERM = 3
+# Every task holds the themes-by-terms matrix, so the model knows only the most widely used terms.
+VOCABULARY_SIZE = 10_000
+# Rarer terms are mostly typing errors.
+MIN_POOLS_PER_TERM = 3
+MIN_SHARE_OF_POOLS = 0.002
 TYPICAL_WORDS = 8
-TRAINING_STEPS = 12
-# With smaller batches than this, a step of the online optimiser is mostly noise.
-MIN_TEXTS_PER_STEP = 2000
+# How far a word's rank within a theme is discounted for being common everywhere (Sievert and Shirley, 2014).
+COMMON_WORD_DISCOUNT = 0.7
+TRAINING_STEPS = 20
+POOLS_PER_STEP = 1500
+
+
+def _term_occurrences(rows: DataFrame, text: str, *keep: str) -> DataFrame:
+    return rows.select(*keep, F.explode(F.array_distinct(words(text))).alias("term"))
+
 
+@dataclass(frozen=True, eq=False)
+class TopicModel:
+    """``terms`` holds each known ``term`` with its ``evidence``, an array of one log-likelihood per theme."""
 
-def content_terms(text: ColumnOrName) -> Column:
-    """A text's distinct words without stop words, sorted and joined by spaces."""
-    stop_words = [word for word in StopWordsRemover.loadDefaultStopWords("english") if word.isalpha()]
-    content = F.filter(words(text), lambda word: (F.length(word) >= MIN_TERM_LENGTH) & ~word.isin(stop_words))
-    return F.array_join(F.sort_array(F.array_distinct(content)), " ")
+    terms: DataFrame
+    typical_words: list[str]
 
+    def assign(self, rows: DataFrame, key: str, text: str, *keep: str) -> DataFrame:
+        """Per unique ``key``, the ``topic`` and its ``typical_words``. Texts with no known term are left out."""
+        known = lookup_join(_term_occurrences(rows, text, key, *keep), self.terms, "term", "inner")
+        totals = ", ".join(f"sum(evidence[{topic}])" for topic in range(len(self.typical_words)))
+        scored = known.groupBy(key, *keep).agg(F.expr(f"array({totals}) AS totals"))
+        placed = scored.selectExpr(key, *keep, "int(array_position(totals, array_max(totals))) - 1 AS topic")
+        return placed.withColumn("typical_words", F.get(constant(self.typical_words, "array<string>"), "topic"))
 
-def assign_topics(rows: DataFrame, terms: str, topics: int, seed: int = 0) -> DataFrame:
-    """Append each row's main ``topic`` and that topic's ``typical_words``, from its ``content_terms``.
 
-    The model learns from each distinct set of terms once, so stock phrases do not drown the rest. Rows
-    without any term that the model knows are left out.
-    """
-    keyed = rows.withColumn("_key", text_key(terms))
-    texts = materialize(keyed.select("_key", terms).distinct().select("_key", F.split(terms, " ").alias("terms")))
-    usage = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
-    common = usage.where(F.col("count") >= MIN_TEXTS_PER_TERM).orderBy(F.desc("count"), "term")
-    vocabulary = [row.term for row in common.take(VOCABULARY_SIZE)]
+def fit_topics(rows: DataFrame, pool: str, text: str, topics: int, seed: int = 0) -> TopicModel:
+    """Learn themes from the texts, taking those with the same ``pool`` as one document."""
+    spark = rows.sparkSession
+    uses = _term_occurrences(rows, text, pool).where(F.length("term") >= MIN_TERM_LENGTH)
+    counts = materialize(uses.groupBy(pool, "term").count())
+    pools = counts.select(pool).distinct().count()
+    vocabulary = _vocabulary(counts, max(MIN_POOLS_PER_TERM, MIN_SHARE_OF_POOLS * pools))
     if not vocabulary:
-        return rows.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS typical_words").limit(0)
+        return TopicModel(literal_table(spark, [], term="string", evidence="array<double>"), [""] * topics)
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    # A fixed placement and order make the optimiser's draws, and so the topics, repeatable.
-    corpus = vectorizer.transform(spread(texts, "_key").sortWithinPartitions("_key"))
-    share_per_step = min(1.0, max(1 / TRAINING_STEPS, MIN_TEXTS_PER_STEP / texts.count()))
+    # Damping the counts keeps a dominant pool from outweighing the others, and bounds its document's length.
+    known = lookup_join(counts, literal_table(spark, zip(vocabulary), term="string"), "term", "inner")
+    damped = F.expr("flatten(collect_list(array_repeat(term, int(log2(1 + count))))) AS terms")
+    # A fixed placement and order make the optimiser's draws, and so the themes, repeatable.
+    documents = spread(known, pool).groupBy(pool).agg(damped).sortWithinPartitions(pool)
+    corpus = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(documents)
     estimator = LDA(
         k=topics,
         seed=seed,
         maxIter=TRAINING_STEPS,
-        subsamplingRate=share_per_step,
+        subsamplingRate=min(1.0, max(1 / TRAINING_STEPS, POOLS_PER_STEP / pools)),
         learningOffset=1.0,
-        optimizeDocConcentration=False,
     )
-    model = estimator.fit(corpus)
-
-    described = model.describeTopics(TYPICAL_WORDS).collect()
-    wordings = ((row.topic, ", ".join(vocabulary[index] for index in row.termIndices)) for row in described)
-    names = literal_table(rows.sparkSession, wordings, topic="int", typical_words="string")
-    mixtures = model.transform(corpus).select("_key", vector_to_array("topicDistribution").alias("mixture"))
-    largest = F.array_max("mixture")
-    main_topic = F.when(largest > 0, F.array_position("mixture", largest) - 1).cast("int")
-    placed = lookup_join(keyed, materialize(mixtures.select("_key", main_topic.alias("topic"))), "_key")
-    return lookup_join(placed, names, "topic", "inner").drop("_key")
+    weights = estimator.fit(corpus).topicsMatrix().toArray()
+
+    evidence = np.log(weights / weights.sum(axis=0))
+    relevance = evidence - COMMON_WORD_DISCOUNT * np.log(weights.sum(axis=1, keepdims=True))
+    ranked = np.argsort(-relevance, axis=0)[:TYPICAL_WORDS].T
+    return TopicModel(
+        literal_table(spark, zip(vocabulary, evidence.tolist()), term="string", evidence="array<double>"),
+        [", ".join(vocabulary[index] for index in indices) for indices in ranked],
+    )
+
+
+def _vocabulary(counts: DataFrame, min_pools: float) -> list[str]:
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    usage = counts.groupBy("term").agg(F.count("*").alias("pools")).where(F.col("pools") >= min_pools)
+    commonest = usage.orderBy(F.desc("pools"), "term").take(VOCABULARY_SIZE)
+    return [row.term for row in commonest if row.term not in stop_words]

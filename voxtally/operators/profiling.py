@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from voxtally.functions.basics import constant, quoted
-from voxtally.functions.numbers import text_array, to_number, to_numbers
+from voxtally.functions.numbers import text_array, to_number
 from voxtally.functions.text import MISSING_TOKENS
 from voxtally.operators.answers import numeric_values
 from voxtally.operators.joins import lookup_join
 from voxtally.operators.ranking import with_running_count
+from voxtally.operators.sketches import (
+    QUARTILES,
+    distinct_sketch_sql,
+    merged_distinct_count,
+    merged_quartiles,
+    quantile_sketch_sql,
+    with_merge_group,
+)
 from voxtally.session import literal_table
 from voxtally.sources.scratch import materialize
 from voxtally.sources.tables import require_columns
 
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-# A sketched quantile is off by at most one rank in this many.
-QUANTILE_ACCURACY = 2000
-# 2**14 registers give a distinct count a standard error of 0.8%.
-DISTINCT_SKETCH_BITS = 14
-
 
 def preview_rows(rows: DataFrame, order_by: str, count: int = 10) -> DataFrame:
     """The first rows by a unique column.
@@ -42,11 +44,14 @@ def _column_name(columns: Sequence[str]) -> Column:
     return F.get(constant(list(columns), "array<string>"), "position").alias("column_name")
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], statistics: Callable[[str], Mapping[str, str]]) -> DataFrame:
-    """Evaluate each column's named SQL aggregates side by side, and return a row per column."""
+def _per_column(
+    rows: DataFrame, columns: Sequence[str], statistics: Callable[[str], Mapping[str, str]], *keys: str
+) -> DataFrame:
+    """Evaluate each column's named SQL aggregates side by side, and return a row per column and group."""
     require_columns(rows, columns)
     fields = (", ".join(f"{sql} AS {name}" for name, sql in statistics(column).items()) for column in columns)
-    side_by_side = rows.selectExpr("array({}) AS columns".format(", ".join(f"struct({f})" for f in fields)))
+    structs = ", ".join(f"struct({column_fields})" for column_fields in fields)
+    side_by_side = rows.groupBy(*keys).agg(F.expr(f"array({structs}) AS columns"))
     stacked = side_by_side.select(F.posexplode("columns").alias("position", "statistics"))
     return stacked.select(_column_name(columns), "statistics.*")
 
@@ -90,37 +95,29 @@ def conversion_losses(rows: DataFrame, scale_tops: Mapping[str, float]) -> DataF
     return _per_column(rows, list(scale_tops), statistics)
 
 
-def quartile_sketch(value: str) -> str:
-    """SQL for the array of a value's approximate quartiles. Each of them occurs in the data."""
-    return f"percentile_approx({value}, array{tuple(QUARTILES.values())}, {QUANTILE_ACCURACY})"
-
-
-def unpack_quartiles(rows: DataFrame) -> DataFrame:
-    """Replace the ``quartiles`` array by the columns ``q1``, ``median`` and ``q3``."""
-    columns = {name: F.get("quartiles", index) for index, name in enumerate(QUARTILES)}
-    return rows.withColumns(columns).drop("quartiles")
-
-
 def sketch_columns(
     rows: DataFrame, columns: Sequence[str] | None = None, numeric: Collection[str] | None = None
 ) -> DataFrame:
     """Approximate distinct counts and quartiles. Only fixed-size sketches are shuffled, never values."""
     columns = columns or rows.columns
     require_columns(rows, columns)
-    numeric = _numeric_columns(rows, columns, numeric)
+    numbers = numeric_values(rows, _numeric_columns(rows, columns, numeric))
 
     def statistics(name: str) -> dict[str, str]:
-        # Hashing first lets the sketch take every type, and count the empty string that it would skip.
-        hashed = f"CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) END"
-        quartiles = quartile_sketch(f"_numbers[{numeric.index(name)}]") if name in numeric else "NULL"
         return {
-            "non_null_count": f"count({quoted(name)})",
-            "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}))",
-            "quartiles": f"CAST({quartiles} AS array<double>)",
+            "cells": f"count({quoted(name)})",
+            "variety": distinct_sketch_sql(quoted(name)),
+            "distribution": quantile_sketch_sql(numbers[name]) if name in numbers else "binary(NULL)",
         }
 
-    parsed = rows.withColumn("_numbers", to_numbers(numeric)) if numeric else rows
-    return unpack_quartiles(_per_column(parsed, columns, statistics))
+    sketches = _per_column(with_merge_group(rows), columns, statistics, "merge_group")
+    every_column = literal_table(rows.sparkSession, zip(columns), column_name="string")
+    merged = sketches.unionByName(every_column, allowMissingColumns=True).groupBy("column_name").agg(
+        F.sum("cells").alias("non_null_count"),
+        merged_distinct_count("variety").alias("distinct_estimate"),
+        *merged_quartiles("distribution"),
+    )
+    return merged.fillna({"non_null_count": 0})
 
 
 def describe_columns(

@@ -84,8 +84,8 @@ def check_stage_layouts(store: StageStore) -> None:
 
 
 def verify_run(store: StageStore, lookup: DataFrame) -> DataFrame:
-    """Store the row checks of a finished run beside it, as ``check_results``, and then check its layouts."""
-    results = publish(check_stage_rows(store, lookup), store.path, "check_results")
+    """Store the row checks of a finished run beside it, as ``reports/checks``, and then check its layouts."""
+    results = publish(check_stage_rows(store, lookup), store.path, "reports/checks")
     check_stage_layouts(store)
     return results
 

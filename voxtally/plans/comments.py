@@ -9,9 +9,10 @@ from voxtally.functions.categories import NEGATIVE, sentiment_of_label
 from voxtally.functions.text import has_text, words
 from voxtally.models.feature_weights import FeatureWeightModel, train_feature_weights
 from voxtally.models.pretrained import onnx_model
-from voxtally.models.topics import assign_topics, content_terms
+from voxtally.models.topics import fit_topics
 from voxtally.operators.answers import add_nps_category, drop_null_keys
-from voxtally.operators.joins import with_group_totals
+from voxtally.operators.companies import normalize_names
+from voxtally.operators.joins import lookup_join, with_group_totals
 from voxtally.operators.ranking import top_per_group
 from voxtally.operators.sentiment import (
     SentimentModel,
@@ -30,7 +31,7 @@ from voxtally.plans.inputs import (
     supplied_lexicon,
     supplied_model,
 )
-from voxtally.questionnaire import COMMENT, RECOMMENDATION, ROW_NO, SENTIMENT
+from voxtally.questionnaire import COMMENT, COMPANY, RECOMMENDATION, ROW_NO, SENTIMENT
 from voxtally.sources.scratch import materialize
 from voxtally.sources.stores import SnapshotTable, output_folder, publish
 from voxtally.sources.tables import LABELLED_COMMENTS, read_table
@@ -144,19 +145,19 @@ def comment_review_sample(spark: SparkSession, data_dir: str, per_stratum: int =
     Rows are drawn by a hash of their position, so the sample is the same however the input is split.
     """
     strata = ["sector", "sentiment"]
-    responses = _labelled_by_sector(spark, data_dir, ROW_NO)
+    responses = materialize(_labelled_by_sector(spark, data_dir, ROW_NO).drop(COMMENT))
     drawn = top_per_group(responses, strata, [F.xxhash64(F.lit(seed), ROW_NO), ROW_NO], per_stratum)
     numbered = drawn.withColumn("draw_no", F.row_number().over(Window.partitionBy(*strata).orderBy(ROW_NO)))
-    sizes = responses.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
-    return numbered.join(sizes, strata).select(*strata, "draw_no", "stratum_size", ROW_NO, COMMENT)
+    sample = numbered.join(responses.groupBy(*strata).agg(F.count("*").alias("stratum_size")), strata)
+    comments = raw_responses(spark, data_dir).select(ROW_NO, COMMENT)
+    return lookup_join(comments, sample, ROW_NO, "inner").select(*strata, "draw_no", "stratum_size", ROW_NO, COMMENT)
 
 
-def comment_topics(spark: SparkSession, data_dir: str, topics: int = 8, seed: int = 0) -> DataFrame:
+def comment_topics(spark: SparkSession, data_dir: str, topics: int = 12, seed: int = 0) -> DataFrame:
     """Recurring themes in the comments, with their typical words and their share of each sector's comments."""
-    responses = sector_responses(spark, data_dir, [COMMENT]).where(has_text(COMMENT))
-    comments = responses.groupBy("sector", COMMENT).count()
-    reduced = materialize(comments.select("sector", "count", content_terms(COMMENT).alias("terms")))
-    by_topic = assign_topics(reduced, "terms", topics, seed).groupBy("sector", "topic", "typical_words")
-    cells = by_topic.agg(F.sum("count").alias("comment_count"))
+    comments = sector_responses(spark, data_dir, [ROW_NO, COMMENT]).where(has_text(COMMENT))
+    model = fit_topics(normalize_names(comments), COMPANY, COMMENT, topics, seed)
+    by_topic = model.assign(comments, ROW_NO, COMMENT, "sector").groupBy("sector", "topic", "typical_words")
+    cells = by_topic.agg(F.count("*").alias("comment_count"))
     totalled = with_group_totals(cells, ["sector"], F.sum("comment_count").alias("total"))
     return totalled.withColumn("share", F.expr("comment_count / total")).drop("total")

@@ -7,7 +7,6 @@ from voxtally.functions.text import normalized_name
 from voxtally.operators.answers import add_age_category, add_nps_category, coerce_whole, drop_null_keys
 from voxtally.operators.bootstrap import bucket_totals, ratio_interval
 from voxtally.operators.joins import lookup_join, with_group_totals
-from voxtally.operators.profiling import quartile_sketch, unpack_quartiles
 from voxtally.operators.raking import fit_cell_weights
 from voxtally.operators.scores import (
     CX_TOTALS,
@@ -17,6 +16,7 @@ from voxtally.operators.scores import (
     net_promoters,
     score_totals,
 )
+from voxtally.operators.sketches import merged_quartiles, quantile_sketch_sql, with_merge_group
 from voxtally.plans.inputs import (
     COMPANY_KEYS,
     CX_COLUMNS,
@@ -72,10 +72,11 @@ def cx_bootstrap_intervals(spark: SparkSession, data_dir: str, min_responses: in
 def approx_cx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely single customers' experience scores spread in each sector, as sketched quartiles."""
     scores = add_cx_terms(sector_responses(spark, data_dir, CX_COLUMNS)).withColumn("score", cx_score())
-    sketches = scores.groupBy("sector").agg(
-        F.count("score").alias("scored_responses"), F.expr(quartile_sketch("score")).alias("quartiles")
+    sketches = with_merge_group(scores).groupBy("sector", "merge_group").agg(
+        F.count("score").alias("scores"), F.expr(quantile_sketch_sql("score")).alias("sketch")
     )
-    return unpack_quartiles(sketches.where("scored_responses > 0"))
+    sectors = sketches.groupBy("sector").agg(F.sum("scores").alias("scored_responses"), *merged_quartiles("sketch"))
+    return sectors.where("scored_responses > 0")
 
 
 def _with_weighting_cell(responses: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from voxtally.functions.basics import as_column, constant, quoted
 from voxtally.functions.numbers import CELL_TYPES, cell_type_rank, text_array, to_number, to_whole_number
 from voxtally.functions.text import null_if_missing
-from voxtally.sources.files import require_path
+from voxtally.sources.files import require_path, require_replaceable
 from voxtally.sources.tables import require_columns
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -29,6 +29,7 @@ _ROW_BITS = 33
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files, replacing earlier output. Null is an empty, unquoted cell."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
 
 

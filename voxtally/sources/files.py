@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from voxtally.errors import MissingInputError
+from voxtally.errors import MissingInputError, VoxtallyError
 
 
 def _locate(spark: SparkSession, path: str):
@@ -22,6 +22,23 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"Input not found: {path}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let a table be written over a file, or over a folder that holds something other than a table."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    _, traces_of_spark = _locate(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}")
+    if not file_system.globStatus(traces_of_spark) and file_system.listStatus(location):
+        raise VoxtallyError(f"{path} is not a table written by Spark, so it will not be replaced")
+
+
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a path; None if it is on a remote file system."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies below it."""
 

@@ -32,6 +32,7 @@ def write_table(rows: DataFrame, path: str, as_csv: bool = False) -> DataFrame:
     if as_csv:
         write_csv(rows, path)
     else:
+        files.require_replaceable(rows.sparkSession, path)
         rows.write.mode("overwrite").parquet(path)
     return _scan(rows.sparkSession, path, rows.schema, as_csv)
 
@@ -43,6 +44,7 @@ def publish(rows: DataFrame, output_dir: str | None, name: str, as_csv: bool = F
 
 def publish_split(rows: DataFrame, path: str, column: str, values: Iterable[str]) -> list[DataFrame]:
     """In one pass, replace a table ``<column>=<value>`` under ``path`` for each value; return their scans."""
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
     no_rows = rows.drop(column).limit(0)
     folders = [f"{path}/{column}={value}" for value in values]
@@ -122,7 +124,7 @@ class BatchTable:
         """Store a batch unless it is already finished, and return a scan of it."""
         folder = self._folder(batch)
         if not _read_receipt(self.spark, folder):
-            rows.write.mode("overwrite").parquet(folder)
+            write_table(rows, folder)
             _write_receipt(self.spark, folder, schema=rows.schema.jsonValue())
         return _scan(self.spark, folder, rows.schema)
 
