@@ -60,6 +60,37 @@ def test_other_header_or_broken_record_stops_the_read(spark, tmp_path, second_fi
         read_csv(spark, str(tmp_path), {}).collect()
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "600")
+    return session
+
+
+def test_large_files_are_read_in_parts_with_the_same_result(tiny_splits, tmp_path):
+    pick = random.Random(1)
+    written = ["x", 'a 5" nail', '"a,b"', '"\n"', '"\r\n\n,\n"', '"""\n"",\n"tail"', '"' + "long\n" * 300 + '"']
+    expected = []
+    for name, ending in [("a.csv", "\n"), ("b.csv", "\r\n")]:
+        lines = [",".join([str(number), *pick.choices(written, [30] * 6 + [1], k=2)]) for number in range(200)]
+        text = ending.join(["", 'n,"b\nc",d', *lines[:9], "", *lines[9:]])
+        (tmp_path / name).write_text(text, encoding="utf-8", newline="")
+        expected += [tuple(cells) for cells in csv.reader(io.StringIO(text, newline="")) if cells][1:]
+    rows = read_csv(tiny_splits, str(tmp_path), {}, position_column="position", max_unsplit_bytes=1000)
+    assert [row[1:] for row in sorted(rows_of(rows))] == expected
+
+
+@pytest.mark.parametrize(
+    "text, complaint",
+    [("b,a\n1,2\n", "different headers"), ("a,b\n1,2,3\n", "Malformed: 1,2,3"), ('a,b\n1,"2\n', "Malformed: 1,")],
+)
+def test_large_files_are_checked_too(spark, tmp_path, text, complaint):
+    (tmp_path / "1.csv").write_text(text)
+    (tmp_path / "2.csv").write_text("a,b\n" + "1,2\n" * 9)
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(tmp_path), {}, max_unsplit_bytes=20).collect()
+
+
 def parse_in_spark(spark, texts: list[str]) -> list[list[list[str]]]:
     records = F.concat(F.array_remove(F.array(csv_text.header_record("t")), ""), csv_text.data_records("t"))
     cells = F.transform(records, lambda record: F.transform(csv_text.raw_cells(record), csv_text.unquoted))

@@ -9,7 +9,7 @@ constant stack however long a cell is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voxtally.functions.basics import ColumnOrName
+from voxtally.functions.basics import ColumnOrName, as_column
 
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]+|\r(?!\n))*+'
@@ -36,6 +36,11 @@ def ends_inside_quotes(cells: Column) -> Column:
     return F.try_element_at(cells, F.lit(-1)).rlike(rf'\A"{_INSIDE_QUOTES}\z')
 
 
+def leaves_quote_open(line: ColumnOrName) -> Column:
+    """Whether a line that begins a record ends inside a quoted cell."""
+    return as_column(line).rlike(rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z')
+
+
 def unquoted(cell: Column) -> Column:
     """The value of a raw cell. Text after the closing quote is part of it."""
     quoted_part = rf'\A"({_INSIDE_QUOTES})"?'

@@ -52,6 +52,7 @@ _JOBS = (
     scoring.region_counts,
     scoring.company_cx_scores,
     scoring.sector_cx_scores,
+    scoring.company_subsector_scores,
     scoring.subsector_cx_scores,
     scoring.subsector_lookup_gate,
     reports.cx_index_hierarchy,
@@ -67,6 +68,7 @@ _JOBS = (
     audits.daily_cleaning_losses,
     audits.unmapped_category_values,
     audits.repeated_response_ids,
+    audits.careless_response_rates,
     audits.company_sector_conflicts,
     audits.alias_usage_audit,
     audits.lookup_id_drift,
@@ -88,6 +90,8 @@ _JOBS = (
     names.company_name_clusters,
     estimates.nps_margins_of_error,
     estimates.cx_bootstrap_intervals,
+    estimates.credible_company_scores,
+    estimates.rating_scale_reliability,
     estimates.approx_cx_quartiles,
     estimates.raked_response_weights,
     estimates.raked_sector_scores,
@@ -97,6 +101,7 @@ _JOBS = (
     learning.subsector_suggestions,
     merges.response_upsert,
     merges.company_registry_merge,
+    merges.rekeyed_subsector_lookup,
     scores.stream_company_scores,
     scores.stream_sector_scores,
     scores.stream_hourly_sector_nps,

@@ -83,7 +83,8 @@ def _crowded_blocks(members: DataFrame, max_block_size: int) -> DataFrame:
 def _matches_within_blocks(members: DataFrame) -> DataFrame:
     """Members of a block differ only in their ``rest``, so whole names are compared just once per pair."""
     anchors = members.where("anchor").selectExpr("block", "name AS shorter", "rest AS shorter_rest")
-    candidates = spread(anchors, "block").join(spread(members, "block"), "block")
+    # The planner does not see that filing multiplies the names, and might broadcast them.
+    candidates = spread(anchors, "block").hint("merge").join(spread(members, "block"), "block")
     close = candidates.where(
         f"IF(anchor, shorter < name, shorter <> name) AND levenshtein(shorter_rest, rest, {MAX_DISTANCE}) >= 0"
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxtally.functions.categories import age_category, income_category, recommendation_basis, sector_name
-from voxtally.functions.numbers import text_array, to_numbers, to_whole_number
+from voxtally.functions.numbers import text_array, to_number, to_numbers, to_whole_number
 from voxtally.functions.text import has_text
-from voxtally.operators.answers import compute_once, drop_null_keys
+from voxtally.operators.answers import add_nps_category, compute_once, drop_null_keys
 from voxtally.operators.companies import normalize_names, number_companies
 from voxtally.operators.joins import lookup_join
 from voxtally.operators.ranking import first_per_key
@@ -25,11 +25,15 @@ from voxtally.questionnaire import (
     ANSWER_COLUMNS,
     ATTRIBUTE_PAIRS,
     COMPANY,
+    IMPORTANCES,
     INCOME,
+    OVERALL_SATISFACTION,
+    RATING_TOP,
     RATINGS,
     RECOMMENDATION,
     RESPONSE_ID,
     ROW_NO,
+    SCALE_TOPS,
     SECTOR_CODE,
     TIMESTAMPS,
     UNKNOWN,
@@ -91,6 +95,34 @@ def repeated_response_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.where("row_count > 1")
 
 
+def careless_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company, the responses that pass every rule but look careless or planted.
+
+    ``flat_rows`` give all eight attributes the same rating. ``unranked_rows`` give all eight importances but
+    repeat one, so they are no ranking. ``contradictory_rows`` come from a promoter whose overall satisfaction
+    is 1 or 2, or from a detractor whose overall satisfaction is the highest.
+    """
+    cleaned = cleaned_responses(spark, data_dir, [RECOMMENDATION, *SCALE_TOPS])
+    responses = add_nps_category(cleaned).select(
+        F.col(COMPANY).alias("company_name"),
+        "nps_category",
+        to_number(OVERALL_SATISFACTION).alias("overall"),
+        F.array_compact(to_numbers(RATINGS)).alias("ratings"),
+        F.array_compact(to_numbers(IMPORTANCES)).alias("ranks"),
+    )
+    signs = {
+        "flat_rows": f"size(ratings) = {len(RATINGS)} AND array_min(ratings) = array_max(ratings)",
+        "unranked_rows": f"size(ranks) = {len(IMPORTANCES)} AND size(array_distinct(ranks)) < size(ranks)",
+        "contradictory_rows": "nps_category = 'promoter' AND overall BETWEEN 1 AND 2"
+        f" OR nps_category = 'detractor' AND overall = {RATING_TOP}",
+    }
+    return responses.groupBy("company_name").agg(
+        F.count("*").alias("response_count"),
+        *(F.expr(f"count_if({sign}) AS {name}") for name, sign in signs.items()),
+        F.expr(f"count_if({' OR '.join(signs.values())}) / count(*) AS suspect_share"),
+    )
+
+
 def company_sector_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies whose responses disagree on the sector, and whether the first one names the commonest."""
     per_sector = company_responses(spark, data_dir, [ROW_NO]).groupBy(*COMPANY_KEYS)

@@ -1,10 +1,16 @@
 """How certain the scores are, and what they would be for the whole population."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxtally.functions.text import normalized_name
-from voxtally.operators.answers import add_age_category, add_nps_category, coerce_whole, drop_null_keys
+from voxtally.operators.answers import (
+    add_age_category,
+    add_nps_category,
+    coerce_whole,
+    complete_answers,
+    drop_null_keys,
+)
 from voxtally.operators.bootstrap import bucket_totals, ratio_interval
 from voxtally.operators.joins import lookup_join, with_group_totals
 from voxtally.operators.raking import fit_cell_weights
@@ -25,7 +31,7 @@ from voxtally.plans.inputs import (
     named_responses,
     sector_responses,
 )
-from voxtally.questionnaire import AGE, RATING_TOP, RECOMMENDATION, REGION, ROW_NO, SECTOR_CODE
+from voxtally.questionnaire import AGE, RATING_TOP, RATINGS, RECOMMENDATION, REGION, ROW_NO, SECTOR_CODE
 from voxtally.sources.scratch import materialize
 from voxtally.sources.tables import MARGINS, read_table
 
@@ -69,6 +75,65 @@ def cx_bootstrap_intervals(spark: SparkSession, data_dir: str, min_responses: in
     )
 
 
+def credible_company_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Experience scores pulled towards the sector's as far as a company's few responses warrant.
+
+    Most companies have a handful of responses, so their raw scores crowd both ends of any ranking. The
+    ``credibility`` given to a company's own score follows from how much scores vary within and between the
+    companies of its sector (Buehlmann and Straub, 1970). Only responses with a positive weight take part.
+    """
+    responses = add_cx_terms(drop_null_keys(company_responses(spark, data_dir, CX_COLUMNS), "sector"))
+    weighted = responses.withColumns({"score": cx_score(), "weight": F.greatest("cx_weight", F.lit(0))})
+    companies = weighted.groupBy(*COMPANY_KEYS).agg(
+        F.expr("count(score) AS scored_responses"),
+        F.expr("sum(weight) AS weight"),
+        F.expr("try_divide(sum(weight * score), sum(weight)) AS own_score"),
+        F.expr("sum(weight * score * score) AS squares"),
+    )
+    within = "try_divide(sum(squares - weight * pow(own_score, 2)), sum(scored_responses - 1))"
+    spread = "sum(weight * pow(own_score, 2)) - pow(sum(weight * own_score), 2) / sum(weight)"
+    between = f"try_divide({spread} - (count(*) - 1) * {within}, sum(weight) - sum(weight * weight) / sum(weight))"
+    pooled = with_group_totals(
+        companies.where("scored_responses > 0"),
+        ["sector"],
+        F.expr("sum(weight * own_score) / sum(weight) AS pooled_score"),
+        F.expr(f"greatest({within}, 0) AS variance_within"),
+        F.expr(f"IF(count(*) > 1, {between}, NULL) AS variance_between"),
+    )
+    credibility = F.expr("IF(variance_between > 1e-9, weight / (weight + variance_within / variance_between), 0)")
+    return pooled.withColumn("credibility", credibility).selectExpr(
+        *(*COMPANY_KEYS, "scored_responses", "own_score", "pooled_score", "credibility"),
+        "credibility * own_score + (1 - credibility) * pooled_score AS credible_score",
+    )
+
+
+def rating_scale_reliability(spark: SparkSession, data_dir: str, min_responses: int = 30) -> DataFrame:
+    """Whether the eight ratings measure one thing in each sector, as adding them into one score assumes.
+
+    ``alpha`` is Cronbach's alpha over the fully rated responses. An attribute fits badly if it has a low
+    ``rest_correlation`` with the sum of the others, or if ``alpha_without`` it is higher.
+    """
+    complete = complete_answers(sector_responses(spark, data_dir, RATINGS), RATINGS, RATING_TOP, "ratings")
+    summed = complete.withColumn("total", F.aggregate("ratings", F.lit(0.0), lambda a, b: a + b))
+    items = summed.select("sector", "total", F.posexplode("ratings").alias("position", "rating"))
+    moments = items.groupBy("sector", "position").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("var_samp(rating) AS own"),
+        F.expr("var_samp(total - rating) AS rest"),
+        F.expr("var_samp(total) AS whole"),
+    )
+    size = len(RATINGS)
+    enough = moments.where(F.col("row_count") >= min_responses)
+    return enough.withColumn("all_own", F.sum("own").over(Window.partitionBy("sector"))).select(
+        "sector",
+        F.get(F.lit(list(RATINGS)), "position").alias("attribute"),
+        "row_count",
+        F.expr("try_divide(whole - own - rest, 2 * sqrt(own * rest)) AS rest_correlation"),
+        F.expr(f"{size} / {size - 1} * (1 - try_divide(all_own, whole)) AS alpha"),
+        F.expr(f"{size - 1} / {size - 2} * (1 - try_divide(all_own - own, rest)) AS alpha_without"),
+    )
+
+
 def approx_cx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely single customers' experience scores spread in each sector, as sketched quartiles."""
     scores = add_cx_terms(sector_responses(spark, data_dir, CX_COLUMNS)).withColumn("score", cx_score())

@@ -1,4 +1,4 @@
-"""Jobs that merge new data into tables that last from one run to the next."""
+"""Jobs that keep up the tables which last from one run to the next."""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -6,7 +6,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxtally.operators.companies import number_companies
 from voxtally.operators.registry import merge_into_registry
+from voxtally.operators.subsectors import attach_subsector_by_name
 from voxtally.operators.versions import CurrentResponses
 from voxtally.plans.inputs import cleaned_responses, loaded_before, raw_responses
 from voxtally.questionnaire import COMPANY, RESPONSE_ID, ROW_NO, TIMESTAMPS
@@ -47,3 +49,14 @@ def company_registry_merge(spark: SparkSession, data_dir: str, output_dir: str |
     registry = SnapshotTable(spark, f"{output_folder(spark, output_dir)}/company_registry")
     responses = cleaned_responses(spark, data_dir).withColumnRenamed(COMPANY, "company_name")
     return merge_into_registry(registry, responses, read_table(spark, data_dir, LOOKUP))
+
+
+def rekeyed_subsector_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A replacement for the stale subsector lookup: one row per company, under today's ID.
+
+    Subsectors carry over by name and are null where one is still to be assigned. The table is stored as CSV,
+    ready to be completed by hand.
+    """
+    names = cleaned_responses(spark, data_dir).select(F.col(COMPANY).alias("company_name")).distinct()
+    listed = attach_subsector_by_name(number_companies(names, "company_name"), read_table(spark, data_dir, LOOKUP))
+    return publish(listed.select("company_id", "company_name", "subsector"), output_dir, "rekeyed_lookup", as_csv=True)

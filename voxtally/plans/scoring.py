@@ -13,7 +13,7 @@ from voxtally.operators.scores import (
     sector_scores,
     value_counts,
 )
-from voxtally.operators.subsectors import report_unassigned, subsector_scores, unassigned_companies
+from voxtally.operators.subsectors import attach_subsector, report_unassigned, subsector_scores, unassigned_companies
 from voxtally.plans.inputs import COMPANY_KEYS, CX_COLUMNS, cleaned_responses, company_responses, named_responses
 from voxtally.questionnaire import COMPANY, IMPORTANCES, RECOMMENDATION, REGION
 from voxtally.sources.stores import output_folder, publish
@@ -62,6 +62,15 @@ def sector_cx_scores(spark: SparkSession, data_dir: str, output_dir: str | None
     return publish(sector_scores(scores), output_dir, "sector_cx_scores")
 
 
+def company_subsector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind stage 16: each company score with every subsector that the lookup lists for its ID.
+
+    ``listings`` is the weight that repeated lookup rows give the score; both are null for unlisted companies.
+    """
+    scores = _numbered_scores(spark, data_dir).select("company_id", *COMPANY_KEYS, "overall_cx_score")
+    return attach_subsector(scores, read_table(spark, data_dir, LOOKUP))
+
+
 def subsector_cx_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

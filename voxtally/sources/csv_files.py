@@ -1,20 +1,21 @@
-"""Headed CSV, read and written without damage to quotes, line breaks or surrounding spaces.
-
-A file whose cells may hold line breaks cannot be split, so each file is read by one task. Deliver a
-large dump as a folder of files; ``write_csv`` always writes one.
-"""
+"""Headed CSV, read and written without damage to quotes, line breaks or surrounding spaces."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voxtally.functions.basics import as_column, constant, quoted
+from voxtally.errors import DataQualityError
+from voxtally.functions.basics import as_column, quoted
+from voxtally.functions.csv_text import raw_cells, unquoted
 from voxtally.functions.numbers import CELL_TYPES, cell_type_rank, text_array, to_number, to_whole_number
 from voxtally.functions.text import null_if_missing
-from voxtally.sources.files import require_path, require_replaceable
+from voxtally.session import literal_table
+from voxtally.sources.files import has_file_larger_than, require_path, require_replaceable
+from voxtally.sources.large_csv import ROW_BITS, read_records
+from voxtally.sources.scratch import materialize
 from voxtally.sources.tables import require_columns
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -23,8 +24,8 @@ _READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema":
 # While the null marker is the empty string, the reader takes "" for null too. No answer holds this one.
 _NULL_MARKER = "\uffff\x00null"
 _URI_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
-# monotonically_increasing_id counts a task's rows in this many low bits.
-_ROW_BITS = 33
+# Up to this size a file is read by one task, which is cheaper than splitting it.
+MAX_UNSPLIT_BYTES = 2**30
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -44,6 +45,7 @@ def read_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     position_column: str | None = None,
+    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
 ) -> DataFrame:
     """Read a delivered CSV file or folder, in which tokens such as ``N/A`` mean null.
 
@@ -54,20 +56,22 @@ def read_csv(
     require_path(spark, path)
     raw = spark.read.options(**_READING).csv(path)
     require_columns(raw, types or (), path)
-    leading = [position_column] if position_column else []
-    rows = _with_position(raw, position_column) if position_column else raw
-    cells = rows.select(*leading, F.transform(text_array(raw.columns), null_if_missing).alias("_cells"))
-    text = cells.selectExpr(
-        *leading, *(f"_cells[{index}] AS {quoted(name)}" for index, name in enumerate(raw.columns))
+    if has_file_larger_than(spark, path, max_unsplit_bytes):
+        records = _cells_from_large_files(spark, path, len(raw.columns))
+    else:
+        records = _cells_from_whole_files(raw, with_position=bool(position_column))
+    text = records.withColumn("cells", F.transform("cells", null_if_missing)).selectExpr(
+        *([f"position AS {quoted(position_column)}"] if position_column else []),
+        *(f"cells[{index}] AS {quoted(name)}" for index, name in enumerate(raw.columns)),
     )
-    return _convert(text, infer_types(text.drop(*leading)) if types is None else types)
+    return _convert(text, infer_types(text, raw.columns) if types is None else types)
 
 
-def infer_types(text: DataFrame) -> dict[str, str]:
+def infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The narrowest of ``bigint``, ``double`` and ``string`` that holds each text column's values."""
-    cells = text.select(F.posexplode(text_array(text.columns)).alias("position", "cell")).where("cell IS NOT NULL")
+    cells = text.select(F.posexplode(text_array(columns)).alias("position", "cell")).where("cell IS NOT NULL")
     widest = dict(cells.groupBy("position").agg(F.max(cell_type_rank("cell"))).collect())
-    return {name: CELL_TYPES[widest.get(index, -1)] for index, name in enumerate(text.columns)}
+    return {name: CELL_TYPES[widest.get(index, -1)] for index, name in enumerate(columns)}
 
 
 def _convert(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -81,18 +85,31 @@ def _convert(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _with_position(raw: DataFrame, column: str) -> DataFrame:
-    """Number records by their file's rank and their place in the task that read it, without a shuffle."""
-    paths = sorted(re.sub(_URI_SCHEME, "", uri) for uri in raw.inputFiles())
+def _cells_from_whole_files(raw: DataFrame, with_position: bool) -> DataFrame:
+    """Each record's ``cells``. Its ``position`` joins its file's rank to its place in the task that read it."""
+    cells = text_array(raw.columns).alias("cells")
+    if not with_position:
+        return raw.select(cells)
     # One row per file: no larger than the listing that Spark already holds in memory.
-    files = raw.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(constant(paths, "array<string>")).alias("_file_no", "_file")
-    )
-    marked = raw.withColumns(
-        {
-            "_file": F.regexp_replace("_metadata.file_path", _URI_SCHEME, ""),
-            "_row": F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1),
-        }
+    paths = sorted(re.sub(_URI_SCHEME, "", uri) for uri in raw.inputFiles())
+    ranks = literal_table(raw.sparkSession, enumerate(paths), file_no="bigint", file="string")
+    marked = raw.select(
+        cells,
+        F.regexp_replace("_metadata.file_path", _URI_SCHEME, "").alias("file"),
+        F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1).alias("place"),
     )
-    position = F.shiftleft(F.col("_file_no").cast("bigint"), _ROW_BITS) + F.col("_row") + 1
-    return marked.join(files, "_file", "left").withColumn(column, position)
+    position = F.expr(f"shiftleft(file_no, {ROW_BITS}) + place + 1")
+    return marked.join(ranks, "file", "left").withColumn("position", position)
+
+
+def _cells_from_large_files(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Each data record's ``cells`` and ``position``, with the checks that Spark's own reader would make."""
+    records = materialize(read_records(spark, path))
+    # One row per file. A shuffle on the file name would send the whole file to one task after all.
+    headers = F.broadcast(records.groupBy("file_path").agg(F.min("position").alias("header_position")))
+    split = records.join(headers, "file_path").withColumn("cells", F.transform(raw_cells("record"), unquoted))
+    if split.where("position = header_position").select("cells").distinct().count() > 1:
+        raise DataQualityError(f"The files in {path} have different headers")
+    well_formed = (F.size("cells") == width) & F.isnotnull("position")
+    checked = F.when(well_formed, F.col("cells")).otherwise(F.raise_error(F.concat(F.lit("Malformed: "), "record")))
+    return split.where("position IS NULL OR position > header_position").withColumn("cells", checked)

@@ -49,6 +49,14 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return qualified(path).startswith(qualified(folder))
 
 
+def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether the file, or any file in the folder, has more than ``size`` bytes."""
+    file_system, location = _locate(spark, path)
+    if file_system.getContentSummary(location).getLength() <= size:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -1,0 +1,86 @@
+"""Reading one very large CSV file with many tasks, although its cells may hold line breaks.
+
+Spark's reader gives such a file to a single task, because a task that starts midway cannot know whether it
+is inside a quoted cell. Here the file is read as plain lines, which can be split anywhere. Each line either
+fixes that state, flips it, or leaves it as it is, so a whole split is summed up in a few values. From those
+summaries follows the state in which every split begins, and the lines are put back together as records.
+"""
+
+from collections.abc import Iterator
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+
+from voxtally.functions.csv_text import leaves_quote_open
+from voxtally.session import literal_table
+from voxtally.sources.scratch import materialize
+
+# monotonically_increasing_id counts a task's rows in this many low bits.
+ROW_BITS = 33
+
+_SPLIT = ["file_path", "file_block_start"]
+
+
+def _traced_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with what their split shows of the state: after a line, ``base <> flipped`` means inside quotes.
+
+    ``base`` is null until some line of the split fixes the state; until then it is the split's opening state.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        *(f"_metadata.{name}" for name in _SPLIT),
+        F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1).alias("line_no"),
+        "value",
+        leaves_quote_open("value").alias("from_outside"),
+        leaves_quote_open(F.concat(F.lit('"'), "value")).alias("from_inside"),
+    )
+    so_far = Window.partitionBy(*_SPLIT).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    flipped = lines.withColumn("flipped", F.expr("count_if(from_outside AND NOT from_inside)").over(so_far) % 2 == 1)
+    fixed_base = F.expr("IF(from_outside = from_inside, from_outside <> flipped, NULL)")
+    traced = flipped.withColumn("base", F.last(fixed_base, ignorenulls=True).over(so_far))
+    return traced.drop("from_outside", "from_inside")
+
+
+def _opening_states(summaries: list[Row]) -> Iterator[tuple]:
+    """Each split's identity, its rank in file order, and whether it begins inside quotes."""
+    for _, splits in groupby(enumerate(sorted(summaries)), key=lambda entry: entry[1].file_path):
+        inside = False
+        for split_no, split in splits:
+            yield split.file_path, split.file_block_start, split_no, inside
+            inside = (inside if split.base is None else split.base) != split.flipped
+
+
+def _lines_with_record_ends(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its ``position`` in file order, which is repeated as ``end`` if it ends a record."""
+    traced = materialize(_traced_lines(spark, path))
+    endings = traced.groupBy(*_SPLIT).agg(*(F.max_by(name, "line_no").alias(name) for name in ("base", "flipped")))
+    types = {"file_path": "string", "file_block_start": "bigint", "split_no": "bigint", "opens_inside": "boolean"}
+    # One row per split: no more than the list of tasks that Spark holds in memory for the scan.
+    splits = literal_table(spark, _opening_states(endings.collect()), **types)
+    placed = traced.join(splits, _SPLIT).withColumn("position", F.expr(f"shiftleft(split_no, {ROW_BITS}) + line_no"))
+    end = "IF(coalesce(base, opens_inside) = flipped, position, NULL) AS end"
+    return placed.selectExpr("file_path", "split_no", "position", "value", end)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path``, text (``record``) and rising ``position`` of every record, headers included.
+
+    A last record that never closes its quote has a null position.
+    """
+    lines = _lines_with_record_ends(spark, path)
+
+    def first_from_here(column: str, group: str, order: str) -> Column:
+        return F.min(column).over(Window.partitionBy(group).orderBy(F.desc(order)))
+
+    # A line belongs to the next record end in its own split, or else to the first one in a later split.
+    first_ends = lines.groupBy("file_path", "split_no").agg(F.min("end").alias("end"))
+    later_ends = first_ends.select(
+        "file_path", F.expr("split_no - 1 AS split_no"), first_from_here("end", "file_path", "split_no").alias("later")
+    )
+    owned = lines.withColumn("end", first_from_here("end", "split_no", "position"))
+    by_record = owned.join(later_ends, ["file_path", "split_no"], "left").groupBy(
+        "file_path", F.coalesce("end", "later").alias("end")
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "value")))["value"], "\n")
+    records = by_record.agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+    return records.where("record <> ''").withColumnRenamed("end", "position")
