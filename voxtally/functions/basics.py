@@ -23,6 +23,15 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def evaluated_once(value: Column) -> Column:
+    """Wrap the whole expression of a costly new column that later steps may filter on.
+
+    Spark pushes a filter below a projection by copying the expression into it, once per mention. It does
+    not do that to the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def hour_start(moment: ColumnOrName) -> Column:
     """The start of a zoneless timestamp's clock hour.
 

@@ -8,6 +8,8 @@ from voxtally.operators.ranking import top_per_group
 
 # Votes are whole millionths, so their totals, and any ties, do not depend on the order of addition.
 VOTE_UNIT = 1_000_000
+# A label seen with fewer of a clue's sightings than this is taken for a labelling error.
+MIN_SHARE = 0.02
 
 
 def predict_by_clues(items: DataFrame, key: str, clues: str, label: str, output: str) -> DataFrame:
@@ -19,8 +21,9 @@ def predict_by_clues(items: DataFrame, key: str, clues: str, label: str, output:
     examples = items.where(F.isnotnull(label))
     sightings = examples.select(F.explode(clues).alias("clue"), F.col(label).alias(output))
     counted = with_group_totals(sightings.groupBy("clue", output).count(), ["clue"], F.sum("count").alias("seen"))
+    credible = counted.where(F.col("count") >= MIN_SHARE * F.col("seen"))
     # The extra sighting makes a clue that was seen once less sure of itself than one seen often.
-    votes = counted.selectExpr("clue", output, f"count * {VOTE_UNIT} DIV (seen + 1) AS vote")
+    votes = credible.selectExpr("clue", output, f"count * {VOTE_UNIT} DIV (seen + 1) AS vote")
 
     ballots = lookup_join(items.select(key, F.explode(clues).alias("clue")), votes, "clue", "inner")
     tallies = ballots.groupBy(key, output).agg(F.sum("vote").alias("votes"))

@@ -2,11 +2,11 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from voxtally.functions.basics import as_column, quoted
+from voxtally.functions.basics import as_column, evaluated_once, quoted
 from voxtally.functions.categories import age_category, income_category, nps_category
 from voxtally.functions.numbers import number_sql, to_numbers, to_whole_number
 from voxtally.functions.text import trimmed
@@ -22,15 +22,6 @@ def drop_null_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return rows
 
 
-def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Append a costly column that later steps filter on.
-
-    Spark pushes a filter below a projection by copying the expression into it, once per mention. It does
-    not do that to the output of a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def _replace_columns(rows: DataFrame, columns: Sequence[str], replacements: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"{replacements.get(name, quoted(name))} AS {quoted(name)}" for name in columns))
 
@@ -71,7 +62,7 @@ def coerce_whole(rows: DataFrame, column: str, output: str | None = None) -> Dat
 def typed_answers(responses: DataFrame) -> DataFrame:
     """Make the sector a whole number and whichever rating columns are present numbers."""
     scales = [name for name in SCALE_TOPS if name in responses.columns]
-    return coerce_whole(coerce_numeric(responses, scales), SECTOR_CODE)
+    return coerce_numeric(coerce_whole(responses, SECTOR_CODE), scales)
 
 
 def rescale_percent(rows: DataFrame, scale_tops: Mapping[str, float] = SCALE_TOPS) -> DataFrame:
@@ -84,7 +75,7 @@ def rescale_percent(rows: DataFrame, scale_tops: Mapping[str, float] = SCALE_TOP
 def complete_answers(rows: DataFrame, columns: Sequence[str], top: float, output: str) -> DataFrame:
     """Keep the rows in which all the columns are numbers from 1 to ``top``, and add those as an array."""
     require_columns(rows, columns)
-    parsed = compute_once(rows, output, to_numbers(columns))
+    parsed = rows.withColumn(output, evaluated_once(to_numbers(columns)))
     return parsed.where(F.forall(output, lambda value: value.between(1, top)))
 
 

@@ -56,7 +56,8 @@ def companies_named(responses: DataFrame, aliases: DataFrame) -> DataFrame:
 
     entries = aliases.select("alias_name", "canonical_name")
     if fits_broadcast(entries) and len(inline := entries.take(MAX_INLINE_ALIASES + 1)) <= MAX_INLINE_ALIASES:
-        canonical = F.transform("names", lambda name: F.coalesce(recode(name, dict(inline)), name))
+        known = dict(inline)
+        canonical = F.transform("names", lambda name: F.when(name.isin(*known), recode(name, known)).otherwise(name))
         return lists.withColumn("names", canonical).select(
             F.when(F.col("has_main"), F.get("names", 0)).alias("main"),
             F.sort_array(F.array_distinct("names")).alias("companies"),

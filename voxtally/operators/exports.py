@@ -6,11 +6,11 @@ Columns are found by their long headers, so their order in a file does not matte
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxtally.functions.basics import constant
+from voxtally.functions.basics import constant, evaluated_once
 from voxtally.functions.csv_text import data_records, ends_inside_quotes, header_record, raw_cells, unquoted
 from voxtally.functions.numbers import CELL_TYPES, cell_type_rank
 from voxtally.functions.text import null_if_missing
-from voxtally.operators.answers import coerce_whole, compute_once, typed_answers
+from voxtally.operators.answers import coerce_whole, typed_answers
 from voxtally.operators.headers import short_names_of
 from voxtally.operators.joins import lookup_join
 from voxtally.operators.partitions import spread
@@ -27,7 +27,8 @@ def _with_header(rows: DataFrame, record: Column) -> DataFrame:
     """Append ``header``, the names in a header record; null if there is no record or it is not well-formed."""
     split = rows.withColumn("_record", record).withColumn("_cells", raw_cells("_record"))
     well_formed = (F.col("_record") != "") & ~ends_inside_quotes(F.col("_cells"))
-    return compute_once(split, "header", F.when(well_formed, F.transform("_cells", unquoted))).drop("_record", "_cells")
+    header = F.when(well_formed, F.transform("_cells", unquoted))
+    return split.withColumn("header", evaluated_once(header)).drop("_record", "_cells")
 
 
 def _record_fault(cells: Column, column_count: Column) -> Column:
@@ -39,8 +40,8 @@ def _record_fault(cells: Column, column_count: Column) -> Column:
     )
 
 
-def _cell_value(cell: Column) -> Column:
-    return null_if_missing(unquoted(cell))
+def _cell_values(cells: Column) -> Column:
+    return F.transform(F.transform(cells, unquoted), null_if_missing)
 
 
 def inspect_headers(files: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def _split_records(inspected: DataFrame, *keep: str) -> DataFrame:
     )
     dealt = spread(records, "file_id", F.floor(F.col("record_no") / RECORDS_PER_SLICE))
     numbered = dealt.withColumn("record_no", F.col("record_no") + 1)
-    parsed = compute_once(numbered, "cells", raw_cells("record"))
+    parsed = numbered.withColumn("cells", evaluated_once(raw_cells("record")))
     return parsed.withColumn("fault", _record_fault(F.col("cells"), F.col("column_count")))
 
 
@@ -79,7 +80,7 @@ def accepted_records(files: DataFrame) -> DataFrame:
     records = _split_records(accepted, "positions").where("fault IS NULL")
     # An absent column has position -1, for which ``get`` gives null.
     picked = F.transform("positions", lambda position: F.get("cells", position))
-    values = records.withColumn("answers", F.transform(F.transform(picked, unquoted), null_if_missing))
+    values = records.withColumn("answers", evaluated_once(_cell_values(picked)))
     named = values.selectExpr(
         "file_id", "record_no", *(f"answers[{index}] AS {name}" for index, name in enumerate(HEADERS))
     )
@@ -168,7 +169,7 @@ def column_types(files: DataFrame) -> DataFrame:
     inspected = inspect_headers(files).where("header IS NOT NULL")
     columns = inspected.select("file_id", F.posexplode("header").alias("position", "original_name"))
     records = _split_records(inspected).where("fault IS NULL")
-    values = records.select("file_id", F.posexplode(F.transform("cells", _cell_value)).alias("position", "value"))
+    values = records.select("file_id", F.posexplode(_cell_values(F.col("cells"))).alias("position", "value"))
     seen = values.groupBy("file_id", "position").agg(
         F.max(cell_type_rank("value")).alias("type_rank"), F.count("value").alias("value_count")
     )

@@ -51,13 +51,16 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
 
     # Salting by input partition also separates identical rows, and a retried task draws the same salt.
     salted = with_salts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-    typed = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    typed = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     copies = with_salts(typed).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return salted.drop("_key", "_salts").join(copies.drop("_key", "_salts"), [*keys, "_salt"], how)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Append aggregates of each row's group. A window would send a whole group to one task."""
+    """Append aggregates of each row's group, whose keys must not be null.
+
+    A window would do the same by sending each whole group to one task.
+    """
     stored = materialize(rows)
     return lookup_join(stored, stored.groupBy(*keys).agg(*totals), keys)
 

@@ -15,8 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxtally.functions.basics import constant
-from voxtally.operators.answers import compute_once
+from voxtally.functions.basics import constant, evaluated_once
 from voxtally.operators.joins import lookup_join
 from voxtally.operators.partitions import spread
 from voxtally.sources.scratch import materialize
@@ -89,7 +88,8 @@ def _matches_within_blocks(members: DataFrame) -> DataFrame:
         f"IF(anchor, shorter < name, shorter <> name) AND levenshtein(shorter_rest, rest, {MAX_DISTANCE}) >= 0"
     )
     pairs = close.selectExpr("least(shorter, name) AS name_a", "greatest(shorter, name) AS name_b").distinct()
-    return compute_once(pairs, "distance", F.levenshtein("name_a", "name_b", MAX_DISTANCE)).where("distance > 0")
+    distance = evaluated_once(F.levenshtein("name_a", "name_b", MAX_DISTANCE))
+    return pairs.withColumn("distance", distance).where("distance > 0")
 
 
 def near_matches(names: DataFrame, column: str, max_block_size: int = MAX_BLOCK_SIZE) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxtally.functions.basics import evaluated_once
 from voxtally.functions.categories import age_category, income_category, recommendation_basis, sector_name
 from voxtally.functions.numbers import text_array, to_number, to_numbers, to_whole_number
 from voxtally.functions.text import has_text
-from voxtally.operators.answers import add_nps_category, compute_once, drop_null_keys
+from voxtally.operators.answers import add_nps_category, drop_null_keys
 from voxtally.operators.companies import normalize_names, number_companies
 from voxtally.operators.joins import lookup_join
 from voxtally.operators.ranking import first_per_key
@@ -78,7 +79,7 @@ def unmapped_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     verdict = F.coalesce(*(F.when(F.col("column_name") == name, rule) for name, rule in is_unmapped.items()))
     # The rules run once per distinct value; a plain filter would be pushed down to every cell.
-    return compute_once(values, "unmapped", verdict).where("unmapped").drop("unmapped")
+    return values.withColumn("unmapped", evaluated_once(verdict)).where("unmapped").drop("unmapped")
 
 
 def repeated_response_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voxtally.errors import DataQualityError
-from voxtally.functions.basics import as_column, quoted
+from voxtally.functions.basics import as_column, evaluated_once, quoted
 from voxtally.functions.csv_text import raw_cells, unquoted
 from voxtally.functions.numbers import CELL_TYPES, cell_type_rank, text_array, to_number, to_whole_number
 from voxtally.functions.text import null_if_missing
@@ -60,7 +60,7 @@ def read_csv(
         records = _cells_from_large_files(spark, path, len(raw.columns))
     else:
         records = _cells_from_whole_files(raw, with_position=bool(position_column))
-    text = records.withColumn("cells", F.transform("cells", null_if_missing)).selectExpr(
+    text = records.withColumn("cells", evaluated_once(F.transform("cells", null_if_missing))).selectExpr(
         *([f"position AS {quoted(position_column)}"] if position_column else []),
         *(f"cells[{index}] AS {quoted(name)}" for index, name in enumerate(raw.columns)),
     )

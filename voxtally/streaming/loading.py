@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxtally.functions.text import has_text
 from voxtally.operators.answers import add_categories, add_nps_category, coerce_whole, drop_null_keys
 from voxtally.operators.companies import clean_company_names
 from voxtally.operators.exports import accepted_records, content_digest, quarantined_content
 from voxtally.operators.scores import nps_score, nps_totals
-from voxtally.operators.sentiment import SentimentModel, add_sentiment
+from voxtally.operators.sentiment import SentimentModel, attach_labels, distinct_texts, label_texts
 from voxtally.plans.inputs import COMPANY_KEYS, supplied_model, with_company_keys
-from voxtally.questionnaire import COMMENT, COMPANY, RESPONSE_ID, ROW_NO, SECTOR_CODE, SENTIMENT
+from voxtally.questionnaire import AGE, COMMENT, COMPANY, INCOME, RECOMMENDATION, RESPONSE_ID, ROW_NO, SECTOR_CODE
 from voxtally.session import background_actions
 from voxtally.sources.stores import BatchTable
 from voxtally.sources.tables import ALIASES, EXPORTS, RESPONSES, read_table
@@ -30,15 +31,16 @@ def stream_enriched_responses(
     job = StreamJob(spark, "live_enriched_responses", output_dir, pace)
     table = job.batch_table("responses")
     model = model or supplied_model(spark, data_dir)
+    aliases = read_table(spark, data_dir, ALIASES)
     identity = [ROW_NO, RESPONSE_ID, COMPANY, SECTOR_CODE]
-    categories = ["nps_category", "age_category", "income_category"]
+    answers = [COMMENT, RECOMMENDATION, AGE, INCOME]
 
-    def label_and_append(batch: DataFrame, batch_no: int) -> None:
-        table.append(add_sentiment(batch, model).select(*identity, SENTIMENT, *categories), batch_no)
+    def enrich_and_append(batch: DataFrame, batch_no: int) -> None:
+        cleaned = coerce_whole(clean_company_names(batch, aliases), SECTOR_CODE)
+        labels = label_texts(distinct_texts(batch.where(has_text(COMPANY))), model)
+        table.append(add_categories(attach_labels(cleaned, labels)).drop(*answers), batch_no)
 
-    cleaned = clean_company_names(job.read(data_dir, RESPONSES), read_table(spark, data_dir, ALIASES))
-    categorised = add_categories(coerce_whole(cleaned, SECTOR_CODE))
-    job.run(categorised.select(*identity, COMMENT, *categories), "append", label_and_append)
+    job.run(job.read(data_dir, RESPONSES).select(*identity, *answers), "append", enrich_and_append)
     return table.read()
 
 
