@@ -16,11 +16,13 @@ from voxtally.sources.scratch import scratch_scope
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # A zone with daylight saving shows up any result that depends on the session's time zone.
+    # The jobs here are too short for the JVM's optimising compiler to pay off.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

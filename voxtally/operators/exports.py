@@ -3,6 +3,8 @@
 Columns are found by their long headers, so their order in a file does not matter.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,48 +60,58 @@ def inspect_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_records(inspected: DataFrame, *keep: str) -> DataFrame:
-    """One row per data record, with its ``record_no``, text (``record``) and raw ``cells``.
+def _split_records(inspected: DataFrame, records: Column, *keep: str) -> DataFrame:
+    """One row per element of ``records``, with its ``record_no``, text (``record``), raw ``cells`` and ``fault``.
 
     Records are dealt out in slices before their cells are parsed, so a huge file keeps many tasks busy.
     """
-    records = inspected.select(
-        "file_id", "column_count", *keep, F.posexplode(data_records("csv_text")).alias("record_no", "record")
-    )
-    dealt = spread(records, "file_id", F.floor(F.col("record_no") / RECORDS_PER_SLICE))
+    listed = inspected.select("file_id", "column_count", *keep, F.posexplode(records).alias("record_no", "record"))
+    dealt = spread(listed, "file_id", F.floor(F.col("record_no") / RECORDS_PER_SLICE))
     numbered = dealt.withColumn("record_no", F.col("record_no") + 1)
     parsed = numbered.withColumn("cells", evaluated_once(raw_cells("record")))
     return parsed.withColumn("fault", _record_fault(F.col("cells"), F.col("column_count")))
 
 
-def accepted_records(files: DataFrame) -> DataFrame:
-    """The well-formed records of files that have every required column, typed and under short names."""
-    titles = constant(list(HEADERS.values()), "array<string>")
-    positions = F.transform(titles, lambda title: (F.array_position("header", title) - 1).cast("int"))
-    accepted = inspect_headers(files).where(F.col("status") == ACCEPTED).withColumn("positions", positions)
-    records = _split_records(accepted, "positions").where("fault IS NULL")
-    # An absent column has position -1, for which ``get`` gives null.
-    picked = F.transform("positions", lambda position: F.get("cells", position))
-    values = records.withColumn("answers", evaluated_once(_cell_values(picked)))
-    named = values.selectExpr(
-        "file_id", "record_no", *(f"answers[{index}] AS {name}" for index, name in enumerate(HEADERS))
-    )
-    return coerce_whole(typed_answers(named), RESPONSE_ID)
+class Intake(NamedTuple):
+    """The outcome of loading files.
+
+    ``accepted`` holds the well-formed records of files with every required column, typed and under short
+    names. ``quarantine`` holds the rest as ``file_id``, ``record_no``, ``reason`` and raw ``content``; a file
+    that is set aside as a whole has a null ``record_no``.
+    """
 
+    accepted: DataFrame
+    quarantine: DataFrame
 
-def quarantined_content(files: DataFrame) -> DataFrame:
-    """What ``accepted_records`` leaves out: ``file_id``, ``record_no``, ``reason`` and the raw ``content``.
 
-    A file that is set aside as a whole has a null ``record_no``.
-    """
-    inspected = inspect_headers(files)
-    file_reason = F.coalesce(F.concat(F.lit("missing_columns: "), "missing_columns"), F.lit("no_header"))
-    whole_files = inspected.where(F.col("status") != ACCEPTED).select(
-        "file_id", file_reason.alias("reason"), F.col("csv_text").alias("content")
+def load_files(files: DataFrame) -> Intake:
+    """Parse the files, once, into accepted records and a quarantine."""
+    titles = constant(list(HEADERS.values()), "array<string>")
+    missing = F.concat(F.lit("missing_columns: "), "missing_columns")
+    inspected = inspect_headers(files).withColumns(
+        {
+            "positions": F.transform(titles, lambda title: (F.array_position("header", title) - 1).cast("int")),
+            "refusal": F.when(F.col("status") == EMPTY, "no_header").otherwise(missing),
+        }
+    )
+    # A refused file travels on as a single record.
+    pieces = F.when(F.isnull("refusal"), data_records("csv_text")).otherwise(F.array("csv_text"))
+    records = _split_records(inspected, pieces, "positions", "refusal")
+    judged = records.withColumn("reason", F.coalesce("refusal", "fault"))
+    # An absent column has position -1, for which ``get`` gives null.
+    picked = F.when(F.isnull("reason"), F.transform("positions", lambda position: F.get("cells", position)))
+    named = judged.withColumn("answers", _cell_values(picked)).selectExpr(
+        "file_id",
+        "IF(refusal IS NULL, record_no, NULL) AS record_no",
+        "reason",
+        "IF(reason IS NULL, NULL, record) AS content",
+        *(f"answers[{index}] AS {name}" for index, name in enumerate(HEADERS)),
+    )
+    loaded = materialize(typed_answers(coerce_whole(named, RESPONSE_ID)))
+    return Intake(
+        accepted=loaded.where("reason IS NULL").drop("reason", "content"),
+        quarantine=loaded.where("reason IS NOT NULL").drop(*HEADERS),
     )
-    records = _split_records(inspected.where(F.col("status") == ACCEPTED)).where("fault IS NOT NULL")
-    malformed = records.selectExpr("file_id", "record_no", "fault AS reason", "record AS content")
-    return malformed.unionByName(whole_files, allowMissingColumns=True)
 
 
 def content_digest() -> Column:
@@ -168,7 +180,7 @@ def column_types(files: DataFrame) -> DataFrame:
     """Per file and column, the ``inferred_type`` that its values would suggest, and their ``value_count``."""
     inspected = inspect_headers(files).where("header IS NOT NULL")
     columns = inspected.select("file_id", F.posexplode("header").alias("position", "original_name"))
-    records = _split_records(inspected).where("fault IS NULL")
+    records = _split_records(inspected, data_records("csv_text")).where("fault IS NULL")
     values = records.select("file_id", F.posexplode(_cell_values(F.col("cells"))).alias("position", "value"))
     seen = values.groupBy("file_id", "position").agg(
         F.max(cell_type_rank("value")).alias("type_rank"), F.count("value").alias("value_count")

@@ -57,12 +57,12 @@ def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
     return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's subfolders; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    return [status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory()]
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:

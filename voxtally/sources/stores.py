@@ -114,7 +114,7 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The finished batches. They are appended in order, so only the last ones need checking."""
-        matches = (re.fullmatch(r"batch-(\d+)", name) for name in files.list_names(self.spark, self.path))
+        matches = (re.fullmatch(r"batch-(\d+)", name) for name in files.list_folders(self.spark, self.path))
         numbers = sorted(int(match[1]) for match in matches if match)
         while numbers and not _read_receipt(self.spark, self._folder(numbers[-1])):
             numbers.pop()
@@ -156,7 +156,7 @@ class StageStore:
         self.path = path
         self.as_csv: bool = run["as_csv"]
         self._run_id: str = run["run_id"]
-        names = [name for name in files.list_names(spark, path) if name != RECEIPT]
+        names = files.list_folders(spark, path)
         self.attempt = 1 + max((self.receipt(name).get("attempt", 0) for name in names), default=0)
 
     @classmethod

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voxtally.functions.text import has_text
 from voxtally.operators.answers import add_categories, add_nps_category, coerce_whole, drop_null_keys
 from voxtally.operators.companies import clean_company_names
-from voxtally.operators.exports import accepted_records, content_digest, quarantined_content
+from voxtally.operators.exports import content_digest, load_files
 from voxtally.operators.scores import nps_score, nps_totals
 from voxtally.operators.sentiment import SentimentModel, attach_labels, distinct_texts, label_texts
 from voxtally.plans.inputs import COMPANY_KEYS, supplied_model, with_company_keys
@@ -64,16 +64,16 @@ def stream_export_intake(
     scores = job.snapshot_table("scores")
     aliases = read_table(spark, data_dir, ALIASES)
 
-    def load_files(batch: DataFrame, batch_no: int) -> None:
-        files = _first_deliveries(batch, seen, batch_no)
+    def take_in(batch: DataFrame, batch_no: int) -> None:
+        intake = load_files(_first_deliveries(batch, seen, batch_no))
         with background_actions(spark) as submit:
-            submit(lambda: quarantine.append(quarantined_content(files), batch_no))
-            accepted = records.append(accepted_records(files), batch_no)
+            submit(quarantine.append, intake.quarantine, batch_no)
+            accepted = records.append(intake.accepted, batch_no)
         responses = drop_null_keys(with_company_keys(clean_company_names(accepted, aliases)), "sector")
         # A content belongs to one batch only, so the batches' counts of distinct files add up.
         by_company = add_nps_category(responses).groupBy(*COMPANY_KEYS)
         totals = by_company.agg(*nps_totals(), F.count_distinct("file_id").alias("file_count"))
         add_to_totals(scores, totals, COMPANY_KEYS, batch_no, lambda rows: rows.withColumn("nps_score", nps_score()))
 
-    job.run(job.read(data_dir, EXPORTS).select("file_id", "csv_text"), "append", load_files)
+    job.run(job.read(data_dir, EXPORTS).select("file_id", "csv_text"), "append", take_in)
     return scores.read().select(*COMPANY_KEYS, "count_of_responses", "file_count", "nps_score")
