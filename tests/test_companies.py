@@ -88,3 +88,11 @@ def test_registry_never_renumbers_deletes_or_reuses(spark, tmp_path):
         merge("A", "Z"),
         [("A", "COMP_00011", 1, "new"), ("M", "COMP_00002", 0, "dormant"), ("Z", "COMP_00010", 1, "kept")],
     )
+
+
+def test_registry_keeps_ids_that_outgrow_the_lookup_format(spark, tmp_path):
+    registry = SnapshotTable(spark, str(tmp_path))
+    lookup = table(spark, "company_id string, company_name string", [("COMP_" + "9" * 15, "M")])
+    for names in (["Z"], ["A", "Z"]):
+        merged = merge_into_registry(registry, table(spark, "company_name string", zip(names)), lookup)
+    assert ("Z", f"COMP_{10**15}", 1, "kept") in rows_of(merged)

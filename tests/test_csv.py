@@ -82,7 +82,7 @@ def test_large_files_are_read_in_parts_with_the_same_result(tiny_splits, tmp_pat
 
 @pytest.mark.parametrize(
     "text, complaint",
-    [("b,a\n1,2\n", "different headers"), ("a,b\n1,2,3\n", "Malformed: 1,2,3"), ('a,b\n1,"2\n', "Malformed: 1,")],
+    [("b,a\n1,2\n", "different headers"), ("a,b\n1,2,3\n", "record: 1,2,3"), ('a,b\n1,"2\n', "ends inside")],
 )
 def test_large_files_are_checked_too(spark, tmp_path, text, complaint):
     (tmp_path / "1.csv").write_text(text)

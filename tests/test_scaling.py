@@ -66,6 +66,9 @@ def test_lookup_splits_a_dominant_key_when_it_cannot_broadcast(large_spark):
     assert tasks_with_hot_key.count() > 1
 
 
-def test_table_with_enough_files_is_not_reshuffled(spark):
-    stored = materialize(spark.range(1000))
-    assert use_all_cores(stored, "id") is stored
+def test_only_a_table_with_too_few_files_is_reshuffled(spark):
+    cores = spark.sparkContext.defaultParallelism
+    numbers = spark.range(100_000 * cores).selectExpr("xxhash64(id) AS id")
+    in_many_files, in_one_file = materialize(numbers), materialize(numbers.coalesce(1))
+    assert use_all_cores(in_many_files, "id") is in_many_files
+    assert (use_all_cores(in_one_file, "id") is in_one_file) == (cores < 4)

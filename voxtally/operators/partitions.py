@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxtally.functions.basics import ColumnOrName
 
+_BYTES_WORTH_A_TASK = 2**18
 _BYTES_PER_BUSY_TASK = 32 * 2**20
 _BYTES_PER_ROW_GROUP = 128 * 2**20
 
@@ -30,7 +31,9 @@ def spread(rows: DataFrame, *by: ColumnOrName) -> DataFrame:
 
 def use_all_cores(table: DataFrame, unique_key: str) -> DataFrame:
     """Spread a stored table that has too few pieces to keep the cores busy. A large one is left as it is."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if planned_bytes(table) >= cores // 4 * _BYTES_PER_ROW_GROUP or len(table.inputFiles()) > cores // 4:
+    cores, size = table.sparkSession.sparkContext.defaultParallelism, planned_bytes(table)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    # The shuffle pays only if it multiplies the tasks at least fourfold.
+    if tasks < 4 * (size // _BYTES_PER_ROW_GROUP + 1) or tasks < 4 * len(table.inputFiles()):
         return table
-    return table.repartition(cores, unique_key)
+    return table.repartition(tasks, unique_key)

@@ -155,7 +155,14 @@ def describe_columns(
         _column_name(columns),
         "row_count",
         F.coalesce("number_count", "text_count", F.lit(0)).alias("value_count"),
-        *("distinct_count", "top_value", "top_count", "mean", "std", "min_value", *QUARTILES, "max_value"),
+        "distinct_count",
+        "top_value",
+        "top_count",
+        "mean",
+        "std",
+        "min_value",
+        *QUARTILES,
+        "max_value",
     )
 
 

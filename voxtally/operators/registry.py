@@ -9,12 +9,12 @@ from voxtally.sources.scratch import materialize
 from voxtally.sources.stores import SnapshotTable
 from voxtally.sources.tables import require_columns
 
-_WELL_FORMED_ID = rf"\A{ID_PREFIX}([0-9]{{1,15}})\z"
+_WELL_FORMED_ID = rf"\A{ID_PREFIX}[0-9]{{1,15}}\z"
 
 
 def _numbered_names(rows: DataFrame) -> DataFrame:
-    number = F.regexp_extract("company_id", _WELL_FORMED_ID, 1).try_cast("bigint")
-    return rows.select("company_name", number.alias("number")).where("number IS NOT NULL")
+    number = F.substr("company_id", F.lit(len(ID_PREFIX) + 1)).try_cast("bigint")
+    return rows.select("company_name", number.alias("number"))
 
 
 def _one_number_per_name(listed: DataFrame) -> DataFrame:
@@ -32,8 +32,12 @@ def merge_into_registry(registry: SnapshotTable, responses: DataFrame, lookup: D
     """
     require_columns(lookup, ["company_id", "company_name"], "the subsector lookup")
     facts = registry.facts()
-    listed = _numbered_names(registry.read() if facts else normalize_names(lookup, "company_name"))
-    known = listed if facts else _one_number_per_name(listed)
+    if facts:
+        known = listed = _numbered_names(registry.read())
+    else:
+        well_formed = lookup.where(F.col("company_id").rlike(_WELL_FORMED_ID))
+        listed = _numbered_names(normalize_names(well_formed, "company_name"))
+        known = _one_number_per_name(listed)
     highest = max(listed.agg(F.max("number")).first()[0] or 0, facts.get("highest_listed", 0))
 
     counts = responses.groupBy("company_name").agg(F.count("*").alias("response_count"))

@@ -102,7 +102,11 @@ def credible_company_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     credibility = F.expr("IF(variance_between > 1e-9, weight / (weight + variance_within / variance_between), 0)")
     return pooled.withColumn("credibility", credibility).selectExpr(
-        *(*COMPANY_KEYS, "scored_responses", "own_score", "pooled_score", "credibility"),
+        *COMPANY_KEYS,
+        "scored_responses",
+        "own_score",
+        "pooled_score",
+        "credibility",
         "credibility * own_score + (1 - credibility) * pooled_score AS credible_score",
     )
 

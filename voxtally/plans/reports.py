@@ -94,8 +94,15 @@ def company_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     benchmarked = lookup_join(scores, sector_scores(scores), "sector")
     return attach_subsector_by_name(benchmarked, read_table(spark, data_dir, LOOKUP)).select(
         *COMPANY_KEYS,
-        *("company_id", "subsector", "count_of_responses", "nps_score", "overall_cx_score", "sector_score"),
-        *("comment_count", "positive_count", "negative_count"),
+        "company_id",
+        "subsector",
+        "count_of_responses",
+        "nps_score",
+        "overall_cx_score",
+        "sector_score",
+        "comment_count",
+        "positive_count",
+        "negative_count",
     )
 
 
@@ -234,5 +241,12 @@ def score_changes_between_runs(spark: SparkSession, data_dir: str, earlier_run:
     return new.join(old.result(), list(COMPANY_KEYS), "left").select(
         *COMPANY_KEYS,
         change_kind.alias("change_kind"),
-        *("old_id", "new_id", "old_responses", "new_responses", "old_nps", "new_nps", "old_cx", "new_cx"),
+        "old_id",
+        "new_id",
+        "old_responses",
+        "new_responses",
+        "old_nps",
+        "new_nps",
+        "old_cx",
+        "new_cx",
     )

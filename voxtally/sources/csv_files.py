@@ -110,6 +110,6 @@ def _cells_from_large_files(spark: SparkSession, path: str, width: int) -> DataF
     split = records.join(headers, "file_path").withColumn("cells", F.transform(raw_cells("record"), unquoted))
     if split.where("position = header_position").select("cells").distinct().count() > 1:
         raise DataQualityError(f"The files in {path} have different headers")
-    well_formed = (F.size("cells") == width) & F.isnotnull("position")
-    checked = F.when(well_formed, F.col("cells")).otherwise(F.raise_error(F.concat(F.lit("Malformed: "), "record")))
-    return split.where("position IS NULL OR position > header_position").withColumn("cells", checked)
+    complaint = F.raise_error(F.concat(F.lit("Malformed CSV record: "), "record"))
+    checked = F.when(F.size("cells") == width, F.col("cells")).otherwise(complaint)
+    return split.where("position > header_position").withColumn("cells", checked)

@@ -12,6 +12,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voxtally.errors import DataQualityError
 from voxtally.functions.csv_text import leaves_quote_open
 from voxtally.session import literal_table
 from voxtally.sources.scratch import materialize
@@ -43,11 +44,13 @@ def _traced_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _opening_states(summaries: list[Row]) -> Iterator[tuple]:
     """Each split's identity, its rank in file order, and whether it begins inside quotes."""
-    for _, splits in groupby(enumerate(sorted(summaries)), key=lambda entry: entry[1].file_path):
+    for file_path, splits in groupby(enumerate(sorted(summaries)), key=lambda entry: entry[1].file_path):
         inside = False
         for split_no, split in splits:
             yield split.file_path, split.file_block_start, split_no, inside
             inside = (inside if split.base is None else split.base) != split.flipped
+        if inside:
+            raise DataQualityError(f"{file_path} ends inside a quoted cell")
 
 
 def _lines_with_record_ends(spark: SparkSession, path: str) -> DataFrame:
@@ -63,10 +66,7 @@ def _lines_with_record_ends(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path``, text (``record``) and rising ``position`` of every record, headers included.
-
-    A last record that never closes its quote has a null position.
-    """
+    """The ``file_path``, text (``record``) and rising ``position`` of every record, headers included."""
     lines = _lines_with_record_ends(spark, path)
 
     def first_from_here(column: str, group: str, order: str) -> Column:

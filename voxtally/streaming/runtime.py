@@ -45,8 +45,9 @@ class StreamJob:
         def handle_in_scope(batch: DataFrame, batch_no: int) -> None:
             with scratch_scope(self.spark):
                 # Evaluating an aggregation commits its state, so that must happen exactly once per batch,
-                # whether the handler reads the result twice or, on a replay, not at all.
-                handle(batch if output_mode == "append" else materialize(batch), batch_no)
+                # whether the handler reads the result twice or, on a replay, not at all. The result moves to
+                # the job's session, because the stream's own has adaptive execution switched off.
+                handle(batch if output_mode == "append" else materialize(batch, self.spark), batch_no)
 
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope).trigger(**trigger)
