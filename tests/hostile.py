@@ -15,7 +15,7 @@ from voxtally.questionnaire import (
 BLANKS = [None, "", " ", " ", "\t\n", "\x1c\u3000"]
 AWKWARD_TEXT = [
     *BLANKS, "N/A", "None", "na", " null", '"', '""', 'a"b', "back\\slash\\", "x,y", "two\nlines", "cr\rcr\r",
-    "crlf\r\nhere", "#hash", "😀", "é", "é", "ALL", "no answer", "\x01",
+    "crlf\r\nhere", "#hash", "😀", "é", "é", "ALL", "no answer", "\x01", 'nul\x00,"',
 ]
 ODD_NUMBERS = [
     *BLANKS, "05", "5.", ".5", "+4", "1e0", "-1", "-12", "0", "-0", "77", "3.5", " 6 ", "7\n", "5d", "4,5",

@@ -21,7 +21,8 @@ from voxtally.sources.csv_files import read_csv, reload_csv, write_csv
 
 def test_written_csv_reloads_exactly_and_replaces_earlier_output(spark, tmp_path):
     path = f"{tmp_path}/new/folder"
-    rows = [(text, number, text) for number, text in enumerate([*AWKWARD_TEXT, "x" * 200_000])]
+    mixtures = map("".join, itertools.product('",\n\r \\\x00a', repeat=3))
+    rows = [(text, number, text) for number, text in enumerate([*AWKWARD_TEXT, *mixtures, "x" * 200_000])]
     frame = table(spark, "first string, number bigint, last string", rows)
     write_csv(frame.union(frame), path)
     write_csv(frame, path)

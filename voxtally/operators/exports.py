@@ -33,12 +33,12 @@ def _with_header(rows: DataFrame, record: Column) -> DataFrame:
     return split.withColumn("header", evaluated_once(header)).drop("_record", "_cells")
 
 
-def _record_fault(cells: Column, column_count: Column) -> Column:
-    """Why a record's raw cells are malformed; null if they are not."""
+def _record_fault(cells: Column) -> Column:
+    """Why a record's raw cells do not fit its file's ``column_count``; null if they do."""
     return (
         F.when(ends_inside_quotes(cells), "unclosed_quote")
-        .when(F.size(cells) < column_count, "too_few_cells")
-        .when(F.size(cells) > column_count, "too_many_cells")
+        .when(F.size(cells) < F.col("column_count"), "too_few_cells")
+        .when(F.size(cells) > F.col("column_count"), "too_many_cells")
     )
 
 
@@ -69,7 +69,7 @@ def _split_records(inspected: DataFrame, records: Column, *keep: str) -> DataFra
     dealt = spread(listed, "file_id", F.floor(F.col("record_no") / RECORDS_PER_SLICE))
     numbered = dealt.withColumn("record_no", F.col("record_no") + 1)
     parsed = numbered.withColumn("cells", evaluated_once(raw_cells("record")))
-    return parsed.withColumn("fault", _record_fault(F.col("cells"), F.col("column_count")))
+    return parsed.withColumn("fault", _record_fault(F.col("cells")))
 
 
 class Intake(NamedTuple):
@@ -122,8 +122,12 @@ def content_digest() -> Column:
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file: its status, its numbers of columns, records and malformed records, and which file it repeats."""
     readable = F.col("status") != EMPTY
-    all_cells = F.transform(data_records("csv_text"), raw_cells)
-    faults = F.transform(all_cells, lambda cells: _record_fault(cells, F.col("column_count")))
+
+    def fault_of(record: Column) -> Column:
+        # A loop over one element splits the record once, without holding the cells of the whole file.
+        return F.transform(F.array(raw_cells(record)), _record_fault)[0]
+
+    faults = F.transform(data_records("csv_text"), fault_of)
     checked = inspect_headers(files).withColumn("faults", F.when(readable, faults).otherwise(F.array()))
     summaries = materialize(
         checked.select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.functions.basics import quoted
-from voxtally.operators.partitions import planned_bytes, shuffle_tasks
+from voxtally.operators.partitions import is_stored, planned_bytes, shuffle_tasks
 from voxtally.sources.scratch import materialize
 
 
@@ -25,7 +25,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     """
     keys = [on] if isinstance(on, str) else list(on)
     small = fits_broadcast(table)
-    if not small and not rows.isStreaming:
+    if not (small or is_stored(table) or rows.isStreaming):
         table = materialize(table)
         small = fits_broadcast(table)
     if small:

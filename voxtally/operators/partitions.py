@@ -14,6 +14,11 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are a plain scan, so that storing them again would change nothing."""
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks a large shuffle has."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -125,8 +125,10 @@ def sentiment_by_nps_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_terms_by_sector(
     spark: SparkSession, data_dir: str, top: int = 20, min_negative: int = 5, min_length: int = 4
 ) -> DataFrame:
-    """What each sector's customers complain about: the words, other than opinion words, that most often
-    come with a negative comment."""
+    """What each sector's customers complain about: the words most typical of its negative comments.
+
+    Plain opinion words are left out, since they say that something is bad but not what.
+    """
     terms = F.explode(F.array_distinct(words(COMMENT))).alias("term")
     uses = _labelled_by_sector(spark, data_dir).select("sector", "sentiment", terms)
     counts = uses.where(F.length("term") >= min_length).groupBy("sector", "term").agg(

@@ -19,8 +19,15 @@ from voxtally.sources.scratch import materialize
 from voxtally.sources.tables import require_columns
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# A record of the wrong width, or a file whose header differs from the others', stops the read.
-_READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+_READING = {
+    **_DIALECT,
+    "multiLine": True,
+    # A record of the wrong width, or a file whose header differs from the others', stops the read.
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    # Left unset, this is the NUL character, which would then vanish from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
+}
 # While the null marker is the empty string, the reader takes "" for null too. No answer holds this one.
 _NULL_MARKER = "\uffff\x00null"
 _URI_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
