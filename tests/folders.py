@@ -44,8 +44,10 @@ def add_file(data_dir: Path, table: str, rows: Sequence[Mapping | Sequence]) ->
     folder.mkdir(parents=True, exist_ok=True)
     schema = pa.schema([(name, ARROW_TYPES[data_type]) for name, data_type in columns.items()])
     records = [row if isinstance(row, Mapping) else dict(zip(columns, row)) for row in rows]
-    file_no = len(list(folder.iterdir()))
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"part-{file_no:03d}.parquet")
+    name = f"part-{len(list(folder.iterdir())):03d}.parquet"
+    # Under a hidden name, a running stream does not see the file until it is whole.
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def write_data_folder(data_dir: Path, files_per_table: int = 1, **tables: Sequence) -> str:

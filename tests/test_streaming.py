@@ -1,5 +1,6 @@
 """Streams give the batch result after several deliveries, a restart and a replayed batch."""
 
+import time
 from datetime import datetime
 
 import pytest
@@ -10,9 +11,11 @@ from tests.folders import add_file, response, write_data_folder
 from tests.hostile import hostile_tables
 from voxtally.expected import expected_sql
 from voxtally.jobs import JOBS
+from voxtally.session import background_actions
+from voxtally.sources.stores import SnapshotTable
 from voxtally.sources.tables import COLUMN_TYPES, EXPORTS, RESPONSES, SIGNUPS
 from voxtally.streaming.runtime import Pace, StreamJob
-from voxtally.streaming.scores import stream_latest_response_nps
+from voxtally.streaming.scores import stream_latest_response_nps, stream_sector_scores
 
 STREAMED_TABLES = (RESPONSES, EXPORTS, SIGNUPS)
 
@@ -54,3 +57,25 @@ def test_correction_moves_a_response_and_empties_its_old_group(spark, tmp_path):
     add_file(data, RESPONSES, [correction, response(3, i=1, submitted_at=None)])
     for _ in range(2):
         assert rows_of(stream_latest_response_nps(spark, data, tmp_path)) == [("BIRCH", 1, 1, -100.0)]
+
+
+def test_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    data = write_data_folder(tmp_path / "data", survey_responses=[response(1)])
+    published = SnapshotTable(spark, f"{tmp_path}/live_sector_scores/scores")
+
+    def await_version(version: int) -> None:
+        deadline = time.monotonic() + 120
+        while published.facts().get("version") != version:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with background_actions(spark) as submit:
+        running = submit(stream_sector_scores, spark, data, tmp_path, Pace(interval="200 milliseconds"))
+        try:
+            await_version(0)
+            add_file(data, RESPONSES, [response(2, comp_inte_with="Birch")])
+            await_version(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result().select("sector", "company_count")) == [(1, 2)]
