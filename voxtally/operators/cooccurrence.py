@@ -59,13 +59,14 @@ def frequent_pairs(rows: DataFrame, column: str, min_shared: int, short_list: in
         members = identified.select("list_id", "length", "times", F.explode("items").alias("item"))
         recurrence = members.groupBy("item").agg((F.sum("times") >= min_shared).alias("recurring"))
         members = materialize(lookup_join(members, recurrence, "item"))
+        pairs = materialize(pairs)
         from_long_lists = _candidates_found_in_long_lists(pairs, members)
         pairs = pairs.union(from_long_lists).union(_pairs_of_recurring_items(members, short_list))
 
     shared = pairs.groupBy("item_a", "item_b").agg(F.sum("times").alias("shared_count"))
-    result = shared.where(F.col("shared_count") >= min_shared)
+    result = materialize(shared.where(F.col("shared_count") >= min_shared))
     totals = lists.select(F.explode("items").alias("item"), "times").groupBy("item").agg(F.sum("times").alias("total"))
-    totals = totals.where(F.col("total") >= min_shared)
+    totals = materialize(totals.where(F.col("total") >= min_shared))
     for side in "ab":
         result = lookup_join(result, totals.toDF(f"item_{side}", f"count_{side}"), f"item_{side}")
     return result

@@ -21,7 +21,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
 
     The table is broadcast if it is small enough. One that looks too large is first stored, which replaces
     the planner's estimate by a measurement. If it really is too large, both sides are shuffled and each
-    frequent key is split over as many tasks as its share of the rows calls for.
+    frequent key is split over as many tasks as its share of the rows calls for. Finding those keys takes
+    an extra pass over the rows' key columns, so store rows that are costly to compute first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     small = fits_broadcast(table)

@@ -49,7 +49,9 @@ class CurrentResponses:
             return self._changes.append(arrivals.withColumn("change", F.lit(1)), batch)
 
         tracked = [*VERSION_ORDER, *recall]
-        history = self._changes.read(finished).where("change = 1")
+        # IDs rise with time, so the load's range lets the scan skip most of the history.
+        lowest, highest = load.agg(F.min(RESPONSE_ID), F.max(RESPONSE_ID)).first()
+        history = self._changes.read(finished).where("change = 1").where(F.col(RESPONSE_ID).between(lowest, highest))
         touched = history.join(load.select(RESPONSE_ID).distinct(), RESPONSE_ID, "left_semi")
         held = touched.groupBy(RESPONSE_ID).agg(F.max(F.struct(*tracked)).alias("held"))
         is_new = F.isnull("held")

@@ -55,6 +55,7 @@ def _names_and_near_matches(spark: SparkSession, data_dir: str, min_length: int)
 def company_name_near_matches(spark: SparkSession, data_dir: str, min_length: int = MIN_COMPARED_LENGTH) -> DataFrame:
     """Every pair of company names that one or two typing errors could explain: candidates for new aliases."""
     names, pairs = _names_and_near_matches(spark, data_dir, min_length)
+    pairs = materialize(pairs)
     for side in "ab":
         pairs = lookup_join(pairs, names.toDF(f"name_{side}", f"responses_{side}"), f"name_{side}")
     return pairs
