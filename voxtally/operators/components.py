@@ -10,7 +10,8 @@ from voxtally.sources.scratch import materialize
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     """Each node's ``leader``: whichever of itself and its neighbours comes first in this step's order."""
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    ranked = (F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node")) for end in "ab")
+    ranks = {end: F.xxhash64(F.lit(step), end) if step % 3 == 2 else F.lit(0) for end in "ab"}
+    ranked = (F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items())
     return ends.groupBy("node").agg(F.min(F.least(*ranked))["node"].alias("leader"))
 
 
@@ -23,9 +24,9 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Each linked ``node`` and its ``component``, which is named after one of its nodes.
 
-    Every step merges the nodes that chose the same leader. The order is hashed anew each time, so a
-    constant share of the nodes is expected to go: even a long chain takes a logarithmic number of steps,
-    each on a smaller graph than the last.
+    Every step merges the nodes that chose the same leader. Two steps in three go by the nodes' own order,
+    which collapses a dense cluster at once. The third hashes the order anew, so a constant share of the nodes
+    is expected to go: even a long chain takes a logarithmic number of steps, each on a smaller graph.
     """
     edges = materialize(edges.select(F.col(source).alias("a"), F.col(target).alias("b")))
     levels: list[DataFrame] = []

@@ -5,7 +5,7 @@ A written table outlives any executor, cuts the lineage, and gives the planner i
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -15,6 +15,7 @@ from voxtally.errors import VoxtallyError
 from voxtally.sources.files import OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -56,3 +57,34 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     path = scratch_path(rows.sparkSession, "table")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, but tables stored with equal buckets are grouped and joined by key without a shuffle."""
+    spark, name = rows.sparkSession, f"voxtally_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").options(path=scratch_path(spark, "buckets"), compression="zstd")
+    writer.bucketBy(buckets, key).saveAsTable(name)
+    stored = spark.table(name)
+    # Only the catalog can declare buckets. The scan remembers them, and an external table's files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``build`` returns, and remove every intermediate table that it made on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark), prompt_shuffle_cleanup(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
