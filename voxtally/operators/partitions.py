@@ -24,6 +24,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def scan_partition_bytes(spark: SparkSession) -> int:
+    """How many bytes of files the session lets one task read."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def spread(rows: DataFrame, *by: ColumnOrName) -> DataFrame:
     """Repartition ahead of work that costs far more than the rows' size suggests.
 

@@ -39,14 +39,15 @@ def local_path(spark: SparkSession, path: str) -> str | None:
     return uri.getPath() if uri.getScheme() == "file" else None
 
 
-def is_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies below it."""
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
 
-    def qualified(name: str) -> str:
-        file_system, location = _locate(spark, name)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    return qualified(path).startswith(qualified(folder))
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it."""
+    return f"{qualified_path(spark, path)}/".startswith(f"{qualified_path(spark, folder)}/")
 
 
 def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
