@@ -6,7 +6,7 @@ being harmless. Fitting that to document labels shows which sentences are to bla
 so no amount of harmless text hides an offence.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,6 +29,12 @@ STEM_BYTES = (5, 7)
 MIN_SUPPORT = 2
 MIN_LIFT = 4
 L1_PENALTY = 0.1
+# Toxic documents mostly offend several times. Hiding a share of the sentences in each step makes every true cue
+# earn a weight, and not just the fewest that explain the training labels.
+DROPOUT = 0.7
+# The chance that a training document is labelled toxic for no reason that the model can see.
+UNEXPLAINED = 0.02
+LOWEST_BIAS = -11.0
 STEPS = 600
 
 _LETTERS_AND_DIGITS = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
@@ -194,28 +200,38 @@ def _bags(batch: pa.RecordBatch, cues: np.ndarray) -> pa.RecordBatch:
 
 
 def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
-    """The weights and bias that make the labels likeliest, by projected Adam with an L1 penalty."""
+    """The weights and bias that make the labels likeliest."""
     toxic, cues = bags["toxic"].to_numpy(), pc.list_flatten(bags["cues"]).to_numpy()
     docs = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["cues"]).to_numpy())
     opens = run_starts(docs) | run_starts(pc.list_flatten(bags["sentences"]).to_numpy())
     sentences, owners = np.cumsum(opens) - 1, docs[opens]
     without_cues = bags["n_sentences"].to_numpy() - np.bincount(owners, minlength=len(bags))
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(sentences, weights[cues], len(owners)))
+    random = np.random.default_rng(0)
+
+    def gradient(values: np.ndarray, dropout: float, penalty: float) -> np.ndarray:
+        weights, bias, shown = values[:-1], values[-1], random.random(len(owners)) >= dropout
+        hazards = np.logaddexp(0, bias + np.bincount(sentences, weights[cues], len(owners))) * shown
         background = np.logaddexp(0, bias)
-        total = np.bincount(owners, hazards, len(bags)) + without_cues * background
-        by_doc = np.where(toxic, -1 / np.expm1(total.clip(1e-12, 50)), 1.0)
+        total = np.bincount(owners, hazards, len(bags)) + without_cues * background + UNEXPLAINED
+        by_doc = np.where(toxic, -1 / np.expm1(np.minimum(total, 50)), 1.0)
         by_sentence = by_doc[owners] * -np.expm1(-hazards)
         by_bias = by_sentence.sum() + (by_doc * without_cues).sum() * -np.expm1(-background)
-        return np.append(np.bincount(cues, by_sentence[sentences], n_cues) + L1_PENALTY, by_bias)
+        return np.append(np.bincount(cues, by_sentence[sentences], n_cues) + penalty, by_bias)
+
+    lowest = np.append(np.zeros(n_cues), LOWEST_BIAS)
+    generous = _descend(lambda values: gradient(values, DROPOUT, L1_PENALTY), lowest, lowest, np.inf)
+    # Hiding sentences overrates ambiguous cues. On whole documents the weights may then fall, but not rise.
+    fitted = _descend(lambda values: gradient(values, 0, 0), generous, lowest, generous)
+    return fitted[:-1], float(fitted[-1])
+
 
-    lowest = np.append(np.zeros(n_cues), -25.0)
-    values = np.append(np.zeros(n_cues), -8.0 if toxic.any() else lowest[-1])
+def _descend(gradient: Callable, values: np.ndarray, lowest: np.ndarray, highest: np.ndarray | float) -> np.ndarray:
+    """Minimise between bounds, by Adam with a falling step size."""
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(STEPS):
-        slope = gradient(values[:-1], values[-1])
+        slope = gradient(values)
         mean += 0.2 * (slope - mean)
         square += 0.1 * (slope**2 - square)
-        values = np.maximum(values - 0.3 * (1 - step / STEPS) * mean / (np.sqrt(square) + 1e-8), lowest)
-    return values[:-1], float(values[-1])
+        values = np.clip(values - 0.3 * (1 - step / STEPS) * mean / (np.sqrt(square) + 1e-8), lowest, highest)
+    return values
