@@ -26,6 +26,8 @@ def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` available in the session, and allow Python sources to take filters."""
     ship_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks Python sources up in the thread's active session, whichever session is asked.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcDataSource)
 
 
