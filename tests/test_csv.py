@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, rows_of, table
 from tests.folders import write_data_folder
 from tests.hostile import AWKWARD_TEXT
-from voxtally.errors import MissingColumnsError, MissingInputError
+from voxtally.errors import DataQualityError, MissingColumnsError, MissingInputError
 from voxtally.functions import csv_text
 from voxtally.operators.headers import data_dictionary, short_names, shorten_columns
-from voxtally.plans.intake import export_files_ingest
+from voxtally.plans.intake import export_files_ingest, load_raw_dump
 from voxtally.questionnaire import HEADERS
-from voxtally.sources.csv_files import read_csv, reload_csv, write_csv
+from voxtally.sources.csv_files import load_csv, read_csv, reload_csv, write_csv
 
 
 def test_written_csv_reloads_exactly_and_replaces_earlier_output(spark, tmp_path):
@@ -53,22 +53,18 @@ def test_missing_file_and_missing_columns_are_errors(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/a.csv", dict.fromkeys("abc", "string"))
 
 
-@pytest.mark.parametrize("second_file", ["b,a\n1,2\n", "a,b\n1,2,3\n"])
-def test_other_header_or_broken_record_stops_the_read(spark, tmp_path, second_file):
-    (tmp_path / "1.csv").write_text("a,b\n" + "1,2\n" * 9)
-    (tmp_path / "2.csv").write_text(second_file)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), {}).collect()
-
-
-@pytest.fixture
-def tiny_splits(spark):
+@pytest.fixture(params=["one split", "many splits"])
+def splitting(request, spark):
+    """A session that reads each file whole, or one that cuts a folder into some twenty splits and tiny batches."""
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "600")
+    if request.param == "many splits":
+        session.conf.set("spark.sql.files.minPartitionNum", 20)
+        session.conf.set("spark.sql.files.openCostInBytes", 1)
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     return session
 
 
-def test_large_files_are_read_in_parts_with_the_same_result(tiny_splits, tmp_path):
+def test_files_are_read_like_the_standard_library_however_they_are_split(splitting, tmp_path):
     pick = random.Random(1)
     written = ["x", 'a 5" nail', '"a,b"', '"\n"', '"\r\n\n,\n"', '"""\n"",\n"tail"', '"' + "long\n" * 300 + '"']
     expected = []
@@ -77,19 +73,65 @@ def test_large_files_are_read_in_parts_with_the_same_result(tiny_splits, tmp_pat
         text = ending.join(["", 'n,"b\nc",d', *lines[:9], "", *lines[9:]])
         (tmp_path / name).write_text(text, encoding="utf-8", newline="")
         expected += [tuple(cells) for cells in csv.reader(io.StringIO(text, newline="")) if cells][1:]
-    rows = read_csv(tiny_splits, str(tmp_path), {}, position_column="position", max_unsplit_bytes=1000)
+    rows = read_csv(splitting, str(tmp_path), {}, position_column="position")
     assert [row[1:] for row in sorted(rows_of(rows))] == expected
 
 
+def test_mixed_line_ends_stray_quotes_and_repeated_headers(splitting, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b'a,a\n1,North\r\n2,N/A\r\n3,"Best" Bank\n')
+    (tmp_path / "2.csv").write_bytes(b'\xef\xbb\xbfa,"a"\r\n4,South\n5,"two\r\nlines"\r\n\r\n6,lone\r')
+    rows = read_csv(splitting, str(tmp_path), position_column="line")
+    assert rows.dtypes == [("line", "bigint"), ("a", "bigint"), ("a.1", "string")]
+    assert_same_rows(
+        rows,
+        [(2, 1, "North"), (3, 2, None), (4, 3, "Best Bank"), (6, 4, "South"), (7, 5, "two\r\nlines"), (10, 6, "lone\r")],
+    )
+
+
 @pytest.mark.parametrize(
     "text, complaint",
-    [("b,a\n1,2\n", "different headers"), ("a,b\n1,2,3\n", "record: 1,2,3"), ('a,b\n1,"2\n', "ends inside")],
+    [
+        ("b,a\n1,2\n", "different headers"),
+        ("a,b\n1,2,3\n", r"too_many_cells\) at line 2 of .*1.csv"),
+        ("a,b\n1,2\n1\n", r"too_few_cells\) at line 3"),
+        ('a,b\n1,"2\n3,4\n', "ends inside"),
+    ],
 )
-def test_large_files_are_checked_too(spark, tmp_path, text, complaint):
+def test_other_header_or_broken_record_stops_the_read(splitting, tmp_path, text, complaint):
     (tmp_path / "1.csv").write_text(text)
-    (tmp_path / "2.csv").write_text("a,b\n" + "1,2\n" * 9)
+    (tmp_path / "2.csv").write_text("a,b\n1,2\n")
     with pytest.raises(Exception, match=complaint):
-        read_csv(spark, str(tmp_path), {}, max_unsplit_bytes=20).collect()
+        read_csv(splitting, str(tmp_path), {}).count()
+
+
+def test_lenient_load_pads_matches_by_name_and_quarantines(splitting, tmp_path):
+    dump, output = tmp_path / "dump", f"{tmp_path}/out"
+    dump.mkdir()
+    texts = ['ID,,x,x.1,x\n1,a ,2\n2,b,3,,,extra\n3,,.5\n4,"open\n5,c\n', "Id,ID\n7,8", '"no header\n', ""]
+    for number, text in enumerate(texts):
+        (dump / f"{number}.csv").write_text(text)
+    assert rows_of(load_raw_dump(splitting, str(dump), output)) == [
+        ("ID", "bigint", 3, 0, 12.0, None),
+        ("Unnamed: 1", "string", 1, 2, None, 2),
+        ("x", "double", 2, 1, 2.5, None),
+        ("x.1", "empty", 0, 3, None, None),
+        ("x.2", "empty", 0, 3, None, None),
+        ("Id", "bigint", 1, 2, 7.0, None),
+    ]
+    assert_same_rows(
+        splitting.read.parquet(f"{output}/quarantine").selectExpr("right(file_path, 5)", "line_no", "reason"),
+        [("0.csv", 3, "too_many_cells"), ("0.csv", 5, "unclosed_quote"), ("2.csv", 1, "unclosed_quote")],
+    )
+    with pytest.raises(DataQualityError, match="line 3"):
+        load_raw_dump(splitting, str(dump), output, strict=True)
+
+
+def test_only_pieces_that_cross_a_boundary_are_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+    load_csv(spark, str(tmp_path), {}).rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "NOT begins" in plan.partition("Exchange hashpartitioning")[2].partition("FileScan")[0]
 
 
 def parse_in_spark(spark, texts: list[str]) -> list[list[list[str]]]:

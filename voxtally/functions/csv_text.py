@@ -47,3 +47,9 @@ def unquoted(cell: Column) -> Column:
     inside = F.replace(F.regexp_extract(cell, quoted_part, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_replace(cell, quoted_part, "")
     return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
+
+
+def cell_values(record: ColumnOrName) -> Column:
+    """The values of a record's cells. A record without quotes needs no pattern matching."""
+    record = as_column(record)
+    return F.when(record.contains('"'), F.transform(raw_cells(record), unquoted)).otherwise(F.split(record, ","))

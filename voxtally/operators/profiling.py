@@ -195,3 +195,25 @@ def frequent_values(rows: DataFrame, column: str, one_in: int = 1000) -> DataFra
     """The values held by at least one row in ``one_in``, each with its exact ``count``."""
     counts = materialize(rows.groupBy(column).count())
     return counts.where(F.col("count") * one_in >= counts.agg(F.sum("count")).scalar())
+
+
+def column_totals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: its type (``empty`` without values), its values and nulls, and their sum or total length."""
+    types = dict(rows.dtypes)
+
+    def figures(name: str) -> Column:
+        cell, is_text = F.col(quoted(name)), types[name] == "string"
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.when(F.count(cell) == 0, "empty").otherwise(types[name]).alias("inferred_type"),
+            F.count(cell).alias("value_count"),
+            (F.count("*") - F.count(cell)).alias("null_count"),
+            F.sum((F.lit(None) if is_text else cell).cast("double")).alias("number_sum"),
+            F.sum(F.length(cell) if is_text else F.lit(None).cast("long")).alias("text_length"),
+        )
+
+    layout = (
+        "array<struct<column_name: string, inferred_type: string, value_count: bigint, null_count: bigint, "
+        "number_sum: double, text_length: bigint>>"
+    )
+    return rows.agg(F.array(*map(figures, columns)).cast(layout).alias("figures")).select(F.inline("figures"))

@@ -1,25 +1,26 @@
 """Headed CSV, read and written without damage to quotes, line breaks or surrounding spaces."""
 
-import re
 from collections.abc import Mapping, Sequence
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voxtally.errors import DataQualityError
-from voxtally.functions.basics import as_column, evaluated_once, quoted
-from voxtally.functions.csv_text import raw_cells, unquoted
+from voxtally.errors import DataQualityError, MissingColumnsError
+from voxtally.functions.basics import as_column, evaluated_once
+from voxtally.functions.csv_text import cell_values
 from voxtally.functions.numbers import CELL_TYPES, cell_type_rank, text_array, to_number, to_whole_number
 from voxtally.functions.text import null_if_missing
+from voxtally.operators.joins import lookup_join
 from voxtally.session import literal_table
-from voxtally.sources.files import has_file_larger_than, require_path, require_replaceable
-from voxtally.sources.large_csv import ROW_BITS, read_records
+from voxtally.sources.csv_records import read_records
+from voxtally.sources.files import require_path, require_replaceable
 from voxtally.sources.scratch import materialize
-from voxtally.sources.tables import require_columns
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READING = {
+_RELOADING = {
     **_DIALECT,
     "multiLine": True,
     # A record of the wrong width, or a file whose header differs from the others', stops the read.
@@ -27,51 +28,100 @@ _READING = {
     "enforceSchema": False,
     # Left unset, this is the NUL character, which would then vanish from quoted cells.
     "charToEscapeQuoteEscaping": '"',
+    # While the null marker is the empty string, the reader takes "" for null too. No answer holds this one.
+    "nullValue": "\uffff\x00null",
 }
-# While the null marker is the empty string, the reader takes "" for null too. No answer holds this one.
-_NULL_MARKER = "\uffff\x00null"
-_URI_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
-# Up to this size a file is read by one task, which is cheaper than splitting it.
-MAX_UNSPLIT_BYTES = 2**30
+# A stored file is reloaded by one task, so none may grow without limit.
+_RECORDS_PER_FILE = 1_000_000
+
+
+class CsvTable(NamedTuple):
+    """The ``rows`` of delivered files, and the ``file_path``, ``line_no`` and ``reason`` of each record set aside."""
+
+    rows: DataFrame
+    quarantine: DataFrame
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files, replacing earlier output. Null is an empty, unquoted cell."""
     require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
+    rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
 
 def reload_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read back exactly what ``write_csv`` wrote: ``N/A`` and the empty string stay text."""
+    """Read back exactly what ``write_csv`` wrote: ``N/A`` and the empty string stay text. Not for other files."""
     require_path(spark, path)
-    return spark.read.options(**_READING, nullValue=_NULL_MARKER).csv(path, schema=schema)
+    return spark.read.options(**_RELOADING).csv(path, schema=schema)
 
 
 def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, position_column: str | None = None
+) -> DataFrame:
+    """The rows of ``load_csv``, for files that must be free of faults."""
+    return load_csv(spark, path, types, position_column).rows
+
+
+def load_csv(
     spark: SparkSession,
     path: str,
     types: Mapping[str, str] | None = None,
     position_column: str | None = None,
-    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
-) -> DataFrame:
-    """Read a delivered CSV file or folder, in which tokens such as ``N/A`` mean null.
+    lenient: bool = False,
+) -> CsvTable:
+    """Read a delivered CSV file or folder, in which tokens such as ``N/A`` mean null. Size changes no result.
 
     ``types`` names the columns that must be present and their types; a value that does not fit becomes
     null, and other columns stay text. Without it, an extra pass infers the types. ``position_column``
     adds a first column that rises in file order, files being taken by name.
+
+    A malformed record, or a file whose header differs from the others', is an error. A ``lenient`` read instead
+    matches the files' columns by name, pads short records with nulls, and sets aside records that are too long
+    or end inside an open quote.
     """
     require_path(spark, path)
-    raw = spark.read.options(**_READING).csv(path)
-    require_columns(raw, types or (), path)
-    if has_file_larger_than(spark, path, max_unsplit_bytes):
-        records = _cells_from_large_files(spark, path, len(raw.columns))
-    else:
-        records = _cells_from_whole_files(raw, with_position=bool(position_column))
-    text = records.withColumn("cells", evaluated_once(F.transform("cells", null_if_missing))).selectExpr(
-        *([f"position AS {quoted(position_column)}"] if position_column else []),
-        *(f"cells[{index}] AS {quoted(name)}" for index, name in enumerate(raw.columns)),
+    records = read_records(spark, path, allow_open_quote=lenient)
+    first = F.min("position").alias("header_position"), F.min_by("record", "position").alias("header")
+    files = materialize(records.where("leading").groupBy("file_path").agg(*first))
+    files = files.withColumn("layout", F.sha2("header", 256))
+    layouts = _layouts(files)
+    if len(set(layouts.values())) > 1 and not lenient:
+        raise DataQualityError(f"The files in {path} have different headers")
+    names = list(dict.fromkeys(name for layout in layouts.values() for name in layout))
+    if missing := set(types or ()) - set(names):
+        raise MissingColumnsError(path, missing)
+
+    places = ((key, len(own), [own.index(n) if n in own else None for n in names]) for key, own in layouts.items())
+    shapes = literal_table(spark, places, layout="string", width="int", places="array<int>")
+    shaped = lookup_join(lookup_join(records, files.drop("header"), "file_path"), shapes, "layout")
+    body = shaped.where("position > header_position OR record IS NULL")
+    split = body.withColumn("cells", evaluated_once(cell_values("record"))).withColumn("reason", _fault(lenient))
+    complaint = F.format_string("Malformed CSV record (%s) at line %d of %s", "reason", "line_no", "file_path")
+    sound = split.where(F.isnull("reason") if lenient else F.assert_true(F.isnull("reason"), complaint).isNull())
+
+    # Columns go by number until the end, because headers may differ in case alone.
+    numbers = {name: f"column_{index}" for index, name in enumerate(names)}
+    values = F.transform(F.transform("places", lambda place: F.get("cells", place)), null_if_missing)
+    text = sound.select("position", evaluated_once(values).alias("cells")).selectExpr(
+        "position", *(f"cells[{index}] AS {number}" for index, number in enumerate(numbers.values()))
     )
-    return _convert(text, infer_types(text, raw.columns) if types is None else types)
+    if types is None:
+        typed = _convert(text, infer_types(text, list(numbers.values())))
+    else:
+        typed = _convert(text, {numbers[name]: data_type for name, data_type in types.items()})
+    rows = typed.toDF(position_column, *names) if position_column else typed.drop("position").toDF(*names)
+    return CsvTable(rows, split.where("reason IS NOT NULL").select("file_path", "line_no", "reason"))
+
+
+def column_names(header: Sequence[str]) -> tuple[str, ...]:
+    """Unique names for a header's cells: ``Unnamed: 2`` for an empty third one, and ``.1``, ``.2`` on repeats."""
+    given = [cell or f"Unnamed: {index}" for index, cell in enumerate(header)]
+    taken, names = set(given), {}
+    for name in given:
+        if name in names:
+            name = next(numbered for number in count(1) if (numbered := f"{name}.{number}") not in taken)
+            taken.add(name)
+        names[name] = None
+    return tuple(names)
 
 
 def infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -81,6 +131,18 @@ def infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {name: CELL_TYPES[widest.get(index, -1)] for index, name in enumerate(columns)}
 
 
+def _layouts(files: DataFrame) -> dict[str, tuple[str, ...]]:
+    """The column names of each distinct header, in the order in which the headers first appear."""
+    headers = files.where("header IS NOT NULL").groupBy("layout", "header").agg(F.min("header_position").alias("first"))
+    found = sorted(headers.select("first", "layout", cell_values("header")).collect())
+    return {layout: column_names(cells) for _, layout, cells in found}
+
+
+def _fault(lenient: bool) -> Column:
+    fault = F.when(F.isnull("record"), "unclosed_quote").when(F.size("cells") > F.col("width"), "too_many_cells")
+    return fault if lenient else fault.when(F.size("cells") < F.col("width"), "too_few_cells")
+
+
 def _convert(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     parsers = {"bigint": to_whole_number, "double": to_number}
     return text.withColumns(
@@ -90,33 +152,3 @@ def _convert(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
             if data_type != "string"
         }
     )
-
-
-def _cells_from_whole_files(raw: DataFrame, with_position: bool) -> DataFrame:
-    """Each record's ``cells``. Its ``position`` joins its file's rank to its place in the task that read it."""
-    cells = text_array(raw.columns).alias("cells")
-    if not with_position:
-        return raw.select(cells)
-    # One row per file: no larger than the listing that Spark already holds in memory.
-    paths = sorted(re.sub(_URI_SCHEME, "", uri) for uri in raw.inputFiles())
-    ranks = literal_table(raw.sparkSession, enumerate(paths), file_no="bigint", file="string")
-    marked = raw.select(
-        cells,
-        F.regexp_replace("_metadata.file_path", _URI_SCHEME, "").alias("file"),
-        F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1).alias("place"),
-    )
-    position = F.expr(f"shiftleft(file_no, {ROW_BITS}) + place + 1")
-    return marked.join(ranks, "file", "left").withColumn("position", position)
-
-
-def _cells_from_large_files(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Each data record's ``cells`` and ``position``, with the checks that Spark's own reader would make."""
-    records = materialize(read_records(spark, path))
-    # One row per file. A shuffle on the file name would send the whole file to one task after all.
-    headers = F.broadcast(records.groupBy("file_path").agg(F.min("position").alias("header_position")))
-    split = records.join(headers, "file_path").withColumn("cells", F.transform(raw_cells("record"), unquoted))
-    if split.where("position = header_position").select("cells").distinct().count() > 1:
-        raise DataQualityError(f"The files in {path} have different headers")
-    complaint = F.raise_error(F.concat(F.lit("Malformed CSV record: "), "record"))
-    checked = F.when(F.size("cells") == width, F.col("cells")).otherwise(complaint)
-    return split.where("position > header_position").withColumn("cells", checked)

@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, through Hadoop's file system interface."""
 
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 from voxtally.errors import MissingInputError, VoxtallyError
@@ -50,14 +52,6 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return f"{qualified_path(spark, path)}/".startswith(f"{qualified_path(spark, folder)}/")
 
 
-def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether the file, or any file in the folder, has more than ``size`` bytes."""
-    file_system, location = _locate(spark, path)
-    if file_system.getContentSummary(location).getLength() <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
-
-
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's subfolders; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -67,10 +61,12 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
-    """The content of a small file, or None if it does not exist."""
+    """The content of a file, or None if it does not exist."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
+    if local := local_path(spark, path):
+        return Path(local).read_bytes()
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())
