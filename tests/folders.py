@@ -12,6 +12,7 @@ from voxtally.sources.tables import COLUMN_TYPES, table_path
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
+    "binary": pa.binary(),
     "int": pa.int32(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),

@@ -1,18 +1,29 @@
 """The sentiment stage with each kind of model."""
 
 import json
+import os
+import uuid
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of, table
 from tests.folders import response, write_data_folder
+from tests.networks import labels_one_by_one, network_files, scores_one_by_one
+from voxtally import cli
 from voxtally.errors import MissingInputError
+from voxtally.models import lexicon
 from voxtally.models.feature_weights import FeatureWeightModel
-from voxtally.models.pretrained import BatchedModel, onnx_model
+from voxtally.models.pretrained import ONNX_FILES, BatchedModel, OnnxClassifier, onnx_model, token_batches
 from voxtally.operators.sentiment import add_sentiment, update_label_store
-from voxtally.plans.comments import comment_sentiment_pretrained
+from voxtally.plans.comments import (
+    comment_sentiment_lexicon,
+    comment_sentiment_model,
+    comment_sentiment_pretrained,
+    update_comment_labels,
+)
 from voxtally.sources.stores import SnapshotTable
 from voxtally.sources.tables import SENTIMENT_WEIGHTS, schema_of
 
@@ -60,9 +71,9 @@ def test_python_model_gets_batches_and_is_not_loaded_without_texts(spark):
     def load():
         return lambda texts: ["LABEL_2" if len(texts) <= 2 else "too many" for _ in texts]
 
-    labelled = add_sentiment(comments(spark, *map(str, range(100))), BatchedModel(load, batch_size=2))
+    labelled = add_sentiment(comments(spark, *map(str, range(100))), BatchedModel("pairs", load, batch_size=2))
     assert {label for _, label in rows_of(labelled)} == {"POSITIVE"}
-    assert rows_of(add_sentiment(comments(spark, " "), BatchedModel(lambda: 1 / 0))) == [(" ", "NEUTRAL")]
+    assert rows_of(add_sentiment(comments(spark, " "), BatchedModel("broken", lambda: 1 / 0))) == [(" ", "NEUTRAL")]
 
 
 def test_label_store_sends_only_unseen_texts_to_the_model(spark, tmp_path):
@@ -93,13 +104,12 @@ def encoded(*fields: tuple[int, int | str | bytes]) -> bytes:
 
 def write_tiny_network(folder) -> None:
     """A made-up network that adds up one row of class scores per token, and has no room for a 513th token."""
-    tokenizers = pytest.importorskip("tokenizers")
-    pytest.importorskip("onnxruntime")
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "good": 1, "bad": 2}, unk_token="?"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.post_processor = tokenizers.processors.TemplateProcessing("? $A ?", special_tokens=[("?", 0)])
     tokenizer.save(f"{folder}/tokenizer.json")
-    (folder / "config.json").write_text(json.dumps({"id2label": {0: "neutral", 1: "LABEL_2", 2: "negative"}}))
+    config = {"id2label": {0: "neutral", 1: "LABEL_2", 2: "negative"}, "max_position_embeddings": 514}
+    (folder / "config.json").write_text(json.dumps(config))
 
     def node(operator: str, inputs: str, output: str):
         return 1, encoded(*((1, name) for name in inputs.split()), (2, output), (4, operator))
@@ -131,7 +141,59 @@ def test_pretrained_network_reads_long_comments_to_the_end(spark, tmp_path):
     long_text = "good " + "so " * 2000 + "bad bad bad " + "so " * 300 + "end"
     texts = ["very good", " very good", "bad", "so so", long_text, "", None]
     responses = [response(row_no, impr_on_cust=text) for row_no, text in enumerate(texts)]
+    model = onnx_model(spark, str(folder))
+    # Executors get the model from the session, wherever its folder is.
+    folder.rename(tmp_path / "out of reach")
     assert_same_rows(
-        comment_sentiment_pretrained(spark, write_data_folder(tmp_path, survey_responses=responses), str(folder)),
+        comment_sentiment_pretrained(spark, write_data_folder(tmp_path, survey_responses=responses), model),
         [("very good", "POSITIVE", 2), ("bad", "NEGATIVE", 1), ("so so", "NEUTRAL", 1), (long_text, "NEGATIVE", 1)],
     )
+
+
+def test_padding_is_masked_so_a_batch_scores_like_single_texts(typical_data):
+    texts = ["Awful.", "The staff were kind and quick", "ok", "slow and rude " * 400]
+    batched = OnnxClassifier(*map(network_files(typical_data).get, ONNX_FILES)).scores(texts)
+    assert np.allclose(batched, list(scores_one_by_one(typical_data, texts).values()), atol=1e-4)
+
+
+def test_supplied_network_labels_every_distinct_comment(spark, typical_data):
+    found = dict(rows_of(comment_sentiment_pretrained(spark, typical_data).drop("response_count")))
+    assert found == labels_one_by_one(typical_data, found) and len(set(found.values())) == 3
+
+
+def test_batches_keep_to_the_token_budget():
+    assert list(token_batches([10, 500, 10, 30, 10, 45], 90)) == [[0, 2, 4], [3, 5], [1]]
+
+
+def test_model_is_loaded_once_per_worker_and_not_per_task(spark):
+    def load():
+        instance = f"{os.getpid()} {uuid.uuid4()}"
+        return lambda texts: [instance] * len(texts)
+
+    texts = spark.range(80, numPartitions=80).selectExpr("string(id) AS text_key", "'text' AS text")
+    instances = {label for _, label in rows_of(BatchedModel("counted", load).predict(texts))}
+    assert len(instances) == len({instance.split()[0] for instance in instances}) < 80
+
+
+def test_weights_on_the_command_line_label_like_the_supplied_model(spark, tmp_path):
+    data = write_data_folder(
+        tmp_path / "data",
+        survey_responses=[response(1, impr_on_cust="good " + "so " * 600 + "bad bad")],
+        sentiment_weights=[("good", 0, 0, 1), ("bad", 1, 0, 0)],
+    )
+    options = {"data-dir": data, "weights": f"{data}/sentiment_weights.parquet", "result": f"{tmp_path}/labels"}
+    assert cli.main(["comment_sentiment_model", *(f"--{name}={value}" for name, value in options.items())]) == 0
+    assert rows_of(spark.read.parquet(options["result"])) == rows_of(comment_sentiment_model(spark, data)) == [(1, "POSITIVE")]
+
+
+def test_stored_labels_are_tied_to_their_model(spark, tmp_path):
+    data = write_data_folder(tmp_path / "data", survey_responses=[response(1, impr_on_cust="sick")])
+    for weights, label in [((1, 0, 0), "NEGATIVE"), ((0, 0, 1), "POSITIVE"), ((1, 0, 0), "NEGATIVE")]:
+        model = FeatureWeightModel(table(spark, schema_of(SENTIMENT_WEIGHTS), [("sick", *weights)]))
+        assert rows_of(update_comment_labels(spark, data, f"{tmp_path}/out", model)) == [("sick", label, 1, 1)]
+
+
+def test_long_lexicon_is_joined_with_the_same_result(spark, hostile_data, monkeypatch):
+    inline = rows_of(comment_sentiment_lexicon(spark, hostile_data))
+    monkeypatch.setattr(lexicon, "MAX_INLINE_WORDS", 0)
+    assert_same_rows(comment_sentiment_lexicon(spark, hostile_data), inline)

@@ -1,6 +1,7 @@
 """A linear sentiment model held as a table of words and word pairs, and how to train one."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from voxtally.operators.joins import lookup_join
 from voxtally.operators.partitions import spread
 from voxtally.sources.files import require_path
 from voxtally.sources.scratch import materialize
-from voxtally.sources.tables import require_columns
+from voxtally.sources.tables import checksum, require_columns
 
 # A feature's evidence for each of SENTIMENTS: negative, neutral and positive.
 WEIGHT_COLUMNS = ("weight_0", "weight_1", "weight_2")
+# The input length on which a weight table is defined, unless it has a ``context_words`` column.
+STANDARD_CONTEXT_WORDS = 512
 SMOOTHING = 0.1
 # Trained weights are whole thousandths, so their totals are exact in any order of addition.
 WEIGHT_UNIT = 1000
@@ -42,10 +45,22 @@ class FeatureWeightModel:
         require_columns(self.weights, ["feature", *WEIGHT_COLUMNS], "the sentiment model")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, context_words: int | None = None) -> "FeatureWeightModel":
+    def of_table(cls, weights: DataFrame) -> "FeatureWeightModel":
+        """The model that a stored table defines, its input length included; a null length means whole texts."""
+        if "context_words" not in weights.columns:
+            return cls(weights, STANDARD_CONTEXT_WORDS)
+        return cls(weights, weights.agg(F.max("context_words")).first()[0])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FeatureWeightModel":
         """Read a stored weight table. A missing one is an error; there is no fallback."""
         require_path(spark, path)
-        return cls(spark.read.parquet(path), context_words)
+        return cls.of_table(spark.read.parquet(path))
+
+    @cached_property
+    def identity(self) -> str:
+        """See ``voxtally.operators.sentiment.SentimentModel``."""
+        return f"weights-{self.context_words or 'whole'}-{checksum(self.weights.select('feature', *WEIGHT_COLUMNS))}"
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """See ``voxtally.operators.sentiment.SentimentModel``."""
@@ -76,4 +91,4 @@ def train_feature_weights(examples: DataFrame, key: str, text: str, sentiment: s
         F.round(F.log(F.col(label) / F.lit(total)) * WEIGHT_UNIT).cast("int").alias(name)
         for label, total, name in zip(SENTIMENTS, totals, WEIGHT_COLUMNS)
     )
-    return counts.select("feature", *weights)
+    return counts.select("feature", *weights, F.lit(None).cast("int").alias("context_words"))

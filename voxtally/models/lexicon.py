@@ -1,13 +1,18 @@
 """Sentiment from a list of opinion words. It needs no training, but is blind to negation."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxtally.functions.basics import constant, evaluated_once
 from voxtally.functions.text import words
 from voxtally.operators.joins import lookup_join
-from voxtally.sources.tables import require_columns
+from voxtally.sources.tables import checksum, require_columns
+
+# A lexicon of up to this many words goes into the plan, and scoring shuffles nothing. A longer one is joined.
+MAX_INLINE_WORDS = 2000
 
 
 @dataclass(frozen=True, eq=False)
@@ -19,17 +24,32 @@ class Lexicon:
     def __post_init__(self):
         require_columns(self.entries, ["word", "polarity"], "the lexicon")
 
+    @cached_property
+    def identity(self) -> str:
+        """See ``voxtally.operators.sentiment.SentimentModel``."""
+        return f"lexicon-{checksum(self.entries.select('word', 'polarity'))}"
+
     def score(self, rows: DataFrame, key: str, text: str) -> DataFrame:
         """Per unique ``key``: its ``matched_words``, their mean ``polarity`` from -1 to 1, and its ``label``."""
-        occurrences = rows.select(key, F.explode_outer(words(text)).alias("word"))
-        matched = lookup_join(occurrences, self.entries.select("word", "polarity"), "word")
-        total = F.sum("polarity")
-        return matched.groupBy(key).agg(
-            F.count("polarity").alias("matched_words"),
-            F.coalesce(F.avg("polarity") / 100, F.lit(0.0)).alias("polarity"),
-            F.when(total > 0, "positive").when(total < 0, "negative").otherwise("neutral").alias("label"),
+        return self._totals(rows, key, text).selectExpr(
+            key,
+            "matched_words",
+            "coalesce(try_divide(total, matched_words) / 100, 0D) AS polarity",
+            "CASE WHEN total > 0 THEN 'positive' WHEN total < 0 THEN 'negative' ELSE 'neutral' END AS label",
         )
 
+    def _totals(self, rows: DataFrame, key: str, text: str) -> DataFrame:
+        entries = self.entries.select("word", "polarity").dropna()
+        if len(inline := entries.take(MAX_INLINE_WORDS + 1)) > MAX_INLINE_WORDS:
+            matched = lookup_join(rows.select(key, F.explode_outer(words(text)).alias("word")), entries, "word")
+            return matched.groupBy(key).agg(F.count("polarity").alias("matched_words"), F.sum("polarity").alias("total"))
+        polarities = dict(inline)
+        listed = F.filter(words(F.coalesce(text, F.lit(""))), lambda word: word.isin(*polarities))
+        lookup = constant(polarities, "map<string,bigint>")
+        total = F.aggregate("listed", F.lit(0).cast("long"), lambda so_far, word: so_far + lookup[word])
+        found = rows.select(key, evaluated_once(listed).alias("listed"))
+        return found.select(key, F.size("listed").cast("long").alias("matched_words"), total.alias("total"))
+
     def predict(self, texts: DataFrame) -> DataFrame:
         """See ``voxtally.operators.sentiment.SentimentModel``."""
         return self.score(texts, "text_key", "text").select("text_key", "label")

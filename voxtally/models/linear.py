@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.functions.basics import constant
-from voxtally.session import ship_module
+from voxtally.sources.shipping import ship_package
 
 # Variation below this share of the raw second moments is rounding noise.
 RANK_TOLERANCE = 1e-12
@@ -53,7 +53,7 @@ def regress_by_group(rows: DataFrame, key: str, vector: str, terms: Sequence[str
     Returns ``term`` (``intercept`` included), ``coefficient``, ``row_count`` and ``r_squared``, which is
     null for a constant outcome. Groups below ``min_rows``, or without a unique best fit, are left out.
     """
-    ship_module(__name__)
+    ship_package(rows.sparkSession)
     size = len(terms) + 1
 
     @F.pandas_udf("coefficients array<double>, r_squared double")

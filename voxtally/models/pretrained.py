@@ -1,109 +1,128 @@
 """Running a pretrained text classifier on the executors, in batches."""
 
+import hashlib
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from pathlib import Path, PurePosixPath
 
 import numpy as np
 import pandas as pd
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from voxtally.errors import MissingInputError
-from voxtally.session import ship_module
-from voxtally.sources.files import exists, local_path
+from voxtally.sources.files import read_bytes
+from voxtally.sources.shipping import ship_package
 
 Classifier = Callable[[list[str]], Sequence[str]]
 
 BATCH_SIZE = 256
-WINDOW_TOKENS = 512
+# Padded tokens per call of a network. It bounds the memory of the attention tensors.
+BATCH_TOKENS = 8192
 ONNX_FILES = ("model.onnx", "tokenizer.json", "config.json")
 
+# The classifier that this Python worker loaded last, under its model's identity.
+_loaded: dict[str, Classifier] = {}
+
 
 @dataclass(frozen=True)
 class BatchedModel:
     """Makes a sentiment model of any Python function from a list of texts to their class names.
 
-    ``load`` builds that function. It runs once in each task that has texts to label, and not at all if
-    there are none.
+    ``load`` builds that function. It runs once in each Python worker that gets texts to label, and not at all if
+    there are none. ``identity`` must change whenever the labels could.
     """
 
+    identity: str
     load: Callable[[], Classifier]
     batch_size: int = BATCH_SIZE
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """See ``voxtally.operators.sentiment.SentimentModel``."""
-        ship_module(__name__)
-        load, batch_size = self.load, self.batch_size
-
-        def label_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            classify = None
-            for frame in frames:
-                # Texts of similar length share a batch, so that little of it is padding.
-                ordered = frame.sort_values("text", key=lambda text: text.str.len())
-                for start in range(0, len(ordered), batch_size):
-                    classify = classify or load()
-                    batch = ordered.iloc[start : start + batch_size]
-                    yield batch[["text_key"]].assign(label=list(map(str, classify(batch["text"].tolist()))))
-
-        return texts.mapInPandas(label_partition, "text_key string, label string")
-
-
-def onnx_model(
-    spark: SparkSession, folder: str, window_tokens: int = WINDOW_TOKENS, batch_size: int = BATCH_SIZE
-) -> BatchedModel:
-    """A sequence classifier exported to ONNX, in a folder that every executor can reach.
-
-    The folder holds ``model.onnx``, its ``tokenizer.json``, and a ``config.json`` with ``id2label``. A text
-    longer than the network's window is read window by window, and the scores are weighted by length.
+        ship_package(texts.sparkSession)
+        return texts.mapInPandas(lambda frames: self._label(frames), "text_key string, label string")
+
+    def _label(self, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            # Texts of similar length share a batch, so that little of it is padding.
+            ordered = frame.sort_values("text", key=lambda text: text.str.len())
+            for start in range(0, len(ordered), self.batch_size):
+                if self.identity not in _loaded:
+                    _loaded.clear()
+                    _loaded[self.identity] = self.load()
+                batch = ordered.iloc[start : start + self.batch_size]
+                yield batch[["text_key"]].assign(label=list(map(str, _loaded[self.identity](batch["text"].tolist()))))
+
+
+def onnx_model(spark: SparkSession, folder: str) -> BatchedModel:
+    """The ``onnx_model_of`` a folder's files. Executors need not reach the folder."""
+    return onnx_model_of(spark, {name: read_bytes(spark, f"{folder}/{name}") for name in ONNX_FILES}, folder)
+
+
+def onnx_model_of(spark: SparkSession, files: Mapping[str, bytes | None], origin: str) -> BatchedModel:
+    """A sequence classifier exported to ONNX, from the contents of its ``ONNX_FILES``, which are broadcast."""
+    if missing := [name for name in ONNX_FILES if files.get(name) is None]:
+        raise MissingInputError(f"The sentiment model at {origin} lacks {', '.join(missing)}")
+    contents = [bytes(files[name]) for name in ONNX_FILES]
+    digest = hashlib.sha256(b"".join(hashlib.sha256(content).digest() for content in contents))
+    shared = spark.sparkContext.broadcast(contents)
+    return BatchedModel(f"onnx-{digest.hexdigest()[:32]}", lambda: OnnxClassifier(*shared.value))
+
+
+def token_batches(lengths: Sequence[int], budget: int) -> Iterator[list[int]]:
+    """Group positions so that each group, padded to its longest member, has at most ``budget`` tokens or one member."""
+    batch: list[int] = []
+    for position in np.argsort(lengths, kind="stable").tolist():
+        if batch and (len(batch) + 1) * lengths[position] > budget:
+            yield batch
+            batch = []
+        batch.append(position)
+    if batch:
+        yield batch
+
+
+class OnnxClassifier:
+    """Names each text's best class, by the ``id2label`` of the configuration.
+
+    If the configuration has ``max_position_embeddings``, a longer text is read window by window and the scores
+    are weighted by length. Otherwise the network reads every text in one piece.
     """
-    if missing := [name for name in ONNX_FILES if not exists(spark, f"{folder}/{name}")]:
-        raise MissingInputError(f"The sentiment model at {folder} lacks {', '.join(missing)}")
-    mounted = local_path(spark, folder)
-    if not mounted:
-        spark.sparkContext.addFile(folder, recursive=True)
-
-    def load() -> Classifier:
-        return _load_onnx(Path(mounted or SparkFiles.get(PurePosixPath(folder).name)), window_tokens, batch_size)
-
-    return BatchedModel(load, batch_size)
-
-
-def _load_onnx(folder: Path, window_tokens: int, batch_size: int) -> Classifier:
-    import onnxruntime
-    from tokenizers import Tokenizer
-
-    network_file, tokenizer_file, config_file = (folder / name for name in ONNX_FILES)
-    config = json.loads(config_file.read_text(encoding="utf-8"))
-    tokenizer = Tokenizer.from_file(str(tokenizer_file))
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    room = window_tokens - tokenizer.num_special_tokens_to_add(False)
-    options = onnxruntime.SessionOptions()
-    # Spark already runs one task per core.
-    options.intra_op_num_threads = 1
-    network = onnxruntime.InferenceSession(str(network_file), options)
-
-    def windows_of(text: str) -> list[list[int]]:
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        encoding.truncate(room)
-        return [tokenizer.post_process(part).ids for part in (encoding, *encoding.overflowing)]
-
-    def weighted_scores(windows: list[list[int]]) -> np.ndarray:
+
+    def __init__(self, network: bytes, tokenizer: bytes, config: bytes):
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        self._config = json.loads(config)
+        self._tokenizer = Tokenizer.from_buffer(tokenizer)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        options = onnxruntime.SessionOptions()
+        # Spark already runs one task per core.
+        options.intra_op_num_threads = 1
+        self._network = onnxruntime.InferenceSession(network, options)
+
+    def __call__(self, texts: list[str]) -> list[str]:
+        return [self._config["id2label"][str(best)] for best in self.scores(texts).argmax(axis=1)]
+
+    def scores(self, texts: list[str]) -> np.ndarray:
+        """Each text's class scores."""
+        owners, windows = zip(*((owner, ids) for owner, text in enumerate(texts) for ids in self._windows(text)))
+        owners, lengths = np.array(owners), np.array([max(len(window), 1) for window in windows])
+        totals = np.zeros((len(texts), len(self._config["id2label"])))
+        for batch in token_batches(lengths, BATCH_TOKENS):
+            np.add.at(totals, owners[batch], self._run([windows[each] for each in batch]) * lengths[batch, None])
+        return totals / np.bincount(owners, lengths)[:, None]
+
+    def _windows(self, text: str) -> list[list[int]]:
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        if positions := self._config.get("max_position_embeddings"):
+            # Some networks reserve their first two positions.
+            encoding.truncate(positions - 2 - self._tokenizer.num_special_tokens_to_add(False))
+        return [self._tokenizer.post_process(part).ids for part in (encoding, *encoding.overflowing)]
+
+    def _run(self, windows: list[list[int]]) -> np.ndarray:
         lengths = np.array([len(window) for window in windows])[:, None]
         mask = np.arange(max(lengths.max(), 1)) < lengths
-        ids = np.full(mask.shape, config.get("pad_token_id") or 0, dtype=np.int64)
+        ids = np.full(mask.shape, self._config.get("pad_token_id") or 0, dtype=np.int64)
         ids[mask] = [token for window in windows for token in window]
         offered = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": ids * 0}
-        return network.run(None, {slot.name: offered[slot.name] for slot in network.get_inputs()})[0] * lengths
-
-    def classify(texts: list[str]) -> list[str]:
-        per_text = [windows_of(text) for text in texts]
-        windows = [window for parts in per_text for window in parts]
-        batches = (windows[start : start + batch_size] for start in range(0, len(windows), batch_size))
-        first_windows = np.cumsum([0, *map(len, per_text)])[:-1]
-        scores = np.add.reduceat(np.concatenate([weighted_scores(batch) for batch in batches]), first_windows)
-        return [config["id2label"][str(best)] for best in scores.argmax(axis=1)]
-
-    return classify
+        return self._network.run(None, {slot.name: offered[slot.name] for slot in self._network.get_inputs()})[0]

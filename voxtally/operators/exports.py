@@ -147,7 +147,7 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 
 def _dictionary_entries(headers: DataFrame, *keep: str) -> DataFrame:
-    named = headers.withColumn("names", short_names_of("header"))
+    named = headers.withColumn("names", short_names_of(headers.sparkSession, "header"))
     entries = named.select(*keep, F.posexplode(F.arrays_zip("names", "header")).alias("position", "entry"))
     return entries.selectExpr(
         *keep, "position + 1 AS column_no", "entry.names AS short_name", "entry.header AS original_name"

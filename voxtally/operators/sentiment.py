@@ -2,7 +2,7 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxtally.errors import MissingInputError
@@ -19,6 +19,10 @@ from voxtally.sources.tables import require_columns
 class SentimentModel(Protocol):
     """What the sentiment stage needs from a model; ``voxtally.models`` has several."""
 
+    @property
+    def identity(self) -> str:
+        """A name, fit for a folder, that changes whenever the model's labels could."""
+
     def predict(self, texts: DataFrame) -> DataFrame:
         """From distinct, non-blank ``(text_key, text)`` rows to at most one ``(text_key, label)`` each.
 
@@ -56,6 +60,17 @@ def add_sentiment(
     return attach_labels(rows, label_texts(distinct_texts(rows, column), model), column, output)
 
 
+def label_store(spark: SparkSession, location: str, model: SentimentModel) -> SnapshotTable:
+    """The table in which an output location keeps a model's labels. No other model's are ever reused."""
+    return SnapshotTable(spark, f"{location}/comment_labels/{model.identity}")
+
+
+def stored_labels(store: DataFrame) -> DataFrame:
+    """The labels of a store's texts that are in use, in the form that ``label_texts`` returns."""
+    in_use = store.where((F.col("response_count") > 0) & (F.col("sentiment") != NEUTRAL))
+    return in_use.select(text_key("comment_text").alias("text_key"), F.col("sentiment").alias("_sentiment"))
+
+
 def update_label_store(store: SnapshotTable, responses: DataFrame, model: SentimentModel, run: int) -> DataFrame:
     """Label only the comments that the store has not seen, and bring every text's count up to date.
 
@@ -72,4 +87,5 @@ def update_label_store(store: SnapshotTable, responses: DataFrame, model: Sentim
     unseen = texts.where("sentiment IS NULL").withColumn("scored_in_run", F.lit(run))
     labelled = attach_labels(unseen, label_texts(unseen, model), "text", "sentiment")
     merged = texts.where("sentiment IS NOT NULL").unionByName(labelled).fillna({"response_count": 0})
-    return store.publish(merged.selectExpr("text AS comment_text", "sentiment", "scored_in_run", "response_count"))
+    rows = merged.selectExpr("text AS comment_text", "sentiment", "scored_in_run", "response_count")
+    return store.publish(rows, run=run)

@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from voxtally.functions.text import has_text
 from voxtally.models.feature_weights import FeatureWeightModel
 from voxtally.models.lexicon import Lexicon
+from voxtally.models.pretrained import ONNX_FILES, BatchedModel, onnx_model_of
 from voxtally.operators.answers import coerce_whole, drop_null_keys
 from voxtally.operators.companies import clean_company_names
 from voxtally.operators.partitions import use_all_cores
 from voxtally.questionnaire import COMPANY, IMPORTANCES, RATINGS, RECOMMENDATION, ROW_NO, SECTOR_CODE
-from voxtally.sources.tables import ALIASES, LEXICON, RESPONSES, SENTIMENT_WEIGHTS, read_table
+from voxtally.sources.tables import (
+    ALIASES,
+    LEXICON,
+    RESPONSES,
+    SENTIMENT_NETWORK,
+    SENTIMENT_WEIGHTS,
+    read_table,
+    table_path,
+)
 
 COMPANY_KEYS = ("company_name", "sector")
 CX_COLUMNS = (*RATINGS, *IMPORTANCES)
 SCORING_COLUMNS = (RECOMMENDATION, *CX_COLUMNS)
 
-# The input length on which the supplied sentiment weights are defined.
-SUPPLIED_MODEL_WORDS = 512
-# The moment of the earlier run, for the jobs that set two runs side by side.
-EARLIER_RUN = "2025-04-14"
-
 
 def raw_responses(spark: SparkSession, data_dir: str, required: Iterable[str] = ()) -> DataFrame:
     """The responses as they were delivered."""
@@ -78,7 +82,14 @@ def is_held_out(number: str) -> Column:
 
 def supplied_model(spark: SparkSession, data_dir: str) -> FeatureWeightModel:
     """The sentiment model that comes with the data."""
-    return FeatureWeightModel(read_table(spark, data_dir, SENTIMENT_WEIGHTS), SUPPLIED_MODEL_WORDS)
+    return FeatureWeightModel.of_table(read_table(spark, data_dir, SENTIMENT_WEIGHTS))
+
+
+def supplied_network(spark: SparkSession, data_dir: str) -> BatchedModel:
+    """The pretrained network that comes with the data, as a table of its files."""
+    files = read_table(spark, data_dir, SENTIMENT_NETWORK, ["file_name", "content"]).select("file_name", "content")
+    contents = dict(files.where(F.col("file_name").isin(*ONNX_FILES)).collect())
+    return onnx_model_of(spark, contents, table_path(data_dir, SENTIMENT_NETWORK))
 
 
 def supplied_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:

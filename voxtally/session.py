@@ -1,12 +1,11 @@
 """Creating a Spark session, and small services around it."""
 
 import contextvars
-import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +33,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other settings, which leaves the caller's own session as it is."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], /, **column_types: str) -> DataFrame:
     """A few rows as a table of one partition. Unlike ``createDataFrame`` it starts no Python workers."""
     fields = ",".join(f"{name}:{data_type}" for name, data_type in column_types.items())
@@ -41,11 +48,6 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], /, **column_typ
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
-def ship_module(name: str) -> None:
-    """Send a module's functions along with the UDFs that call them, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(sys.modules[name])
-
-
 @contextmanager
 def background_actions(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Yield ``submit(action, *args)``, so that one action's idle cores can serve another.

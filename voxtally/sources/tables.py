@@ -17,6 +17,7 @@ SECTOR_SUBSECTORS = "sector_subsectors"
 LABELLED_COMMENTS = "labelled_comments"
 LEXICON = "sentiment_lexicon"
 SENTIMENT_WEIGHTS = "sentiment_weights"
+SENTIMENT_NETWORK = "sentiment_network"
 MARGINS = "population_margins"
 SIGNUPS = "user_signups"
 
@@ -34,6 +35,7 @@ COLUMN_TYPES = {
     LABELLED_COMMENTS: {"comment_id": "bigint", "comment_text": "string", "hand_label": "string"},
     LEXICON: {"word": "string", "polarity": "int"},
     SENTIMENT_WEIGHTS: {"feature": "string", "weight_0": "int", "weight_1": "int", "weight_2": "int"},
+    SENTIMENT_NETWORK: {"file_name": "string", "content": "binary"},
     MARGINS: {"category": "string", "margin_of": "string", "people": "bigint"},
     SIGNUPS: {"user_id": "bigint", "email": "string", "age": "string", "signed_up_at": "timestamp_ntz"},
 }
@@ -55,6 +57,17 @@ def require_columns(rows: DataFrame, columns: Iterable[str], table: str = "the i
         raise MissingColumnsError(table, missing)
 
 
+def checksum(rows: DataFrame) -> str:
+    """A short value that changes with a table's content, but not with the order of its rows."""
+    return rows.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(*))))").first()[0]
+
+
+def files_checksum(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A value that changes if a file at or below the paths is added, removed or rewritten. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return checksum(listing.drop("content"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()) -> DataFrame:
     """Read an input table with the columns it really has, which must include the required ones."""
     path = table_path(data_dir, name)
