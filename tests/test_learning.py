@@ -11,6 +11,7 @@ from tests.folders import response, write_data_folder
 from voxtally.models.feature_weights import FeatureWeightModel
 from voxtally.models.kmeans import fit_segments
 from voxtally.models.linear import regress_by_group
+from voxtally.models.topics import NO_TERMS
 from voxtally.plans import learning
 from voxtally.plans.comments import comment_sentiment_model, comment_topics, sentiment_classifier_training
 from voxtally.questionnaire import IMPORTANCES, RATINGS, SATISFACTIONS
@@ -133,11 +134,24 @@ def test_suggested_subsectors_come_from_training_companies(spark, any_data, typi
         assert held_out_accuracy(rows) >= 0.7
 
 
-def test_topic_shares_add_up_in_every_sector(spark, any_data):
-    shares = defaultdict(float)
-    for sector, *_, share in rows_of(comment_topics(spark, any_data)):
-        shares[sector] += share
-    assert all(total == pytest.approx(1) for total in shares.values())
+def test_topics_account_for_every_comment(spark, any_data):
+    written = dict(shared_sql("SELECT sector, count(*) FROM scored WHERE comment_text IS NOT NULL GROUP BY 1", any_data))
+    counted = Counter()
+    for sector, *_, comment_count, share in rows_of(comment_topics(spark, any_data)):
+        counted[sector] += comment_count
+        assert share == pytest.approx(comment_count / written[sector])
+    assert counted == written
+
+
+def test_two_companies_of_one_sector_are_enough_to_find_two_themes(spark, tmp_path):
+    themes, pick = ["teller loan card account branch", "nurse ward doctor bed clinic"], random.Random(1)
+    texts = [" ".join(pick.sample(themes[number % 2].split(), 3)) for number in range(400)] + ["so-so", "10/10"]
+    responses = [response(n, comp_inte_with=pick.choice("AB"), impr_on_cust=text) for n, text in enumerate(texts)]
+    topics = rows_of(comment_topics(spark, write_data_folder(tmp_path, survey_responses=responses), topics=2))
+    assert {frozenset(words.split(", ")): count for _, _, words, count, _ in topics} == {
+        frozenset([NO_TERMS]): 2,
+        **{frozenset(theme.split()): 200 for theme in themes},
+    }
 
 
 def test_planted_topics_are_found(spark, tmp_path):

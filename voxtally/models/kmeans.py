@@ -1,119 +1,64 @@
-"""K-means clustering of answer patterns.
+"""K-means clustering of answer patterns, by MLlib.
 
-Answers on short scales repeat heavily, so the iteration runs over the distinct points, each weighted by its
-rows. It stops by the share of rows that would still change segment, which bounds how far the result is from
-a fixed point, and its centres are exactly the means of its segments.
+Answers on short scales repeat heavily, so it runs over all distinct points, each weighted by its rows.
 """
 
-import logging
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxtally.errors import VoxtallyError
 from voxtally.functions.basics import constant
+from voxtally.session import background_actions
 from voxtally.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
-SEEDING_POINTS = 2000
-SEEDING_TRIALS = 12
-SEEDING_STEPS = 15
-MAX_STEPS = 100
-UNSETTLED_SHARE = 0.002
-
-
-def _squared_distance(point: Column, centre: Column) -> Column:
-    return F.aggregate(F.zip_with(point, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
-
-
-def _centres_column(centres: np.ndarray) -> Column:
-    return constant(centres.tolist(), "array<array<double>>")
-
-
-def _nearest(point: str, centres: np.ndarray) -> Column:
-    """The ``segment`` of the nearest centre and the squared distance (``gap``) to it."""
-
-    def candidate(centre: Column, index: Column) -> Column:
-        return F.struct(_squared_distance(F.col(point), centre).alias("gap"), index.alias("segment"))
-
-    return F.array_min(F.transform(_centres_column(centres), candidate))
+# One start can settle in a poor arrangement, so the best of several is kept.
+STARTS = 5
+MAX_STEPS = 500
 
 
 @dataclass(frozen=True, eq=False)
 class Segmentation:
-    """Points belong to the segment of the nearest of ``anchors``; ``centres`` are those segments' means."""
+    """The fitted model, None if there were no points, and the exact mean of each segment."""
 
-    anchors: np.ndarray
-    centres: np.ndarray
+    model: KMeansModel | None
+    centres: list[list[float] | None]
 
     def assign(self, rows: DataFrame, point: str) -> DataFrame:
         """Append each row's ``segment`` and its ``distance`` from that segment's centre."""
-        own_centre = F.get(_centres_column(self.centres), "segment")
-        placed = rows.withColumn("segment", _nearest(point, self.anchors)["segment"])
-        return placed.withColumn("distance", F.sqrt(_squared_distance(F.col(point), own_centre)))
+        placed = _placed(self.model, rows, point) if self.model else rows.withColumn("segment", F.lit(None).cast("int"))
+        centre = F.get(constant(self.centres, "array<array<double>>"), "segment")
+        squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
+        return placed.withColumn("distance", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)))
+
+
+def _placed(model: KMeansModel, rows: DataFrame, point: str) -> DataFrame:
+    return model.transform(rows.withColumn("_vector", array_to_vector(point))).drop("_vector")
 
 
 def fit_segments(rows: DataFrame, point: str, segments: int, seed: int = 0) -> Segmentation:
     """Cluster an array column of numbers. All segments are used if there are that many distinct points."""
-    points = materialize(rows.groupBy(F.col(point).alias("point")).agg(F.count("*").alias("times")))
-    centres = _starting_centres(points, segments, seed)
-    if not centres.size:
-        return Segmentation(centres, centres)
-    means = ", ".join(f"sum(point[{index}] * times) / sum(times)" for index in range(centres.shape[1]))
-    anchors, centres_are_means = centres, False
-    for _ in range(MAX_STEPS):
-        placed = points.withColumns({"now": _nearest("point", centres), "before": _nearest("point", anchors)})
-        groups = placed.groupBy("now.segment").agg(
-            F.expr("sum(times) AS size"),
-            F.expr("sum(IF(now.segment = before.segment, 0, times)) AS moved"),
-            F.expr(f"array({means}) AS mean"),
-        )
-        found = sorted(groups.collect())
-        all_used = len(found) == len(centres)
-        settled = sum(group.moved for group in found) <= UNSETTLED_SHARE * sum(group.size for group in found)
-        if centres_are_means and settled:
-            break
-        anchors, centres, centres_are_means = centres, np.array([group.mean for group in found]), all_used
-        if not all_used:
-            remotest = points.orderBy(_nearest("point", centres)["gap"].desc(), "point")
-            centres = np.vstack([centres, [row.point for row in remotest.take(len(anchors) - len(centres))]])
-    else:
-        logger.warning("The segments were still changing after %d steps", MAX_STEPS)
-    return Segmentation(anchors, centres)
-
-
-def _starting_centres(points: DataFrame, segments: int, seed: int) -> np.ndarray:
-    """The best of several trials on a small draw of points, so that the full passes start near a good end."""
-    uniform = (F.pmod(F.xxhash64("point", F.lit(seed)), 2**30) + 1) / 2**30
-    by_priority = points.withColumn("priority", F.col("times") / uniform).orderBy(F.desc("priority"), "point")
-    drawn = by_priority.take(SEEDING_POINTS + 1)
-    if not drawn:
-        return np.empty((0, 0))
-    # In a priority sample, each point stands for its own rows or for the first priority left out.
-    threshold = drawn.pop().priority if len(drawn) > SEEDING_POINTS else 0
-    sample = np.array([row.point for row in drawn])
-    weights = np.array([max(row.times, threshold) for row in drawn], dtype=float)
-    if len(sample) <= segments:
-        return sample
-    random = np.random.default_rng(seed)
-    trials = (_trial(sample, weights, segments, random) for _ in range(SEEDING_TRIALS))
-    return min(trials, key=lambda trial: trial[0])[1]
-
-
-def _trial(sample: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator):
-    """The cost and centres that one k-means++ start leads to."""
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres) ** 2).sum(axis=2)
-
-    centres, appeal = sample[:0], weights
-    for _ in range(segments):
-        centres = np.vstack([centres, random.choice(sample, p=appeal / appeal.sum())])
-        appeal = weights * gaps(centres).min(axis=1)
-    for _ in range(SEEDING_STEPS):
-        nearest = gaps(centres).argmin(axis=1)
-        for segment in np.unique(nearest):
-            centres[segment] = np.average(sample, axis=0, weights=weights * (nearest == segment))
-    return weights @ gaps(centres).min(axis=1), centres
+    distinct = rows.groupBy(F.col(point).alias("point")).agg(F.count("*").alias("times"))
+    points = materialize(distinct.sortWithinPartitions("point"))
+    if points.isEmpty():
+        return Segmentation(None, [])
+    vectors = points.withColumn("_vector", array_to_vector("point"))
+
+    def fit(start: int) -> tuple[int, float, int, KMeansModel]:
+        columns = {"featuresCol": "_vector", "weightCol": "times", "predictionCol": "segment"}
+        model = KMeans(k=segments, seed=seed * STARTS + start, initSteps=4, maxIter=MAX_STEPS, **columns).fit(vectors)
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost, start, model
+
+    with background_actions(rows.sparkSession) as submit:
+        starts = [submit(fit, start) for start in range(STARTS)]
+    *_, best = min(start.result() for start in starts)
+    if best.summary.numIter >= MAX_STEPS:
+        raise VoxtallyError(f"The segments were still changing after {MAX_STEPS} steps")
+
+    size = len(best.clusterCenters()[0])
+    means = F.array(*(F.expr(f"sum(point[{index}] * times) / sum(times)") for index in range(size)))
+    centres = dict(_placed(best, points, "point").groupBy("segment").agg(means).collect())
+    return Segmentation(best, [centres.get(segment) for segment in range(segments)])

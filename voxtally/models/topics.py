@@ -1,94 +1,102 @@
-"""Themes in short texts, found without labels by latent Dirichlet allocation.
+"""Themes in short texts, found without labels as a mixture of unigrams (Nigam et al., 2000).
 
-A comment of a few words says too little about which words belong together, so the model learns from pools
-of related comments, such as all those about one company (Mehrotra et al., SIGIR 2013). Single comments are
-then assigned to the theme under which their words are likeliest.
+A comment of a few words is taken to have one theme. Expectation-maximisation alternates between sharing each
+comment among the themes and counting each theme's terms. Both steps are joins and sums over all comments and
+all terms, and the counts stay in a table; only one total per theme is ever collected.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxtally.functions.basics import constant
+from voxtally.functions.basics import constant, evaluated_once
 from voxtally.functions.text import words
 from voxtally.operators.joins import lookup_join
-from voxtally.operators.partitions import spread
-from voxtally.session import literal_table
+from voxtally.operators.ranking import top_per_group
 from voxtally.sources.scratch import materialize
 
 MIN_TERM_LENGTH = 3
-# Every task holds the themes-by-terms matrix, so the model knows only the most widely used terms.
-VOCABULARY_SIZE = 10_000
-# Rarer terms are mostly typing errors.
-MIN_POOLS_PER_TERM = 3
-MIN_SHARE_OF_POOLS = 0.002
 TYPICAL_WORDS = 8
 # How far a word's rank within a theme is discounted for being common everywhere (Sievert and Shirley, 2014).
 COMMON_WORD_DISCOUNT = 0.7
-TRAINING_STEPS = 20
-POOLS_PER_STEP = 1500
+SMOOTHING = 0.05
+TRAINING_STEPS = 15
+NO_TERMS = "(no usable words)"
 
 
-def _term_occurrences(rows: DataFrame, text: str, *keep: str) -> DataFrame:
-    return rows.select(*keep, F.explode(F.array_distinct(words(text))).alias("term"))
+def _terms(text: str) -> Column:
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    telling = F.filter(words(text), lambda word: (F.length(word) >= MIN_TERM_LENGTH) & ~word.isin(stop_words))
+    return F.sort_array(F.array_distinct(telling))
+
+
+def _sums(expression: str, topics: int) -> Column:
+    """One sum per theme, of an expression in which ``{}`` stands for the theme's number."""
+    return F.expr(f"array({', '.join(f'sum({expression.format(topic)})' for topic in range(topics))})")
 
 
 @dataclass(frozen=True, eq=False)
 class TopicModel:
-    """``terms`` holds each known ``term`` with its ``evidence``, an array of one log-likelihood per theme."""
+    """``terms`` holds each ``term`` with its ``evidence``, an array of one log-likelihood per theme."""
 
     terms: DataFrame
     typical_words: list[str]
 
     def assign(self, rows: DataFrame, key: str, text: str, *keep: str) -> DataFrame:
-        """Per unique ``key``, the ``topic`` and its ``typical_words``. Texts with no known term are left out."""
-        known = lookup_join(_term_occurrences(rows, text, key, *keep), self.terms, "term", "inner")
-        totals = ", ".join(f"sum(evidence[{topic}])" for topic in range(len(self.typical_words)))
-        scored = known.groupBy(key, *keep).agg(F.expr(f"array({totals}) AS totals"))
+        """Per unique ``key``, the ``topic`` and its ``typical_words``. A text without a known term gets no topic."""
+        occurrences = rows.select(key, *keep, F.explode_outer(_terms(text)).alias("term"))
+        by_text = lookup_join(occurrences, self.terms, "term").groupBy(key, *keep)
+        scored = by_text.agg(_sums("evidence[{}]", len(self.typical_words)).alias("totals"))
         placed = scored.selectExpr(key, *keep, "int(array_position(totals, array_max(totals))) - 1 AS topic")
-        return placed.withColumn("typical_words", F.get(constant(self.typical_words, "array<string>"), "topic"))
-
-
-def fit_topics(rows: DataFrame, pool: str, text: str, topics: int, seed: int = 0) -> TopicModel:
-    """Learn themes from the texts, taking those with the same ``pool`` as one document."""
-    spark = rows.sparkSession
-    uses = _term_occurrences(rows, text, pool).where(F.length("term") >= MIN_TERM_LENGTH)
-    counts = materialize(uses.groupBy(pool, "term").count())
-    pools = counts.select(pool).distinct().count()
-    vocabulary = _vocabulary(counts, max(MIN_POOLS_PER_TERM, MIN_SHARE_OF_POOLS * pools))
-    if not vocabulary:
-        return TopicModel(literal_table(spark, [], term="string", evidence="array<double>"), [""] * topics)
-
-    # Damping the counts keeps a dominant pool from outweighing the others, and bounds its document's length.
-    known = lookup_join(counts, literal_table(spark, zip(vocabulary), term="string"), "term", "inner")
-    damped = F.expr("flatten(collect_list(array_repeat(term, int(log2(1 + count))))) AS terms")
-    # A fixed placement and order make the optimiser's draws, and so the themes, repeatable.
-    documents = spread(known, pool).groupBy(pool).agg(damped).sortWithinPartitions(pool)
-    corpus = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(documents)
-    estimator = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=min(1.0, max(1 / TRAINING_STEPS, POOLS_PER_STEP / pools)),
-        learningOffset=1.0,
-    )
-    weights = estimator.fit(corpus).topicsMatrix().toArray()
-
-    evidence = np.log(weights / weights.sum(axis=0))
-    relevance = evidence - COMMON_WORD_DISCOUNT * np.log(weights.sum(axis=1, keepdims=True))
-    ranked = np.argsort(-relevance, axis=0)[:TYPICAL_WORDS].T
-    return TopicModel(
-        literal_table(spark, zip(vocabulary, evidence.tolist()), term="string", evidence="array<double>"),
-        [", ".join(vocabulary[index] for index in indices) for indices in ranked],
+        described = F.get(constant(self.typical_words, "array<string>"), "topic")
+        return placed.withColumn("typical_words", F.coalesce(described, F.lit(NO_TERMS)))
+
+
+def fit_topics(rows: DataFrame, context: str, text: str, topics: int, seed: int = 0) -> TopicModel:
+    """Learn themes from all the texts.
+
+    While learning, a text's ``context``, such as its sector, counts as one more term, which ties together texts
+    that have few words in common. A text that is repeated n times weighs 1 + ln n, so stock phrases do not take over.
+    """
+    usable = rows.select(context, evaluated_once(_terms(text)).alias("terms")).where("size(terms) > 0")
+    # Terms hold only letters, so the context cannot be mistaken for one.
+    terms = F.array_append("terms", F.concat_ws("", F.lit("#"), context)).alias("terms")
+    distinct = usable.groupBy(terms).agg(F.expr("1 + ln(count(*)) AS weight"))
+    occurrences = materialize(distinct.selectExpr("monotonically_increasing_id() AS text_no", "weight", "explode(terms) AS term"))
+
+    arbitrary = F.array(*(F.xxhash64("term", F.lit(seed), F.lit(topic)) / 2.0**63 for topic in range(topics)))
+    informed = occurrences.withColumn("evidence", arbitrary)
+    for _ in range(TRAINING_STEPS):
+        counts = materialize(_term_counts(informed, topics))
+        evidence = _with_evidence(counts, topics)
+        informed = lookup_join(occurrences, evidence.drop("counts"), "term")
+    known = evidence.where(~F.col("term").startswith("#"))
+    return TopicModel(known.drop("counts"), _typical_words(known, topics))
+
+
+def _term_counts(informed: DataFrame, topics: int) -> DataFrame:
+    """Share each text among the themes by its terms' evidence, and add up those shares per term."""
+    texts = informed.groupBy("text_no", "weight").agg(
+        _sums("evidence[{}]", topics).alias("totals"), F.collect_list("term").alias("terms")
     )
+    odds = F.array(*(F.exp(F.col("totals")[topic] - F.array_max("totals")) for topic in range(topics)))
+    scale = F.expr("weight / aggregate(odds, 0D, (total, each) -> total + each)")
+    shared = texts.withColumn("odds", odds).withColumn("scale", scale).withColumn("term", F.explode("terms"))
+    return shared.groupBy("term").agg(_sums("scale * odds[{}]", topics).alias("counts"))
+
+
+def _with_evidence(counts: DataFrame, topics: int) -> DataFrame:
+    totals = counts.agg(_sums(f"counts[{{}}] + {SMOOTHING}", topics)).first()[0]
+    evidence = (F.log((F.col("counts")[topic] + SMOOTHING) / F.lit(total)) for topic, total in enumerate(totals))
+    return counts.withColumn("evidence", F.array(*evidence))
 
 
-def _vocabulary(counts: DataFrame, min_pools: float) -> list[str]:
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    usage = counts.groupBy("term").agg(F.count("*").alias("pools")).where(F.col("pools") >= min_pools)
-    commonest = usage.orderBy(F.desc("pools"), "term").take(VOCABULARY_SIZE)
-    return [row.term for row in commonest if row.term not in stop_words]
+def _typical_words(terms: DataFrame, topics: int) -> list[str]:
+    overall = "aggregate(counts, 0D, (total, each) -> total + each)"
+    by_topic = terms.selectExpr("term", "counts", "posexplode(evidence) AS (topic, own)").where("counts[topic] >= 0.5")
+    ranked = by_topic.withColumn("relevance", F.expr(f"round(own - {COMMON_WORD_DISCOUNT} * ln({overall}), 6)"))
+    top = top_per_group(ranked, ["topic"], [F.desc("relevance"), "term"], TYPICAL_WORDS)
+    found = sorted(top.select("topic", "place", "term").collect())
+    return [", ".join(row.term for row in found if row.topic == topic) for topic in range(topics)]

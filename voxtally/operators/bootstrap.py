@@ -1,49 +1,65 @@
-"""Bootstrap intervals for a ratio of sums, at a bounded cost per group."""
+"""Bootstrap intervals for a ratio of sums, by Poisson weights (Chamandy et al., 2012).
 
-from collections.abc import Sequence
+In each resample every row counts a Poisson(1) number of times. That number is a hash of the row and the
+resample, so parts of a group can be summed by different tasks, and the same input gives the same bounds.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxtally.session import ship_module
-
-BUCKETS = 512
-RESAMPLES = 2000
+from voxtally.operators.joins import lookup_join
+from voxtally.operators.partitions import spread
+from voxtally.sources.scratch import materialize
+from voxtally.sources.shipping import ship_package
 
+RESAMPLES = 1000
+ROWS_PER_PART = 20_000
 
-def bucket_totals(rows: DataFrame, keys: Sequence[str], unit: str, columns: Sequence[str]) -> DataFrame:
-    """Per group, the sum of each column, and in ``buckets`` the same sums over random parts of the group.
-
-    Rows are dealt into at most ``BUCKETS`` parts by a hash of their unique ``unit``. Sums of random parts
-    are independent and alike, so resampling them estimates the same spread as resampling the rows, while
-    even the largest group shrinks to a short array.
-    """
-    totals = [F.sum(name).alias(name) for name in columns]
-    parts = rows.groupBy(*keys, F.pmod(F.xxhash64(unit), BUCKETS).alias("bucket")).agg(*totals)
-    buckets = F.sort_array(F.collect_list(F.struct("bucket", *columns)))
-    return parts.groupBy(*keys).agg(*totals, buckets.alias("buckets"))
+_ROWS_AT_ONCE = 2048
+# The Poisson(1) count that each 16-bit number stands for.
+_COUNT_OF_DRAW = np.searchsorted(
+    list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12))), (np.arange(2**16) + 0.5) / 2**16
+).astype(np.uint8)
 
 
-def _interval(numerators: np.ndarray, denominators: np.ndarray, seed: int, level: float) -> np.ndarray | None:
-    draws = np.random.default_rng(abs(int(seed))).integers(len(numerators), size=(RESAMPLES, len(numerators)))
-    above, below = numerators[draws].sum(axis=1), denominators[draws].sum(axis=1)
-    defined = below > 0
-    if not defined.any():
-        return None
-    return np.quantile(above[defined] / below[defined], [(1 - level) / 2, (1 + level) / 2])
+def with_ratio_interval(
+    groups: DataFrame, rows: DataFrame, keys: Sequence[str], size: str, unit: str, ratio: Sequence[str], level: float = 0.95
+) -> DataFrame:
+    """Append to each group the ``interval``, a lower and an upper bound, of the ``ratio`` of two sums over its rows.
 
-
-def ratio_interval(keys: Sequence[str], numerator: str, denominator: str, level: float = 0.95) -> Column:
-    """The lower and upper bound of a ratio, from the ``buckets`` of ``bucket_totals``.
-
-    The group's keys seed its draws, so the same input gives the same bounds.
+    ``size`` is the groups' column of row counts, and ``unit`` a column that tells the rows apart.
     """
-    ship_module(__name__)
+    ship_package(rows.sparkSession)
+    numbered = materialize(groups.withColumn("_group", F.monotonically_increasing_id()))
+    parts = numbered.select(*keys, "_group", F.ceil(F.col(size) / ROWS_PER_PART).alias("_parts"))
+    members = lookup_join(rows, parts, keys, "inner").withColumn("_seed", F.xxhash64(unit))
+    dealt = spread(members.select("_group", "_parts", "_seed", *ratio), "_group", F.pmod("_seed", "_parts"))
+    partial = dealt.drop("_parts").sortWithinPartitions("_group")
+    sums = partial.mapInArrow(_resampled_sums, "_group long, above array<double>, below array<double>")
+
+    pairs = sums.select("_group", F.posexplode(F.arrays_zip("above", "below")).alias("resample", "pair"))
+    value = F.expr("IF(sum(pair.below) > 0, sum(pair.above) / sum(pair.below), NULL) AS value")
+    bounds = F.percentile("value", [(1 - level) / 2, (1 + level) / 2]).alias("interval")
+    intervals = pairs.groupBy("_group", "resample").agg(value).groupBy("_group").agg(bounds)
+    return numbered.join(intervals, "_group", "left").drop("_group")
 
-    @F.pandas_udf("array<double>")
-    def resample(numerators: pd.Series, denominators: pd.Series, seeds: pd.Series) -> pd.Series:
-        return pd.Series([_interval(*group, level) for group in zip(numerators, denominators, seeds)], dtype=object)
 
-    return resample(f"buckets.{numerator}", f"buckets.{denominator}", F.xxhash64(*keys))
+def _resampled_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each run of rows of one group, both weighted sums in every resample."""
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_AT_ONCE):
+            group, seed, *values = (column.to_numpy() for column in batch.slice(first, _ROWS_AT_ONCE).columns)
+            hashes = pd.util.hash_array((seed[:, None] + np.arange(RESAMPLES // 4)).ravel())
+            weights = _COUNT_OF_DRAW[hashes.view(np.uint16)].reshape(len(seed), RESAMPLES)
+            runs = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+            offsets = np.arange(len(runs) + 1) * RESAMPLES
+            sums = (np.add.reduceat(weights * value[:, None], runs).ravel() for value in values)
+            columns = [pa.array(group[runs]), *(pa.ListArray.from_arrays(offsets, each) for each in sums)]
+            yield pa.record_batch(columns, ["_group", "above", "below"])

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from voxtally.functions.categories import NEGATIVE, sentiment_of_label
 from voxtally.functions.text import has_text, words
 from voxtally.models.feature_weights import FeatureWeightModel, train_feature_weights
-from voxtally.models.pretrained import onnx_model
 from voxtally.models.topics import fit_topics
 from voxtally.operators.answers import add_nps_category, drop_null_keys
-from voxtally.operators.companies import normalize_names
 from voxtally.operators.joins import lookup_join, with_group_totals
 from voxtally.operators.ranking import top_per_group
 from voxtally.operators.sentiment import (
@@ -19,21 +17,21 @@ from voxtally.operators.sentiment import (
     add_sentiment,
     attach_labels,
     distinct_texts,
+    label_store,
     label_texts,
     update_label_store,
 )
 from voxtally.plans.inputs import (
-    EARLIER_RUN,
     is_held_out,
-    loaded_before,
     raw_responses,
     sector_responses,
     supplied_lexicon,
     supplied_model,
+    supplied_network,
 )
-from voxtally.questionnaire import COMMENT, COMPANY, RECOMMENDATION, ROW_NO, SENTIMENT
-from voxtally.sources.scratch import materialize
-from voxtally.sources.stores import SnapshotTable, output_folder, publish
+from voxtally.questionnaire import COMMENT, RECOMMENDATION, ROW_NO, SENTIMENT
+from voxtally.sources.scratch import materialize, tidy_job
+from voxtally.sources.stores import output_folder, publish
 from voxtally.sources.tables import LABELLED_COMMENTS, read_table
 
 logger = logging.getLogger(__name__)
@@ -45,9 +43,9 @@ def comment_sentiment_model(spark: SparkSession, data_dir: str, model: Sentiment
     return add_sentiment(comments, model or supplied_model(spark, data_dir)).drop(COMMENT)
 
 
-def comment_sentiment_pretrained(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Each distinct comment, how often it occurs, and its sentiment by a pretrained network in ONNX format."""
-    model = onnx_model(spark, model_dir)
+def comment_sentiment_pretrained(spark: SparkSession, data_dir: str, model: SentimentModel | None = None) -> DataFrame:
+    """Each distinct comment, how often it occurs, and its sentiment by the supplied pretrained network or your own."""
+    model = model or supplied_network(spark, data_dir)
     texts = materialize(distinct_texts(raw_responses(spark, data_dir)))
     labelled = attach_labels(texts, label_texts(texts, model), "text", "sentiment")
     return labelled.selectExpr("text AS comment_text", "sentiment", "response_count")
@@ -59,15 +57,13 @@ def comment_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn(SENTIMENT, sentiment_of_label("label")).drop("label")
 
 
-def sentiment_store_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, earlier_run: str = EARLIER_RUN
+def update_comment_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: SentimentModel | None = None
 ) -> DataFrame:
-    """Build a store of labelled comments over two runs, of which the second labels only what is new."""
-    store = SnapshotTable(spark, f"{output_folder(spark, output_dir)}/comment_labels")
-    responses = raw_responses(spark, data_dir, [COMMENT, "loaded_at"])
-    model = supplied_model(spark, data_dir)
-    update_label_store(store, responses.where(loaded_before(earlier_run)), model, run=1)
-    return update_label_store(store, responses, model, run=2)
+    """Label the comments that this model has not labelled in earlier runs, and return its whole label store."""
+    model = model or supplied_model(spark, data_dir)
+    store = label_store(spark, output_folder(spark, output_dir), model)
+    return update_label_store(store, raw_responses(spark, data_dir, [COMMENT]), model, store.facts().get("run", 0) + 1)
 
 
 def _hand_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,11 +151,17 @@ def comment_review_sample(spark: SparkSession, data_dir: str, per_stratum: int =
     return lookup_join(comments, sample, ROW_NO, "inner").select(*strata, "draw_no", "stratum_size", ROW_NO, COMMENT)
 
 
+@tidy_job
 def comment_topics(spark: SparkSession, data_dir: str, topics: int = 12, seed: int = 0) -> DataFrame:
-    """Recurring themes in the comments, with their typical words and their share of each sector's comments."""
-    comments = sector_responses(spark, data_dir, [ROW_NO, COMMENT]).where(has_text(COMMENT))
-    model = fit_topics(normalize_names(comments), COMPANY, COMMENT, topics, seed)
-    by_topic = model.assign(comments, ROW_NO, COMMENT, "sector").groupBy("sector", "topic", "typical_words")
-    cells = by_topic.agg(F.count("*").alias("comment_count"))
+    """Recurring themes in the comments, with their typical words and their share of each sector's comments.
+
+    Every non-blank comment is counted. Those without a usable word make up a row whose ``topic`` is null.
+    """
+    comments = sector_responses(spark, data_dir, [COMMENT]).where(has_text(COMMENT))
+    model = fit_topics(comments, "sector", COMMENT, topics, seed)
+    distinct = comments.groupBy("sector", COMMENT).agg(F.count("*").alias("times"))
+    texts = materialize(distinct.withColumn("text_no", F.monotonically_increasing_id()))
+    by_topic = model.assign(texts, "text_no", COMMENT, "sector", "times").groupBy("sector", "topic", "typical_words")
+    cells = by_topic.agg(F.sum("times").alias("comment_count"))
     totalled = with_group_totals(cells, ["sector"], F.sum("comment_count").alias("total"))
     return totalled.withColumn("share", F.expr("comment_count / total")).drop("total")

@@ -11,7 +11,7 @@ from voxtally.operators.answers import (
     complete_answers,
     drop_null_keys,
 )
-from voxtally.operators.bootstrap import bucket_totals, ratio_interval
+from voxtally.operators.bootstrap import with_ratio_interval
 from voxtally.operators.joins import lookup_join, with_group_totals
 from voxtally.operators.raking import fit_cell_weights
 from voxtally.operators.scores import (
@@ -21,6 +21,7 @@ from voxtally.operators.scores import (
     net_promoter_scores,
     net_promoters,
     score_totals,
+    sums,
 )
 from voxtally.operators.sketches import merged_quartiles, quantile_sketch_sql, with_merge_group
 from voxtally.plans.inputs import (
@@ -63,15 +64,16 @@ def nps_margins_of_error(spark: SparkSession, data_dir: str, min_responses: int
 def cx_bootstrap_intervals(spark: SparkSession, data_dir: str, min_responses: int = 30) -> DataFrame:
     """95% intervals around the experience scores of companies with enough responses, by resampling."""
     responses = add_cx_terms(drop_null_keys(company_responses(spark, data_dir, [ROW_NO, *CX_COLUMNS]), "sector"))
-    counted = responses.selectExpr("*", "1L AS count_of_responses", "int(cx_weight > 0) AS weighted")
-    totals = bucket_totals(counted, COMPANY_KEYS, ROW_NO, [*CX_TOTALS, "count_of_responses", "weighted"])
+    totals = responses.groupBy(*COMPANY_KEYS).agg(
+        *sums(*CX_TOTALS), F.expr("count(*) AS count_of_responses"), F.expr("count_if(cx_weight > 0) AS weighted")
+    )
     eligible = totals.where((F.col("weighted") >= min_responses) & (F.col("cx_weight") > 0))
-    return eligible.withColumn("mean_rating", ratio_interval(COMPANY_KEYS, *CX_TOTALS)).select(
+    return with_ratio_interval(eligible, responses, COMPANY_KEYS, "count_of_responses", ROW_NO, CX_TOTALS).select(
         *COMPANY_KEYS,
         "count_of_responses",
         cx_score().alias("overall_cx_score"),
-        (F.get("mean_rating", 0) / RATING_TOP * 100).alias("lower_bound"),
-        (F.get("mean_rating", 1) / RATING_TOP * 100).alias("upper_bound"),
+        (F.get("interval", 0) / RATING_TOP * 100).alias("lower_bound"),
+        (F.get("interval", 1) / RATING_TOP * 100).alias("upper_bound"),
     )
 
 

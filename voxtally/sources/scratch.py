@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,6 +80,16 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def tidy_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job with many intermediate tables leave only its result behind."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        return materialize_result(spark, lambda: job(spark, *args, **kwargs))
+
+    return run
+
+
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each action's shuffle files when it ends, instead of at some later garbage collection."""
