@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.comparison import assert_same_rows, rows_of, table
+from tests.folders import response, write_data_folder
 from voxtally.errors import MissingInputError, VoxtallyError
-from voxtally.plans.merges import merge_load
+from voxtally.operators.versions import CurrentResponses
+from voxtally.plans.merges import merge_load, merge_responses
 from voxtally.session import background_actions
-from voxtally.sources import files
+from voxtally.sources import files, stores
 from voxtally.sources.scratch import materialize, scratch_scope, shared_folder
-from voxtally.sources.stores import BatchTable, SnapshotTable, publish_split, write_table
+from voxtally.sources.stores import TAIL_BATCHES, BatchTable, SnapshotTable, publish_split, write_table
 
 
 def failing(spark):
@@ -58,6 +60,33 @@ def test_loads_merge_to_the_same_table_in_any_order(spark, tmp_path, order):
     assert rows_of(spark.read.parquet(f"{tmp_path}/responses_without_id").select("row_no")) == [(4,)]
 
 
+def test_each_call_of_the_merge_job_adds_one_load(spark, tmp_path):
+    for name, load in {"first": [response(1), response(2)], "second": [response(3, i=1)]}.items():
+        current = merge_responses(spark, write_data_folder(tmp_path / name, survey_responses=load), f"{tmp_path}/out", name)
+    assert_same_rows(current.select("row_no", "i"), [(2, 2), (3, 1)])
+
+
+def test_long_history_is_read_from_few_folders_and_survives_crashed_compactions(spark, tmp_path, monkeypatch):
+    current, latest = CurrentResponses(spark, str(tmp_path)), {}
+
+    def die_before_the_receipt(*_, **facts):
+        raise RuntimeError(f"crash staged by the test, with {sorted(facts)}")
+
+    for batch in range(30):
+        rows = [(2 * batch, batch % 4, None), (2 * batch + 1, 100 + batch, None)]
+        load = table(spark, "row_no bigint, i bigint, submitted_at timestamp_ntz", rows).coalesce(1)
+        if batch and batch % TAIL_BATCHES == 0:
+            with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="through"):
+                patch.setattr(stores, "_write_receipt", die_before_the_receipt)
+                current.merge(load, batch)
+            assert_same_rows(current.read(), latest.values())
+        current.merge(load, batch)
+        latest |= {row[1]: row for row in rows}
+        assert len({Path(file).parent for file in current.read().inputFiles()}) <= TAIL_BATCHES + 1
+    assert_same_rows(current.merge(load, 29).select("row_no", "change"), [(58, 1), (59, 1), (50, -1)])
+    assert_same_rows(current.read(), latest.values())
+
+
 def test_split_replaces_every_part_even_if_it_is_now_empty(spark, tmp_path):
     for kind in ("good", "bad"):
         rows = table(spark, "n int, kind string", [(1, kind)])

@@ -15,8 +15,9 @@ from voxtally.models.pretrained import onnx_model
 from voxtally.operators.sentiment import SentimentModel
 from voxtally.plans.runs import run_from_csv
 from voxtally.session import build_session
-from voxtally.sources.csv_files import reload_csv
+from voxtally.sources.csv_files import read_csv
 from voxtally.sources.scratch import scratch_scope
+from voxtally.sources.tables import ALIASES, COLUMN_TYPES
 from voxtally.streaming.runtime import Pace
 
 
@@ -34,7 +35,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     """Offer each of the job's parameters after ``spark`` as an option of the same name."""
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         option, default = "--" + name.replace("_", "-"), parameter.default
-        required = default is parameter.empty
+        # Without an output folder, a job's tables would go to the scratch space that is cleared at the end.
+        required = default is parameter.empty or name == "output_dir"
         if name == "model":
             _add_model_options(parser, required)
         elif name == "pace":
@@ -42,8 +44,6 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument("--interval", help='keep running, with a batch this often, such as "1 hour"')
         elif isinstance(default, bool):
             parser.add_argument(option, action="store_true")
-        elif isinstance(default, tuple):
-            parser.add_argument(option, nargs="*", default=default)
         elif required or default is None:
             parser.add_argument(option, required=required)
         else:
@@ -73,7 +73,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     built = {
         "model": lambda: _model(spark, options),
         "pace": lambda: Pace(options.files_per_batch, options.interval),
-        "aliases": lambda: reload_csv(spark, options.aliases) if options.aliases else None,
+        "aliases": lambda: read_csv(spark, options.aliases, COLUMN_TYPES[ALIASES]) if options.aliases else None,
     }
     names = list(inspect.signature(options.job).parameters)[1:]
     return options.job(spark, **{name: built[name]() if name in built else getattr(options, name) for name in names})

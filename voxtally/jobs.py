@@ -19,11 +19,12 @@ from voxtally.streaming import loading, monitors, scores
 
 _JOBS = (
     runs.survey_refresh,
-    runs.survey_hourly_rerun,
+    runs.score_tables_export,
     runs.survey_five_stage_run,
     checks.stage_output_checks,
     checks.signup_quality_run,
     checks.response_quarantine,
+    intake.load_raw_dump,
     intake.export_data_dictionary,
     intake.export_files_ingest,
     intake.export_files_audit,
@@ -77,7 +78,7 @@ _JOBS = (
     comments.comment_sentiment_model,
     comments.comment_sentiment_pretrained,
     comments.comment_sentiment_lexicon,
-    comments.sentiment_store_merge,
+    comments.update_comment_labels,
     comments.sentiment_label_accuracy,
     comments.sentiment_classifier_training,
     comments.sentiment_by_nps_category,
@@ -99,7 +100,7 @@ _JOBS = (
     learning.missing_nps_prediction,
     learning.respondent_segments,
     learning.subsector_suggestions,
-    merges.response_upsert,
+    merges.merge_responses,
     merges.company_registry_merge,
     merges.rekeyed_subsector_lookup,
     scores.stream_company_scores,

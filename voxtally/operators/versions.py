@@ -1,37 +1,50 @@
 """Keeping the current version of each response as corrections arrive, in any order."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxtally.operators.answers import drop_null_keys
 from voxtally.operators.ranking import top_per_group
 from voxtally.questionnaire import RESPONSE_ID, ROW_NO
-from voxtally.sources.stores import BatchTable
+from voxtally.sources.stores import CompactedLog
 from voxtally.sources.tables import require_columns
 
 # The version that sorts last by these wins. A null submission time sorts first.
 VERSION_ORDER = ("submitted_at", ROW_NO)
+_ID_RANGES = 64
+
+
+def _in_force(changes: DataFrame) -> DataFrame:
+    replaced = changes.where("change = -1").select(RESPONSE_ID, ROW_NO)
+    return changes.where("change = 1").join(replaced, [RESPONSE_ID, ROW_NO], "left_anti").select(*changes.columns)
+
+
+def _near_ids_of(load: DataFrame) -> Column:
+    """A few ranges that hold all of a load's IDs. They let a scan skip the stretches of history in between."""
+    lowest, highest = load.agg(F.min(RESPONSE_ID), F.max(RESPONSE_ID)).first()
+    band = F.width_bucket(RESPONSE_ID, F.lit(lowest), F.lit(highest), _ID_RANGES)
+    ranges = load.groupBy(band).agg(F.min(RESPONSE_ID), F.max(RESPONSE_ID)).collect()
+    return reduce(or_, (F.col(RESPONSE_ID).between(low, high) for _, low, high in ranges), F.lit(False))
 
 
 class CurrentResponses:
     """A stored table with one row per response ID.
 
     A merge writes only what it changes: the rows it puts in (``change`` 1) and a note of each row that
-    they replace (``change`` -1). The table is never rewritten, and a merge that stops midway leaves it
-    as it was.
+    they replace (``change`` -1). Every few merges these are folded into a base that is sorted by ID. A merge
+    that stops midway leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._changes = BatchTable(spark, path)
+        self._changes = CompactedLog(spark, path, RESPONSE_ID, _in_force)
 
     def read(self) -> DataFrame:
         """The current version of every response."""
-        changes = self._changes.read()
-        replaced = changes.where("change = -1").select(RESPONSE_ID, ROW_NO)
-        entered = changes.where("change = 1").drop("change")
-        return entered.join(replaced, [RESPONSE_ID, ROW_NO], "left_anti").select(*entered.columns)
+        return _in_force(self._changes.read()).drop("change")
 
     def merge(self, load: DataFrame, batch: int | None = None, recall: Sequence[str] = ()) -> DataFrame:
         """Insert a load's new IDs, replace outdated versions, and return the changes. Null IDs are skipped.
@@ -40,24 +53,22 @@ class CurrentResponses:
         names the columns, besides those that identify a version, to fill in for the replaced rows.
         """
         require_columns(load, [RESPONSE_ID, *VERSION_ORDER, *recall])
-        finished = self._changes.batches()
-        if batch is None:
-            batch = max(finished, default=-1) + 1
+        identified, tracked = drop_null_keys(load, RESPONSE_ID), [*VERSION_ORDER, *recall]
         newest_first = [F.desc_nulls_last(name) for name in VERSION_ORDER]
-        arrivals = top_per_group(drop_null_keys(load, RESPONSE_ID), [RESPONSE_ID], newest_first, 1).drop("place")
-        if not finished:
-            return self._changes.append(arrivals.withColumn("change", F.lit(1)), batch)
-
-        tracked = [*VERSION_ORDER, *recall]
-        # IDs rise with time, so the load's range lets the scan skip most of the history.
-        lowest, highest = load.agg(F.min(RESPONSE_ID), F.max(RESPONSE_ID)).first()
-        history = self._changes.read(finished).where("change = 1").where(F.col(RESPONSE_ID).between(lowest, highest))
-        touched = history.join(load.select(RESPONSE_ID).distinct(), RESPONSE_ID, "left_semi")
-        held = touched.groupBy(RESPONSE_ID).agg(F.max(F.struct(*tracked)).alias("held"))
-        is_new = F.isnull("held")
-        is_newer = F.struct(*VERSION_ORDER) > F.struct(*(f"held.{name}" for name in VERSION_ORDER))
-        winners = arrivals.join(held, RESPONSE_ID, "left").where(is_new | is_newer)
-        signed = winners.withColumn("change", F.explode(F.when(is_new, F.lit([1])).otherwise(F.lit([1, -1]))))
-        replaced = {RESPONSE_ID: RESPONSE_ID} | {name: f"held.{name}" for name in tracked}
-        columns = (f"IF(change = 1, {name}, {replaced.get(name, 'NULL')}) AS {name}" for name in load.columns)
-        return self._changes.append(signed.selectExpr(*columns, "change"), batch)
+        arrivals = top_per_group(identified, [RESPONSE_ID], newest_first, 1).drop("place")
+
+        def changes(history: DataFrame | None) -> DataFrame:
+            if history is None:
+                return arrivals.withColumn("change", F.lit(1))
+            nearby = history.where("change = 1").where(_near_ids_of(identified))
+            touched = nearby.join(identified.select(RESPONSE_ID).distinct(), RESPONSE_ID, "left_semi")
+            held = touched.groupBy(RESPONSE_ID).agg(F.max(F.struct(*tracked)).alias("held"))
+            is_new = F.isnull("held")
+            is_newer = F.struct(*VERSION_ORDER) > F.struct(*(f"held.{name}" for name in VERSION_ORDER))
+            winners = arrivals.join(held, RESPONSE_ID, "left").where(is_new | is_newer)
+            signed = winners.withColumn("change", F.explode(F.when(is_new, F.lit([1])).otherwise(F.lit([1, -1]))))
+            replaced = {RESPONSE_ID: RESPONSE_ID} | {name: f"held.{name}" for name in tracked}
+            columns = (f"IF(change = 1, {name}, {replaced.get(name, 'NULL')}) AS {name}" for name in load.columns)
+            return signed.selectExpr(*columns, "change")
+
+        return self._changes.append(changes, batch)

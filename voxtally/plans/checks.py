@@ -91,11 +91,13 @@ def verify_run(store: StageStore, lookup: DataFrame) -> DataFrame:
 
 
 def stage_output_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run all stages, then verify the stored tables and return the failures per check."""
+    """Run all stages, verify the stored tables before publishing them, and return the failures per check."""
     inputs = RunInputs.from_tables(spark, data_dir)
-    store = StageStore.begin(spark, output_folder(spark, output_dir))
+    store = StageStore.begin(spark, output_folder(spark, output_dir), inputs.fingerprint())
     run_stages(inputs, store)
-    return verify_run(store, inputs.lookup)
+    results = verify_run(store, inputs.lookup)
+    store.publish()
+    return results
 
 
 def signup_quality_run(

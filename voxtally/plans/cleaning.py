@@ -19,7 +19,7 @@ from voxtally.operators.companies import (
     normalize_names,
 )
 from voxtally.operators.enrichment import enrich_responses
-from voxtally.operators.sentiment import SentimentModel
+from voxtally.operators.sentiment import SentimentModel, distinct_texts, label_texts
 from voxtally.plans.inputs import cleaned_responses, named_responses, raw_responses, supplied_model
 from voxtally.questionnaire import (
     AGE,
@@ -112,5 +112,8 @@ def survey_enriched_responses(
     def publish_companies() -> DataFrame:
         return publish(build_company_dimension(clean_company_names(responses, aliases)), folder, "companies")
 
-    enriched = enrich_responses(responses, aliases, model or supplied_model(spark, data_dir), publish_companies)
+    def label(named: DataFrame) -> DataFrame:
+        return label_texts(distinct_texts(named), model or supplied_model(spark, data_dir))
+
+    enriched = enrich_responses(responses, aliases, label, publish_companies)
     return publish(enriched, folder, "enriched_responses")

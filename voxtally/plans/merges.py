@@ -1,8 +1,5 @@
 """Jobs that keep up the tables which last from one run to the next."""
 
-from collections.abc import Sequence
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +7,12 @@ from voxtally.operators.companies import number_companies
 from voxtally.operators.registry import merge_into_registry
 from voxtally.operators.subsectors import attach_subsector_by_name
 from voxtally.operators.versions import CurrentResponses
-from voxtally.plans.inputs import cleaned_responses, loaded_before, raw_responses
+from voxtally.plans.inputs import cleaned_responses, raw_responses
 from voxtally.questionnaire import COMPANY, RESPONSE_ID, ROW_NO, TIMESTAMPS
 from voxtally.session import background_actions
 from voxtally.sources.stores import SnapshotTable, output_folder, publish
 from voxtally.sources.tables import LOOKUP, read_table
 
-# The days on which one load of the fieldwork ends and the next begins.
-LOAD_BOUNDARIES = ("2025-03-24", "2025-04-14")
-
 
 def merge_load(load: DataFrame, output_dir: str, load_name: str) -> DataFrame:
     """Merge one load into ``current_responses`` and return that table. Repeating a load changes nothing.
@@ -32,16 +26,9 @@ def merge_load(load: DataFrame, output_dir: str, load_name: str) -> DataFrame:
     return current.read()
 
 
-def response_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, boundaries: Sequence[str] = LOAD_BOUNDARIES
-) -> DataFrame:
-    """The latest version of each response, built up by merging the dump load by load."""
-    folder = output_folder(spark, output_dir)
-    responses = raw_responses(spark, data_dir, [ROW_NO, RESPONSE_ID, *TIMESTAMPS])
-    loaded_by = [F.lit(False), *map(loaded_before, boundaries), F.lit(True)]
-    for load_no, (by_start, by_end) in enumerate(pairwise(loaded_by), start=1):
-        current = merge_load(responses.where(by_end & ~by_start), folder, str(load_no))
-    return current
+def merge_responses(spark: SparkSession, data_dir: str, output_dir: str, load_name: str) -> DataFrame:
+    """Merge a folder's responses, as one load, into the stored table of each response's latest version."""
+    return merge_load(raw_responses(spark, data_dir, [ROW_NO, RESPONSE_ID, *TIMESTAMPS]), output_dir, load_name)
 
 
 def company_registry_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

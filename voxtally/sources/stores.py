@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voxtally.errors import MissingInputError
+from voxtally.errors import MissingInputError, VoxtallyError
 from voxtally.sources import files
 from voxtally.sources.csv_files import reload_csv, write_csv
 from voxtally.sources.scratch import materialize, scratch_path
 
 RECEIPT = "_receipt.json"
+TAIL_BATCHES = 8
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -54,6 +55,11 @@ def publish_split(rows: DataFrame, path: str, column: str, values: Iterable[str]
     return [_scan(rows.sparkSession, folder, no_rows.schema) for folder in folders]
 
 
+def slot_folder(path: str, version: int) -> str:
+    """Where a version is kept. Versions alternate between two subfolders, so the one before is never disturbed."""
+    return f"{path}/slot-{version % 2}"
+
+
 def _scan(spark: SparkSession, path: str, schema: StructType, as_csv: bool = False) -> DataFrame:
     return reload_csv(spark, path, schema) if as_csv else spark.read.schema(schema).parquet(path)
 
@@ -102,7 +108,7 @@ class SnapshotTable:
         return stored
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/slot-{version % 2}"
+        return slot_folder(self.path, version)
 
 
 class BatchTable:
@@ -128,9 +134,9 @@ class BatchTable:
             _write_receipt(self.spark, folder, schema=rows.schema.jsonValue())
         return _scan(self.spark, folder, rows.schema)
 
-    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given finished batches, by default all."""
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        folders = [self._folder(batch) for batch in self.batches()]
         if not folders:
             raise MissingInputError(f"Nothing has been appended to {self.path}")
         schema = StructType.fromJson(_read_receipt(self.spark, folders[-1])["schema"])
@@ -140,31 +146,109 @@ class BatchTable:
         return f"{self.path}/batch-{batch:08d}"
 
 
-class StageStore:
-    """The named tables of one run, each in its own subfolder.
+class CompactedLog:
+    """A log of numbered batches that is read from a bounded number of folders, however long it grows.
 
-    Receipts carry the run's identity. After a rerun has failed midway, the tables left from the run before
-    therefore count as unfinished, and company IDs of two runs are never mixed.
+    It is a base, sorted by ``key``, and a tail of at most ``TAIL_BATCHES`` batches whose folders are used in turn.
+    When the tail is full, ``compact`` reduces base and tail to a new base. Each step takes effect with one
+    receipt, so a crash at any point changes no result.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        """Open the run stored at ``path``, to read it or to finish it in a further attempt."""
-        run = _read_receipt(spark, path)
-        if not run:
-            raise MissingInputError(f"No run is stored at {path}")
+    def __init__(self, spark: SparkSession, path: str, key: str, compact: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.path = path
+        self._base = SnapshotTable(spark, f"{path}/base")
+        self._key = key
+        self._compact = compact or (lambda rows: rows)
+
+    def read(self) -> DataFrame:
+        """The base and the tail. The scan stays valid until the next batch is appended."""
+        base = self._base.facts()
+        tail = {batch: facts for batch, facts in self._recent().items() if batch > base.get("through", -1)}
+        if not tail:
+            return self._base.read()
+        schema = StructType.fromJson(tail[max(tail)]["schema"])
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder, tail))
+        return self._base.read().unionByName(rows) if base else rows
+
+    def append(self, build: Callable[[DataFrame | None], DataFrame], batch: int | None = None) -> DataFrame:
+        """Store the rows that ``build`` makes from the log so far (None at first), and return a scan of them.
+
+        ``batch`` defaults to the next number. If it is that of a finished batch, the batch is only read again.
+        """
+        recent = self._recent()
+        if batch in recent:
+            return _scan(self.spark, self._folder(batch), StructType.fromJson(recent[batch]["schema"]))
+        last = max(recent, default=-1)
+        batch = last + 1 if batch is None else batch
+        if batch < last:
+            raise VoxtallyError(f"Batch {batch} is older than the log at {self.path}")
+        if recent and batch - self._base.facts().get("through", -1) > TAIL_BATCHES:
+            self._base.publish(self._compact(self.read()).orderBy(self._key), through=last)
+        rows = build(self.read() if recent else None)
+        stored = write_table(rows, self._folder(batch))
+        _write_receipt(self.spark, self._folder(batch), batch=batch, schema=rows.schema.jsonValue())
+        return stored
+
+    def _recent(self) -> dict[int, dict]:
+        receipts = (_read_receipt(self.spark, self._folder(slot)) for slot in range(TAIL_BATCHES))
+        return {receipt["batch"]: receipt for receipt in receipts if receipt}
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/tail-{batch % TAIL_BATCHES}"
+
+
+class StageStore:
+    """The named tables of one run, each in its own subfolder of ``path``.
+
+    A new run is written beside the published one, and replaces it as a whole when it is published in turn. So a
+    complete set of tables is readable at all times, and company IDs of two runs are never mixed.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, run: dict):
+        self.spark = spark
+        self.location = location
+        self.run_no: int = run["run_no"]
         self.as_csv: bool = run["as_csv"]
-        self._run_id: str = run["run_id"]
-        names = files.list_folders(spark, path)
+        self.path = slot_folder(location, self.run_no)
+        self._run = run
+        names = files.list_folders(spark, self.path)
         self.attempt = 1 + max((self.receipt(name).get("attempt", 0) for name in names), default=0)
 
+    @staticmethod
+    def _runs(spark: SparkSession, location: str) -> list[dict]:
+        """The runs at a location, newest first."""
+        receipts = filter(None, (_read_receipt(spark, slot_folder(location, slot)) for slot in (0, 1)))
+        return sorted(receipts, key=lambda run: -run["run_no"])
+
+    @classmethod
+    def published(cls, spark: SparkSession, location: str) -> "StageStore":
+        """Open the run that was published last."""
+        for run in cls._runs(spark, location):
+            if run["published"]:
+                return cls(spark, location, run)
+        raise MissingInputError(f"No run is published at {location}")
+
     @classmethod
-    def begin(cls, spark: SparkSession, path: str, as_csv: bool = False, resume: bool = False) -> "StageStore":
-        """Start a new run at ``path``. With ``resume``, continue the one that is there, if any."""
-        if not (resume and _read_receipt(spark, path)):
-            _write_receipt(spark, path, run_id=uuid.uuid4().hex, as_csv=as_csv)
-        return cls(spark, path)
+    def begin(
+        cls, spark: SparkSession, location: str, fingerprint: str = "", as_csv: bool = False, resume: bool = False
+    ) -> "StageStore":
+        """Start the next run. With ``resume``, continue the newest one, whose inputs must have the ``fingerprint``."""
+        runs = cls._runs(spark, location)
+        if resume and runs:
+            if runs[0]["fingerprint"] != fingerprint:
+                raise VoxtallyError(f"The run at {location} cannot be resumed, because its inputs have changed")
+            return cls(spark, location, runs[0])
+        run_no = 1 + max((run["run_no"] for run in runs if run["published"]), default=0)
+        run = dict(run_no=run_no, run_id=uuid.uuid4().hex, fingerprint=fingerprint, as_csv=as_csv, published=False)
+        _write_receipt(spark, slot_folder(location, run_no), **run)
+        return cls(spark, location, run)
+
+    def publish(self) -> None:
+        """Make this run the one that readers get."""
+        if not self._run["published"]:
+            self._run["published"] = True
+            _write_receipt(self.spark, self.path, **self._run)
 
     def folder(self, name: str) -> str:
         """Where a table's files are."""
@@ -173,7 +257,7 @@ class StageStore:
     def receipt(self, name: str) -> dict:
         """A table's ``attempt``, ``row_count`` and ``measure_sum``; empty unless this run finished it."""
         receipt = _read_receipt(self.spark, self.folder(name))
-        return receipt if receipt.get("run_id") == self._run_id else {}
+        return receipt if receipt.get("run_id") == self._run["run_id"] else {}
 
     def is_finished(self, name: str) -> bool:
         """Whether this run has stored the whole table."""
@@ -197,7 +281,7 @@ class StageStore:
         measure_sum = F.sum(measure or F.lit(None)).cast("double")
         observed = rows.observe(totals, F.count("*").alias("row_count"), measure_sum.alias("measure_sum"))
         write_table(observed, self.folder(name), self.as_csv)
-        facts = {"run_id": self._run_id, "attempt": self.attempt, "schema": rows.schema.jsonValue()}
+        facts = {"run_id": self._run["run_id"], "attempt": self.attempt, "schema": rows.schema.jsonValue()}
         _write_receipt(self.spark, self.folder(name), **facts, **totals.get)
 
     def keep(self, name: str, build: Callable[[], DataFrame], measure: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from voxtally.operators.sentiment import SentimentModel, attach_labels, distinct
 from voxtally.plans.inputs import COMPANY_KEYS, supplied_model, with_company_keys
 from voxtally.questionnaire import AGE, COMMENT, COMPANY, INCOME, RECOMMENDATION, RESPONSE_ID, ROW_NO, SECTOR_CODE
 from voxtally.session import background_actions
-from voxtally.sources.stores import BatchTable
+from voxtally.sources.stores import CompactedLog
 from voxtally.sources.tables import ALIASES, EXPORTS, RESPONSES, read_table
 from voxtally.streaming.runtime import Pace, StreamJob, add_to_totals
 
@@ -44,12 +44,14 @@ def stream_enriched_responses(
     return table.read()
 
 
-def _first_deliveries(files: DataFrame, seen: BatchTable, batch_no: int) -> DataFrame:
+def _first_deliveries(files: DataFrame, seen: CompactedLog, batch_no: int) -> DataFrame:
     """One file for each content that no earlier batch had. Only digests are compared, never the texts."""
     contents = files.groupBy(content_digest().alias("digest")).agg(F.min("file_id").alias("file_id"))
-    if seen.batches():
-        contents = contents.join(seen.read(), "digest", "left_anti")
-    return files.join(seen.append(contents, batch_no).select("file_id"), "file_id", "left_semi")
+
+    def unseen(earlier: DataFrame | None) -> DataFrame:
+        return contents if earlier is None else contents.join(earlier, "digest", "left_anti")
+
+    return files.join(seen.append(unseen, batch_no).select("file_id"), "file_id", "left_semi")
 
 
 def stream_export_intake(
@@ -60,7 +62,8 @@ def stream_export_intake(
     Good records are appended to ``records``, and bad files and records to ``quarantine``.
     """
     job = StreamJob(spark, "export_intake", output_dir, pace)
-    seen, records, quarantine = map(job.batch_table, ("seen_files", "records", "quarantine"))
+    seen = CompactedLog(spark, f"{job.folder}/seen_files", "digest")
+    records, quarantine = map(job.batch_table, ("records", "quarantine"))
     scores = job.snapshot_table("scores")
     aliases = read_table(spark, data_dir, ALIASES)
 
