@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, table
 from voxtally.jobs import JOBS
+from voxtally.operators import cooccurrence, ranking
 from voxtally.operators.answers import add_nps_category
 from voxtally.operators.joins import lookup_join
 from voxtally.operators.partitions import use_all_cores
@@ -72,3 +73,32 @@ def test_only_a_table_with_too_few_files_is_reshuffled(spark):
     in_many_files, in_one_file = materialize(numbers), materialize(numbers.coalesce(1))
     assert use_all_cores(in_many_files, "id") is in_many_files
     assert (use_all_cores(in_one_file, "id") is in_one_file) == (cores < 4)
+
+
+def test_lexicon_labels_need_no_shuffle(spark, typical_data, capsys):
+    assert "Exchange" not in plan_of(JOBS["comment_sentiment_lexicon"](spark, typical_data), capsys)
+
+
+def test_numbering_shuffles_once_into_ranges(large_spark, capsys, monkeypatch):
+    def materialize_if_shuffled_once(rows):
+        assert re.findall(r"Exchange (\w+)", plan_of(rows, capsys, "simple")) == ["rangepartitioning"]
+        return materialize(rows)
+
+    monkeypatch.setattr(ranking, "materialize", materialize_if_shuffled_once)
+    rows = materialize(large_spark.range(60_000).selectExpr("-id AS key", "id DIV 3 AS shared", "2 AS times"))
+    assert ranking.with_dense_rank(rows, ["shared"], "place").where("place = shared + 1").count() == 60_000
+    running = ranking.with_running_count(rows, ["key"], "times", "total")
+    assert running.where("total = 2 * (60000 + key)").count() == 60_000
+
+
+def test_rare_items_are_dropped_before_pairing(spark, monkeypatch):
+    paired, pair_up = [], cooccurrence._pairs_in_short_lists
+
+    def record_and_pair_up(lists):
+        paired.extend(rows_of(lists.select("items")))
+        return pair_up(lists)
+
+    monkeypatch.setattr(cooccurrence, "_pairs_in_short_lists", record_and_pair_up)
+    lists = table(spark, "l array<string>", [(["a", "b", f"rare {number}"],) for number in range(3)])
+    assert rows_of(cooccurrence.frequent_pairs(lists, "l", 3)) == [("a", "b", 3, 3, 3)]
+    assert paired == [(["a", "b"],)] * 3

@@ -1,5 +1,7 @@
 """Exact counts of the pairs of items that several lists have in common, for lists of any length.
 
+Items too rare to be in any reported pair are dropped first.
+
 A short list contributes its few pairs directly. A long list would contribute quadratically many, nearly
 all of them too rare to report, so it is paired only over the items that long lists hold often enough by
 themselves. Any other pair can qualify only with the help of a short list, so it is already a candidate,
@@ -24,14 +26,17 @@ def _pairs_in_short_lists(lists: DataFrame) -> DataFrame:
 
 
 def _pairs_of_recurring_items(members: DataFrame, tile_size: int) -> DataFrame:
-    """Pair the recurring items of each long list tile by tile, so that no task handles a whole list."""
-    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("length") / tile_size)).alias("tile")
-    tiles = members.where("recurring").groupBy("list_id", "times", tile).agg(F.collect_list("item"))
-    left = tiles.toDF("list_id", "times", "tile_a", "items_a")
-    right = tiles.drop("times").toDF("list_id", "tile_b", "items_b")
-    tile_pairs = spread(left.join(right, "list_id"), "list_id", "tile_a", "tile_b")
-    pairs = tile_pairs.withColumn("item_a", F.explode("items_a")).withColumn("item_b", F.explode("items_b"))
-    return pairs.where("item_a < item_b").select("item_a", "item_b", "times")
+    """Pair the recurring items of each long list. Each pair of its tiles is a join key of its own, and met once."""
+    recurring = members.where("recurring")
+    sizes = recurring.groupBy("list_id").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    tiled = lookup_join(recurring, sizes, "list_id").withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
+    tiles = tiled.groupBy("list_id", "times", "tiles", "tile").agg(F.collect_list("item").alias("items"))
+    keys = ["list_id", "low", "high"]
+    lower = tiles.selectExpr("list_id", "times", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "items AS xs")
+    higher = tiles.selectExpr("list_id", "explode(sequence(0L, tile)) AS low", "tile AS high", "items AS ys")
+    tile_pairs = spread(lower, *keys).join(higher, keys)
+    pairs = tile_pairs.withColumn("x", F.explode("xs")).withColumn("y", F.explode("ys")).where("low < high OR x < y")
+    return pairs.selectExpr("least(x, y) AS item_a", "greatest(x, y) AS item_b", "times")
 
 
 def _candidates_found_in_long_lists(candidates: DataFrame, members: DataFrame) -> DataFrame:
@@ -50,13 +55,16 @@ def frequent_pairs(rows: DataFrame, column: str, min_shared: int, short_list: in
     rows holding each. ``short_list`` only chooses the method; it does not change the result.
     """
     distinct_lists = rows.groupBy(F.col(column).alias("items")).agg(F.count("*").alias("times"))
-    lists = materialize(distinct_lists.withColumn("length", F.size("items")))
+    numbered = materialize(distinct_lists.withColumn("list_id", F.monotonically_increasing_id()))
+    mentions = numbered.select("list_id", "times", F.explode("items").alias("item"))
+    totals = materialize(mentions.groupBy("item").agg(F.sum("times").alias("total")).where(f"total >= {min_shared}"))
+    frequent = lookup_join(mentions, totals, "item", "inner").groupBy("list_id", "times")
+    lists = materialize(frequent.agg(F.sort_array(F.collect_list("item")).alias("items"), F.count("*").alias("length")))
     pairs = _pairs_in_short_lists(lists.where(F.col("length").between(2, short_list)))
 
     long_lists = lists.where(F.col("length") > short_list)
     if not long_lists.isEmpty():
-        identified = long_lists.withColumn("list_id", F.sha2(F.to_json("items"), 256))
-        members = identified.select("list_id", "length", "times", F.explode("items").alias("item"))
+        members = long_lists.select("list_id", "times", F.explode("items").alias("item"))
         recurrence = members.groupBy("item").agg((F.sum("times") >= min_shared).alias("recurring"))
         members = materialize(lookup_join(members, recurrence, "item"))
         pairs = materialize(pairs)
@@ -65,8 +73,6 @@ def frequent_pairs(rows: DataFrame, column: str, min_shared: int, short_list: in
 
     shared = pairs.groupBy("item_a", "item_b").agg(F.sum("times").alias("shared_count"))
     result = materialize(shared.where(F.col("shared_count") >= min_shared))
-    totals = lists.select(F.explode("items").alias("item"), "times").groupBy("item").agg(F.sum("times").alias("total"))
-    totals = materialize(totals.where(F.col("total") >= min_shared))
     for side in "ab":
         result = lookup_join(result, totals.toDF(f"item_{side}", f"count_{side}"), f"item_{side}")
     return result

@@ -1,36 +1,57 @@
 """Ordering, numbering and picking rows without sending a table or a group through one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxtally.functions.basics import ColumnOrName, constant
+from voxtally.functions.basics import ColumnOrName, constant, quoted
 from voxtally.sources.scratch import materialize
 
+# monotonically_increasing_id counts a task's rows in this many low bits.
+_ROW_BITS = 33
+
 
 def with_dense_rank(rows: DataFrame, order_by: Sequence[str], output: str) -> DataFrame:
-    """Number the distinct values of ``order_by`` from 1, in ascending order and without gaps."""
-    return _accumulate_in_order(rows, order_by, output, F.dense_rank().over)
+    """Number the distinct values of ``order_by`` from 1, in ascending order and without gaps.
+
+    Rows are shuffled once, into key ranges. Those that share a value are numbered together, so they must be few.
+    """
+    kept = [quoted(name) for name in rows.columns if name != output]
+    tied = rows.repartitionByRange(*order_by).groupBy(*order_by).agg(F.collect_list(F.struct(*kept)).alias("_tied"))
+    place = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1) + 1
+    numbered = tied.sortWithinPartitions(*order_by).select("_tied", place.alias(output))
+    columns = map(quoted, dict.fromkeys([*rows.columns, output]))
+    return _continue_across_ranges(numbered.select(F.inline("_tied"), output).select(*columns), output)
 
 
 def with_running_count(rows: DataFrame, order_by: Sequence[str], count: str, output: str) -> DataFrame:
-    """Add up a column of counts in ascending order, each row's own included."""
-    return _accumulate_in_order(rows, order_by, output, F.sum(count).over)
+    """Add up a column of counts in the ascending order of a unique key, each row's own included."""
 
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            running = pc.cumulative_sum(batch[count].cast(pa.int64()), start=total)
+            total = running[-1]
+            yield batch.append_column(output, running)
 
-def _accumulate_in_order(
-    rows: DataFrame, order_by: Sequence[str], output: str, within_range: Callable[[WindowSpec], Column]
-) -> DataFrame:
-    """Accumulate inside each key range, then shift every range by the totals of those before it.
+    ranges = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    schema = rows.withColumn(output, F.lit(None).cast("long")).schema
+    return _continue_across_ranges(ranges.mapInArrow(add_up, schema), output)
+
+
+def _continue_across_ranges(ranges: DataFrame, output: str) -> DataFrame:
+    """Shift a count that starts anew in each key range by the totals of the ranges before it.
 
     Range boundaries come from a sample and would differ between two evaluations, so the ranges are
     stored before their totals are read. One number per partition is collected.
     """
-    ranges = rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
-    window = Window.partitionBy("_range").orderBy(*order_by)
-    stored = materialize(ranges.withColumn(output, within_range(window)))
+    stored = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    if len(stored.inputFiles()) == 1:
+        return stored.drop("_range")
     totals = dict(stored.groupBy("_range").agg(F.max(output)).collect())
     offsets = list(accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0))
     shift = F.get(constant(offsets, "array<bigint>"), "_range")

@@ -10,7 +10,7 @@ from voxtally.operators.joins import lookup_join, with_group_totals
 from voxtally.operators.near_matches import near_matches
 from voxtally.plans.inputs import cleaned_responses, spread_responses
 from voxtally.questionnaire import COMPANY
-from voxtally.sources.scratch import materialize
+from voxtally.sources.scratch import materialize, tidy_job
 from voxtally.sources.tables import ALIASES, read_table
 
 # Between shorter names, two edits often separate different companies.
@@ -34,6 +34,7 @@ def company_reach_and_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("loyalty", F.expr("main_count / user_count"))
 
 
+@tidy_job
 def competitor_overlap(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
     """Pairs of companies that share customers, and what part of their joint customer base is shared."""
     return frequent_pairs(_mentions(spark, data_dir), "companies", min_shared).selectExpr(
@@ -52,6 +53,7 @@ def _names_and_near_matches(spark: SparkSession, data_dir: str, min_length: int)
     return names, near_matches(names.where(F.length("company_name") >= min_length), "company_name")
 
 
+@tidy_job
 def company_name_near_matches(spark: SparkSession, data_dir: str, min_length: int = MIN_COMPARED_LENGTH) -> DataFrame:
     """Every pair of company names that one or two typing errors could explain: candidates for new aliases."""
     names, pairs = _names_and_near_matches(spark, data_dir, min_length)
@@ -61,6 +63,7 @@ def company_name_near_matches(spark: SparkSession, data_dir: str, min_length: in
     return pairs
 
 
+@tidy_job
 def company_name_clusters(spark: SparkSession, data_dir: str, min_length: int = MIN_COMPARED_LENGTH) -> DataFrame:
     """Company names grouped through chains of near matches, with the most used one proposed for each group."""
     names, pairs = _names_and_near_matches(spark, data_dir, min_length)
