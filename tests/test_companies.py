@@ -19,6 +19,7 @@ from voxtally.operators.companies import (
 from voxtally.operators.registry import merge_into_registry
 from voxtally.plans.cleaning import company_sector_names
 from voxtally.sources.stores import SnapshotTable
+from voxtally.sources.tables import ALIASES, schema_of
 
 RESPONSES = "row_no bigint, comp_inte_with string, sect string"
 
@@ -96,3 +97,10 @@ def test_registry_keeps_ids_that_outgrow_the_lookup_format(spark, tmp_path):
     for names in (["Z"], ["A", "Z"]):
         merged = merge_into_registry(registry, table(spark, "company_name string", zip(names)), lookup)
     assert ("Z", f"COMP_{10**15}", 1, "kept") in rows_of(merged)
+
+
+def test_repeated_alias_counts_once_and_a_conflicting_one_fails(spark):
+    rows, entries = table(spark, "comp_inte_with string", [("aldr",)]), [("ALDR", "ALDER")] * 2
+    assert rows_of(clean_company_names(rows, table(spark, schema_of(ALIASES), entries))) == [("ALDER",)]
+    with pytest.raises(Exception, match="'ALDR' stands for both 'ALDER' and 'ELDER'"):
+        clean_company_names(rows, table(spark, schema_of(ALIASES), [*entries, ("ALDR", "ELDER")])).collect()

@@ -26,6 +26,16 @@ def normalize_names(rows: DataFrame, column: str = COMPANY) -> DataFrame:
     return rows.where(has_text(column)).withColumn(column, normalized_name(column))
 
 
+def unique_aliases(aliases: DataFrame) -> DataFrame:
+    """One row per ``alias_name``. Repeated lines count once; two replacements for one name fail the job."""
+    require_columns(aliases, ["alias_name", "canonical_name"], "the aliases")
+    # A small list is checked in one task, which saves a shuffle.
+    by_alias = (aliases.coalesce(1) if fits_broadcast(aliases) else aliases).groupBy("alias_name")
+    first, last = F.min("canonical_name"), F.max("canonical_name")
+    conflict = F.raise_error(F.format_string("Alias '%s' stands for both '%s' and '%s'", "alias_name", first, last))
+    return by_alias.agg(F.when(first != last, conflict).otherwise(first).alias("canonical_name"))
+
+
 def apply_aliases(
     rows: DataFrame, aliases: DataFrame, column: str = COMPANY, flag: str | None = None
 ) -> DataFrame:
@@ -33,8 +43,7 @@ def apply_aliases(
 
     ``flag`` names an extra column that says whether an alias applied.
     """
-    require_columns(aliases, ["alias_name", "canonical_name"], "the aliases")
-    entries = aliases.select(F.col("alias_name").alias(column), F.col("canonical_name").alias("_canonical"))
+    entries = unique_aliases(aliases).toDF(column, "_canonical")
     replaced = lookup_join(rows, entries, column).withColumn(column, F.coalesce("_canonical", column))
     if flag:
         replaced = replaced.withColumn(flag, F.col("_canonical").isNotNull())
@@ -54,7 +63,7 @@ def companies_named(responses: DataFrame, aliases: DataFrame) -> DataFrame:
     names = F.transform(F.filter(typed, has_text), normalized_name)
     lists = responses.select(ROW_NO, has_text(COMPANY).alias("has_main"), names.alias("names"))
 
-    entries = aliases.select("alias_name", "canonical_name")
+    entries = unique_aliases(aliases).dropna()
     if fits_broadcast(entries) and len(inline := entries.take(MAX_INLINE_ALIASES + 1)) <= MAX_INLINE_ALIASES:
         known = dict(inline)
         canonical = F.transform("names", lambda name: F.when(name.isin(*known), recode(name, known)).otherwise(name))

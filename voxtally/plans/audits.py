@@ -8,7 +8,7 @@ from voxtally.functions.categories import age_category, income_category, recomme
 from voxtally.functions.numbers import text_array, to_number, to_numbers, to_whole_number
 from voxtally.functions.text import has_text
 from voxtally.operators.answers import add_nps_category, drop_null_keys
-from voxtally.operators.companies import normalize_names, number_companies
+from voxtally.operators.companies import normalize_names, number_companies, unique_aliases
 from voxtally.operators.joins import lookup_join
 from voxtally.operators.ranking import first_per_key
 from voxtally.operators.scores import CX_TOTALS, add_cx_terms, cx_score, sums
@@ -97,11 +97,11 @@ def repeated_response_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def careless_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per company, the responses that pass every rule but look careless or planted.
+    """Per company, the responses that look careless or planted.
 
-    ``flat_rows`` give all eight attributes the same rating. ``unranked_rows`` give all eight importances but
-    repeat one, so they are no ranking. ``contradictory_rows`` come from a promoter whose overall satisfaction
-    is 1 or 2, or from a detractor whose overall satisfaction is the highest.
+    ``flat_rows`` give all eight attributes the same rating from the scale. ``unranked_rows`` give eight numbers
+    as importances that are not the ranks 1 to 8, each once. ``contradictory_rows`` come from a promoter whose
+    overall satisfaction is 1 or 2, or from a detractor whose overall satisfaction is the highest.
     """
     cleaned = cleaned_responses(spark, data_dir, [RECOMMENDATION, *SCALE_TOPS])
     responses = add_nps_category(cleaned).select(
@@ -112,8 +112,9 @@ def careless_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_compact(to_numbers(IMPORTANCES)).alias("ranks"),
     )
     signs = {
-        "flat_rows": f"size(ratings) = {len(RATINGS)} AND array_min(ratings) = array_max(ratings)",
-        "unranked_rows": f"size(ranks) = {len(IMPORTANCES)} AND size(array_distinct(ranks)) < size(ranks)",
+        "flat_rows": f"size(ratings) = {len(RATINGS)} AND array_min(ratings) = array_max(ratings)"
+        f" AND array_min(ratings) BETWEEN 1 AND {RATING_TOP}",
+        "unranked_rows": f"size(ranks) = {len(IMPORTANCES)} AND sort_array(ranks) <> sequence(1, {len(IMPORTANCES)})",
         "contradictory_rows": "nps_category = 'promoter' AND overall BETWEEN 1 AND 2"
         f" OR nps_category = 'detractor' AND overall = {RATING_TOP}",
     }
@@ -142,7 +143,7 @@ def company_sector_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alias_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many responses and spellings each alias rewrites, and whether it only leads to another alias."""
-    aliases = read_table(spark, data_dir, ALIASES, ["alias_name", "canonical_name"])
+    aliases = unique_aliases(read_table(spark, data_dir, ALIASES))
     spellings = raw_responses(spark, data_dir, [COMPANY]).groupBy(F.col(COMPANY).alias("alias_name")).count()
     usage = normalize_names(spellings, "alias_name").join(aliases, "alias_name", "left_semi").groupBy("alias_name")
     counts = usage.agg(F.sum("count").alias("response_count"), F.count("*").alias("spelling_count"))

@@ -8,8 +8,9 @@ SELECT
 FROM (
     SELECT
         company_name,
-        count(rating) = 8 AND count(DISTINCT rating) = 1 AS flat,
-        count(importance) = 8 AND count(DISTINCT importance) < 8 AS unranked,
+        count(rating) = 8 AND count(DISTINCT rating) = 1 AND min(rating) BETWEEN 1 AND 7 AS flat,
+        count(importance) = 8 AND count(DISTINCT importance) FILTER (importance IN (1, 2, 3, 4, 5, 6, 7, 8)) < 8
+            AS unranked,
         CASE nps_category WHEN 'promoter' THEN number BETWEEN 1 AND 2 WHEN 'detractor' THEN number = 7 END
             AS contradictory
     FROM named JOIN attribute_answers USING (row_no) JOIN answer_cells USING (row_no)
