@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from voxtally.expected import with_shared_views
-from voxtally.sources.tables import COLUMN_TYPES, table_path
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -19,9 +18,9 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 def run_sql(statement: str, data_dir) -> duckdb.DuckDBPyRelation:
     """Evaluate SQL over the tables of a data folder."""
     connection = duckdb.connect()
-    for name in COLUMN_TYPES:
-        path = Path(table_path(data_dir, name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in statement:
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.sql(statement)
 
 

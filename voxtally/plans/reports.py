@@ -28,7 +28,6 @@ from voxtally.operators.subsectors import attach_subsector_by_name
 from voxtally.plans.inputs import (
     COMPANY_KEYS,
     CX_COLUMNS,
-    EARLIER_RUN,
     SCORING_COLUMNS,
     cleaned_responses,
     company_responses,
@@ -218,8 +217,11 @@ def company_rolling_nps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_changes_between_runs(spark: SparkSession, data_dir: str, earlier_run: str = EARLIER_RUN) -> DataFrame:
-    """Today's company scores beside an earlier run's: added, updated, only renumbered, or unchanged."""
+def score_changes_between_runs(spark: SparkSession, data_dir: str, earlier_run: str) -> DataFrame:
+    """Today's company scores beside an earlier run's: added, updated, only renumbered, or unchanged.
+
+    ``earlier_run`` is the date or time before which that run's responses were loaded.
+    """
     responses = company_responses(spark, data_dir, ["loaded_at", *SCORING_COLUMNS])
     totals = materialize(score_totals(responses, *COMPANY_KEYS, loaded_before(earlier_run).alias("seen_earlier")))
 
