@@ -16,7 +16,8 @@ def network_files(data_dir: str) -> dict[str, bytes]:
 
 def scores_one_by_one(data_dir: str, texts: Iterable[str]) -> dict[str, np.ndarray]:
     files = network_files(data_dir)
-    network, tokenizer = onnxruntime.InferenceSession(files["model.onnx"]), Tokenizer.from_buffer(files["tokenizer.json"])
+    network = onnxruntime.InferenceSession(files["model.onnx"])
+    tokenizer = Tokenizer.from_buffer(files["tokenizer.json"])
     encoded = {text: np.array([tokenizer.encode(text).ids]) for text in texts}
     return {
         text: network.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})[0][0]

@@ -82,10 +82,8 @@ def test_mixed_line_ends_stray_quotes_and_repeated_headers(splitting, tmp_path):
     (tmp_path / "2.csv").write_bytes(b'\xef\xbb\xbfa,"a"\r\n4,South\n5,"two\r\nlines"\r\n\r\n6,lone\r')
     rows = read_csv(splitting, str(tmp_path), position_column="line")
     assert rows.dtypes == [("line", "bigint"), ("a", "bigint"), ("a.1", "string")]
-    assert_same_rows(
-        rows,
-        [(2, 1, "North"), (3, 2, None), (4, 3, "Best Bank"), (6, 4, "South"), (7, 5, "two\r\nlines"), (10, 6, "lone\r")],
-    )
+    first_file = [(2, 1, "North"), (3, 2, None), (4, 3, "Best Bank")]
+    assert_same_rows(rows, [*first_file, (6, 4, "South"), (7, 5, "two\r\nlines"), (10, 6, "lone\r")])
 
 
 @pytest.mark.parametrize(

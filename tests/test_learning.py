@@ -135,7 +135,7 @@ def test_suggested_subsectors_come_from_training_companies(spark, any_data, typi
 
 
 def test_topics_account_for_every_comment(spark, any_data):
-    written = dict(shared_sql("SELECT sector, count(*) FROM scored WHERE comment_text IS NOT NULL GROUP BY 1", any_data))
+    written = dict(shared_sql("SELECT sector, count(*) FROM scored WHERE comment_text <> '' GROUP BY 1", any_data))
     counted = Counter()
     for sector, *_, comment_count, share in rows_of(comment_topics(spark, any_data)):
         counted[sector] += comment_count

@@ -183,7 +183,8 @@ def test_weights_on_the_command_line_label_like_the_supplied_model(spark, tmp_pa
     )
     options = {"data-dir": data, "weights": f"{data}/sentiment_weights.parquet", "result": f"{tmp_path}/labels"}
     assert cli.main(["comment_sentiment_model", *(f"--{name}={value}" for name, value in options.items())]) == 0
-    assert rows_of(spark.read.parquet(options["result"])) == rows_of(comment_sentiment_model(spark, data)) == [(1, "POSITIVE")]
+    labelled = rows_of(spark.read.parquet(options["result"]))
+    assert labelled == rows_of(comment_sentiment_model(spark, data)) == [(1, "POSITIVE")]
 
 
 def test_stored_labels_are_tied_to_their_model(spark, tmp_path):

@@ -62,7 +62,8 @@ def test_loads_merge_to_the_same_table_in_any_order(spark, tmp_path, order):
 
 def test_each_call_of_the_merge_job_adds_one_load(spark, tmp_path):
     for name, load in {"first": [response(1), response(2)], "second": [response(3, i=1)]}.items():
-        current = merge_responses(spark, write_data_folder(tmp_path / name, survey_responses=load), f"{tmp_path}/out", name)
+        data = write_data_folder(tmp_path / name, survey_responses=load)
+        current = merge_responses(spark, data, f"{tmp_path}/out", name)
     assert_same_rows(current.select("row_no", "i"), [(2, 2), (3, 1)])
 
 

@@ -50,7 +50,11 @@ EXPECTED = {
         ("BIRCH", "COMP_00002", "COMP_00001", None, "MOBILE", "misassigned"),
     ],
     "subsector_sector_mismatches": [("BIRCH", "MOBILE", "BANKING", "other_sector")],
-    "cx_missing_rating_effect": [("ALDER", 1, 0, 75.0, 75.0), ("ALDER", 2, 0, 100.0, 100.0), ("BIRCH", 1, 1, 87.5, 100.0)],
+    "cx_missing_rating_effect": [
+        ("ALDER", 1, 0, 75.0, 75.0),
+        ("ALDER", 2, 0, 100.0, 100.0),
+        ("BIRCH", 1, 1, 87.5, 100.0),
+    ],
     "rekeyed_subsector_lookup": [("COMP_00001", "ALDER", None), ("COMP_00002", "BIRCH", "MOBILE")],
     "company_subsector_scores": [
         ("COMP_00001", "ALDER", 1, 75.0, "MOBILE", 2),
@@ -109,7 +113,11 @@ def test_league_table_and_changes_since_an_earlier_run(spark, survey):
 @pytest.mark.parametrize(
     "name, part, expected",
     [
-        ("attribute_priorities", "company_name = 'BIRCH' AND points_lost > 0", [("BIRCH", 1, RATINGS[0], 0.125, 12.5, 1)]),
+        (
+            "attribute_priorities",
+            "company_name = 'BIRCH' AND points_lost > 0",
+            [("BIRCH", 1, RATINGS[0], 0.125, 12.5, 1)],
+        ),
         (
             "nps_by_demographics",
             "age_category = 'ALL' AND income_category = 'ALL'",

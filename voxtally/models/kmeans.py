@@ -22,14 +22,14 @@ MAX_STEPS = 500
 
 @dataclass(frozen=True, eq=False)
 class Segmentation:
-    """The fitted model, None if there were no points, and the exact mean of each segment."""
+    """The fitted model, None if there were no two distinct points, and the exact mean of each segment."""
 
     model: KMeansModel | None
     centres: list[list[float] | None]
 
     def assign(self, rows: DataFrame, point: str) -> DataFrame:
         """Append each row's ``segment`` and its ``distance`` from that segment's centre."""
-        placed = _placed(self.model, rows, point) if self.model else rows.withColumn("segment", F.lit(None).cast("int"))
+        placed = _placed(self.model, rows, point) if self.model else rows.withColumn("segment", F.lit(0))
         centre = F.get(constant(self.centres, "array<array<double>>"), "segment")
         squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
         return placed.withColumn("distance", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)))
@@ -43,8 +43,8 @@ def fit_segments(rows: DataFrame, point: str, segments: int, seed: int = 0) -> S
     """Cluster an array column of numbers. All segments are used if there are that many distinct points."""
     distinct = rows.groupBy(F.col(point).alias("point")).agg(F.count("*").alias("times"))
     points = materialize(distinct.sortWithinPartitions("point"))
-    if points.isEmpty():
-        return Segmentation(None, [])
+    if len(first := points.take(2)) < 2:
+        return Segmentation(None, [row.point for row in first])
     vectors = points.withColumn("_vector", array_to_vector("point"))
 
     def fit(start: int) -> tuple[int, float, int, KMeansModel]:

@@ -42,7 +42,8 @@ class Lexicon:
         entries = self.entries.select("word", "polarity").dropna()
         if len(inline := entries.take(MAX_INLINE_WORDS + 1)) > MAX_INLINE_WORDS:
             matched = lookup_join(rows.select(key, F.explode_outer(words(text)).alias("word")), entries, "word")
-            return matched.groupBy(key).agg(F.count("polarity").alias("matched_words"), F.sum("polarity").alias("total"))
+            totals = F.count("polarity").alias("matched_words"), F.sum("polarity").alias("total")
+            return matched.groupBy(key).agg(*totals)
         polarities = dict(inline)
         listed = F.filter(words(F.coalesce(text, F.lit(""))), lambda word: word.isin(*polarities))
         lookup = constant(polarities, "map<string,bigint>")

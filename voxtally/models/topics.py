@@ -20,8 +20,10 @@ from voxtally.sources.scratch import materialize
 MIN_TERM_LENGTH = 3
 TYPICAL_WORDS = 8
 # How far a word's rank within a theme is discounted for being common everywhere (Sievert and Shirley, 2014).
-COMMON_WORD_DISCOUNT = 0.7
+COMMON_WORD_DISCOUNT = 0.4
 SMOOTHING = 0.05
+# Themes start almost alike, so that the strongest divisions among the texts emerge first.
+FIRST_CONTRAST = 0.05
 TRAINING_STEPS = 15
 NO_TERMS = "(no usable words)"
 
@@ -64,10 +66,11 @@ def fit_topics(rows: DataFrame, context: str, text: str, topics: int, seed: int
     # Terms hold only letters, so the context cannot be mistaken for one.
     terms = F.array_append("terms", F.concat_ws("", F.lit("#"), context)).alias("terms")
     distinct = usable.groupBy(terms).agg(F.expr("1 + ln(count(*)) AS weight"))
-    occurrences = materialize(distinct.selectExpr("monotonically_increasing_id() AS text_no", "weight", "explode(terms) AS term"))
+    numbered = distinct.withColumn("text_no", F.monotonically_increasing_id())
+    occurrences = materialize(numbered.selectExpr("text_no", "weight", "explode(terms) AS term"))
 
-    arbitrary = F.array(*(F.xxhash64("term", F.lit(seed), F.lit(topic)) / 2.0**63 for topic in range(topics)))
-    informed = occurrences.withColumn("evidence", arbitrary)
+    arbitrary = f"{FIRST_CONTRAST}D * xxhash64(term, {seed}, topic) / pow(2, 63)"
+    informed = occurrences.withColumn("evidence", F.expr(f"transform(sequence(1, {topics}), topic -> {arbitrary})"))
     for _ in range(TRAINING_STEPS):
         counts = materialize(_term_counts(informed, topics))
         evidence = _with_evidence(counts, topics)
@@ -81,7 +84,7 @@ def _term_counts(informed: DataFrame, topics: int) -> DataFrame:
     texts = informed.groupBy("text_no", "weight").agg(
         _sums("evidence[{}]", topics).alias("totals"), F.collect_list("term").alias("terms")
     )
-    odds = F.array(*(F.exp(F.col("totals")[topic] - F.array_max("totals")) for topic in range(topics)))
+    odds = F.expr("transform(totals, total -> exp(total - array_max(totals)))")
     scale = F.expr("weight / aggregate(odds, 0D, (total, each) -> total + each)")
     shared = texts.withColumn("odds", odds).withColumn("scale", scale).withColumn("term", F.explode("terms"))
     return shared.groupBy("term").agg(_sums("scale * odds[{}]", topics).alias("counts"))
@@ -89,8 +92,8 @@ def _term_counts(informed: DataFrame, topics: int) -> DataFrame:
 
 def _with_evidence(counts: DataFrame, topics: int) -> DataFrame:
     totals = counts.agg(_sums(f"counts[{{}}] + {SMOOTHING}", topics)).first()[0]
-    evidence = (F.log((F.col("counts")[topic] + SMOOTHING) / F.lit(total)) for topic, total in enumerate(totals))
-    return counts.withColumn("evidence", F.array(*evidence))
+    evidence = F.zip_with("counts", constant(totals, "array<double>"), lambda n, total: F.log((n + SMOOTHING) / total))
+    return counts.withColumn("evidence", evidence)
 
 
 def _typical_words(terms: DataFrame, topics: int) -> list[str]:

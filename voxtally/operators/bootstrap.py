@@ -30,7 +30,13 @@ _COUNT_OF_DRAW = np.searchsorted(
 
 
 def with_ratio_interval(
-    groups: DataFrame, rows: DataFrame, keys: Sequence[str], size: str, unit: str, ratio: Sequence[str], level: float = 0.95
+    groups: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    unit: str,
+    ratio: Sequence[str],
+    level: float = 0.95,
 ) -> DataFrame:
     """Append to each group the ``interval``, a lower and an upper bound, of the ``ratio`` of two sums over its rows.
 

@@ -32,7 +32,9 @@ def _pairs_of_recurring_items(members: DataFrame, tile_size: int) -> DataFrame:
     tiled = lookup_join(recurring, sizes, "list_id").withColumn("tile", F.expr("pmod(xxhash64(item), tiles)"))
     tiles = tiled.groupBy("list_id", "times", "tiles", "tile").agg(F.collect_list("item").alias("items"))
     keys = ["list_id", "low", "high"]
-    lower = tiles.selectExpr("list_id", "times", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "items AS xs")
+    lower = tiles.selectExpr(
+        "list_id", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "items AS xs", "times"
+    )
     higher = tiles.selectExpr("list_id", "explode(sequence(0L, tile)) AS low", "tile AS high", "items AS ys")
     tile_pairs = spread(lower, *keys).join(higher, keys)
     pairs = tile_pairs.withColumn("x", F.explode("xs")).withColumn("y", F.explode("ys")).where("low < high OR x < y")

@@ -154,7 +154,9 @@ class CompactedLog:
     receipt, so a crash at any point changes no result.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, compact: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, compact: Callable[[DataFrame], DataFrame] | None = None
+    ):
         self.spark = spark
         self.path = path
         self._base = SnapshotTable(spark, f"{path}/base")
