@@ -13,9 +13,7 @@ from voxtally.llm.corpus import WORD
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "ONE", "É é\xa0x 好 😀\x00\x1c", "x" * 300 + " y", "x" * 299 + "z y"]
 # Names that the operators use for working columns, and one that needs quoting.
-CLASHING = (
-    "row", "key", "block", "rank", "score", "digest", "size", "draw", "seed", "words", "n_words", "copies", "_salt", "a.b"
-)
+CLASHING = tuple("row key block rank score digest size draw seed words n_words copies _salt a.b".split())
 
 
 def words(text: str | None) -> list[str]:

@@ -33,7 +33,7 @@ def test_suffix_array_orders_and_groups_like_sorting(symbols, depth):
     "html, paragraphs",
     [
         ("<title>t</title><style>p{}</style><script>var t='</p>x';</script>a<!-- <p>b -->c", ["ac"]),
-        ("<P>un<B>believ</B>able &amp;lt; &#233;&nbsp;\n x<p><b>open<br>line", ["unbelievable &lt; é x", "open", "line"]),
+        ("<P>un<B>like</B>ly &amp;lt; &#233;&nbsp;\n x<p><b>open<br>line", ["unlikely &lt; é x", "open", "line"]),
         ('<p title="a>b" x=\'<\'>1 < 2 <3</p></div></b>tail<a href="', ["1 < 2 <3", "tail"]),
         ("<nav><ul><li>a<li>b</nav><div class='top-ad'><div>c</div>d</div><p class=shadow>e<form>f</form>", ["e"]),
         ("<ul><li class=share>a<li>b</ul><p class=notice>c<p>d<span hidden>e</span>", ["b", "d"]),

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 from tests.comparison import assert_same_rows, table
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns
@@ -36,7 +36,8 @@ def overlaps_by_brute_force(rows, items):
     found = {}
     for item_id, item in sorted((item_id, split(text)) for item_id, text in items):
         for doc_id, text in rows if len(item) >= MIN_ITEM_WORDS else []:
-            equal = {(at, at - place) for at, word in enumerate(split(text)) for place, own in enumerate(item) if word == own}
+            pairs = product(enumerate(split(text)), enumerate(item))
+            equal = {(at, at - place) for (at, word), (place, own) in pairs if word == own}
             for start, shift in {(at - back, shift) for at, shift in equal for back in range(WINDOW)}:
                 if sum((start + at, shift) in equal for at in range(WINDOW)) >= min(len(item), WINDOW - SUBSTITUTIONS):
                     found.setdefault((doc_id, start), item_id)
@@ -51,9 +52,11 @@ def test_overlaps_equal_brute_force(large_spark):
         passage = list(pick.choice(passages))
         for at in pick.sample(range(len(passage)), pick.randrange(5)):
             passage[at] = "other"
-        text = pick.choice([" ", ", ", "\n"]).join(prose(pick, pick.randrange(3)) + passage + prose(pick, pick.randrange(3)))
+        gap = pick.choice([" ", ", ", "\n"])
+        text = gap.join(prose(pick, pick.randrange(3)) + passage + prose(pick, pick.randrange(3)))
         texts.append(pick.choice([str.upper, str.lower])(text))
-    rows = [*enumerate([*texts, *ODD_TEXTS, " ".join(prose(pick, 50_000) + passages[5])]), (None, " ".join(passages[6]))]
+    texts += [*ODD_TEXTS, " ".join(prose(pick, 50_000) + passages[5])]
+    rows = [*enumerate(texts), (None, " ".join(passages[6]))]
     items = [*enumerate(map(" ".join, passages * 2)), (90, None), (91, "")]
     expected = overlaps_by_brute_force(rows, items)
     assert 80 < len({doc_id for doc_id, *_ in expected}) < 250
@@ -65,7 +68,8 @@ def test_contaminated_documents_go_and_others_keep_their_columns(spark):
     clean = [(2, None), (3, "What is the name of the cat?"), (3, "What is the name of the cat?")]
     docs = with_clashing_columns(documents(spark, [(1, item.replace("river", "canal")), (None, item), *clean]))
     benchmark = with_clashing_columns(table(spark, BENCHMARK, [(7, item)]))
-    assert_same_rows(drop_contaminated(docs, benchmark).drop("lang", "source", "n_chars"), [(*row, *CLASHING) for row in clean])
+    kept = drop_contaminated(docs, benchmark).drop("lang", "source", "n_chars")
+    assert_same_rows(kept, [(*row, *CLASHING) for row in clean])
     assert_same_rows(
         flag_contaminated(docs, benchmark).drop("n_windows"),
         [(1, True, 7), (None, True, 7), (2, False, None), (3, False, None), (3, False, None)],

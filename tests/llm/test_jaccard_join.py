@@ -53,7 +53,8 @@ def test_groups_and_link_counts_equal_brute_force(request, session, width, perce
     texts += [prose(pick, pick.randrange(1, 12), 2) for _ in range(80)]
     texts += [long_text, edited(pick, long_text, 100), long_text[:15_000], list("abcdefg"), list("ABCDEFGH")]
     texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS[:3], "É", "é"]
-    rows = [*zip(pick.sample(range(-500, 500), len(texts)), texts), (None, texts[0]), (None, "alone"), *[(900, "twice")] * 2]
+    rows = [*zip(pick.sample(range(-500, 500), len(texts)), texts)]
+    rows += [(None, texts[0]), (None, "alone"), (900, "twice"), (900, "twice")]
     found = similarity_groups(documents(request.getfixturevalue(session), rows), width, percent, tile)
     assert_same_rows(found, groups_by_brute_force(rows, width, percent))
 

@@ -11,8 +11,8 @@ from tests.llm.corpora import CLASHING, documents, with_clashing_columns
 from voxtally.llm.mixing import HASH_BITS, SourceMix, hash_thresholds
 
 
-def corpus(spark, **documents_per_source):
-    sources = [None if name == "unnamed" else name for name, count in documents_per_source.items() for _ in range(count)]
+def corpus(spark, **counts):
+    sources = [None if name == "unnamed" else name for name, count in counts.items() for _ in range(count)]
     return documents(spark, [(number, "word " * 10, "en", source) for number, source in enumerate(sources)])
 
 
@@ -54,10 +54,12 @@ def test_smaller_mix_is_part_of_a_larger_one_and_unweighted_sources_go(spark):
 
 
 def test_odd_rows_are_taken_as_the_report_says(spark):
-    rows = [(1, None, None, "void"), (2, "", None, "a"), (None, "x y", None, None), *[(3, "w " * 100_000, None, "a")] * 2]
+    book = (3, "w " * 100_000, None, "a")
+    rows = [(1, None, None, "void"), (2, "", None, "a"), (None, "x y", None, None), book, book]
     mix = SourceMix(with_clashing_columns(documents(spark, rows)), (1,))
     report = rows_of(mix.report().select("doc_id", "size", "source_size", "copies"))
-    assert_same_rows([row[:3] for row in report], [(1, 0, 0), (2, 0, 200_000), (None, 2, 2), *[(3, 100_000, 200_000)] * 2])
+    sizes = [(1, 0, 0), (2, 0, 200_000), (None, 2, 2), *[(3, 100_000, 200_000)] * 2]
+    assert_same_rows([row[:3] for row in report], sizes)
     taken = rows_of(mix.documents())
     assert Counter(row[0] for row in taken) == Counter(row[0] for row in report for _ in range(row[3]))
     assert {row[5:] for row in taken if row[0] is None} == {(*CLASHING, copy_no) for copy_no in (1, 2, 3)}

@@ -40,7 +40,8 @@ def test_counts_equal_those_of_whole_texts(spark, name, by_word):
     texts += [f"a few words {run * 900} and more words " * 2 for run in ("ab", " ", "!", "́", "'s")]
     rows = [*enumerate([*texts, *ODD_TEXTS, "plain words here " * 5000]), (0, texts[0]), *[(None, texts[-1])] * 2]
     whole = [text or "" for _, text in rows]
-    expected = [(row[0], len(text.encode()), count) for row, text, count in zip(rows, whole, whole_text_counts(name, whole))]
+    counts = whole_text_counts(name, whole)
+    expected = [(row[0], len(text.encode()), count) for row, text, count in zip(rows, whole, counts)]
     docs = with_clashing_columns(documents(spark, rows))
     assert_same_rows(count_tokens(docs, tokenizer_path(name), chunk=150, overlap=70, by_word=by_word), expected)
 

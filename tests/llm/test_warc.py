@@ -47,7 +47,8 @@ def test_pages_come_back_exactly_and_copies_as_revisits(large_spark, tmp_path):
 
 
 def test_pushed_filters_keep_the_rows_that_spark_would(spark, tmp_path, capsys):
-    headers = [[("WARC-Type", kind), ("WARC-Target-URI", uri)] for kind in ("response", "request") for uri in ("ab", "b", None)]
+    kinds, uris = ("response", "request"), ("ab", "b", None)
+    headers = [[("WARC-Type", kind), ("WARC-Target-URI", uri)] for kind in kinds for uri in uris]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(encode_record(each, b"x") for each in headers))
     columns = ["record_type", "target_uri", "offset"]
     everything = read_warc(spark, str(tmp_path)).select(columns).cache()

@@ -109,7 +109,8 @@ def calibrate(
     verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
     steps = F.create_map(*(part for rule, signal in rules.items() for part in (F.lit(rule), _step(signal))))
     holdout = measured.where("NOT base_failed").join(verdicts, "doc_id")
-    by_step = holdout.select("stratum", "good", F.explode(steps).alias("rule", "step")).groupBy("stratum", "rule", "step")
+    signals = holdout.select("stratum", "good", F.explode(steps).alias("rule", "step"))
+    by_step = signals.groupBy("stratum", "rule", "step")
     histogram = materialize(by_step.agg(F.expr("count_if(good) AS good"), F.expr("count_if(NOT good) AS bad")))
     tests = max(histogram.select("stratum", "rule").distinct().count(), 1)
 

@@ -33,7 +33,9 @@ shingles AS (
 sizes AS (SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 links AS (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared FROM shingles x JOIN shingles y USING (s) GROUP BY ALL)
+    FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared FROM shingles x JOIN shingles y USING (s) GROUP BY ALL
+    )
     JOIN sizes x ON x.doc_id = a
     JOIN sizes y ON y.doc_id = b
     WHERE a <> b AND 100 * shared >= 75 * (x.n + y.n - shared)

@@ -8,7 +8,7 @@ so no amount of harmless text hides an offence.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +87,7 @@ class ToxicityModel:
     bias: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_per_class: int = 5000, max_cues: int = 20_000) -> "ToxicityModel":
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_per_class: int = 5000, max_cues: int = 20_000) -> Self:
         """Learn from at most ``max_per_class`` toxic and as many clean documents, drawn by a hash of their ID.
 
         ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Other values are ignored, a document with both labels

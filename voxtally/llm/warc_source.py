@@ -140,7 +140,8 @@ class WarcReader(ds.DataSourceReader):
         return [0, *offsets, file.size]
 
     def read(self, partition: ByteRanges) -> Iterator[pa.RecordBatch]:
-        types = dict.fromkeys(self.header_columns, pa.string()) | {name: both[1] for name, both in _OTHER_COLUMNS.items()}
+        types = dict.fromkeys(self.header_columns, pa.string())
+        types |= {column: arrow_type for column, (_, arrow_type) in _OTHER_COLUMNS.items()}
         schema = pa.schema([(column, types[column]) for column in self.columns])
         rows, size = [], 0
         for row in self._rows(partition):
