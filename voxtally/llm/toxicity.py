@@ -35,6 +35,7 @@ DROPOUT = 0.7
 # The chance that a training document is labelled toxic for no reason that the model can see.
 UNEXPLAINED = 0.02
 LOWEST_BIAS = -11.0
+FIRST_WEIGHT = 4.0
 STEPS = 600
 
 _LETTERS_AND_DIGITS = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
@@ -219,10 +220,10 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
         by_bias = by_sentence.sum() + (by_doc * without_cues).sum() * -np.expm1(-background)
         return np.append(np.bincount(cues, by_sentence[sentences], n_cues) + penalty, by_bias)
 
-    lowest = np.append(np.zeros(n_cues), LOWEST_BIAS)
-    generous = _descend(lambda values: gradient(values, DROPOUT, L1_PENALTY), lowest, lowest, np.inf)
-    # Hiding sentences overrates ambiguous cues. On whole documents the weights may then fall, but not rise.
-    fitted = _descend(lambda values: gradient(values, 0, 0), generous, lowest, generous)
+    lowest, start, highest = (np.append(np.full(n_cues, weight), LOWEST_BIAS) for weight in (0, FIRST_WEIGHT, np.inf))
+    generous = _descend(lambda values: gradient(values, DROPOUT, L1_PENALTY), start, lowest, highest)
+    # Hiding sentences overrates ambiguous cues. On whole documents the weights may then only fall, and the bias rise.
+    fitted = _descend(lambda values: gradient(values, 0, 0), generous, lowest, np.append(generous[:-1], 0))
     return fitted[:-1], float(fitted[-1])
 
 
