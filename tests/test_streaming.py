@@ -13,7 +13,7 @@ from voxtally.expected import expected_sql
 from voxtally.jobs import JOBS
 from voxtally.session import background_actions
 from voxtally.sources.stores import SnapshotTable
-from voxtally.sources.tables import COLUMN_TYPES, EXPORTS, RESPONSES, SIGNUPS
+from voxtally.sources.tables import EXPORTS, RESPONSES, SIGNUPS
 from voxtally.streaming.runtime import Pace, StreamJob
 from voxtally.streaming.scores import stream_latest_response_nps, stream_sector_scores
 
@@ -38,7 +38,7 @@ def crash_after_storing(monkeypatch, fatal_batch: int) -> None:
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 def test_restart_after_a_crash_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, name):
     data, tables = tmp_path / "data", hostile_tables(seed=2, responses=400)
-    for table in COLUMN_TYPES:
+    for table in tables:
         for rows in (tables[table][0::3], tables[table][1::3]) if table in STREAMED_TABLES else [tables[table]]:
             add_file(data, table, rows)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash staged"):

@@ -79,11 +79,17 @@ def _crowded_blocks(members: DataFrame, max_block_size: int) -> DataFrame:
     return sizes.where(F.col("size") > max_block_size)
 
 
-def _matches_within_blocks(members: DataFrame) -> DataFrame:
-    """Members of a block differ only in their ``rest``, so whole names are compared just once per pair."""
-    anchors = members.where("anchor").selectExpr("block", "name AS shorter", "rest AS shorter_rest")
+def _matches_within_blocks(members: DataFrame, max_block_size: int) -> DataFrame:
+    """Members of a block differ only in their ``rest``, so whole names are compared just once per pair.
+
+    The anchors of a block that stayed crowded are dealt into parts, each of which meets all its members.
+    """
+    parts = F.coalesce(F.ceil(F.col("size") / max_block_size), F.lit(1))
+    dealt = members.where("anchor").withColumn("part", F.pmod(F.xxhash64("name"), parts))
+    anchors = dealt.selectExpr("block", "part", "name AS shorter", "rest AS shorter_rest")
+    copies, keys = members.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))), ["block", "part"]
     # The planner does not see that filing multiplies the names, and might broadcast them.
-    candidates = spread(anchors, "block").hint("merge").join(spread(members, "block"), "block")
+    candidates = spread(anchors, *keys).hint("merge").join(spread(copies, *keys), keys)
     close = candidates.where(
         f"IF(anchor, shorter < name, shorter <> name) AND levenshtein(shorter_rest, rest, {MAX_DISTANCE}) >= 0"
     )
@@ -105,7 +111,7 @@ def near_matches(names: DataFrame, column: str, max_block_size: int = MAX_BLOCK_
         members = _split_blocks(pending)
         crowded = materialize(_crowded_blocks(members, max_block_size))
         marked = lookup_join(members, crowded, "block")
-        settled.append(marked.where("size IS NULL OR NOT divisible").select(*members.columns))
+        settled.append(marked.where("size IS NULL OR NOT divisible").select(*members.columns, "size"))
         if crowded.where("divisible").isEmpty():
-            return _matches_within_blocks(reduce(DataFrame.union, settled))
+            return _matches_within_blocks(reduce(DataFrame.union, settled), max_block_size)
         pending = materialize(marked.where("divisible").select(*members.columns))
