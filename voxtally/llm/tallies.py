@@ -29,7 +29,8 @@ from voxtally.operators.partitions import planned_bytes, scan_partition_bytes, s
 from voxtally.sources.scratch import materialize_bucketed, prompt_shuffle_cleanup
 from voxtally.sources.shipping import ship_package
 
-_SMALLEST_BLOCK = 2**19
+# Every block writes to every shard, so tiny blocks would make many tiny rows.
+_SMALLEST_BLOCK = 2**20
 _MAX_BUCKETS = 100_000
 
 
@@ -87,7 +88,7 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     """Number runs of neighbouring rows that hold a quarter of a scan partition's bytes, or less in a small table."""
     spark = rows.sparkSession
     share_of_a_core = planned_bytes(rows) // spark.sparkContext.defaultParallelism
-    size = min(scan_partition_bytes(spark) // 4, max(share_of_a_core, _SMALLEST_BLOCK))
+    size = max(min(scan_partition_bytes(spark) // 4, share_of_a_core), _SMALLEST_BLOCK)
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block, passed = TaskContext.get().partitionId() << 32, 0
