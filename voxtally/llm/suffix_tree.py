@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxtally.llm.corpus import text_or_empty
-from voxtally.llm.tallies import SUM, Tally, map_blocks
+from voxtally.llm.tallies import SUM, Round, Tally, map_blocks
 from voxtally.llm.words import Words, chain
 from voxtally.sources.tables import require_columns
 
@@ -78,7 +78,8 @@ class SuffixTree:
         require_columns(docs, ["doc_id", "text"])
         trained = F.coalesce(train, F.lit(False)).alias("trained")
         rows = docs.select(F.col("doc_id").cast("long"), trained, text_or_empty().alias("text"))
-        return map_blocks(rows, self._score_block, [SUM] * (self.max_depth + 2), _SCORES)
+        rounds = [SUM] * (self.max_depth + 1) + [Round(np.add, answer=self._test)]
+        return map_blocks(rows, self._score_block, rounds, _SCORES)
 
     def _score_block(self, block: pa.Table) -> Generator[Tally, np.ndarray, dict]:
         words = Words.of(pc.ascii_lower(block["text"]))
@@ -87,8 +88,8 @@ class SuffixTree:
 
         levels = yield from self._grow(tokens, trains)
         contexts = np.concatenate([level.context for level in levels])
-        statistics = yield Tally(contexts, _evidence(levels, trains))
-        base, probability, depth = self._predict(levels, statistics)
+        followers = yield Tally(contexts, lambda: self._evidence(levels, trains))
+        base, probability, depth = self._predict(levels, followers)
 
         firsts = np.cumsum(sizes) - sizes
         return {
@@ -118,31 +119,31 @@ class SuffixTree:
             levels.append(_Level(at, contexts, level.count[frequent], (yield Tally(grams, trains[at]))))
         return levels
 
-    def _predict(self, levels: list[_Level], statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _evidence(self, levels: list[_Level], trains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each token adds to its contexts' number of distinct next tokens, and to their gain."""
+        shares, gains, in_suffix = [], [], np.zeros(len(trains))
+        for depth, level in enumerate(levels):
+            weight, count, before = trains[level.at] * _UNITS, np.maximum(level.count, 1), in_suffix[level.at]
+            in_suffix[level.at] = left_out = (count - 1) / np.maximum(level.context_count - 1, 1)
+            ratio = np.divide(left_out, before, out=np.ones(len(before)), where=before > 0)
+            shares.append(weight / count)
+            # The root has no suffix to diverge from, and always passes.
+            gains.append(weight * (np.log(1 + TEST_MIXTURE * (ratio - 1)) if depth else abs(self.min_gain) + 1))
+        return np.concatenate(shares), np.concatenate(gains)
+
+    def _test(self, followers: np.ndarray, gain: np.ndarray) -> np.ndarray:
+        """A context's number of distinct next tokens if it is retained, and otherwise 0."""
+        return np.where(gain >= self.min_gain * _UNITS, (followers + _UNITS // 2) // _UNITS, 0)
+
+    def _predict(self, levels: list[_Level], followers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's probability at the root and in its longest retained context, and that context's depth."""
-        by_level = np.split(statistics, np.cumsum([len(level.at) for level in levels])[:-1])
-        root, vocabulary = levels[0], round(statistics[0, 0] / _UNITS)
-        base = (root.count + PSEUDO_COUNT) / (root.context_count + PSEUDO_COUNT * (vocabulary + 1))
+        root, vocabulary = levels[0], followers[0]
+        base = (root.count + PSEUDO_COUNT) / (root.context_count[0] + PSEUDO_COUNT * (vocabulary + 1))
         probability, depths = base.copy(), np.zeros(len(base), np.int16)
+        by_level = np.split(followers, np.cumsum([len(level.at) for level in levels]))
         for depth in range(1, len(levels)):
-            level, (followers, gain) = levels[depth], by_level[depth].T
-            retained = gain >= self.min_gain * _UNITS
+            level, retained = levels[depth], np.flatnonzero(by_level[depth])
             at, own = level.at[retained], np.maximum(level.count[retained] - self.discount, 0)
-            handed_down = self.discount * np.rint(followers[retained] / _UNITS) * probability[at]
+            handed_down = self.discount * by_level[depth][retained] * probability[at]
             probability[at], depths[at] = (own + handed_down) / level.context_count[retained], depth
         return base, probability, depths
-
-
-def _evidence(levels: list[_Level], trains: np.ndarray) -> np.ndarray:
-    """What each training token adds to its contexts' number of distinct next tokens, and to their gain."""
-    evidence = np.zeros((sum(len(level.at) for level in levels), 2))
-    in_suffix, done = np.zeros(len(trains)), 0
-    for level in levels:
-        learnt = np.flatnonzero(trains[level.at])
-        at, count = level.at[learnt], level.count[learnt]
-        left_out = (count - 1) / np.maximum(level.context_count[learnt] - 1, 1)
-        ratio = np.divide(left_out, in_suffix[at], out=np.ones(len(at)), where=in_suffix[at] > 0)
-        evidence[done + learnt, 0] = _UNITS / count
-        evidence[done + learnt, 1] = _UNITS * np.log1p(TEST_MIXTURE * (ratio - 1))
-        in_suffix[at], done = left_out, done + len(level.at)
-    return evidence

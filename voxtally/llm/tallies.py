@@ -35,20 +35,25 @@ _MAX_BUCKETS = 100_000
 
 
 class Tally(NamedTuple):
-    """A block's part in a round: well-mixed 64-bit ``keys``, and for each a value or a row of values.
+    """A block's part in a round: well-mixed 64-bit ``keys``, which may repeat, and a value for each.
 
-    Keys may repeat. Fractional values are rounded after the block has combined them.
+    ``values`` may also be a function that returns several columns of values; it is called only in its own round.
+    Fractional values are rounded after the block has combined them.
     """
 
     keys: np.ndarray
-    values: np.ndarray
+    values: np.ndarray | Callable[[], Sequence[np.ndarray]]
 
 
 class Round(NamedTuple):
-    """How a round combines values, and how much of a key it sends beyond the bits that choose the shard."""
+    """How a round combines values, and how much of a key it sends beyond the bits that choose the shard.
+
+    ``answer`` turns the totals of a key's columns into the one whole number that is sent back.
+    """
 
     combine: np.ufunc
     key_type: type = np.uint64
+    answer: Callable[..., np.ndarray] = np.asarray
 
 
 SUM = Round(np.add)
@@ -110,7 +115,7 @@ def _resume(
         outcome = next(running)
         try:
             for parts in answers.columns[1:]:
-                values = _unpacked(pc.list_flatten(parts), np.int64).reshape(-1, *outcome.values.shape[1:])
+                values = _unpacked(pc.list_flatten(parts), np.int64)
                 outcome = running.send(values[_Groups(outcome.keys).numbers()])
         except StopIteration as finished:
             outcome = finished.value
@@ -126,7 +131,8 @@ def _exchange(blocks: DataFrame, totals: DataFrame | None, program: Program, ste
 
     def ask(block: pa.Scalar, tally: Tally) -> pa.Table:
         groups = _Groups(tally.keys)
-        values = groups.combine(step.combine, tally.values).round().astype(np.int64)
+        given = tally.values() if callable(tally.values) else [tally.values]
+        values = np.column_stack([groups.combine(step.combine, column).round().astype(np.int64) for column in given])
         shard = ((groups.keys >> 32) * np.uint64(shards) >> 32).astype(np.int64)
         # A block without keys asks an empty question, so that every block has an answer in every round.
         shard = shard if len(shard) else np.zeros(1, np.int64)
@@ -137,9 +143,10 @@ def _exchange(blocks: DataFrame, totals: DataFrame | None, program: Program, ste
     def answer(asked: pa.Table) -> pa.Table:
         keys, values = _unpacked(asked["keys"], step.key_type), _unpacked(asked["values"], np.int64)
         groups = _Groups(keys)
-        combined = groups.combine(step.combine, values.reshape(len(keys), len(values) // max(len(keys), 1)))
+        if len(keys):
+            values = step.answer(*(groups.combine(step.combine, column) for column in values.reshape(len(keys), -1).T))
         sizes = pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize
-        answers = _packed(combined[groups.numbers()], np.cumsum(sizes) - sizes)
+        answers = _packed(values[groups.numbers()], np.cumsum(sizes) - sizes)
         return asked.select(["block", "shard"]).append_column("values", answers)
 
     questions = _resume(blocks, totals, program, ask, "block long, shard long, keys binary, values binary")
