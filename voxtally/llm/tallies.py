@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
+from voxtally.llm.packing import pack_keys, pack_numbers, unpack_keys, unpack_numbers
 from voxtally.llm.words import run_starts
 from voxtally.operators.partitions import planned_bytes, scan_partition_bytes, shuffle_tasks
 from voxtally.sources.scratch import materialize_bucketed, prompt_shuffle_cleanup
@@ -46,20 +47,20 @@ class Tally(NamedTuple):
 
 
 class Round(NamedTuple):
-    """How a round combines values, and how much of a key it sends beyond the bits that choose the shard.
+    """How a round combines values, and how many low bytes of a key it sends; the high ones choose the shard.
 
     ``answer`` turns the totals of a key's columns into the one whole number that is sent back.
     """
 
     combine: np.ufunc
-    key_type: type = np.uint64
+    key_bytes: int = 7
     answer: Callable[..., np.ndarray] = np.asarray
 
 
 SUM = Round(np.add)
 MINIMUM = Round(np.minimum)
 # Half the traffic. A few keys in ten thousand share their sum with another key, so counts can only be too high.
-SUM_AT_LEAST = Round(np.add, np.uint32)
+SUM_AT_LEAST = Round(np.add, key_bytes=4)
 
 Program = Callable[[pa.Table], Generator[Tally, np.ndarray, dict]]
 
@@ -115,7 +116,7 @@ def _resume(
         outcome = next(running)
         try:
             for parts in answers.columns[1:]:
-                values = _unpacked(pc.list_flatten(parts), np.int64)
+                values = unpack_numbers(pc.list_flatten(parts))
                 outcome = running.send(values[_Groups(outcome.keys).numbers()])
         except StopIteration as finished:
             outcome = finished.value
@@ -137,16 +138,16 @@ def _exchange(blocks: DataFrame, totals: DataFrame | None, program: Program, ste
         # A block without keys asks an empty question, so that every block has an answer in every round.
         shard = shard if len(shard) else np.zeros(1, np.int64)
         cuts = np.flatnonzero(run_starts(shard))
-        columns = pa.repeat(block, len(cuts)), shard[cuts], _packed(groups.keys.astype(step.key_type), cuts)
-        return pa.table([*columns, _packed(values, cuts)], ["block", "shard", "keys", "values"])
+        columns = pa.repeat(block, len(cuts)), shard[cuts], pack_keys(groups.keys, cuts, step.key_bytes)
+        return pa.table([*columns, pack_numbers(values.ravel(), cuts * len(given))], ["block", "shard", "keys", "values"])
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys, values = _unpacked(asked["keys"], step.key_type), _unpacked(asked["values"], np.int64)
+        keys, values = unpack_keys(asked["keys"], step.key_bytes), unpack_numbers(asked["values"])
         groups = _Groups(keys)
         if len(keys):
             values = step.answer(*(groups.combine(step.combine, column) for column in values.reshape(len(keys), -1).T))
-        sizes = pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize
-        answers = _packed(values[groups.numbers()], np.cumsum(sizes) - sizes)
+        sizes = pc.binary_length(asked["keys"]).to_numpy() // step.key_bytes
+        answers = pack_numbers(values[groups.numbers()], np.cumsum(sizes) - sizes)
         return asked.select(["block", "shard"]).append_column("values", answers)
 
     questions = _resume(blocks, totals, program, ask, "block long, shard long, keys binary, values binary")
@@ -169,15 +170,3 @@ class _Groups:
         numbers = np.empty_like(self._order)
         numbers[self._order] = np.cumsum(self._starts) - 1
         return numbers
-
-
-def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """The rows of ``values`` from each cut to the next, as one binary value each."""
-    offsets = np.append(cuts, len(values)) * (values.nbytes // max(len(values), 1))
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.ravel())]
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts), buffers).cast(pa.binary())
-
-
-def _unpacked(parts: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    joined = pa.concat_arrays(parts.chunks)
-    return np.frombuffer(joined.buffers()[2], dtype, joined.total_values_length // np.dtype(dtype).itemsize)
