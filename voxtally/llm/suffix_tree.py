@@ -60,8 +60,8 @@ class SuffixTree:
     discount: float = 0.9
 
     def __post_init__(self):
-        if self.max_depth < 0 or self.min_count < 2 or not 0 < self.discount <= 1:
-            raise ValueError("Expected max_depth >= 0, min_count >= 2 and 0 < discount <= 1")
+        if self.max_depth < 1 or self.min_count < 2 or not 0 < self.discount <= 1:
+            raise ValueError("Expected max_depth >= 1, min_count >= 2 and 0 < discount <= 1")
 
     def score(self, docs: DataFrame, train: Column) -> DataFrame:
         """Learn from the documents for which ``train`` is true, and score all of them.
@@ -79,7 +79,7 @@ class SuffixTree:
         trained = F.coalesce(train, F.lit(False)).alias("trained")
         rows = docs.select(F.col("doc_id").cast("long"), trained, text_or_empty().alias("text"))
         # Candidates are frequent, so a shard has few of them and four bytes tell them apart.
-        rounds = [SUM] * (self.max_depth + 1) + [Round(np.add, key_bytes=4, answer=self._test)]
+        rounds = [SUM] * self.max_depth + [Round(np.add, key_bytes=4, answer=self._test)]
         return map_blocks(rows, self._score_block, rounds, _SCORES)
 
     def _score_block(self, block: pa.Table) -> Generator[Tally, np.ndarray, dict]:
@@ -106,9 +106,11 @@ class SuffixTree:
 
     def _grow(self, tokens: np.ndarray, trains: np.ndarray) -> Generator[Tally, np.ndarray, list[_Level]]:
         """Count level by level: a context and its next token, if frequent, are a context of the next level."""
-        counts = yield Tally(np.append(tokens, _ROOT), np.append(trains, trains.sum()))
-        root, total = np.broadcast_to(_ROOT, len(tokens)), np.broadcast_to(counts[-1], len(tokens))
-        levels, grams = [_Level(np.arange(len(tokens), dtype=np.int32), root, total, counts[:-1])], tokens
+        # In a large corpus nearly every token is a candidate, so pairs are counted without waiting a round to know.
+        keys = np.concatenate([tokens, chain(np.roll(tokens, 1), tokens), [_ROOT]])
+        counts = yield Tally(keys, np.concatenate([trains, trains, [trains.sum()]]))
+        (singles, pairs), total = counts[:-1].reshape(2, -1), np.broadcast_to(counts[-1], len(tokens))
+        levels, grams = [_Level(np.arange(len(tokens)), np.broadcast_to(_ROOT, len(tokens)), total, singles)], tokens
         for depth in range(self.max_depth):
             level = levels[-1]
             frequent = level.count >= self.min_count
@@ -117,7 +119,8 @@ class SuffixTree:
                 frequent &= tokens[level.at] != _END
             at, contexts = (level.at[frequent] + 1) % len(tokens), grams[frequent]
             grams = chain(contexts, tokens[at])
-            levels.append(_Level(at, contexts, level.count[frequent], (yield Tally(grams, trains[at]))))
+            counts = (yield Tally(grams, trains[at])) if depth else pairs[at]
+            levels.append(_Level(at, contexts, level.count[frequent], counts))
         return levels
 
     def _evidence(self, levels: list[_Level], trains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
