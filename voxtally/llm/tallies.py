@@ -32,6 +32,7 @@ from voxtally.sources.shipping import ship_package
 
 # Every block writes to every shard, so tiny blocks would make many tiny rows.
 _SMALLEST_BLOCK = 2**20
+_BLOCKS_PER_TASK = 4
 _MAX_BUCKETS = 100_000
 
 
@@ -94,7 +95,7 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     """Number runs of neighbouring rows that hold a quarter of a scan partition's bytes, or less in a small table."""
     spark = rows.sparkSession
     share_of_a_core = planned_bytes(rows) // spark.sparkContext.defaultParallelism
-    size = max(min(scan_partition_bytes(spark) // 4, share_of_a_core), _SMALLEST_BLOCK)
+    size = max(min(scan_partition_bytes(spark) // _BLOCKS_PER_TASK, share_of_a_core), _SMALLEST_BLOCK)
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block, passed = TaskContext.get().partitionId() << 32, 0
@@ -134,9 +135,9 @@ def _exchange(blocks: DataFrame, totals: DataFrame | None, program: Program, ste
         groups = _Groups(tally.keys)
         given = tally.values() if callable(tally.values) else [tally.values]
         values = np.column_stack([groups.combine(step.combine, column).round().astype(np.int64) for column in given])
-        shard = ((groups.keys >> 32) * np.uint64(shards) >> 32).astype(np.int64)
+        shard = ((groups.keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
         # A block without keys asks an empty question, so that every block has an answer in every round.
-        shard = shard if len(shard) else np.zeros(1, np.int64)
+        shard = shard if len(shard) else np.zeros(1, np.int32)
         cuts = np.flatnonzero(run_starts(shard))
         columns = pa.repeat(block, len(cuts)), shard[cuts], pack_keys(groups.keys, cuts, step.key_bytes)
         return pa.table([*columns, pack_numbers(values.ravel(), cuts * len(given))], ["block", "shard", "keys", "values"])
@@ -150,8 +151,11 @@ def _exchange(blocks: DataFrame, totals: DataFrame | None, program: Program, ste
         answers = pack_numbers(values[groups.numbers()], np.cumsum(sizes) - sizes)
         return asked.select(["block", "shard"]).append_column("values", answers)
 
-    questions = _resume(blocks, totals, program, ask, "block long, shard long, keys binary, values binary")
-    return questions.groupBy("shard").applyInArrow(answer, "block long, shard long, values binary")
+    questions = _resume(blocks, totals, program, ask, "block long, shard int, keys binary, values binary")
+    # Dealing shards out in turn loads the tasks evenly, whatever the session's number of shuffle partitions.
+    tasks = max(shards // _BLOCKS_PER_TASK, blocks.sparkSession.sparkContext.defaultParallelism)
+    by_shard = questions.repartitionById(tasks, "shard").groupBy("shard")
+    return by_shard.applyInArrow(answer, "block long, shard int, values binary")
 
 
 class _Groups:
