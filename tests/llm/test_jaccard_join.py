@@ -1,7 +1,7 @@
 """The prefix tree and the similarity join against brute force."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -50,6 +50,10 @@ def test_groups_and_link_counts_equal_brute_force(request, session, width, perce
     texts = [edited(pick, crowd, pick.randrange(6)) for _ in range(150)]
     texts += [drifting[start : start + 60] for start in range(0, 240, 6)]
     texts += [prose(pick, pick.randrange(12)) + footer for _ in range(60)]
+    # Form letters: with one own word they link with each other, with more only through the bare form, if at all.
+    for own, with_bare_form in product((1, 8, 16), (False, True)):
+        form = prose(pick, 40)
+        texts += [form + prose(pick, own) for _ in range(3)] + [form] * with_bare_form
     texts += [prose(pick, pick.randrange(1, 12), 2) for _ in range(80)]
     texts += [long_text, edited(pick, long_text, 100), long_text[:15_000], list("abcdefg"), list("ABCDEFGH")]
     texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS[:3], "É", "é"]

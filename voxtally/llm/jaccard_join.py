@@ -2,7 +2,8 @@
 
 1. Shingles are ordered globally, rarest first. Two similar sets must share one of the first few, their
    *prefix*, so a document whose prefix nobody else has is settled at once.
-2. Equal sets become one, with a number of copies.
+2. Sets of one size that differ only in shingles which nobody else has become one, with a number of copies. That
+   covers exact copies, and a form letter sent to a million names.
 3. A prefix shingle's *leader* is the first document that has it there. A set goes once to each distinct leader
    of its prefix, not once per shingle, so two similar sets are sure to meet.
 4. Each leader's sets are joined on a prefix tree, in tiles of bounded size if they are many. A pair counts only
@@ -61,7 +62,9 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 75, tile_s
         forest = materialize(_join_tiles(_tile_pairs(sets, tile_shingles), percent))
         settled = ordered.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id", "0L")
         candidates = ordered.where("digest IS NOT NULL").select("doc_id", "n_shingles", "digest")
-        return lookup_join(candidates, _components(sets, forest), "digest").drop("digest").union(settled)
+        placed = lookup_join(candidates, _components(sets, forest, percent), "digest")
+        component = "IF(n_links > 0, component_id, doc_id) AS component_id"
+        return placed.selectExpr("doc_id", "n_shingles", component, "n_links").union(settled)
 
     return materialize_result(docs.sparkSession, build)
 
@@ -119,8 +122,8 @@ def _order_block(block: pa.Table, width: int, percent: int) -> Generator[Tally,
     digests, shared_parts = [None] * len(block), [None] * len(block)
     for doc in np.flatnonzero(prefix_sizes):
         own = slice(bounds[doc], bounds[doc + 1])
-        digests[doc] = blake2b(shingles[own], digest_size=16).digest()
         shared_parts[doc] = shingles[own][shared[own]].tobytes()
+        digests[doc] = blake2b(shared_parts[doc], digest_size=16, salt=sizes[doc].tobytes()).digest()
     return {
         "doc_id": block["doc_id"],
         "n_shingles": sizes,
@@ -198,13 +201,17 @@ def _link(members: list[dict], percent: int) -> Iterator[dict]:
         yield {"set_no": members[number]["set_no"], "root": int(roots[number]), "links": int(links[number])}
 
 
-def _components(sets: DataFrame, forest: DataFrame) -> DataFrame:
-    """Each distinct set's ``component_id``, and the ``n_links`` of a document that has it."""
+def _components(sets: DataFrame, forest: DataFrame, percent: int) -> DataFrame:
+    """Each distinct set's ``component_id``, and the ``n_links`` of each of its copies."""
     nodes = connected_components(forest.where("set_no <> root"), "set_no", "root").toDF("set_no", "component")
     links = forest.groupBy("set_no").agg(F.sum("links").alias("links"))
-    placed = sets.join(nodes, "set_no", "left").join(links, "set_no", "left")
-    placed = placed.selectExpr(
-        "digest", "first_doc", "coalesce(component, set_no) AS component", "copies - 1 + coalesce(links, 0) AS n_links"
+    copies_link = f"length(shingles) DIV 8 * (100 + {percent}) >= {percent} * 2 * n_shingles"
+    narrow = sets.selectExpr("set_no", "digest", "first_doc", f"IF({copies_link}, copies - 1, 0) AS among_copies")
+    placed = narrow.join(nodes, "set_no", "left").join(links, "set_no", "left").selectExpr(
+        "digest",
+        "first_doc",
+        "coalesce(component, set_no) AS component",
+        "coalesce(links, 0) + among_copies AS n_links",
     )
     named = with_group_totals(placed, ["component"], F.min("first_doc").alias("component_id"))
     return named.select("digest", "component_id", "n_links")
