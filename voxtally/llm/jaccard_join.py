@@ -37,6 +37,7 @@ _HASH_BITS = 58
 _TILE_PAIR = ["leader", "low_tile", "high_tile"]
 # A set weighs at least as much as this many shingles, which bounds the number of sets in a tile.
 _LEAST_WEIGHT = 128
+_SETS_WORTH_A_TILE = 64
 
 
 def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 75, tile_shingles: int = 2**18) -> DataFrame:
@@ -141,10 +142,18 @@ def _distinct_sets(ordered: DataFrame) -> DataFrame:
 
 
 def _tile_pairs(sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """A row for each set, leader and pair of that leader's tiles in which the set takes part."""
+    """A row for each set, leader and pair of that leader's tiles in which the set takes part.
+
+    Tiles are smaller than they may be if a pair of them would hold over half a task's share of all comparisons.
+    """
     members = sets.withColumn("leader", F.explode(F.array_distinct("leaders")))
-    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-    crowded = members.groupBy("leader").agg(F.ceil(weight / tile_shingles).alias("tiles")).where("tiles > 1")
+    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).cast("double")
+    groups = members.groupBy("leader").agg(weight.alias("weight"), F.count("*").alias("n_sets"))
+    groups = materialize(groups.where("n_sets > 1").withColumn("work", F.expr("weight * n_sets")))
+    task_shares = F.col("work") / groups.agg(F.sum("work")).scalar() * shuffle_tasks(sets.sparkSession)
+    for_balance = F.least(2 * F.sqrt(task_shares), F.col("n_sets") / _SETS_WORTH_A_TILE)
+    tiles = F.ceil(F.greatest(F.col("weight") / tile_shingles, for_balance))
+    crowded = groups.select("leader", tiles.alias("tiles")).where("tiles > 1")
     tiled = lookup_join(members, crowded, "leader").fillna({"tiles": 1})
     paired = tiled.selectExpr(
         "*", "pmod(xxhash64(digest), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other_tile"
