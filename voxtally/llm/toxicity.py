@@ -121,12 +121,16 @@ class ToxicityModel:
         )
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The documents that score below the threshold, with all their columns.
+        """The rows that score below the threshold, with all their columns. Nothing is shuffled."""
+        require_columns(docs, ["text"])
+        ship_package(docs.sparkSession)
 
-        Rows that share a ``doc_id``, null included, all go if one of them is toxic.
-        """
-        toxic = materialize(self.score(docs).where(F.col("score") >= threshold).select("doc_id").distinct())
-        return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["doc_id"]), "left_anti")
+        @F.arrow_udf("double")
+        def scores(texts: pa.Array) -> pa.Array:
+            batches = small_batches([pa.record_batch({"text": texts})], _BATCH_BYTES)
+            return pa.concat_arrays([self._score(batch, np.inf)["score"] for batch in batches])
+
+        return docs.where(scores(F.make_valid_utf8(text_or_empty())) < threshold)
 
     def _score(self, batch: pa.RecordBatch, locate_from: float) -> pa.RecordBatch:
         sentences = _Sentences.of(batch["text"])
@@ -139,13 +143,9 @@ class ToxicityModel:
         numbers = offending - np.searchsorted(sentences.owners, owners)
         texts = pc.utf8_trim_whitespace(sentences.texts.take(offending)).cast(pa.string())
         offences = pa.StructArray.from_arrays([numbers, chances[offending], texts], type=_OFFENCE)
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "score": 1 - np.exp(-np.bincount(sentences.owners, hazards, len(batch))),
-                "offences": pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(batch) + 1)), offences),
-            }
-        )
+        scores = 1 - np.exp(-np.bincount(sentences.owners, hazards, len(batch)))
+        located = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(batch) + 1)), offences)
+        return batch.append_column("score", pa.array(scores)).append_column("offences", located).drop_columns("text")
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFrame:
