@@ -79,11 +79,11 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
     groups = similarity_groups(docs, width, percent)
     leads = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.sha2("text", 256).alias("digest"))
-    # Rows without an ID are spread by their text. Spark drops surplus repeats before it shuffles.
+    # Rows without an ID are spread by their text. The join and the window share one shuffle.
     rows = rows.withColumn("key", F.coalesce(F.col("doc_id").cast("string"), "digest"))
     repeat = F.row_number().over(Window.partitionBy("key", "digest").orderBy("doc_id"))
     copies = leads.where("NOT leads").select(F.col("doc_id").cast("string").alias("key"))
-    return rows.withColumn("repeat", repeat).where("repeat = 1").join(copies, "key", "left_anti").select("row.*")
+    return rows.join(copies, "key", "left_anti").withColumn("repeat", repeat).where("repeat = 1").select("row.*")
 
 
 def _shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
