@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from voxtally.llm.corpus import text_or_empty
 from voxtally.llm.words import Words, run_starts, small_batches, text_bytes, texts_from_bytes
-from voxtally.operators.partitions import spread
 from voxtally.sources.scratch import materialize, scratch_scope
 from voxtally.sources.shipping import ship_package
 from voxtally.sources.tables import require_columns
@@ -157,8 +156,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFrame
     )
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     drawn = texts.join(F.broadcast(toxic.union(clean)), "doc_id").withColumn("digest", F.sha2("text", 256))
-    by_text = spread(drawn, "digest").groupBy("digest")
-    return by_text.agg(F.max("toxic").alias("toxic"), F.any_value("text").alias("text"))
+    return drawn.groupBy("digest").agg(F.max("toxic").alias("toxic"), F.any_value("text").alias("text"))
 
 
 def _telling_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
