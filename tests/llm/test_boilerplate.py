@@ -40,8 +40,9 @@ def test_suffix_array_orders_and_groups_like_sorting(symbols, depth):
         ("<header><h1>site</h1></header><article><header><h1>title</h1>by me</header>a<footer>b", ["title", "a"]),
         ("<body class=sidebar><div class=has-sidebar>a<section id=comments><article>b</article></section>", ["a"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000 + "<script>never closed", ["deep"]),
+        (f"a&#{'9' * 5000};&#xD800;&bogus;", ["a\ufffd\ufffd&bogus;"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_is_read_like_a_browser_would(html, paragraphs):
     page = Page(html)

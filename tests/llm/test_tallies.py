@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, words
+from voxtally.llm.packing import pack_numbers, unpack_numbers
 from voxtally.llm.tallies import MINIMUM, SUM, Tally, map_blocks
 from voxtally.llm.words import Words
 
@@ -24,6 +25,13 @@ def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(expected, split.hashes()))) == len(set(expected)) == len(set(split.hashes()))
 
 
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1), max_size=5), min_size=1, max_size=4))
+def test_each_packed_run_unpacks_to_its_numbers(runs):
+    cuts = np.cumsum([0, *map(len, runs)])[:-1]
+    packed = pa.chunked_array([pack_numbers(np.array(sum(runs, []), np.int64), cuts)])
+    assert [unpack_numbers(packed[at : at + 1]).tolist() for at in range(len(runs))] == runs
+
+
 def test_blocks_get_corpus_wide_totals_without_being_shuffled(spark, capsys):
     def program(block):
         split = Words.of(block["text"])

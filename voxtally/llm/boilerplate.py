@@ -41,7 +41,7 @@ def extract_main_text(pages: DataFrame, min_repeat: int = 8) -> DataFrame:
 
     Null or empty HTML gives an empty text, and a page of any length is read whole. A page without a host in its
     ``url`` is compared with no other. A page keeps its least repeated text, so copies of a page and repeated
-    rows keep their article. Other columns are ignored.
+    rows keep their article. Other columns are ignored, and an empty table gives no rows.
     """
     require_columns(pages, ["page_id", "url", "html"])
     ship_package(pages.sparkSession)

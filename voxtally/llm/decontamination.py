@@ -38,7 +38,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A position beyond the end of either text counts as a substitution, so ``start`` can be slightly negative.
     An item too short for that must occur whole, and one of under ``MIN_ITEM_WORDS`` is ignored. Null and empty
     texts overlap nothing, and texts of any length are read whole. Repeated items change nothing. Rows that
-    share a ``doc_id``, null included, share their windows. Other columns are ignored.
+    share a ``doc_id``, null included, share their windows. Other columns are ignored. If either table is empty,
+    nothing overlaps.
     """
     require_columns(docs, ["doc_id", "text"])
     require_columns(benchmark, ["item_id", "text"], "the benchmark")

@@ -42,6 +42,8 @@ _MARKUP = re.compile(
     | <[!?][^>]*+>?""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# No character has such a number, and Python refuses to parse one of thousands of digits.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -104,7 +106,7 @@ class Page:
         self._pieces: list[str] = []
         self._holder = self._stack[0]
         self._linked = 0
-        parts = _MARKUP.split(html)
+        parts = _MARKUP.split(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         for text, closing, tag, attributes in zip(parts[0::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
                 self._add_text(text)

@@ -48,7 +48,8 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 75, tile_s
 
     A-Z is read as lower case, and a text of any length is read whole. One of fewer than ``width`` words is a
     single shingle; a null or wordless one has none and links with nothing. Repeated rows are copies like any
-    other. A row with a null ``doc_id`` links as usual but names no component. Other columns are ignored.
+    other. A row with a null ``doc_id`` links as usual but names no component. A similarity exactly on the
+    threshold links. Other columns are ignored, and an empty table gives no rows.
     """
     require_columns(docs, ["doc_id", "text"])
     if not 0 < percent <= 100:

@@ -33,7 +33,8 @@ class SourceMix:
 
     Equal arguments give equal mixes, and a smaller ``scale`` gives a subset of a larger one. Null and empty
     texts have size 0, and a text of any length counts whole. Rows of a source that share a ``doc_id``, null
-    included, all count and are taken equally often. Other columns play no part.
+    included, all count and are taken equally often. Other columns play no part, and an empty table gives
+    an empty mix.
     """
 
     def __init__(self, docs: DataFrame, weights: Weights, scale: float = 1.0, max_repeats: int = 3, seed: int = 0):

@@ -39,7 +39,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     ``base_failed`` marks texts that are too short or too repetitive for any use.
 
     Null and empty texts measure 0 and fail; a text of any length is read whole, in time n log n. Repeated rows
-    stay, and other columns are ignored.
+    stay, other columns are ignored, and an empty table gives no rows.
     """
     require_columns(docs, ["doc_id", "text", stratum])
     texts = docs.select("doc_id", F.col(stratum).alias("stratum"), text_or_empty().alias("text"))

@@ -28,7 +28,7 @@ def cut_repeats(docs: DataFrame, window: int = 13, rounds: int = 2) -> DataFrame
     Windows are judged on the input. A removed word takes the white space after it along; all else stays as
     written. Null, empty and short texts pass unchanged, and a text of any length is read whole. Rows with the
     same ``doc_id`` take nothing from each other, and a null ``doc_id`` counts as the largest. Other columns
-    pass through, whatever their names.
+    pass through, whatever their names. An empty table gives no rows.
     """
     require_columns(docs, ["doc_id", "text"])
     # The text travels on its own; its place in the row only remembers whether it was null.

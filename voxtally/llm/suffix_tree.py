@@ -73,7 +73,7 @@ class SuffixTree:
 
         A null or empty text is just its end mark, and a text of any length is read whole. Repeated rows count
         again. A null ``train`` is false; without any training row every token is unknown and scores 0.
-        ``doc_id`` is only carried along, and other columns are ignored.
+        ``doc_id`` is only carried along, other columns are ignored, and an empty table gives no rows.
         """
         require_columns(docs, ["doc_id", "text"])
         trained = F.coalesce(train, F.lit(False)).alias("trained")

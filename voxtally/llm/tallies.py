@@ -139,8 +139,8 @@ def _exchange(blocks: DataFrame, totals: DataFrame | None, program: Program, ste
         # A block without keys asks an empty question, so that every block has an answer in every round.
         shard = shard if len(shard) else np.zeros(1, np.int32)
         cuts = np.flatnonzero(run_starts(shard))
-        columns = pa.repeat(block, len(cuts)), shard[cuts], pack_keys(groups.keys, cuts, step.key_bytes)
-        return pa.table([*columns, pack_numbers(values.ravel(), cuts * len(given))], ["block", "shard", "keys", "values"])
+        keys, values = pack_keys(groups.keys, cuts, step.key_bytes), pack_numbers(values.ravel(), cuts * len(given))
+        return pa.table({"block": pa.repeat(block, len(cuts)), "shard": shard[cuts], "keys": keys, "values": values})
 
     def answer(asked: pa.Table) -> pa.Table:
         keys, values = unpack_keys(asked["keys"], step.key_bytes), unpack_numbers(asked["values"])

@@ -100,7 +100,7 @@ def count_tokens(
     white space: in texts that fit one chunk, each distinct word of a batch is then encoded once.
 
     Null and empty texts have no tokens. Repeated rows stay, ``doc_id`` is only carried along, and other columns
-    are ignored.
+    are ignored. An empty table gives no rows.
     """
     require_columns(docs, ["doc_id", "text"])
     if chunk < 1 or overlap < 1:

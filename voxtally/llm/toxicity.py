@@ -110,7 +110,8 @@ class ToxicityModel:
         """Per input row: ``doc_id``, ``score`` and the ``offences``, sentences that score ``locate_from`` or more.
 
         An offence has its ``sentence_no`` from 0, its ``score`` and its ``text``. A text of any length is read
-        whole, and a null or wordless one scores 0. Only the text matters, so repeated rows score alike.
+        whole, and a null or wordless one scores 0. Only the text matters, so repeated rows score alike and other
+        columns are ignored. An empty table gives no rows.
         """
         require_columns(docs, ["doc_id", "text"])
         ship_package(docs.sparkSession)

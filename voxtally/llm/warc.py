@@ -66,7 +66,7 @@ def archive_pages(
 
     Null HTML is an empty payload, and a page of any length is stored whole. A null ``url`` or ``page_id`` leaves
     its header out, and such an ID counts as the largest. Repeated rows are all written, and rows that tie for the
-    smallest ID are all responses. Other columns are ignored.
+    smallest ID are all responses. Other columns are ignored, and an empty table gives an empty folder.
     """
     require_columns(pages, ["page_id", "url", "html"])
     spark = pages.sparkSession
