@@ -28,7 +28,7 @@ def data_records(file_text: ColumnOrName) -> Column:
 
 def raw_cells(record: ColumnOrName) -> Column:
     """A record's cells as they were written, quotes included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf',((?:"{_INSIDE_QUOTES}"?)?+[^,]*+)'), 1)
 
 
 def ends_inside_quotes(cells: Column) -> Column:
@@ -37,8 +37,8 @@ def ends_inside_quotes(cells: Column) -> Column:
 
 
 def leaves_quote_open(line: ColumnOrName) -> Column:
-    """Whether a line that begins a record ends inside a quoted cell."""
-    return as_column(line).rlike(rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z')
+    """Whether a line that begins a record ends inside a quoted cell. The pattern leaps from quote to quote."""
+    return as_column(line).rlike(rf'\A(?:[^"]++|(?<=[^,])"|"{_INSIDE_QUOTES}")*+"')
 
 
 def unquoted(cell: Column) -> Column:

@@ -65,4 +65,5 @@ def is_missing_token(cell: ColumnOrName) -> Column:
 
 def null_if_missing(cell: ColumnOrName) -> Column:
     """The cell, or null if it is a missing token."""
-    return F.when(~is_missing_token(cell), as_column(cell))
+    # Most cells are a single digit, which no token is.
+    return F.when((F.octet_length(as_column(cell)) == 1) | ~is_missing_token(cell), as_column(cell))

@@ -84,7 +84,8 @@ def load_csv(
     files = materialize(records.where("leading").groupBy("file_path").agg(*first))
     files = files.withColumn("layout", F.sha2("header", 256))
     layouts = _layouts(files)
-    if len(set(layouts.values())) > 1 and not lenient:
+    alike = len(set(layouts.values())) <= 1
+    if not (alike or lenient):
         raise DataQualityError(f"The files in {path} have different headers")
     names = list(dict.fromkeys(name for layout in layouts.values() for name in layout))
     if missing := set(types or ()) - set(names):
@@ -100,7 +101,8 @@ def load_csv(
 
     # Columns go by number until the end, because headers may differ in case alone.
     numbers = {name: f"column_{index}" for index, name in enumerate(names)}
-    values = F.transform(F.transform("places", lambda place: F.get("cells", place)), null_if_missing)
+    in_order = F.col("cells") if alike else F.transform("places", lambda place: F.get("cells", place))
+    values = F.transform(in_order, null_if_missing)
     text = sound.select("position", evaluated_once(values).alias("cells")).selectExpr(
         "position", *(f"cells[{index}] AS {number}" for index, number in enumerate(numbers.values()))
     )
