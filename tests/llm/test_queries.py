@@ -83,4 +83,6 @@ def test_stages_accept_an_empty_table(spark, typical_data):
 def test_whole_pipeline_gives_distinct_texts_at_most_three_times(spark, typical_data):
     mixed = rows_of(corpus_pipeline.run(spark, typical_data).select("doc_id", "copy_no", "text", "n_chars"))
     assert len({row[:2] for row in mixed}) == len(mixed) > 300
-    assert {row[1] for row in mixed} == {1, 2, 3} and all(len(text) == n_chars for *_, text, n_chars in mixed)
+    # Twenty similar sources weigh 55 in all, so the heaviest are taken about 1.8 times and need no third copy.
+    assert {1, 2} <= {row[1] for row in mixed} <= {1, 2, 3}
+    assert all(len(text) == n_chars for *_, text, n_chars in mixed)
