@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import CLASHING, ODD_TEXTS, ascii_lower, documents, edited, prose, with_clashing_columns, words
+from voxtally.llm import jaccard_join
 from voxtally.llm.jaccard_join import drop_near_copies, similarity_groups
 from voxtally.llm.set_trie import OrderedSet, SetTrie
 
@@ -59,8 +60,29 @@ def test_groups_and_link_counts_equal_brute_force(request, session, width, perce
     texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS[:3], "É", "é"]
     rows = [*zip(pick.sample(range(-500, 500), len(texts)), texts)]
     rows += [(None, texts[0]), (None, "alone"), (900, "twice"), (900, "twice")]
-    found = similarity_groups(documents(request.getfixturevalue(session), rows), width, percent, tile)
-    assert_same_rows(found, groups_by_brute_force(rows, width, percent))
+    docs, expected = documents(request.getfixturevalue(session), rows), groups_by_brute_force(rows, width, percent)
+    assert_same_rows(similarity_groups(docs, width, percent, tile), expected)
+    assert_same_rows(similarity_groups(docs, width, percent, tile, count_links=False), [row[:3] for row in expected])
+
+
+def test_uncounted_family_is_not_compared_within_itself_but_still_with_outsiders(spark, monkeypatch):
+    pick, sent, join_tiles = random.Random(0), [], jaccard_join._join_tiles
+    original = prose(pick, 200)
+    family = [original[:at] + original[at + gap :] for at in range(190) for gap in (1, 2, 3, 4)]
+    # The last text is too far from the original, and belongs to the group only through the one before it.
+    appendix = prose(pick, 90)
+    texts = [*family, original, original + appendix[:45], original + appendix, original[:100] + prose(pick, 10)]
+
+    def counted(tile_pairs, percent):
+        sent.append(tile_pairs.groupBy("leader", "set_no").count().where(f"count > {len(family) // 100}").count())
+        return join_tiles(tile_pairs, percent)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", counted)
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    groups = similarity_groups(docs, tile_shingles=4000, count_links=False).select("doc_id", "component_id")
+    assert_same_rows(groups, [(number, 0) for number in range(len(texts) - 1)] + [(len(texts) - 1,) * 2])
+    # The family fills about forty tiles. Only hubs and outsiders may visit many of them.
+    assert sum(sent) < len(family) // 10
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
@@ -74,3 +96,4 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
 
 def test_empty_table(spark):
     assert similarity_groups(documents(spark, [])).count() == 0
+    assert drop_near_copies(documents(spark, [])).count() == 0

@@ -8,6 +8,10 @@
    of its prefix, not once per shingle, so two similar sets are sure to meet.
 4. Each leader's sets are joined on a prefix tree, in tiles of bounded size if they are many. A pair counts only
    under the leader of its first common shingle. Tasks emit link counts and a spanning forest, never the pairs.
+
+Where only the groups are wanted, a crowded leader's sets are first compared with its *hub*, the most typical of them.
+Those that link with it are known to share a group, and step 4 does not compare them with each other. So a family of
+near copies costs time in proportion to its size, and the groups stay exact.
 """
 
 from collections.abc import Generator, Iterable, Iterator
@@ -38,13 +42,17 @@ _TILE_PAIR = ["leader", "low_tile", "high_tile"]
 # A set weighs at least as much as this many shingles, which bounds the number of sets in a tile.
 _LEAST_WEIGHT = 128
 _SETS_WORTH_A_TILE = 64
+_SET_COLUMNS = ["set_no", "copies", "n_shingles", "shingles"]
 
 
-def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 75, tile_shingles: int = 2**18) -> DataFrame:
+def similarity_groups(
+    docs: DataFrame, width: int = 5, percent: int = 75, tile_shingles: int = 2**18, count_links: bool = True
+) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ID reachable by
     links) and ``n_links`` (the other rows that it links with). ``tile_shingles`` affects only the size of tasks.
+    Without ``count_links`` the last column is left out, and large families of near copies cost far less.
 
     A-Z is read as lower case, and a text of any length is read whole. One of fewer than ``width`` words is a
     single shingle; a null or wordless one has none and links with nothing. Repeated rows are copies like any
@@ -57,16 +65,17 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 75, tile_s
     rows = docs.select(F.col("doc_id").cast("long"), id_order().alias("rank"), text_or_empty().alias("text"))
 
     def build() -> DataFrame:
-        schema = "doc_id long, n_shingles long, digest binary, shingles binary, leaders array<long>"
+        schema = "doc_id long, n_shingles long, digest binary, shingles binary, leaders array<long>, commonness float"
         ordering = partial(_order_block, width=width, percent=percent)
         ordered = materialize(map_blocks(rows, ordering, [SUM_AT_LEAST, MINIMUM], schema))
         sets = materialize(_distinct_sets(ordered))
-        forest = materialize(_join_tiles(_tile_pairs(sets, tile_shingles), percent))
+        forest = _forest(sets, percent, tile_shingles, count_links)
         settled = ordered.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id", "0L")
         candidates = ordered.where("digest IS NOT NULL").select("doc_id", "n_shingles", "digest")
         placed = lookup_join(candidates, _components(sets, forest, percent), "digest")
         component = "IF(n_links > 0, component_id, doc_id) AS component_id"
-        return placed.selectExpr("doc_id", "n_shingles", component, "n_links").union(settled)
+        groups = placed.selectExpr("doc_id", "n_shingles", component, "n_links").union(settled)
+        return groups if count_links else groups.drop("n_links")
 
     return materialize_result(docs.sparkSession, build)
 
@@ -77,7 +86,7 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
     Documents without words stay, as do rows with a null ``doc_id``. Rows that share an ID stay if any of them
     leads its group, but of rows equal in both ID and text only one does.
     """
-    groups = similarity_groups(docs, width, percent)
+    groups = similarity_groups(docs, width, percent, count_links=False)
     leads = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.sha2("text", 256).alias("digest"))
     # Rows without an ID are spread by their text. The join and the window share one shuffle.
@@ -109,7 +118,10 @@ def _sort_each(values: np.ndarray, bounds: np.ndarray) -> None:
 
 
 def _order_block(block: pa.Table, width: int, percent: int) -> Generator[Tally, np.ndarray, dict]:
-    """Each set's size and, unless it is settled, its digest, shared shingles and the leaders of its prefix."""
+    """Each set's size and, unless it is settled, its digest, shared shingles and the leaders of its prefix.
+
+    Its ``commonness`` is the mean log frequency of its shingles, which is highest for the original of a family.
+    """
     shingles, bounds = _shingle_sets(Words.of(pc.ascii_lower(block["text"])), width)
     holders = yield Tally(mix(shingles), np.ones(len(shingles), np.int64))
     shingles |= np.log2(holders).astype(np.uint64) << _HASH_BITS
@@ -121,53 +133,84 @@ def _order_block(block: pa.Table, width: int, percent: int) -> Generator[Tally,
     prefix_sizes = sums_between(in_prefix, bounds)
     leaders = yield Tally(mix(shingles[in_prefix]), np.repeat(block["rank"].to_numpy(), prefix_sizes))
 
-    digests, shared_parts = [None] * len(block), [None] * len(block)
+    digests, shared_parts, commonness = [None] * len(block), [None] * len(block), np.zeros(len(block), np.float32)
     for doc in np.flatnonzero(prefix_sizes):
         own = slice(bounds[doc], bounds[doc + 1])
         shared_parts[doc] = shingles[own][shared[own]].tobytes()
         digests[doc] = blake2b(shared_parts[doc], digest_size=16, salt=sizes[doc].tobytes()).digest()
+        commonness[doc] = (shingles[own] >> _HASH_BITS).mean()
     return {
         "doc_id": block["doc_id"],
         "n_shingles": sizes,
         "digest": digests,
         "shingles": shared_parts,
         "leaders": pa.ListArray.from_arrays(np.append(0, np.cumsum(prefix_sizes)), leaders),
+        "commonness": commonness,
     }
 
 
 def _distinct_sets(ordered: DataFrame) -> DataFrame:
-    content = (F.any_value(name).alias(name) for name in ("n_shingles", "shingles", "leaders"))
+    content = (F.any_value(name).alias(name) for name in ("n_shingles", "shingles", "leaders", "commonness"))
     by_set = ordered.where("digest IS NOT NULL").groupBy("digest")
     sets = by_set.agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), *content)
     return sets.withColumn("set_no", F.monotonically_increasing_id())
 
 
-def _tile_pairs(sets: DataFrame, tile_shingles: int) -> DataFrame:
+def _forest(sets: DataFrame, percent: int, tile_shingles: int, count_links: bool) -> DataFrame:
+    """Trees that span every group. Their ``links`` are complete only if these are to be counted."""
+    weighed = sets.withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
+    members = weighed.withColumn("leader", F.explode(F.array_distinct("leaders")))
+    if count_links:
+        return materialize(_join_tiles(_tile_pairs(members.withColumn("known", F.lit(False)), tile_shingles), percent))
+    stars = materialize(_join_tiles(_hub_pairs(members, tile_shingles), percent))
+    known = stars.selectExpr("leader", "set_no", "true AS known").distinct()
+    marked = lookup_join(members, known, ["leader", "set_no"]).fillna({"known": False})
+    return stars.union(materialize(_join_tiles(_tile_pairs(marked, tile_shingles), percent)))
+
+
+def _hub_pairs(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Pair each crowded leader's hub, which is tile 0 by itself, with every tile of its other sets."""
+    tiles = F.ceil(F.greatest(F.sum("weight") / tile_shingles, F.count("*") / _SETS_WORTH_A_TILE))
+    crowds = members.groupBy("leader").agg(tiles.alias("tiles"), F.max_by("set_no", "commonness").alias("hub"))
+    crowded = lookup_join(members, materialize(crowds.where("tiles > 1")), "leader", "inner").selectExpr(
+        "leader",
+        "0L AS low_tile",
+        "IF(set_no = hub, 0, 1 + pmod(xxhash64(digest), tiles)) AS tile",
+        *_SET_COLUMNS,
+        "repeat('1', size(leaders)) AS led",
+    )
+    others = crowded.where("tile > 0").withColumn("high_tile", F.col("tile"))
+    hubs = lookup_join(others.select("leader", "high_tile").distinct(), crowded.where("tile = 0"), "leader")
+    return others.unionByName(hubs)
+
+
+def _tile_pairs(members: DataFrame, tile_shingles: int) -> DataFrame:
     """A row for each set, leader and pair of that leader's tiles in which the set takes part.
 
+    Sets that are ``known`` to share a group fill the last tiles, and meet only the *open* tiles of the other sets.
     Tiles are smaller than they may be if a pair of them would hold over half a task's share of all comparisons.
     """
-    members = sets.withColumn("leader", F.explode(F.array_distinct("leaders")))
-    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).cast("double")
-    groups = members.groupBy("leader").agg(weight.alias("weight"), F.count("*").alias("n_sets"))
-    groups = materialize(groups.where("n_sets > 1").withColumn("work", F.expr("weight * n_sets")))
-    task_shares = F.col("work") / groups.agg(F.sum("work")).scalar() * shuffle_tasks(sets.sparkSession)
+    open_share = F.expr("sum(IF(known, 0, weight)) / sum(weight) AS open_share")
+    groups = members.groupBy("leader").agg(F.sum("weight").alias("weight"), F.count("*").alias("n_sets"), open_share)
+    groups = materialize(groups.where("n_sets > 1").withColumn("work", F.expr("open_share * weight * n_sets")))
+    task_shares = F.try_divide("work", groups.agg(F.sum("work")).scalar()) * shuffle_tasks(members.sparkSession)
     for_balance = F.least(2 * F.sqrt(task_shares), F.col("n_sets") / _SETS_WORTH_A_TILE)
     tiles = F.ceil(F.greatest(F.col("weight") / tile_shingles, for_balance))
-    crowded = groups.select("leader", tiles.alias("tiles")).where("tiles > 1")
-    tiled = lookup_join(members, crowded, "leader").fillna({"tiles": 1})
+    crowded = groups.withColumn("tiles", tiles).where(f"tiles > 1 OR n_sets > {_SETS_WORTH_A_TILE}").selectExpr(
+        "leader", "ceil(tiles * open_share) AS open_tiles", "ceil(tiles * (1 - open_share)) AS known_tiles"
+    )
+    tiled = lookup_join(members, crowded, "leader").fillna({"open_tiles": 1, "known_tiles": 0}).where("open_tiles > 0")
     paired = tiled.selectExpr(
-        "*", "pmod(xxhash64(digest), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other_tile"
+        "*",
+        "IF(known, open_tiles + pmod(xxhash64(digest), known_tiles), pmod(xxhash64(digest), open_tiles)) AS tile",
+        "explode(sequence(0, open_tiles + IF(known, 0, known_tiles) - 1)) AS other_tile",
     )
     return paired.selectExpr(
         "leader",
         "least(tile, other_tile) AS low_tile",
         "greatest(tile, other_tile) AS high_tile",
         "tile",
-        "set_no",
-        "copies",
-        "n_shingles",
-        "shingles",
+        *_SET_COLUMNS,
         "array_join(transform(leaders, each -> IF(each = leader, '1', '0')), '') AS led",
     )
 
@@ -183,7 +226,8 @@ def _join_tiles(tile_pairs: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist(some)
 
     dealt = tile_pairs.repartition(shuffle_tasks(tile_pairs.sparkSession), *_TILE_PAIR)
-    return dealt.sortWithinPartitions(*_TILE_PAIR, "tile").mapInArrow(join, "set_no long, root long, links long")
+    in_order = dealt.sortWithinPartitions(*_TILE_PAIR, "tile")
+    return in_order.mapInArrow(join, "leader long, set_no long, root long, links long")
 
 
 def _link(members: list[dict], percent: int) -> Iterator[dict]:
@@ -207,8 +251,9 @@ def _link(members: list[dict], percent: int) -> Iterator[dict]:
         trees = np.append(roots[partners], roots[number])
         if len(merging := trees[trees > trees.min()]):
             roots[np.isin(roots, merging)] = trees.min()
-    for number in np.flatnonzero(links):
-        yield {"set_no": members[number]["set_no"], "root": int(roots[number]), "links": int(links[number])}
+    for member, root, count in zip(members, roots.tolist(), links.tolist()):
+        if count:
+            yield {"leader": member["leader"], "set_no": member["set_no"], "root": root, "links": count}
 
 
 def _components(sets: DataFrame, forest: DataFrame, percent: int) -> DataFrame:
