@@ -10,7 +10,7 @@ from pyspark.sql import datasource as ds
 
 from tests.comparison import assert_same_rows, rows_of, table
 from tests.llm.corpora import with_clashing_columns
-from voxtally.llm.warc import PAGE_ID, REFERS_TO_PAGE, archive_pages, read_warc, register
+from voxtally.llm.warc import PAGE_ID, REFERS_TO_PAGE, archive_pages, index_archives, read_warc, register
 from voxtally.llm.warc_format import MalformedArchiveError, encode_record, read_records
 from voxtally.llm.warc_source import FilteringWarcReader, WarcReader
 
@@ -100,6 +100,23 @@ def test_large_files_are_split_and_a_failed_write_adds_nothing(spark, tmp_path):
     assert len(parts) > 4 and sum(parts, []) == list(map(str, range(300)))
 
 
+def test_archives_of_other_writers_are_split_once_indexed(spark, tmp_path):
+    records = PLAIN_RECORDS * 40
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "solid.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+
+    def tasks(name: str) -> list[list[dict]]:
+        reader = WarcReader({"path": str(tmp_path / name), "partition_bytes": "1000"}, ["offset", "payload"])
+        return [[row for batch in reader.read(part) for row in batch.to_pylist()] for part in reader.partitions()]
+
+    whole = {file.name: tasks(file.name) for file in tmp_path.iterdir()}
+    index_archives(spark, str(tmp_path), split_bytes=1000)
+    for name, [rows] in whole.items():
+        assert len(rows) == len(records) and sum(tasks(name), []) == rows
+        assert (len(tasks(name)) > 4) == (name != "solid.warc.gz")
+
+
 def test_only_header_filters_are_taken_over():
     filters = [ds.Not(ds.EqualTo(("record_type",), "request")), ds.GreaterThan(("offset",), 0)]
     assert list(FilteringWarcReader({"path": "unused"}, []).pushFilters(filters)) == filters[1:]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxtally.llm.corpus import text_or_empty
-from voxtally.llm.warc_source import WarcDataSource
+from voxtally.llm.warc_source import WarcDataSource, note_offsets
 from voxtally.operators.joins import lookup_join
 from voxtally.operators.partitions import scan_partition_bytes
 from voxtally.sources.files import local_path, qualified_path, require_path
@@ -56,6 +56,18 @@ def read_warc(
     return scan.where(where).select(F.inline(F.array(F.struct("*"))))
 
 
+def index_archives(spark: SparkSession, path: str, split_bytes: int = 2**22) -> None:
+    """Let later reads split other writers' archives among tasks, by noting a record offset about every ``split_bytes``.
+
+    Each file is scanned once and stays as it is; its offsets go into a hidden file beside it, so it must not be
+    replaced afterwards. Offsets noted earlier are kept, and a file that is one gzip member cannot be split.
+    """
+    records, location = read_warc(spark, path, f"offset >= {split_bytes}", payloads=False), _location(spark, path)
+    starts = records.groupBy("path", F.expr(f"offset DIV {split_bytes}")).agg(F.min("offset").alias("offset"))
+    files = starts.groupBy("path").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+    files.foreach(lambda file: note_offsets(location, file.path, file.offsets))
+
+
 def archive_pages(
     pages: DataFrame, path: str, min_revisit_bytes: int = 100, captured_at: datetime | None = None
 ) -> None:

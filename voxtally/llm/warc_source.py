@@ -93,6 +93,16 @@ def _hidden(path: str, suffix: str) -> str:
     return f"{folder}/.{name}.{suffix}"
 
 
+def note_offsets(location: str, path: str, offsets: Sequence[int]) -> None:
+    """Note where tasks may begin to read the file at ``path`` under ``location``, unless that is noted already."""
+    file_system, _ = _locate(location)
+    noted, draft = _hidden(path, "offsets"), _hidden(path, uuid.uuid4().hex)
+    if not file_system.get_file_info(noted).is_file:
+        with file_system.open_output_stream(draft) as stream:
+            stream.write("\n".join(map(str, offsets)).encode())
+        file_system.move(draft, noted)
+
+
 @dataclass
 class ByteRanges(ds.InputPartition):
     """One task's files, each with the offsets between which it reads."""
@@ -116,7 +126,7 @@ class WarcReader(ds.DataSourceReader):
         """Pack small files together, and split large ones at their noted offsets.
 
         A file without noted offsets stays whole: a payload may itself be an archive, so no search for the
-        start of a record can be trusted.
+        start of a record can be trusted. ``warc.index_archives`` notes them for files of other writers.
         """
         file_system, root = _locate(self.location)
         info = file_system.get_file_info(root)
@@ -225,8 +235,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
                 if stream.tell() - offsets[-1] >= self.split_bytes:
                     offsets.append(stream.tell())
                 stream.write(record)
-        with file_system.open_output_stream(_hidden(path, "offsets")) as stream:
-            stream.write("\n".join(map(str, offsets[1:])).encode())
+        note_offsets(self.location, path, offsets[1:])
         return WrittenFile(path)
 
     def commit(self, messages: list[WrittenFile]) -> None:
