@@ -54,6 +54,14 @@ def test_length_neither_hides_nor_invents_an_offence(spark, model):
     assert_same_rows(model.drop_toxic(docs).drop("lang", "source", "n_chars"), [(*row, *CLASHING) for row in staying])
 
 
+def test_stored_model_scores_alike_and_is_never_overwritten(spark, model, tmp_path):
+    docs, path = documents(spark, enumerate(text for text, _ in labelled_texts(3, 50))), f"{tmp_path}/model"
+    model.save(spark, path)
+    assert sorted(rows_of(ToxicityModel.load(spark, path).score(docs))) == sorted(rows_of(model.score(docs)))
+    with pytest.raises(Exception, match="already exists"):
+        model.save(spark, path)
+
+
 def test_wordless_texts_score_zero_and_empty_tables_teach_nothing(spark, model):
     assert_same_rows(model.score(documents(spark, [(1, None), (2, "")])), [(1, 0.0, []), (2, 0.0, [])])
     assert model.score(documents(spark, [])).count() == 0

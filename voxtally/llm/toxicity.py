@@ -13,11 +13,13 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxtally.llm.corpus import text_or_empty
 from voxtally.llm.words import Words, run_starts, small_batches, text_bytes, texts_from_bytes
+from voxtally.session import literal_table
+from voxtally.sources.files import require_path
 from voxtally.sources.scratch import materialize, scratch_scope
 from voxtally.sources.shipping import ship_package
 from voxtally.sources.tables import require_columns
@@ -106,6 +108,18 @@ class ToxicityModel:
             ).toArrow()
         return cls(cues, *_fit_noisy_or(bags.sort_by("digest"), len(cues)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, as a Parquet table of one row, so that later crawls are judged alike."""
+        row = self.cues.tolist(), self.weights.tolist(), self.bias
+        literal_table(spark, [row], cues="array<bigint>", weights="array<double>", bias="double").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that ``save`` stored."""
+        require_path(spark, path)
+        stored = spark.read.parquet(path).first()
+        return cls(np.array(stored.cues, np.int64), np.array(stored.weights, np.float64), stored.bias)
+
     def score(self, docs: DataFrame, locate_from: float = 0.5) -> DataFrame:
         """Per input row: ``doc_id``, ``score`` and the ``offences``, sentences that score ``locate_from`` or more.
 
