@@ -74,6 +74,18 @@ def test_scores_equal_those_of_a_plain_tree(large_spark):
     assert_same_rows(scored.drop("mean_depth"), expected)
 
 
+def test_by_default_the_divergence_test_alone_chooses_the_contexts(spark):
+    pick = random.Random(0)
+    phrases = [f"cue{times} reply{times}" for times in (1, 2, 3, 4, 20, 99) for _ in range(times)]
+    texts = [f"{sentence(pick, 10)} {phrase} {sentence(pick, 10)}" for phrase in phrases]
+    tree = PlainTree(texts, SuffixTree(min_count=2))
+
+    assert {("cue2",), ("cue99",)} <= tree.retained and ("d", "a", "b") not in tree.retained
+    rows = list(enumerate(["cue2 reply2 cue1 reply1", *texts]))
+    scored = SuffixTree().score(documents(spark, rows), F.col("doc_id") > 0)
+    assert_same_rows(scored.drop("mean_depth"), [(doc_id, doc_id > 0, *tree.scores(text)) for doc_id, text in rows])
+
+
 def test_no_rows_and_no_training_rows(spark):
     model = SuffixTree(max_depth=1)
     assert model.score(documents(spark, []), F.lit(True)).count() == 0

@@ -50,12 +50,13 @@ class SuffixTree:
     A context of up to ``max_depth`` tokens is a candidate if training saw it ``min_count`` times. It is retained
     if its count times its divergence from its suffix reaches ``min_gain`` nats. The divergence is estimated
     leaving one out, since counts over a large vocabulary always seem to diverge when judged on themselves.
+    That leaves a context seen once without evidence, so the default ``min_count`` bars none that could pass.
     A retained context takes ``discount`` from each next token's count and hands that mass to its suffix; the
     root adds ``PSEUDO_COUNT`` to every token and to one for all unknown tokens.
     """
 
     max_depth: int = 3
-    min_count: int = 100
+    min_count: int = 2
     min_gain: float = 3.0
     discount: float = 0.9
 
