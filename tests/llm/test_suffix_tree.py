@@ -4,12 +4,14 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, with_clashing_columns, words
 from voxtally.llm.suffix_tree import TEST_MIXTURE, SuffixTree
+from voxtally.llm.words import Words
 
 EDGE = None
 
@@ -86,6 +88,19 @@ def test_by_default_the_divergence_test_alone_chooses_the_contexts(spark):
     assert_same_rows(scored.drop("mean_depth"), [(doc_id, doc_id > 0, *tree.scores(text)) for doc_id, text in rows])
 
 
+def test_contexts_with_similar_hashes_stay_apart(spark):
+    first, second = "w1468791", "w1163436"
+    one, other = Words.of(pa.array([first, second])).hashes().tolist()
+    # The high bits send both to one shard, where four low bytes could not tell them apart.
+    assert one != other and one >> 48 == other >> 48 and one % 2**32 == other % 2**32
+
+    texts, settings = [f"{first} a", f"{second} b"] * 10, SuffixTree(min_count=5)
+    tree = PlainTree(texts, settings)
+    scored = settings.score(documents(spark, enumerate(texts)), F.lit(True))
+    expected = [(doc_id, True, *tree.scores(text)) for doc_id, text in enumerate(texts)]
+    assert_same_rows(scored.drop("mean_depth"), expected)
+
+
 def test_no_rows_and_no_training_rows(spark):
     model = SuffixTree(max_depth=1)
     assert model.score(documents(spark, []), F.lit(True)).count() == 0

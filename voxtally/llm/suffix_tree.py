@@ -79,8 +79,7 @@ class SuffixTree:
         require_columns(docs, ["doc_id", "text"])
         trained = F.coalesce(train, F.lit(False)).alias("trained")
         rows = docs.select(F.col("doc_id").cast("long"), trained, text_or_empty().alias("text"))
-        # Candidates are frequent, so a shard has few of them and four bytes tell them apart.
-        rounds = [SUM] * self.max_depth + [Round(np.add, key_bytes=4, answer=self._test)]
+        rounds = [SUM] * self.max_depth + [Round(np.add, answer=self._test)]
         return map_blocks(rows, self._score_block, rounds, _SCORES)
 
     def _score_block(self, block: pa.Table) -> Generator[Tally, np.ndarray, dict]:
