@@ -77,6 +77,41 @@ def test_declared_articles_lose_only_the_template_and_hosts_stay_apart(spark):
     assert texts_of(spark, pages) == [f"story {n}" for n in range(6)] + [f"story 0\n{appeal}"] * 9
 
 
+@pytest.mark.parametrize("holder", ["div", "article"])
+def test_each_template_of_a_large_host_goes_and_shared_article_text_stays(spark, holder):
+    pick, pages, articles = random.Random(0), [], []
+
+    def line(length):
+        return " ".join(prose(pick, length))
+
+    def add(layout, *paragraphs):
+        html = f"<body><{holder}>{layout.format(*paragraphs, number=len(pages))}</{holder}></body>"
+        pages.append((f"https://big.example/{len(pages)}", html))
+        articles.append("\n".join(paragraphs))
+
+    templates = [
+        ("<p>{}</p><p>{}</p><address>" + line(20) + "</address>", 5),
+        ("<p>{}</p><p>{}</p><p>" + line(20) + "</p>", 20),
+        ("<p>" + line(12) + "</p><p>{}</p><p>{}</p>", 30),
+        ("<p>{}</p><p class=x>" + line(15) + "</p><p>{}</p>", 30),
+        ("<p>{}</p><p>{}</p><div>" + line(40) + " page {number}</div>", 60),
+    ]
+    for layout, count in templates:
+        for _ in range(count):
+            add(layout, line(50), line(30))
+        add(layout, line(9), line(9))
+    title, quote, motto, saying, ending, story = map(line, (9, 15, 15, 15, 15, 200))
+    for _ in range(12):
+        add("<p>{}<p>{}", line(50), ending)
+    add("<div>{}</div><p>{}<p>{}", line(10), line(3), ending)
+    for _ in range(25):
+        add("<h1>{}</h1><p>{}<p>{}<p>{}<blockquote>{}</blockquote>", title, line(50), quote, line(30), motto)
+        add("<p>{}<p>{}", saying, line(50))
+        add("<p>{}<p>{}", line(50), saying)
+        add("<p>{}<p>{}", story, line(10))
+    assert texts_of(spark, pages) == articles
+
+
 def test_odd_rows_and_empty_table(spark):
     long_text = " ".join(prose(random.Random(0), 200_000))
     rows = [(1, None, None), (None, "no url", ""), *[(2, "//h/", "<p>twice")] * 2, (3, "//h/", f"<p>{long_text}")]

@@ -6,11 +6,13 @@ passage is repeated, and a longer passage is a chain of them. Paragraphs that re
 
 One host may hold a third of a crawl, so its suffix array is built in pieces, one per block of pages, and the
 intervals of the pieces are merged through ``tallies``. The counts are the whole host's however the pages lie.
+A second round counts where in the markup each repeat stands, which tells a template from a quotation.
 """
 
 from collections import Counter
 from collections.abc import Generator, Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,34 @@ from voxtally.llm.words import Words, chain, run_starts, small_batches, window_h
 from voxtally.sources.shipping import ship_package
 from voxtally.sources.tables import require_columns
 
-# Articles quote each other, so inside a declared article only the site's template is boilerplate: text that
-# is on over half of the host's pages, and on this many at least.
+# Inside an article, a repeat is part of a template if this many pages have it in one place, however large the host.
 MIN_TEMPLATE_PAGES = 5
+# It takes this many if its tags are those of the article's prose, since a few articles begin or end alike by chance.
+MIN_PROSE_TEMPLATE_PAGES = 20
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]+)"
 _BATCH_BYTES = 2**21
+# A page with a smaller share of text of its own may be a near copy, whose repeats are the article itself.
+_MIN_OWN_SHARE = 1 / 3
+# A template's paragraph keeps to its side of the text on this share of its pages, at least.
+_MIN_STEADY_SHARE = 0.9
+# Shorter lines, such as a date or a page number, do not tell where the article begins and ends.
+_MIN_PROSE_WORDS = 8
+_BEFORE, _AMID, _AFTER = range(3)
+
+
+class _Repeat(NamedTuple):
+    """A repeated paragraph: a hash of its repeated words, and on which ``side`` of the page's own text it stands.
+
+    It is ``like_prose`` if it has that text's setting, and ``framing`` if there is enough of that text to frame.
+    """
+
+    page: int
+    paragraph: Paragraph
+    wording: int
+    side: int
+    like_prose: bool
+    framing: bool
 
 
 def extract_main_text(pages: DataFrame, min_repeat: int = 8) -> DataFrame:
@@ -51,7 +75,7 @@ def extract_main_text(pages: DataFrame, min_repeat: int = 8) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), site, html.alias("text"))
     streams = rows.mapInArrow(_tokenize, "page_id long, url string, site long, text string, paragraphs binary")
     program = partial(_extract_block, min_repeat=min_repeat)
-    return map_blocks(streams, program, [SUM], "page_id long, url string, text string, n_repeated long")
+    return map_blocks(streams, program, [SUM, SUM], "page_id long, url string, text string, n_repeated long")
 
 
 def _tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,38 +138,110 @@ def _extract_block(block: pa.Table, min_repeat: int) -> Generator[Tally, np.ndar
     reach, found_on = np.ones(len(symbols), np.int64), totals[intervals]
     for shift in range(min_repeat):
         reach[suffixes + shift] = np.maximum(reach[suffixes + shift], found_on)
+    candidates, repeats, site_pages = [], [], totals[len(names) :]
+    for page, (first, packed) in enumerate(zip(words.bounds, block["paragraphs"].to_pylist())):
+        fields = np.frombuffer(packed, np.int32).reshape(-1, len(Paragraph._fields)).astype(np.int64)
+        fields[:, :2] += first
+        spreads = _spreads([Paragraph(*row) for row in fields.tolist()], reach)
+        remaining = _less_site_wide(spreads, site_pages[page])
+        candidates.append((remaining, len(spreads)))
+        repeats += _repeats(page, remaining, symbols, reach)
+    template = yield from _template(repeats)
+
     texts, n_repeated = [], []
-    for first, packed, site_pages in zip(words.bounds, block["paragraphs"].to_pylist(), totals[len(names) :]):
-        fields = np.frombuffer(packed, np.int32).reshape(-1, len(Paragraph._fields)) + [first, first, 0, 0, 0]
-        kept, cut = _main_paragraphs([Paragraph(*row) for row in fields.tolist()], reach, site_pages)
+    for spreads, count in candidates:
+        kept = _main_paragraphs(spreads, template)
         spans = (words.data[words.starts[each.start] : words.ends[each.end - 1]] for each in kept)
         texts.append(b"\n".join(spans).decode())
-        n_repeated.append(cut)
+        n_repeated.append(count - len(kept))
     return {"page_id": block["page_id"], "url": block["url"], "text": texts, "n_repeated": n_repeated}
 
 
-def _main_paragraphs(paragraphs: Sequence[Paragraph], reach: np.ndarray, site_pages: int) -> tuple[list, int]:
-    """A page's paragraphs less its boilerplate, and how many went as repeats.
+def _spreads(paragraphs: Sequence[Paragraph], reach: np.ndarray) -> dict[Paragraph, int]:
+    """The paragraphs of a page's likeliest zone, each with its spread.
 
     ``reach`` is the number of pages that repeat each token; a paragraph's spread is the median of its tokens'.
     """
-    if not paragraphs:
-        return [], 0
-    zone = max(each.zone for each in paragraphs)
-    spreads = {
-        each: np.sort(reach[each.start : each.end])[(each.end - each.start - 1) // 2]
+    zone = max((each.zone for each in paragraphs), default=None)
+    return {
+        each: int(np.sort(reach[each.start : each.end])[(each.end - each.start - 1) // 2])
         for each in paragraphs
         if each.zone == zone
     }
-    own = min(spreads.values())
-    template = max(own + 1, site_pages // 2 + 1, MIN_TEMPLATE_PAGES if zone == Zone.ARTICLE else 2)
-    kept = [each for each, spread in spreads.items() if spread < template]
-    if zone == Zone.ARTICLE:
-        return kept, len(spreads) - len(kept)
-    # Without a declared article, the element with the most text outside the template stands in for it.
+
+
+def _less_site_wide(spreads: dict[Paragraph, int], site_pages: int) -> dict[Paragraph, int]:
+    """Leave out what most of the host's pages repeat, which is boilerplate wherever it stands."""
+    most = max(min(spreads.values(), default=1), int(site_pages) // 2)
+    return {
+        each: spread
+        for each, spread in spreads.items()
+        if spread <= most or (each.zone == Zone.ARTICLE and spread < MIN_TEMPLATE_PAGES)
+    }
+
+
+def _article(paragraphs: Sequence[Paragraph]) -> Sequence[Paragraph]:
+    """The declared article, or else the element with the most text, which stands in for it."""
+    if paragraphs[0].zone == Zone.ARTICLE:
+        return paragraphs
     sizes = Counter()
-    for each in kept:
-        sizes[each.container] += 0 if each.mostly_links else each.end - each.start
+    for each in paragraphs:
+        sizes[each.container] += _size(each)
     body = max(sizes, key=sizes.get)
-    kept = [each for each in kept if each.container == body or spreads[each] == own]
-    return [each for each in kept if each.container == body or not each.mostly_links], len(spreads) - len(kept)
+    return [each for each in paragraphs if each.container == body]
+
+
+def _size(paragraph: Paragraph) -> int:
+    return 0 if paragraph.mostly_links else paragraph.end - paragraph.start
+
+
+def _repeats(page: int, spreads: dict[Paragraph, int], symbols: np.ndarray, reach: np.ndarray) -> Iterator[_Repeat]:
+    """A page's paragraphs that are on enough pages to belong to a template, and how they stand to its own text."""
+    repeated = [each for each, spread in spreads.items() if spread >= MIN_TEMPLATE_PAGES and not each.cited]
+    if not repeated:
+        return
+    least = min(spreads.values())
+    own = [each for each, spread in spreads.items() if spread < MIN_TEMPLATE_PAGES or spread == least]
+    enough = _MIN_OWN_SHARE * sum(map(_size, _article(list(spreads))))
+    framing = least < MIN_TEMPLATE_PAGES and sum(map(_size, own)) >= enough
+    plain = [each for each in own if not each.cited] or repeated
+    prose = [each for each in plain if _size(each) >= _MIN_PROSE_WORDS] or plain
+    settings = {each.setting for each in prose}
+    for each in repeated:
+        span = slice(each.start, each.end)
+        wording = symbols[span][reach[span] >= MIN_TEMPLATE_PAGES].sum()
+        side = _BEFORE if each.start < prose[0].start else _AFTER if each.start > prose[-1].start else _AMID
+        yield _Repeat(page, each, wording, side, each.setting in settings, framing)
+
+
+def _template(repeats: Sequence[_Repeat]) -> Generator[Tally, np.ndarray, set[Paragraph]]:
+    """The repeats that frame the text of enough pages in one place: the same setting, and the same side.
+
+    One that looks like the article's prose is a quotation if it stands amid it, or if its side varies.
+    """
+    rows = [(page, paragraph.setting, *rest) for page, paragraph, *rest in repeats]
+    pages, settings, wordings, sides, like_prose, framing = np.array(rows, np.uint64).reshape(-1, 6).T
+    in_setting = chain(wordings, settings)
+    in_place = chain(in_setting, sides)
+    keys = np.concatenate([in_setting, in_place, chain(in_place, like_prose)])
+    # A page counts once, however often it has the paragraph.
+    counts = np.zeros(len(keys), np.int64)
+    counts[np.unique(chain(keys, np.tile(pages, 3)), return_index=True)[1]] = 1
+    counts[2 * len(repeats) :] *= framing > 0
+    totals = yield Tally(keys, counts)
+    return {
+        each.paragraph
+        for each, anywhere, here, framed in zip(repeats, *totals.reshape(3, len(repeats)))
+        if framed >= (MIN_PROSE_TEMPLATE_PAGES if each.like_prose else MIN_TEMPLATE_PAGES)
+        and not (each.like_prose and (each.side == _AMID or here < _MIN_STEADY_SHARE * anywhere))
+    }
+
+
+def _main_paragraphs(spreads: dict[Paragraph, int], template: set[Paragraph]) -> list[Paragraph]:
+    """A page's article less the template, and the page's least repeated text outside it, unless that is links."""
+    if not spreads:
+        return []
+    own = min(spreads.values())
+    kept = [each for each, spread in spreads.items() if spread == own or each not in template]
+    article = set(_article(kept))
+    return [each for each in kept if each in article or (spreads[each] == own and not each.mostly_links)]

@@ -6,6 +6,7 @@ from enum import IntEnum
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 # HTML's element names and ARIA roles, by how they lay out text or what they are for.
 BLOCK_TAGS = frozenset(
@@ -15,6 +16,7 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CITING_TAGS = frozenset("blockquote figure h1 pre th".split())
 CHROME_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
@@ -58,13 +60,19 @@ class Zone(IntEnum):
 
 
 class Paragraph(NamedTuple):
-    """The tokens from ``start`` up to ``end``, and the number of the element that holds it and its siblings."""
+    """The tokens from ``start`` up to ``end``, and the number of the element that holds it and its siblings.
+
+    ``setting`` is a hash of the block tags around it and the class of the innermost. It is ``cited`` if one of
+    those tags marks what articles may well share, such as a title, a quotation or a listing.
+    """
 
     start: int
     end: int
     zone: int
     container: int
     mostly_links: bool
+    setting: int
+    cited: bool
 
 
 class _Element(NamedTuple):
@@ -72,6 +80,17 @@ class _Element(NamedTuple):
     zone: Zone
     block_tag: str
     container: int
+    path: int = 0
+    setting: int = 0
+    cited: bool = False
+
+
+@lru_cache(maxsize=4096)
+def _path_and_setting(tag: str, attributes: str, around: int) -> tuple[int, int]:
+    # Numbers in a class, as in "post-17", differ between the pages of one template.
+    names = re.findall("[a-z]+", dict(_ATTRIBUTE.findall(attributes.lower())).get("class", ""))
+    path = crc32(f"<{tag}>".encode(), around)
+    return path, crc32(" ".join(names).encode(), path) >> 1
 
 
 @lru_cache(maxsize=4096)
@@ -136,12 +155,15 @@ class Page:
         is_block = tag in BLOCK_TAGS
         while is_block and ((ended := self._stack[-1].block_tag) == "p" or ended in ENDED_BY.get(tag, ())):
             self._close(ended)
-        _, around, block_tag, container = self._stack[-1]
+        _, around, block_tag, container, path, setting, cited = self._stack[-1]
         if around == Zone.ARTICLE_HEADER and tag in HEADING_TAGS:
             around = Zone.ARTICLE if self._open["article"] else Zone.MAIN
         if tag in ("body", "div", "main", "section", "table"):
             container = len(self.tokens)
-        self._stack.append(_Element(tag, _zone_of(tag, attributes, around), tag if is_block else block_tag, container))
+        if is_block:
+            block_tag, cited = tag, cited or tag in CITING_TAGS
+            path, setting = _path_and_setting(tag, attributes, path)
+        self._stack.append(_Element(tag, _zone_of(tag, attributes, around), block_tag, container, path, setting, cited))
         self._open[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -156,6 +178,8 @@ class Page:
         if text:
             start = len(self.tokens)
             self.tokens += text.split()
-            zone, container = self._holder.zone, self._holder.container
-            self.paragraphs.append(Paragraph(start, len(self.tokens), zone, container, 2 * self._linked > len(text)))
+            holder, end, links = self._holder, len(self.tokens), 2 * self._linked > len(text)
+            self.paragraphs.append(
+                Paragraph(start, end, holder.zone, holder.container, links, holder.setting, holder.cited)
+            )
         self._pieces, self._linked = [], 0
