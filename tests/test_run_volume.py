@@ -7,7 +7,7 @@ import pytest
 from tests.comparison import assert_same_rows, rows_of, table
 from voxtally.operators.companies import attach_company_ids
 from voxtally.operators.enrichment import attach_ids_and_labels
-from voxtally.operators.sentiment import attach_labels
+from voxtally.operators.sentiment import attach_labels, label_store, update_label_store
 from voxtally.sources.scratch import materialize
 
 
@@ -25,3 +25,19 @@ def test_large_lookups_leave_the_rows_in_place_and_keep_nulls_and_repeats(large_
     assert_same_rows(joined, rows_of(attach_labels(attach_company_ids(rows, companies), labels)))
     with pytest.raises(Exception, match="No company_id found for comp_inte_with 'BIG'"):
         attach_ids_and_labels(rows, companies.where("company_id <> 'CBIG'"), labels).count()
+
+
+def test_label_store_sends_long_comments_to_the_model_under_short_keys(large_spark, tmp_path):
+    class FirstWordModel:
+        identity = "first-word"
+
+        def predict(self, texts):
+            assert all(len(key) < 20 for key, _ in rows_of(texts))
+            return texts.selectExpr("text_key", "split_part(text, ' ', 1) AS label")
+
+    model, expected = FirstWordModel(), []
+    for run in (1, 2):
+        expected += [(f"{word} {run}{' very' * 20}", word.upper(), run, 1) for word in ("positive", "negative")]
+        responses = table(large_spark, "impr_on_cust string", [row[:1] for row in expected])
+        stored = update_label_store(label_store(large_spark, str(tmp_path), model), responses, model, run)
+        assert_same_rows(stored, expected)

@@ -2,7 +2,7 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxtally.errors import MissingInputError
@@ -37,18 +37,25 @@ def distinct_texts(rows: DataFrame, column: str = COMMENT) -> DataFrame:
     return by_text.agg(F.count("*").alias("response_count"))
 
 
-def label_texts(texts: DataFrame, model: SentimentModel) -> DataFrame:
-    """The ``text_key`` and ``_sentiment`` of those distinct texts that the model does not find neutral."""
+def label_texts(texts: DataFrame, model: SentimentModel, key: Column | None = None) -> DataFrame:
+    """The ``text_key`` and ``_sentiment`` of those distinct texts that the model does not find neutral.
+
+    Texts that already have a short, unique string as their ``key`` can go by that.
+    """
     if model is None:
         raise MissingInputError("A sentiment model is required.")
-    predictions = model.predict(spread(texts.select(text_key("text").alias("text_key"), "text"), "text_key"))
+    key = text_key("text") if key is None else key
+    predictions = model.predict(spread(texts.select(key.alias("text_key"), "text"), "text_key"))
     sentiments = predictions.select("text_key", sentiment_of_label("label").alias("_sentiment"))
     return sentiments.where(F.col("_sentiment") != NEUTRAL)
 
 
-def attach_labels(rows: DataFrame, labels: DataFrame, column: str = COMMENT, output: str = SENTIMENT) -> DataFrame:
-    """Append each row's sentiment from the result of ``label_texts``."""
-    keyed = rows.withColumn("text_key", trimmed(column)).withColumn("text_key", text_key("text_key"))
+def attach_labels(
+    rows: DataFrame, labels: DataFrame, column: str = COMMENT, output: str = SENTIMENT, key: Column | None = None
+) -> DataFrame:
+    """Append each row's sentiment from the result of ``label_texts`` with the same ``key``."""
+    key = text_key("text_key") if key is None else key
+    keyed = rows.withColumn("text_key", trimmed(column)).withColumn("text_key", key)
     labelled = lookup_join(keyed, labels, "text_key")
     return labelled.withColumn(output, F.coalesce("_sentiment", F.lit(NEUTRAL))).drop("text_key", "_sentiment")
 
@@ -83,9 +90,11 @@ def update_label_store(store: SnapshotTable, responses: DataFrame, model: Sentim
         texts = counts.join(known, "text", "full")
     else:
         texts = counts.selectExpr("*", "string(NULL) AS sentiment", "int(NULL) AS scored_in_run")
-    texts = materialize(texts)
+    # A stored text's number takes far less room in the labelling shuffles than a key made from the text.
+    texts = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()), compact=True)
+    number = F.col("text_no").cast("string")
     unseen = texts.where("sentiment IS NULL").withColumn("scored_in_run", F.lit(run))
-    labelled = attach_labels(unseen, label_texts(unseen, model), "text", "sentiment")
+    labelled = attach_labels(unseen, label_texts(unseen, model, number), "text", "sentiment", number)
     merged = texts.where("sentiment IS NOT NULL").unionByName(labelled).fillna({"response_count": 0})
     rows = merged.selectExpr("text AS comment_text", "sentiment", "scored_in_run", "response_count")
-    return store.publish(rows, run=run)
+    return store.publish(rows, compact=True, run=run)

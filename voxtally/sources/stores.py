@@ -100,11 +100,11 @@ class SnapshotTable:
             raise MissingInputError(f"Nothing has been published at {self.path}")
         return _scan(self.spark, self._folder(facts["version"]), StructType.fromJson(facts["schema"]))
 
-    def publish(self, rows: DataFrame, **facts) -> DataFrame:
+    def publish(self, rows: DataFrame, compact: bool = False, **facts) -> DataFrame:
         """Make the rows the current version, record the facts with it, and return a scan of it."""
         version = self.facts().get("version", -1) + 1
         folder = self._folder(version)
-        stored = write_table(rows, folder)
+        stored = write_table(rows, folder, compact=compact)
         _write_receipt(self.spark, folder, version=version, schema=rows.schema.jsonValue(), **facts)
         return stored
 
