@@ -16,6 +16,7 @@ from voxtally.functions import csv_text
 from voxtally.operators.headers import data_dictionary, short_names, shorten_columns
 from voxtally.plans.intake import export_files_ingest, load_raw_dump
 from voxtally.questionnaire import HEADERS
+from voxtally.sources import csv_records
 from voxtally.sources.csv_files import load_csv, read_csv, reload_csv, write_csv
 
 
@@ -124,6 +125,33 @@ def test_lenient_load_pads_matches_by_name_and_quarantines(splitting, tmp_path):
         load_raw_dump(splitting, str(dump), output, strict=True)
 
 
+def test_short_records_are_padded_when_all_files_have_one_header(splitting, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b,c\n1\n\n\n")
+    (tmp_path / "2.csv").write_text("\n\n")
+    (tmp_path / "3.csv").write_text("a,b,c\n2,x,y\n")
+    rows = load_csv(splitting, str(tmp_path), position_column="line", lenient=True).rows
+    assert_same_rows(rows, [(2, 1, None, None), (8, 2, "x", "y")])
+
+
+def test_small_files_share_tasks_and_only_large_ones_are_read_twice(spark, tmp_path, monkeypatch):
+    summarised, opening_cursors = set(), csv_records._opening_cursors
+
+    def record_cursors(*arguments):
+        for split, cursor in opening_cursors(*arguments):
+            summarised.add(cursor.file_path.rpartition("/")[2])
+            yield split, cursor
+
+    monkeypatch.setattr(csv_records, "_opening_cursors", record_cursors)
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        (tmp_path / f"{number}.csv").write_text(f"n\n{number}\n")
+    (tmp_path / "large.csv").write_text("n\n" + "-1000000\n" * 20_000)
+    rows = read_csv(spark, str(tmp_path), {"n": "bigint"})
+    assert sorted(n for (n,) in rows_of(rows)) == [-1_000_000] * 20_000 + list(range(100 * cores))
+    assert summarised == {"large.csv"}
+    assert len(rows.inputFiles()) <= cores + 4
+
+
 def test_only_pieces_that_cross_a_boundary_are_shuffled(spark, tmp_path, capsys):
     (tmp_path / "a.csv").write_text("a,b\n1,2\n")
     load_csv(spark, str(tmp_path), {}).rows.explain()
