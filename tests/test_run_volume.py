@@ -1,14 +1,31 @@
 """How much a run shuffles and stores. The responses are made up for the tests."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, rows_of, table
+from tests.folders import response, write_data_folder
 from voxtally.operators.companies import attach_company_ids
 from voxtally.operators.enrichment import attach_ids_and_labels
 from voxtally.operators.sentiment import attach_labels, label_store, update_label_store
+from voxtally.plans import runs
 from voxtally.sources.scratch import materialize
+from voxtally.sources.stores import StageStore
+
+
+@pytest.fixture
+def data(tmp_path) -> str:
+    return write_data_folder(tmp_path / "data", survey_responses=[response(1), response(2)])
+
+
+def codecs_of_response_tables(spark, location: str) -> list[set[str]]:
+    store = StageStore.published(spark, location)
+    tables = (Path(store.folder(f"stage_{stage}")).glob("part-*") for stage in range(1, 10))
+    footers = (map(pq.read_metadata, files) for files in tables)
+    return [{footer.row_group(0).column(0).compression for footer in own if footer.num_rows} for own in footers]
 
 
 def test_large_lookups_leave_the_rows_in_place_and_keep_nulls_and_repeats(large_spark, capsys):
@@ -41,3 +58,8 @@ def test_label_store_sends_long_comments_to_the_model_under_short_keys(large_spa
         responses = table(large_spark, "impr_on_cust string", [row[:1] for row in expected])
         stored = update_label_store(label_store(large_spark, str(tmp_path), model), responses, model, run)
         assert_same_rows(stored, expected)
+
+
+def test_refresh_stores_every_response_table_compactly(spark, data, tmp_path):
+    runs.survey_refresh(spark, data, f"{tmp_path}/out")
+    assert codecs_of_response_tables(spark, f"{tmp_path}/out") == [{"ZSTD"}] * 9
