@@ -11,7 +11,7 @@ from tests.folders import response, write_data_folder
 from voxtally.operators.companies import attach_company_ids
 from voxtally.operators.enrichment import attach_ids_and_labels
 from voxtally.operators.sentiment import attach_labels, label_store, update_label_store
-from voxtally.plans import runs
+from voxtally.plans import checks, runs
 from voxtally.sources.scratch import materialize
 from voxtally.sources.stores import StageStore
 
@@ -63,3 +63,9 @@ def test_label_store_sends_long_comments_to_the_model_under_short_keys(large_spa
 def test_refresh_stores_every_response_table_compactly(spark, data, tmp_path):
     runs.survey_refresh(spark, data, f"{tmp_path}/out")
     assert codecs_of_response_tables(spark, f"{tmp_path}/out") == [{"ZSTD"}] * 9
+
+
+def test_checks_read_every_row_of_the_compact_tables(spark, data, tmp_path):
+    results = checks.stage_output_checks(spark, data, f"{tmp_path}/out")
+    assert rows_of(results.where("stage < 10").select("total_rows", "passed")) == [(2, True)] * 6
+    assert codecs_of_response_tables(spark, f"{tmp_path}/out") == [{"ZSTD"}] * 9
