@@ -69,3 +69,10 @@ def test_checks_read_every_row_of_the_compact_tables(spark, data, tmp_path):
     results = checks.stage_output_checks(spark, data, f"{tmp_path}/out")
     assert rows_of(results.where("stage < 10").select("total_rows", "passed")) == [(2, True)] * 6
     assert codecs_of_response_tables(spark, f"{tmp_path}/out") == [{"ZSTD"}] * 9
+
+
+def test_both_attempts_of_a_resumed_run_store_compactly(spark, data, tmp_path):
+    inputs, output = runs.RunInputs.from_tables(spark, data), f"{tmp_path}/out"
+    runs.run_stages(inputs, StageStore.begin(spark, output, inputs.fingerprint()), runs.RESPONSE_TABLES)
+    runs.survey_refresh(spark, data, output, resume=True)
+    assert codecs_of_response_tables(spark, output) == [{"ZSTD"}] * 9
