@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +102,19 @@ def test_contexts_with_similar_hashes_stay_apart(spark):
     assert_same_rows(scored.drop("mean_depth"), expected)
 
 
+@pytest.mark.parametrize("min_gain", [3.0, -3.0])
+def test_only_contexts_that_cannot_pass_are_kept_out_of_the_shuffle(min_gain):
+    block = pa.table({"doc_id": [1, 2], "trained": [True, True], "text": ["torn a sure c", "torn b sure c"]})
+    program = SuffixTree(min_gain=min_gain)._score_block(block)
+    tally = next(program)
+    while not callable(tally.values):
+        _, numbers = np.unique(tally.keys, return_inverse=True)
+        tally = program.send(np.bincount(numbers, tally.values).astype(np.int64)[numbers])
+    torn, sure = Words.of(pa.array(["torn sure"])).hashes()
+    assert sure in tally.keys
+    assert (torn in tally.keys) == (min_gain < 0)
+
+
 def test_no_rows_and_no_training_rows(spark):
     model = SuffixTree(max_depth=1)
     assert model.score(documents(spark, []), F.lit(True)).count() == 0

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, words
 from voxtally.llm.packing import pack_numbers, unpack_numbers
-from voxtally.llm.tallies import MINIMUM, SUM, Tally, map_blocks
+from voxtally.llm.tallies import MINIMUM, SUM, Tally, _Groups, map_blocks
 from voxtally.llm.words import Words
 
 PIECES = st.sampled_from(["a", "b", "é", "\x00", "\xa0", " ", "\n", "\v", "abcdefgh", "q" * 31])
@@ -32,6 +32,13 @@ def test_each_packed_run_unpacks_to_its_numbers(runs):
     assert [unpack_numbers(packed[at : at + 1]).tolist() for at in range(len(runs))] == runs
 
 
+@given(st.lists(st.integers(0, 5) | st.integers(2**64 - 6, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_keys_are_grouped_by_all_their_bits(keys):
+    groups = _Groups(np.array(keys, np.uint64))
+    assert groups.keys.tolist() == sorted(set(keys))
+    assert groups.keys[groups.numbers()].tolist() == keys
+
+
 def test_blocks_get_corpus_wide_totals_without_being_shuffled(spark, capsys):
     def program(block):
         split = Words.of(block["text"])

@@ -120,7 +120,12 @@ class SuffixTree:
             at, contexts = (level.at[frequent] + 1) % len(tokens), grams[frequent]
             grams = chain(contexts, tokens[at])
             counts = (yield Tally(grams, trains[at])) if depth else pairs[at]
-            levels.append(_Level(at, contexts, level.count[frequent], counts))
+            seen = level.count[frequent]
+            # A context seen twice, before two different tokens, predicts neither from the other and so gains
+            # nothing. Both tokens can tell that it fails the test, which spares sending their evidence.
+            undecided = np.flatnonzero((seen != 2) | (counts != 1) | (self.min_gain <= 0))
+            levels.append(_Level(at[undecided], contexts[undecided], seen[undecided], counts[undecided]))
+            grams = grams[undecided]
         return levels
 
     def _evidence(self, levels: list[_Level], trains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -130,6 +130,8 @@ def _resume(
 
 def _exchange(blocks: DataFrame, totals: DataFrame | None, program: Program, step: Round, shards: int) -> DataFrame:
     """One round: the packed totals that each ``shard`` owes to each ``block``."""
+    # Sorted keys repeat their top byte in long runs. Sent apart from the random low bytes, those runs compress.
+    low_bytes = step.key_bytes - 1
 
     def ask(block: pa.Scalar, tally: Tally) -> pa.Table:
         groups = _Groups(tally.keys)
@@ -139,19 +141,26 @@ def _exchange(blocks: DataFrame, totals: DataFrame | None, program: Program, ste
         # A block without keys asks an empty question, so that every block has an answer in every round.
         shard = shard if len(shard) else np.zeros(1, np.int32)
         cuts = np.flatnonzero(run_starts(shard))
-        keys, values = pack_keys(groups.keys, cuts, step.key_bytes), pack_numbers(values.ravel(), cuts * len(given))
-        return pa.table({"block": pa.repeat(block, len(cuts)), "shard": shard[cuts], "keys": keys, "values": values})
+        columns = {
+            "block": pa.repeat(block, len(cuts)),
+            "shard": shard[cuts],
+            "keys": pack_keys(groups.keys, cuts, low_bytes),
+            "tops": pack_keys(groups.keys >> 8 * low_bytes, cuts, 1),
+            "values": pack_numbers(values.ravel(), cuts * len(given)),
+        }
+        return pa.table(columns)
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys, values = unpack_keys(asked["keys"], step.key_bytes), unpack_numbers(asked["values"])
+        keys = unpack_keys(asked["tops"], 1) << 8 * low_bytes | unpack_keys(asked["keys"], low_bytes)
+        values = unpack_numbers(asked["values"])
         groups = _Groups(keys)
         if len(keys):
             values = step.answer(*(groups.combine(step.combine, column) for column in values.reshape(len(keys), -1).T))
-        sizes = pc.binary_length(asked["keys"]).to_numpy() // step.key_bytes
+        sizes = pc.binary_length(asked["tops"]).to_numpy()
         answers = pack_numbers(values[groups.numbers()], np.cumsum(sizes) - sizes)
         return asked.select(["block", "shard"]).append_column("values", answers)
 
-    questions = _resume(blocks, totals, program, ask, "block long, shard int, keys binary, values binary")
+    questions = _resume(blocks, totals, program, ask, "block long, shard int, keys binary, tops binary, values binary")
     # Dealing shards out in turn loads the tasks evenly, whatever the session's number of shuffle partitions.
     tasks = max(shards // _BLOCKS_PER_TASK, blocks.sparkSession.sparkContext.defaultParallelism)
     by_shard = questions.repartitionById(tasks, "shard").groupBy("shard")
@@ -162,8 +171,15 @@ class _Groups:
     """The positions of an array grouped by value; ``keys`` are the distinct values in ascending order."""
 
     def __init__(self, keys: np.ndarray):
-        self._order = np.argsort(keys)
+        # Sorting each key's high bits with its position below them is several times faster than ``argsort``.
+        position_bits = len(keys).bit_length()
+        dropped = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+        tagged = np.sort(keys >> dropped << position_bits | np.arange(len(keys), dtype=np.uint64))
+        self._order = (tagged & 2**position_bits - 1).view(np.int64)
         ordered = keys[self._order]
+        if (ordered[1:] < ordered[:-1]).any():
+            by_all_bits = np.argsort(ordered, kind="stable")
+            self._order, ordered = self._order[by_all_bits], ordered[by_all_bits]
         self._starts = run_starts(ordered)
         self.keys = ordered[self._starts]
 
