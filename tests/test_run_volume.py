@@ -1,6 +1,8 @@
 """How much a run shuffles and stores. The responses are made up for the tests."""
 
 import re
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,9 +14,26 @@ from voxtally.operators.companies import attach_company_ids
 from voxtally.operators.enrichment import attach_ids_and_labels
 from voxtally.operators.sentiment import attach_labels, label_store, update_label_store
 from voxtally.plans import checks, runs
+from voxtally.session import session_with
 from voxtally.sources.scratch import materialize
 from voxtally.sources.stores import StageStore
 
+COMMENT_BYTES = 4096
+
+
+class LeadingLabelModel:
+    identity = "leading-label"
+
+    def predict(self, texts):
+        return texts.selectExpr("text_key", "split_part(text, ' ', 1) AS label")
+
+
+@pytest.fixture
+def wide_spark(large_spark):
+    """Like ``large_spark``, with more shuffle partitions than cores."""
+    partitions = 2 * large_spark.sparkContext.defaultParallelism
+    return session_with(large_spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
 
 @pytest.fixture
 def data(tmp_path) -> str:
@@ -28,6 +47,28 @@ def codecs_of_response_tables(spark, location: str) -> list[set[str]]:
     return [{footer.row_group(0).column(0).compression for footer in own if footer.num_rows} for own in footers]
 
 
+def shuffled_by(spark, action: Callable[[], object]) -> tuple[int, int]:
+    """The bytes and the records that an action's jobs write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, stage_ids))
+    return sum(stage.shuffleWriteBytes() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def long_comments(spark, count: int):
+    """Made-up comments: a label, and then ``COMMENT_BYTES`` of digits that do not shrink in a shuffle."""
+    digits = f"array_join(transform(sequence(1, {COMMENT_BYTES // 64}), part -> sha2(id || '-' || part, 256)), '')"
+    label = "element_at(array('positive', 'negative', 'neutral'), int(id % 3) + 1)"
+    return spark.range(count, numPartitions=2).selectExpr(f"{label} || ' ' || {digits} AS impr_on_cust")
+
+
 def test_large_lookups_leave_the_rows_in_place_and_keep_nulls_and_repeats(large_spark, capsys):
     rows = large_spark.range(40_000, numPartitions=2).selectExpr(
         "id DIV 2 AS row_no",
@@ -60,6 +101,14 @@ def test_label_store_sends_long_comments_to_the_model_under_short_keys(large_spa
         assert_same_rows(stored, expected)
 
 
+def test_label_store_shuffles_each_comment_once(wide_spark, tmp_path):
+    model, responses = LeadingLabelModel(), long_comments(wide_spark, 600)
+    store = label_store(wide_spark, str(tmp_path), model)
+    shuffled, _ = shuffled_by(wide_spark, lambda: update_label_store(store, responses, model, run=1))
+    assert 0.5 < shuffled / (600 * COMMENT_BYTES) < 1.5
+    assert_same_rows(store.read(), [(text, text.split()[0].upper(), 1, 1) for (text,) in rows_of(responses)])
+
+
 def test_refresh_stores_every_response_table_compactly(spark, data, tmp_path):
     runs.survey_refresh(spark, data, f"{tmp_path}/out")
     assert codecs_of_response_tables(spark, f"{tmp_path}/out") == [{"ZSTD"}] * 9

@@ -117,6 +117,25 @@ def _store_in_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_bucketed(placed, "_block", buckets, compact=True), buckets
 
 
+def compute_in_place(rows: DataFrame, number: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append columns that are computed from wide rows, without shuffling those rows to meet them.
+
+    ``compute`` gets the stored rows, each with a unique ``number``, and returns at most one row per number. Rows
+    that it leaves out get nulls. A number tells the block in which its row is stored, so only the results travel.
+    """
+    spark, numbered = rows.sparkSession, rows.withColumn(number, F.monotonically_increasing_id())
+    if fits_broadcast(rows):
+        stored = materialize(numbered, compact=True)
+        return lookup_join(stored, compute(stored), number).drop(number)
+    block = F.expr(f"{quoted(number)} DIV {_LEAST_BLOCK_ROWS}")
+    # Blocks are hashed to buckets, so several buckets per core even out the work.
+    buckets = max(shuffle_tasks(spark), 4 * spark.sparkContext.defaultParallelism)
+    placed = with_settings(numbered, _BLOCK_SETTINGS).withColumn("_block", block)
+    blocks = materialize_bucketed(placed, "_block", buckets, compact=True)
+    values = compute(blocks.drop("_block")).withColumn("_block", block).repartition(buckets, "_block")
+    return blocks.join(values, ["_block", number], "left").drop("_block", number)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Append aggregates of each row's group, whose keys must not be null.
 

@@ -34,6 +34,11 @@ def file_open_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
 
 
+def has_file_per_core(table: DataFrame) -> bool:
+    """Whether a stored table has enough files to keep the cores busy without a shuffle."""
+    return len(table.inputFiles()) >= table.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, *by: ColumnOrName) -> DataFrame:
     """Repartition ahead of work that costs far more than the rows' size suggests.
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from voxtally.errors import MissingInputError
 from voxtally.functions.categories import NEUTRAL, sentiment_of_label
 from voxtally.functions.text import has_text, text_key, trimmed
-from voxtally.operators.joins import lookup_join
-from voxtally.operators.partitions import spread
+from voxtally.operators.joins import compute_in_place, lookup_join
+from voxtally.operators.partitions import has_file_per_core, spread
 from voxtally.questionnaire import COMMENT, SENTIMENT
-from voxtally.sources.scratch import materialize
 from voxtally.sources.stores import SnapshotTable
 from voxtally.sources.tables import require_columns
 
@@ -37,15 +36,19 @@ def distinct_texts(rows: DataFrame, column: str = COMMENT) -> DataFrame:
     return by_text.agg(F.count("*").alias("response_count"))
 
 
-def label_texts(texts: DataFrame, model: SentimentModel, key: Column | None = None) -> DataFrame:
+def label_texts(
+    texts: DataFrame, model: SentimentModel, key: Column | None = None, is_spread: bool = False
+) -> DataFrame:
     """The ``text_key`` and ``_sentiment`` of those distinct texts that the model does not find neutral.
 
-    Texts that already have a short, unique string as their ``key`` can go by that.
+    Texts that already have a short, unique string as their ``key`` can go by that. ``is_spread`` says that they
+    are spread over the cores already, and need no shuffle on their way to the model.
     """
     if model is None:
         raise MissingInputError("A sentiment model is required.")
     key = text_key("text") if key is None else key
-    predictions = model.predict(spread(texts.select(key.alias("text_key"), "text"), "text_key"))
+    keyed = texts.select(key.alias("text_key"), "text")
+    predictions = model.predict(keyed if is_spread else spread(keyed, "text_key"))
     sentiments = predictions.select("text_key", sentiment_of_label("label").alias("_sentiment"))
     return sentiments.where(F.col("_sentiment") != NEUTRAL)
 
@@ -67,6 +70,19 @@ def add_sentiment(
     return attach_labels(rows, label_texts(distinct_texts(rows, column), model), column, output)
 
 
+def _fill_sentiments(texts: DataFrame, model: SentimentModel) -> DataFrame:
+    """Label the distinct texts whose ``sentiment`` is null. They are stored once, and their labels come to them."""
+
+    def label(stored: DataFrame) -> DataFrame:
+        # A stored text's number takes far less room in the labelling shuffles than a key made from the text.
+        number = F.col("text_no").cast("string")
+        labels = label_texts(stored.where("sentiment IS NULL"), model, number, has_file_per_core(stored))
+        return labels.selectExpr("bigint(text_key) AS text_no", "_sentiment")
+
+    labelled = compute_in_place(texts, "text_no", label)
+    return labelled.withColumn("sentiment", F.coalesce("sentiment", "_sentiment", F.lit(NEUTRAL))).drop("_sentiment")
+
+
 def label_store(spark: SparkSession, location: str, model: SentimentModel) -> SnapshotTable:
     """The table in which an output location keeps a model's labels. No other model's are ever reused."""
     return SnapshotTable(spark, f"{location}/comment_labels/{model.identity}")
@@ -90,11 +106,8 @@ def update_label_store(store: SnapshotTable, responses: DataFrame, model: Sentim
         texts = counts.join(known, "text", "full")
     else:
         texts = counts.selectExpr("*", "string(NULL) AS sentiment", "int(NULL) AS scored_in_run")
-    # A stored text's number takes far less room in the labelling shuffles than a key made from the text.
-    texts = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()), compact=True)
-    number = F.col("text_no").cast("string")
-    unseen = texts.where("sentiment IS NULL").withColumn("scored_in_run", F.lit(run))
-    labelled = attach_labels(unseen, label_texts(unseen, model, number), "text", "sentiment", number)
-    merged = texts.where("sentiment IS NOT NULL").unionByName(labelled).fillna({"response_count": 0})
+    scored_in_run = F.when(F.isnull("sentiment"), run).otherwise(F.col("scored_in_run"))
+    merged = _fill_sentiments(texts.withColumn("scored_in_run", scored_in_run), model).fillna({"response_count": 0})
     rows = merged.selectExpr("text AS comment_text", "sentiment", "scored_in_run", "response_count")
-    return store.publish(rows, compact=True, run=run)
+    store.publish(rows, compact=True, run=run)
+    return store.read()
