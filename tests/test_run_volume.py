@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -120,6 +121,21 @@ def test_checks_read_every_row_of_the_compact_tables(spark, data, tmp_path):
     assert codecs_of_response_tables(spark, f"{tmp_path}/out") == [{"ZSTD"}] * 9
 
 
+def test_run_without_a_label_store_shuffles_each_comment_once(wide_spark, tmp_path):
+    # Spark can drop neutral comments ahead of a shuffle, which would hide a second one.
+    comments = [text for (text,) in rows_of(long_comments(wide_spark, 900)) if not text.startswith("neutral")]
+    responses = [response(row_no, impr_on_cust=text) for row_no, text in enumerate([*comments, None, " ", "so-so"])]
+    data = write_data_folder(tmp_path / "data", survey_responses=responses, files_per_table=3)
+    inputs = replace(runs.RunInputs.from_tables(wide_spark, data, LeadingLabelModel()), aliases=None)
+    store = StageStore.begin(wide_spark, f"{tmp_path}/out")
+    shuffled, _ = shuffled_by(wide_spark, lambda: runs.run_stages(inputs, store, ["stage_8"]))
+    assert 0.5 < shuffled / (600 * COMMENT_BYTES) < 1.5
+    assert_same_rows(
+        store.read("stage_8").select("impr_on_cust", "impr_on_cust_sentiment"),
+        [(text, text.split()[0].upper()) for text in comments] + [(text, "NEUTRAL") for text in (None, " ", "so-so")],
+    )
+
+
 def test_both_attempts_of_a_resumed_run_store_compactly(spark, data, tmp_path):
     inputs, output = runs.RunInputs.from_tables(spark, data), f"{tmp_path}/out"
     runs.run_stages(inputs, StageStore.begin(spark, output, inputs.fingerprint()), runs.RESPONSE_TABLES)
