@@ -48,8 +48,8 @@ def codecs_of_response_tables(spark, location: str) -> list[set[str]]:
     return [{footer.row_group(0).column(0).compression for footer in own if footer.num_rows} for own in footers]
 
 
-def shuffled_by(spark, action: Callable[[], object]) -> tuple[int, int]:
-    """The bytes and the records that an action's jobs write to shuffles."""
+def shuffled_by(spark, action: Callable[[], object]) -> int:
+    """The bytes that an action's jobs write to shuffles."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -59,8 +59,7 @@ def shuffled_by(spark, action: Callable[[], object]) -> tuple[int, int]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, stage_ids))
-    return sum(stage.shuffleWriteBytes() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stage_ids)
 
 
 def long_comments(spark, count: int):
@@ -86,6 +85,21 @@ def test_large_lookups_leave_the_rows_in_place_and_keep_nulls_and_repeats(large_
         attach_ids_and_labels(rows, companies.where("company_id <> 'CBIG'"), labels).count()
 
 
+def test_large_lookups_shuffle_nothing_per_row_of_a_frequent_key(large_spark):
+    rows = large_spark.range(40_000, numPartitions=2).selectExpr(
+        "id AS row_no", "'BIG' AS comp_inte_with", "IF(id % 2 = 0, 'good', NULL) AS impr_on_cust"
+    )
+    companies = table(large_spark, "comp_inte_with string, company_id string", [("BIG", "C1")])
+    labels = table(large_spark, "text_key string, _sentiment string", [("good", "POSITIVE")])
+    answers = [("BIG", "good", "C1", "POSITIVE"), ("BIG", None, "C1", "NEUTRAL")]
+    expected = [(row_no, *answers[row_no % 2]) for row_no in range(40_000)]
+
+    def look_up():
+        assert_same_rows(attach_ids_and_labels(rows, companies, labels), expected)
+
+    assert 0 < shuffled_by(large_spark, look_up) < len(expected)
+
+
 def test_label_store_sends_long_comments_to_the_model_under_short_keys(large_spark, tmp_path):
     class FirstWordModel:
         identity = "first-word"
@@ -105,7 +119,7 @@ def test_label_store_sends_long_comments_to_the_model_under_short_keys(large_spa
 def test_label_store_shuffles_each_comment_once(wide_spark, tmp_path):
     model, responses = LeadingLabelModel(), long_comments(wide_spark, 600)
     store = label_store(wide_spark, str(tmp_path), model)
-    shuffled, _ = shuffled_by(wide_spark, lambda: update_label_store(store, responses, model, run=1))
+    shuffled = shuffled_by(wide_spark, lambda: update_label_store(store, responses, model, run=1))
     assert 0.5 < shuffled / (600 * COMMENT_BYTES) < 1.5
     assert_same_rows(store.read(), [(text, text.split()[0].upper(), 1, 1) for (text,) in rows_of(responses)])
 
@@ -128,7 +142,7 @@ def test_run_without_a_label_store_shuffles_each_comment_once(wide_spark, tmp_pa
     data = write_data_folder(tmp_path / "data", survey_responses=responses, files_per_table=3)
     inputs = replace(runs.RunInputs.from_tables(wide_spark, data, LeadingLabelModel()), aliases=None)
     store = StageStore.begin(wide_spark, f"{tmp_path}/out")
-    shuffled, _ = shuffled_by(wide_spark, lambda: runs.run_stages(inputs, store, ["stage_8"]))
+    shuffled = shuffled_by(wide_spark, lambda: runs.run_stages(inputs, store, ["stage_8"]))
     assert 0.5 < shuffled / (600 * COMMENT_BYTES) < 1.5
     assert_same_rows(
         store.read("stage_8").select("impr_on_cust", "impr_on_cust_sentiment"),

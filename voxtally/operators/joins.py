@@ -91,9 +91,13 @@ def look_up_in_place(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     blocks, buckets = _store_in_blocks(rows)
 
     def values_per_row(lookup: Lookup) -> DataFrame:
-        keys = blocks.groupBy("_block", lookup.column).agg(F.collect_list("_row").alias("_row"))
-        values = lookup.attach(keys, lookup.table).drop(lookup.column).repartition(buckets, "_block")
-        return materialize_bucketed(values, "_block", buckets).withColumn("_row", F.explode("_row"))
+        by_key, first_row = blocks.groupBy("_block", lookup.column), F.min("_row").alias("_first")
+        values = lookup.attach(by_key.agg(first_row), lookup.table).drop(lookup.column)
+        stored = materialize_bucketed(values.repartition(buckets, "_block"), "_block", buckets)
+        # The list of a key's rows stays in the block, so a frequent key weighs no more in a shuffle than a rare one.
+        members = by_key.agg(first_row, F.collect_list("_row").alias("_row")).drop(lookup.column)
+        shared = members.join(stored.hint("shuffle_hash"), ["_block", "_first"]).drop("_first")
+        return shared.withColumn("_row", F.explode("_row"))
 
     with background_actions(rows.sparkSession) as submit:
         found = [submit(values_per_row, lookup) for lookup in lookups]
